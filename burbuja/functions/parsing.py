@@ -28,14 +28,16 @@ _DATE_PARTS = {
 
 def parse_integer(text: Column | str, kind: str = "bigint") -> Column:
     """Read optionally signed ASCII digits that fit the integer type ``kind``."""
-    return whole_match(text, "[+-]?[0-9]++").try_cast(kind)
+    text = F.col(text) if isinstance(text, str) else text
+    # Testing for bare digits, the usual case, costs half as much as extracting them.
+    digits = F.when(text.rlike(r"\A[0-9]++\z"), text).otherwise(whole_match(text, "[+-]?[0-9]++"))
+    return empty_to_null(digits).try_cast(kind)
 
 
 def parse_date(text: Column | str, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """Read a real date written exactly in one of the numeric ``formats``; the first fit wins."""
-    return F.coalesce(
-        *(F.try_to_date(whole_match(text, _date_pattern(form)), form) for form in formats)
-    )
+    written = {form: empty_to_null(whole_match(text, _date_pattern(form))) for form in formats}
+    return F.coalesce(*(F.try_to_date(match, form) for form, match in written.items()))
 
 
 def _date_pattern(date_format: str) -> str:
@@ -45,21 +47,31 @@ def _date_pattern(date_format: str) -> str:
     return "".join(_DATE_PARTS.get(piece, re.escape(piece)) for piece in pieces)
 
 
-def split_fields(line: Column | str, separator: str, n_fields: int) -> Column:
-    """The fields of a well-formed CSV line, still quoted, or null for a malformed line.
+def is_well_formed(line: Column, separator: str, n_fields: int) -> Column:
+    """Whether a CSV line has exactly ``n_fields`` fields, each quoted properly or not at all.
 
-    A well-formed line has exactly ``n_fields`` fields, each either free of double quotes or
-    wholly enclosed in them with inner ones doubled. Spark's CSV reader repairs stray quotes
-    without telling, so it cannot make this distinction.
+    A field is either free of double quotes or wholly enclosed in them, with inner ones doubled.
+    Spark's CSV reader repairs stray quotes without telling, so it cannot make this distinction.
     """
+    field = _field_pattern(separator)
+    quoted = F.concat(line, F.lit(separator)).rlike(rf"\A(?:{field}){{{n_fields}}}\z")
+    unquoted = F.array_size(F.split(line, re.escape(separator))) == n_fields
+    return F.when(line.contains('"'), quoted).otherwise(unquoted)
+
+
+def split_fields(line: Column, separator: str) -> Column:
+    """The text of each field of a well-formed CSV line; an empty one, quoted or not, is null."""
+    field = F.lit(_field_pattern(separator))
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(separator)), field, 1)
+    fields = F.when(line.contains('"'), quoted).otherwise(F.split(line, re.escape(separator)))
+    return F.transform(fields, _unquote)
+
+
+def _field_pattern(separator: str) -> str:
     mark = re.escape(separator)
-    field = rf'"[^"]*+(?:""[^"]*+)*+"|[^"{mark}]*+'
-    closed = F.concat(line, F.lit(separator))
-    well_formed = closed.rlike(rf"\A(?:(?:{field}){mark}){{{n_fields}}}\z")
-    return F.when(well_formed, F.regexp_extract_all(closed, F.lit(f"({field}){mark}"), 1))
+    return rf'("[^"]*+(?:""[^"]*+)*+"|[^"{mark}]*+){mark}'
 
 
-def unquote(field: Column) -> Column:
-    """The text of a field from `split_fields`; an empty field, quoted or not, is null."""
+def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return empty_to_null(F.when(field.startswith('"'), inner).otherwise(field))

@@ -31,8 +31,8 @@ def fold(text: Column | str) -> Column:
 
 
 def whole_match(text: Column | str, pattern: str) -> Column:
-    """The text without its outer white space if all the rest matches ``pattern``, else null."""
-    return empty_to_null(F.regexp_extract(text, rf"\A{SPACE}*+({pattern}){SPACE}*+\z", 1))
+    """The text without its outer white space if all the rest matches ``pattern``, else empty."""
+    return F.regexp_extract(text, rf"\A{SPACE}*+({pattern}){SPACE}*+\z", 1)
 
 
 def shape(text: Column | str) -> Column:

@@ -1,17 +1,19 @@
 """Sharing out sales that lack a department or a product, by expectation-maximization."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burbuja.functions.arrays import constant
 from burbuja.functions.measures import total
 from burbuja.operators.groups import collect_at_most
 from burbuja.operators.joins import flag_matches
+from burbuja.rules.geography import MAX_DEPARTMENTS
 from burbuja.rules.star import orders
 from burbuja.sources.scratch import materialize
 from burbuja.sources.warehouse import Source, Warehouse
 
-MAX_DEPARTMENTS = 10_000
-
 
 def allocate_incomplete_sales(
     spark: SparkSession, source: Source, *, n_iterations: int = 10
@@ -22,52 +24,62 @@ def allocate_incomplete_sales(
     iteration splits every pool over its cells in proportion to the estimates so far.
 
     A product's cells, one per department, are kept in one row. An iteration then needs nothing
-    from other rows but one sum per department, and the cells are never shuffled again.
+    from other rows but one rate per department, and the cells are never shuffled again.
     """
     totals = materialize(_known_totals(Warehouse(spark, source)))
-    pools = _by_department(totals.where("id_producto IS NULL AND id_departamento IS NOT NULL"))
-    cell = F.expr("struct(id_departamento, units AS observed, double(units) AS units)")
+    departments = totals.dropna(subset="id_departamento").groupBy("id_departamento")
+    pooled = departments.agg(_pool(lacking="id_producto"))
+    pools = dict(collect_at_most(pooled, MAX_DEPARTMENTS, "departments"))
+
+    codes = constant(json.dumps(list(pools)), "array<bigint>")
+    slot = F.array_position(codes, F.col("id_departamento")) - 1
+    cell = F.struct("id_departamento", slot.cast("int").alias("slot"), "units")
     products = materialize(
-        totals.where(F.isnotnull("id_producto"))
+        totals.dropna(subset="id_producto")
         .groupBy("id_producto")
         .agg(
             F.collect_list(F.when(F.isnotnull("id_departamento"), cell)).alias("cells"),
-            total(F.when(F.isnull("id_departamento"), F.col("units"))).alias("pool"),
+            _pool(lacking="id_departamento"),
         )
     )
+    rates: list[list[float]] = []
     for _ in range(n_iterations):
-        estimated = _by_department(products.select(F.inline("cells")))
-        rates = {key: pools[key] / units for key, units in estimated.items() if key in pools}
-        products = _share_out(products, rates)
-    return products.select("id_producto", F.inline("cells")).selectExpr(
-        "id_departamento", "id_producto", "observed AS observed_units", "units AS estimated_units"
-    )
+        by_department = _estimates(products, rates).groupBy("id_departamento")
+        units = dict(by_department.sum("estimated_units").collect())
+        rates.append([pool / units.get(department, 1) for department, pool in pools.items()])
+    return _estimates(products, rates)
 
 
 def _known_totals(tables: Warehouse) -> DataFrame:
     """Units by department and product, with null for an id that its dimension lacks."""
     dimensions = {"id_departamento": "departamentos", "id_producto": "productos"}
-    totals = orders(tables.sales)
+    sales = orders(tables.sales)
     for key, name in dimensions.items():
-        totals = flag_matches(totals, tables[name], key, f"in_{name}")
+        sales = flag_matches(sales, tables[name], key, f"in_{name}")
     known = [F.when(F.col(f"in_{name}"), F.col(key)).alias(key) for key, name in dimensions.items()]
-    return totals.groupBy(known).agg(F.sum("cantidad").alias("units"))
+    return sales.groupBy(known).agg(F.sum("cantidad").alias("units"))
 
 
-def _by_department(rows: DataFrame) -> dict[int, float]:
-    units = rows.groupBy("id_departamento").agg(F.sum("units"))
-    return dict(collect_at_most(units, MAX_DEPARTMENTS, "departments"))
+def _pool(lacking: str) -> Column:
+    return total(F.when(F.isnull(lacking), F.col("units"))).alias("pool")
 
 
-def _share_out(products: DataFrame, department_rates: dict[int, float]) -> DataFrame:
-    """One iteration, given the pooled units each department adds per estimated unit."""
-    cases = " ".join(f"WHEN {key} THEN {rate!r}D" for key, rate in department_rates.items())
-    department_rate = f"CASE cell.id_departamento {cases} ELSE 0D END" if cases else "0D"
-    updated = f"""
-        aggregate(cells, 0D, (so_far, cell) -> so_far + cell.units, whole ->
-            transform(cells, cell -> named_struct(
-                'id_departamento', cell.id_departamento,
-                'observed', cell.observed,
-                'units', cell.observed + cell.units * (pool / whole + {department_rate}))))
+def _estimates(products: DataFrame, rates: list[list[float]]) -> DataFrame:
+    """The cells after as many iterations as there are lists of department ``rates``.
+
+    A rate is the pooled units that a department adds for each unit estimated so far.
+    """
+    iterated = """
+        aggregate(rates, cast(cells.units AS array<double>), (estimates, rate) ->
+            aggregate(estimates, 0D, (so_far, estimate) -> so_far + estimate, whole ->
+                zip_with(cells, estimates, (cell, estimate) ->
+                    cell.units + estimate * (pool / whole + rate[cell.slot]))))
     """
-    return products.withColumn("cells", F.expr(updated))
+    rated = products.withColumn("rates", constant(json.dumps(rates), "array<array<double>>"))
+    cells = rated.selectExpr("id_producto", f"inline(arrays_zip(cells, {iterated})) AS (cell, last)")
+    return cells.selectExpr(
+        "cell.id_departamento",
+        "id_producto",
+        "cell.units AS observed_units",
+        "last AS estimated_units",
+    )

@@ -1,26 +1,23 @@
-"""Which sales get cancelled: a logistic regression on place, weekday and order size."""
+"""Which sales get cancelled: a logistic regression on department, weekday and order size."""
 
 from collections.abc import Callable
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burbuja.functions.measures import total
+from burbuja.operators.joins import lookup_join
 from burbuja.rules.star import orders
 from burbuja.sources.scratch import materialize
 from burbuja.sources.warehouse import Source, Warehouse
 
-# Text features are categories, in which null or an unseen value simply has no effect.
-_FEATURES = {
-    "department": "string(id_departamento)",
-    "weekday": "string(dayofweek(fecha))",
-    "size": "floor(4 * log2(cantidad)) / 4D",
-}
-_HASH_SIZE = 2**12
+# Size is the quantity's logarithm, in quarter steps.
+_TRAITS = {"weekday": "dayofweek(fecha)", "size": "floor(4 * log2(cantidad)) / 4D"}
+# A department's record of cancelling is pulled to the national one as if by this many sales.
+_PRIOR_SALES = 50
 
 
 def predict_cancellations(
@@ -36,28 +33,34 @@ def predict_cancellations(
 def fit_cancellation_model(training: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Fit the model, and return a function that adds ``cancel_probability`` to any sales.
 
-    Sales with equal features become one weighted example, so the sales are read once and the
-    solver's many passes run over a table that does not grow with them.
+    Sales with equal traits become one weighted example, so the sales are read once and the
+    solver's many passes run over a table that does not grow with them. A null or unseen
+    department is taken to cancel as often as the country does.
     """
-    hasher = FeatureHasher(numFeatures=_HASH_SIZE, inputCols=list(_FEATURES), outputCol="features")
-    features = [F.expr(expression).alias(name) for name, expression in _FEATURES.items()]
+    traits = [F.expr(expression).alias(name) for name, expression in _TRAITS.items()]
     label = F.expr("double(estado = 'A')").alias("label")
-    examples = materialize(training.groupBy(*features, label).count())
+    examples = materialize(training.groupBy("id_departamento", *traits, label).count())
     n_sales, n_cancelled = examples.agg(total("count"), total(F.expr("label * count"))).first()
-
+    rate = (n_cancelled + 1) / (n_sales + 2)
     if n_cancelled in (0, n_sales):
-        smoothed_rate = (n_cancelled + 1) / (n_sales + 2)
-        return lambda sales: sales.withColumn("cancel_probability", F.lit(smoothed_rate))
+        return lambda sales: sales.withColumn("cancel_probability", F.lit(rate))
 
-    # This penalty amounts to a standard normal prior on each coefficient.
-    method = LogisticRegression(
-        weightCol="count", regParam=1 / n_sales, standardization=False, tol=1e-5
-    )
-    model = method.fit(hasher.transform(examples))
+    own_rate = (F.sum(F.expr("label * count")) + _PRIOR_SALES * rate) / (F.sum("count") + _PRIOR_SALES)
+    records = materialize(examples.groupBy("id_departamento").agg(own_rate.alias("own_rate")))
+    record = F.coalesce("own_rate", F.lit(rate))
+    features = [
+        F.col("size"),
+        F.log(record / (1 - record)),
+        *(F.expr(f"double(weekday = {day})") for day in range(1, 8)),
+    ]
 
-    def score(sales: DataFrame) -> DataFrame:
-        scored = model.transform(hasher.transform(sales.select("*", *features)))
-        probability = vector_to_array(F.col("probability"))[1]
-        return scored.select(*sales.columns, probability.alias("cancel_probability"))
+    def with_record(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, records, "id_departamento", "left")
 
-    return score
+    # This penalty amounts to a standard normal prior on each coefficient.
+    method = LogisticRegression(weightCol="count", regParam=1 / n_sales, standardization=False)
+    model = method.fit(with_record(examples).withColumn("features", array_to_vector(F.array(features))))
+    weights = model.coefficients.toArray().tolist()
+    log_odds = sum((x * weight for x, weight in zip(features, weights)), F.lit(model.intercept))
+    probability = (1 / (1 + F.exp(-log_odds))).alias("cancel_probability")
+    return lambda sales: with_record(sales.select("*", *traits)).select(*sales.columns, probability)

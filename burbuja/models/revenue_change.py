@@ -2,24 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from burbuja.functions.measures import money_total, ratio, sums, total
-from burbuja.operators.groups import union_all
 from burbuja.rules.star import regional_measures, status_name
 from burbuja.sources.scratch import materialize
 from burbuja.sources.warehouse import Source, Warehouse
 
 _AXES = ["id_region", "id_departamento", "id_municipio", "id_producto", "status"]
-# A slice fixes a place at some level, and perhaps a product, a status or both. A product in one
-# municipality is not split further.
+# A slice fixes a place at some level or none, and perhaps a product or a status as well.
 _SLICINGS = [
-    [*_AXES[:depth], *others]
-    for depth in range(4)
-    for others in ([], ["id_producto"], ["status"], ["id_producto", "status"])
-][:-1]
-_MEASURES = ["revenue_before", "revenue_after", "volume"]
+    [*_AXES[:depth], *other] for depth in range(4) for other in ([], ["id_producto"], ["status"])
+]
 
 
 def explain_revenue_change(
@@ -29,43 +24,35 @@ def explain_revenue_change(
     before: tuple[date, date] = (date(2023, 1, 1), date(2023, 12, 31)),
     after: tuple[date, date] = (date(2024, 1, 1), date(2024, 12, 31)),
     n_slices: int = 5,
+    min_share: float = 0.001,
 ) -> DataFrame:
     """Up to ``n_slices`` slices of the view that best explain a change, and then the remainder.
 
     As in a regression tree, each step takes the slice whose growth differs most from that of the
     other remaining sales, weighted by the size of both, and sets its sales aside. So no sale is
-    counted twice, and the rows add up to the whole change. ``excess_change`` is what a row gained
-    beyond the overall rate of growth. Both periods include their first and last day.
+    counted twice, and the rows add up to the whole change. A slice with under ``min_share`` of
+    the revenue explains too little to be named and stays in the remainder.
+
+    ``excess_change`` is what a row gained beyond the overall rate of growth. Both periods include
+    their first and last day.
     """
     cells = materialize(_cells(Warehouse(spark, source), before, after))
-    slices = materialize(_slice_totals(cells))
-    everything = slices.where("fixed = ''")
-    whole = rest = everything.first()
-    chosen: list[DataFrame] = []
-    while whole and len(chosen) < n_slices and (best := _best_split(slices, rest)):
-        inside = _holds(best)
-        chosen.append(slices.where((F.col("fixed") == best.fixed) & inside))
-        taken = _slice_totals(cells.where(inside)).withColumns({m: -F.col(m) for m in _MEASURES})
-        slices = materialize(slices.unionByName(taken).groupBy("fixed", *_AXES).agg(*sums(*_MEASURES)))
-        cells, everything = cells.where(~inside), slices.where("fixed = ''")
-        rest = everything.first()
-
-    rows = union_all(
-        row.withColumn("slice_rank", F.lit(rank)) for rank, row in enumerate([*chosen, everything], 1)
-    )
-    change = F.col("revenue_after") - F.col("revenue_before")
-    old, new = (whole.revenue_before, whole.revenue_after) if whole else (0, 0)
-    at_overall_rate = F.col("revenue_before") * ratio(F.lit(new - old), F.lit(old))
-    return rows.select(
-        "slice_rank",
-        _description().alias("slice"),
-        *_AXES,
+    chosen = _choose_slices(cells, n_slices, min_share)
+    labels = [F.when(_holds(row), _label(rank, row)) for rank, row in enumerate(chosen, start=1)]
+    label = F.coalesce(*labels, _label(len(chosen) + 1, None)).alias("label")
+    totals = cells.groupBy(label).agg(*sums("revenue_before", "revenue_after"))
+
+    change, all_rows = F.col("revenue_after") - F.col("revenue_before"), Window.partitionBy()
+    whole_change = F.sum(change).over(all_rows)
+    overall_rate = ratio(whole_change, F.sum("revenue_before").over(all_rows))
+    return totals.select(
+        "label.*",
         "revenue_before",
         "revenue_after",
         change.alias("revenue_change"),
-        ratio(change, F.lit(new - old)).alias("share_of_change"),
-        (change - at_overall_rate).alias("excess_change"),
-    )
+        ratio(change, whole_change).alias("share_of_change"),
+        (change - F.col("revenue_before") * overall_rate).alias("excess_change"),
+    ).orderBy("slice_rank")
 
 
 def _cells(tables: Warehouse, before: tuple[date, date], after: tuple[date, date]) -> DataFrame:
@@ -73,28 +60,52 @@ def _cells(tables: Warehouse, before: tuple[date, date], after: tuple[date, date
     earlier, later = (F.col("fecha").between(*period) for period in (before, after))
     sales = regional_measures(tables).where(earlier | later).withColumn("status", status_name())
     old, new = (F.when(period, F.col("revenue")) for period in (earlier, later))
-    return sales.groupBy(_AXES).agg(
+    n_periods = earlier.cast("int") + later.cast("int")
+    cells = sales.groupBy(_AXES).agg(
         money_total(old).alias("revenue_before"),
         money_total(new).alias("revenue_after"),
-        (total(F.abs(old)) + total(F.abs(new))).alias("volume"),
+        total(F.abs(F.col("revenue").cast("double")) * n_periods).alias("volume"),
     )
+    return cells.withColumn("change", F.expr("double(revenue_after - revenue_before)"))
+
+
+def _choose_slices(cells: DataFrame, n_slices: int, min_share: float) -> list[Row]:
+    """Pick slices one by one, each time subtracting the chosen sales from all other slices."""
+    change, volume = cells.agg(total("change"), total("volume")).first()
+    least_volume = volume * min_share
+    chosen: list[Row] = []
+    slices = _slice_totals(cells)
+    while len(chosen) < n_slices:
+        slices = materialize(slices.where(F.col("volume") > least_volume))
+        best = _best_split(slices.where(F.col("volume") < volume - least_volume), change, volume)
+        if best is None:
+            break
+        chosen.append(best)
+        taken = _slice_totals(cells.where(_holds(best)))
+        undone = taken.withColumns({name: -F.col(name) for name in ("change", "volume")})
+        slices = slices.unionByName(undone).groupBy("fixed", *_AXES).agg(*sums("change", "volume"))
+        cells, change, volume = cells.where(~_holds(best)), change - best.change, volume - best.volume
+    return chosen
 
 
 def _slice_totals(cells: DataFrame) -> DataFrame:
-    """The measures of every slice; ``fixed`` lists the axes it has a value for."""
+    """The change and volume of every slice; ``fixed`` lists the axes it has a value for."""
     fixed = F.concat_ws(",", *(F.when(F.grouping(axis) == 0, axis) for axis in _AXES))
-    return cells.groupingSets(_SLICINGS, *_AXES).agg(fixed.alias("fixed"), *sums(*_MEASURES))
+    grouped = cells.groupingSets(_SLICINGS, *_AXES)
+    return grouped.agg(fixed.alias("fixed"), *sums("change", "volume"))
 
 
-def _best_split(slices: DataFrame, rest: Row) -> Row | None:
-    """The slice that takes away the most variance in growth, the widest one among equals."""
-    change, volume = F.expr("double(revenue_after - revenue_before)"), F.expr("double(volume)")
-    other_change = float(rest.revenue_after - rest.revenue_before) - change
-    other_volume = float(rest.volume) - volume
-    contrast = F.try_divide(change, volume) - F.try_divide(other_change, other_volume)
-    scored = slices.where(F.abs(contrast) > 1e-9)
-    gain = contrast * contrast * volume * other_volume
-    return scored.orderBy(gain.desc(), "volume", F.length("fixed"), "fixed", *_AXES).first()
+def _best_split(slices: DataFrame, all_change: float, all_volume: float) -> Row | None:
+    """The slice that takes away the most variance in growth.
+
+    A slice and its complement are equally good, so the smaller is named, in the fewest words.
+    """
+    change, volume = F.col("change"), F.col("volume")
+    contrast = ratio(change, volume) - ratio(all_change - change, all_volume - volume)
+    gain = contrast * contrast * volume * (1 - ratio(volume, F.lit(all_volume)))
+    # Single precision drops the last digits, which depend on the order of summing.
+    order = [gain.cast("float").desc(), volume.cast("float"), F.length("fixed"), "fixed", *_AXES]
+    return slices.where(F.abs(contrast) > 1e-9).orderBy(order).first()
 
 
 def _holds(chosen: Row) -> Column:
@@ -104,9 +115,12 @@ def _holds(chosen: Row) -> Column:
     return inside
 
 
-def _description() -> Column:
-    terms = [
-        f"if(contains(fixed, '{axis}'), '{axis} = ' || coalesce(string({axis}), 'none'), NULL)"
+def _label(rank: int, chosen: Row | None) -> Column:
+    values = {axis: chosen[axis] for axis in chosen.fixed.split(",")} if chosen else {}
+    terms = [f"no {axis}" if value is None else f"{axis} = {value}" for axis, value in values.items()]
+    words = ", ".join(terms) or "everything else"
+    columns = [
+        F.lit(values.get(axis)).cast("string" if axis == "status" else "bigint").alias(axis)
         for axis in _AXES
     ]
-    return F.expr(f"if(fixed = '', 'everything else', concat_ws(', ', {', '.join(terms)}))")
+    return F.struct(F.lit(rank).alias("slice_rank"), F.lit(words).alias("slice"), *columns)

@@ -4,31 +4,24 @@ A sale is scored by how surprising its parts are, in nats: each unit makes it e
 than an ordinary sale. Frequencies leave the sale itself out, so that it cannot vouch for itself.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from burbuja.functions.calendar import month_start
 from burbuja.models.quantities import QuantityModel
-from burbuja.operators.joins import lookup_join
-from burbuja.operators.ordered import with_position
+from burbuja.operators.joins import lookup_join, measured
+from burbuja.operators.ordered import listed_in_order
 from burbuja.rules.cleansing import accepted, with_reject_reason
 from burbuja.schemas import SALE_FIELDS
 from burbuja.sources.scratch import materialize
 from burbuja.sources.warehouse import Source, Warehouse
 
-# The groups whose sizes say how common a sale's combination is.
-_COUNTS = {
-    "n_day": ["fecha"],
-    "n_month": ["month_start"],
-    "n_department": ["id_departamento"],
-    "n_product_month": ["id_producto", "month_start"],
-    "n_product_department": ["id_producto", "id_departamento"],
-    "n_product": ["id_producto"],
-}
 _REASONS = ["quantity", "place", "date"]
 # A Student's t with this many degrees of freedom keeps one wild quantity from drowning all else.
 _TAIL = 8
 _MIN_SPREAD = 0.05
+# The standard deviation of a normal distribution, in mean absolute deviations.
+_NORMAL_SPREAD = 1.25
 
 
 def score_suspicious_sales(spark: SparkSession, source: Source) -> DataFrame:
@@ -49,34 +42,54 @@ def score_suspicious_sales(spark: SparkSession, source: Source) -> DataFrame:
     )
     # Single precision drops the last digits, which depend on the order of summing.
     order = [-F.col("suspicion").cast("float"), *SALE_FIELDS]
-    return with_position(scored, order, "suspicion_rank")
+    return listed_in_order(scored, order, "suspicion_rank")
 
 
 def with_surprises(sales: DataFrame) -> DataFrame:
     """Add the three surprises to valid sales, which are read several times."""
-    fitted = QuantityModel.fit(sales).predict(sales)
+    dated = sales.select("*", month_start())
+    fitted = materialize(QuantityModel.fit(sales).predict(dated))
     residual = F.log("cantidad") - F.col("expected_log")
     n_all, n_days, deviation = fitted.agg(
         F.count("*"), F.count_distinct("fecha"), F.avg(F.abs(residual))
     ).first()
-    spread = max(1.25 * (deviation or 0), _MIN_SPREAD)
+    spread = max(_NORMAL_SPREAD * (deviation or 0), _MIN_SPREAD)
 
-    dated = sales.select("*", month_start())
-    counted = fitted.select("*", month_start())
-    for name, keys in _COUNTS.items():
-        sizes = materialize(dated.groupBy(keys).agg((F.count("*") - 1.0).alias(name)))
-        counted = lookup_join(counted, sizes, keys)
-    share = F.col("n_product") / max(n_all - 1, 1)
-    rare_day = _shortfall("n_day", F.lit(n_all / max(n_days, 1)))
-    off_season = _shortfall("n_product_month", share * F.col("n_month"))
+    counted = lookup_join(fitted, _product_counts(dated), "id_producto")
+    counted = lookup_join(counted, _national_counts(dated), ["id_departamento", "fecha"])
+    share = (F.col("n_product") - 1) / max(n_all - 1, 1)
+    rare_day = _shortfall(F.col("n_day"), F.lit(n_all / max(n_days, 1)))
+    off_season = _shortfall(F.expr("by_month[month_start]"), share * F.col("n_month"))
+    out_of_place = _shortfall(F.expr("by_department[id_departamento]"), share * F.col("n_department"))
     return counted.select(
         *sales.columns,
         ((_TAIL + 1) / 2 * F.log1p((residual / spread) ** 2 / _TAIL)).alias("quantity_surprise"),
-        _shortfall("n_product_department", share * F.col("n_department")).alias("place_surprise"),
+        out_of_place.alias("place_surprise"),
         (rare_day + off_season).alias("date_surprise"),
     )
 
 
-def _shortfall(observed: str, expected: Column) -> Column:
-    """How far a count falls below what was expected; small counts say little."""
-    return F.greatest(F.log((expected + 1) / (F.col(observed) + 1)), F.lit(0.0))
+def _product_counts(sales: DataFrame) -> DataFrame:
+    """One row per product with its number of sales in all, by month and by department."""
+    splits = {"by_month": "month_start", "by_department": "id_departamento"}
+    sets = [["id_producto", column] for column in splits.values()]
+    counts = sales.groupingSets(sets, "id_producto", *splits.values()).agg(F.count("*").alias("n"))
+    maps = [
+        F.map_from_entries(F.collect_list(F.when(F.isnotnull(key), F.struct(key, "n")))).alias(name)
+        for name, key in splits.items()
+    ]
+    n_product = (F.sum("n") / len(splits)).alias("n_product")
+    return measured(counts.groupBy("id_producto").agg(n_product, *maps))
+
+
+def _national_counts(sales: DataFrame) -> DataFrame:
+    """For each department and day, the sales of that day, that month and that department."""
+    cells = sales.groupBy("id_departamento", "fecha", "month_start").count()
+    margins = {"n_day": "fecha", "n_month": "month_start", "n_department": "id_departamento"}
+    totals = [F.sum("count").over(Window.partitionBy(by)).alias(name) for name, by in margins.items()]
+    return measured(cells.select("id_departamento", "fecha", *totals))
+
+
+def _shortfall(observed: Column, expected: Column) -> Column:
+    """How far a count that includes the sale itself falls below the others expected beside it."""
+    return F.greatest(F.log((expected + 1) / observed), F.lit(0.0))

@@ -8,6 +8,8 @@ and a frequent key can be salted like any other.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from burbuja.functions.arrays import count_up_to
+
 
 def timelines(history: DataFrame, key: str, since: str, value: str) -> DataFrame:
     """One ``timeline`` per key. With one history row per key and date, the calendar bounds it."""
@@ -18,11 +20,5 @@ def timelines(history: DataFrame, key: str, since: str, value: str) -> DataFrame
 
 def value_on(timeline: str, day: str) -> Column:
     """The value of a timeline's latest entry on or before ``day``; null if there is none."""
-    days = F.col(f"{timeline}.days")
-
-    def try_bit(n_earlier: Column, bit: Column) -> Column:
-        more = n_earlier + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.try_element_at(days, more) <= F.col(day), more).otherwise(n_earlier)
-
-    bits = F.sequence(F.ceil(F.log2(F.array_size(days))).cast("int"), F.lit(0))
-    return F.get(f"{timeline}.values", F.aggregate(bits, F.lit(0), try_bit) - 1)
+    n_earlier = count_up_to(F.col(f"{timeline}.days"), F.col(day))
+    return F.get(f"{timeline}.values", n_earlier - 1)

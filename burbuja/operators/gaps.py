@@ -26,11 +26,10 @@ def missing_ranges(rows: DataFrame, column: str) -> DataFrame:
 def _present_runs(rows: DataFrame, column: str) -> DataFrame:
     """The runs of consecutive values within each word; only the words are shuffled."""
     words = rows.groupBy(word_of(column).alias("word")).agg(F.bit_or(bit_of(column)).alias("bits"))
-
-    def edges(shift: str) -> str:
-        return f"filter(sequence(0, 63), i -> getbit(bits & ~{shift}(bits, 1), i) = 1)"
-
-    return words.selectExpr(
-        f"inline(zip_with({edges('shiftleft')}, {edges('shiftrightunsigned')}, "
-        "(i, j) -> struct(word * 64 + i AS low, word * 64 + j AS high)))"
+    starts = words.selectExpr("*", "explode(sequence(0, 63)) AS place").where(
+        "getbit(bits & ~shiftleft(bits, 1), place) = 1"
     )
+    # Adding one to a word clears exactly the ones at its low end.
+    rest = "shiftrightunsigned(bits, place)"
+    length = f"bit_count({rest} & ~coalesce(try_add({rest}, 1), 0))"
+    return starts.selectExpr("word * 64 + place AS low", f"word * 64 + (place + {length} - 1) AS high")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from burbuja.functions.bits import bit_of, word_of
 from burbuja.sources.scratch import materialize
 
 HOT_SHARE = 0.001
@@ -25,8 +26,8 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    return int(plan.stats().sizeInBytes()) <= plan.conf().autoBroadcastJoinThreshold()
+    n_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return n_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def measured(summary: DataFrame) -> DataFrame:
@@ -82,6 +83,17 @@ def flag_matches(rows: DataFrame, lookup: DataFrame, on: Keys, flag: str) -> Dat
     return flagged.select(*rows.columns, F.isnotnull(flag).alias(flag))
 
 
+def with_ids_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose integer ``key`` occurs in ``others``.
+
+    The other keys are packed into bitmaps, so up to 64 times as many can still be broadcast.
+    """
+    word = word_of(key).alias("_word")
+    bitmaps = measured(others.groupBy(word).agg(F.bit_or(bit_of(key)).alias("_bits")))
+    near = lookup_join(rows.select("*", word), bitmaps, "_word")
+    return near.where(F.col("_bits").bitwiseAND(bit_of(key)) != 0).select(rows.columns)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Join on columns of the same name, with null matching null, keeping the left's keys."""
     renamed = {key: f"_right_{key}" for key in key_list(on)}

@@ -4,12 +4,18 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from burbuja.functions.arrays import constant
 from burbuja.functions.measures import or_zero, total
-from burbuja.operators.joins import null_safe_join
+from burbuja.operators.joins import null_safe_join, shuffle_partitions
 from burbuja.sources.scratch import materialize
 
-SLICE = "_slice"
+SEGMENT = "_segment"
+MAX_PIVOTS = 2**17 - 1
+
+_PIVOTS_PER_TASK = 8
+_SAMPLES_PER_PIVOT = 6
 
 Order = Sequence[Column | str]
 
@@ -19,13 +25,32 @@ def nulls_last(*keys: Column | str) -> list[Column | str]:
     return [part for key in keys for part in (F.isnull(key), key)]
 
 
-def ordered_slices(rows: DataFrame, order: Order) -> DataFrame:
-    """Cut the ascending ``order`` into slices of even size, numbered in the column `SLICE`.
+def with_segments(rows: DataFrame, order: Order) -> DataFrame:
+    """Cut the ascending ``order`` into short stretches, numbered in the column `SEGMENT`.
+
+    The cuts are at keys spaced evenly through a sample, a few per task and at most `MAX_PIVOTS`.
+    The rows equal to such a pivot form an even segment and those between two pivots an odd one.
+    A key that holds many rows becomes a pivot, so only even segments can be large, and those need
+    no sorting. The sample decides how even the segments are, never what their order is.
 
-    There are at most ``spark.sql.shuffle.partitions`` slices. The cuts come from a sample, so the
-    result is written out: everything that reads it must see the same ones.
+    The rows are written out first, which makes the result cheap to read more than once.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    fields = [part for i, key in enumerate(order) for part in (F.lit(f"k{i}"), key)]
+    keyed = materialize(rows).withColumn("_key", F.named_struct(*fields))
+    pivots = _choose_pivots(keyed.select("_key"))
+    kind = ArrayType(keyed.schema["_key"].dataType)
+    key, passed = F.col("_key"), F.col("_passed")
+
+    def among(chosen: list[str], index: Column) -> Column:
+        return F.get(constant(f"[{','.join(chosen)}]", kind), index)
+
+    # A bisection with one projection per step compiles, where a loop would be interpreted.
+    placed = keyed.withColumn("_passed", F.lit(0))
+    for level in reversed(range(len(pivots).bit_length())):
+        middle = among(pivots[2**level - 1 :: 2 ** (level + 1)], passed)
+        placed = placed.withColumn("_passed", passed * 2 + (middle <= key).cast("int"))
+    segment = passed * 2 + F.when(among(pivots, passed - 1) == key, 0).otherwise(1)
+    return placed.select(*rows.columns, segment.alias(SEGMENT))
 
 
 def running_totals(
@@ -34,81 +59,76 @@ def running_totals(
     order: Order,
     measures: Mapping[str, Column | str],
     *,
-    many_ties: bool = False,
+    in_order: bool = False,
 ) -> DataFrame:
     """Add three sums for each measure, within ``group`` and along the ascending ``order``.
 
     ``<name>_before`` covers the rows strictly earlier, ``<name>_through`` also the row itself and
     those tied with it, and ``<name>_overall`` the whole group. Empty sums are zero.
 
-    Each slice sums its own rows, and a group that crosses a cut adds what its other slices hold.
-    Tied rows share a slice unless ``many_ties`` is set, which costs one more scan.
+    Each segment sums its own rows, and a group that crosses a cut adds what its other segments
+    hold. The rows are shuffled once; with ``in_order`` that shuffle also leaves them sorted.
     """
-    keys = [*group, *order]
-    if many_ties:
-        segments = _segments_with_split_ties(rows, keys)
-    else:
-        segments = ordered_slices(rows, keys).withColumn("_segment", F.col(SLICE) * 2 + 1)
-
-    # Only a group that touches a cut gets a row here: a few rows per slice at the very most.
+    segments = with_segments(rows, [*group, *order])
+    # Only a group that touches a cut gets a row here, so there are at most three per pivot.
     carried = F.broadcast(_carried_totals(segments, group, measures))
-    joined = null_safe_join(segments, carried, ["_segment", *group], "left")
+    joined = null_safe_join(segments, carried, [SEGMENT, *group], "left").withColumn(
+        "_origin", F.when(_is_one_key(), F.spark_partition_id())
+    )
 
-    local = Window.partitionBy(*group, SLICE, "_segment").orderBy(*order)
+    piece = [SEGMENT, "_origin", *group]
+    keys = {f"_key_{i}": F.col(key) if isinstance(key, str) else key for i, key in enumerate(order)}
+    local = Window.partitionBy(*piece).orderBy(*keys)
     peers = local.rangeBetween(Window.currentRow, Window.currentRow)
     whole = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    added = []
+    added = {}
     for name, measure in measures.items():
         earlier = or_zero(f"_{name}_earlier")
         so_far, tied, all_local = (or_zero(F.sum(measure).over(w)) for w in (local, peers, whole))
-        added += [
-            (earlier + so_far - tied).alias(f"{name}_before"),
-            (earlier + F.coalesce(f"_{name}_tied", so_far)).alias(f"{name}_through"),
-            F.coalesce(f"_{name}_overall", all_local).alias(f"{name}_overall"),
-        ]
-    return joined.select(*rows.columns, *added)
+        added[f"{name}_before"] = earlier + so_far - tied
+        added[f"{name}_through"] = earlier + F.coalesce(f"_{name}_tied", so_far)
+        added[f"{name}_overall"] = F.coalesce(f"_{name}_overall", all_local)
+    if in_order:
+        joined = joined.repartitionByRange(*piece)
+    summed = joined.withColumns(keys).withColumns(added)
+    return (summed.orderBy(*piece, *keys) if in_order else summed).select(*rows.columns, *added)
 
 
-def with_position(
-    rows: DataFrame, order: Order, name: str, *, many_ties: bool = False
-) -> DataFrame:
-    """Add each row's position in the ascending ``order``: 1 plus the rows strictly before it."""
-    counted = running_totals(rows, [], order, {"rows": F.lit(1)}, many_ties=many_ties)
-    return counted.select(*rows.columns, (F.col("rows_before") + 1).alias(name))
+def listed_in_order(rows: DataFrame, order: Order, position: str) -> DataFrame:
+    """Sort rows by the ascending ``order``, adding as ``position`` 1 plus the rows before each."""
+    counted = running_totals(rows, [], order, {"rows": F.lit(1)}, in_order=True)
+    return counted.select(*rows.columns, (F.col("rows_before") + 1).alias(position))
 
 
-def _segments_with_split_ties(rows: DataFrame, keys: Order) -> DataFrame:
-    """Slice even through tied rows, and number the stretches of the order in ``_segment``.
+def _choose_pivots(keys: DataFrame) -> list[str]:
+    """Ascending keys as JSON, one fewer than a power of two."""
+    wanted = min(_PIVOTS_PER_TASK * shuffle_partitions(keys) - 1, MAX_PIVOTS)
+    n_gaps = 2 ** wanted.bit_length()
+    n_samples = n_gaps * _SAMPLES_PER_PIVOT
+    drawn = keys.sample(min(1.0, n_samples / max(keys.count(), 1)), seed=0)
+    sample = drawn.orderBy("_key").limit(2 * n_samples).select(F.to_json("_key")).collect()
+    return [sample[len(sample) * i // n_gaps][0] for i in range(1, n_gaps)] if sample else []
 
-    A key that crosses a cut is the first key of some slice. All rows of such a key form one
-    even-numbered segment, and the remaining rows of a slice form an odd-numbered one.
-    """
-    spread = rows.withColumn("_origin", F.spark_partition_id())
-    key = F.named_struct(*(part for i, k in enumerate(keys) for part in (F.lit(f"k{i}"), k)))
-    sliced = ordered_slices(spread, [*keys, "_origin"]).withColumn("_key", key)
-    first_keys = sliced.groupBy(SLICE).agg(F.min("_key").alias("_key"))
-    # At most one row per slice.
-    starts = F.broadcast(first_keys.groupBy("_key").agg(F.min(SLICE).alias("_start")))
-    segment = F.coalesce(F.col("_start") * 2, F.col(SLICE) * 2 + 1)
-    return sliced.join(starts, "_key", "left").withColumn("_segment", segment)
+
+def _is_one_key() -> Column:
+    return F.col(SEGMENT) % 2 == 0
 
 
 def _carried_totals(
     segments: DataFrame, group: Sequence[str], measures: Mapping[str, Column | str]
 ) -> DataFrame:
-    """What a segment cannot work out from the rows of one slice."""
-    totals = segments.groupBy(*group, "_segment").agg(
+    """What a task cannot work out from the rows it holds of a segment."""
+    totals = segments.groupBy(*group, SEGMENT).agg(
         *(total(measure).alias(f"_{name}") for name, measure in measures.items())
     )
-    along = Window.partitionBy(*group).orderBy("_segment")
+    along = Window.partitionBy(*group).orderBy(SEGMENT)
     earlier = along.rowsBetween(Window.unboundedPreceding, -1)
     whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    one_key = F.col("_segment") % 2 == 0
-    columns = [(one_key | (F.count("*").over(whole) > 1)).alias("_crosses")]
+    columns = [(_is_one_key() | (F.count("*").over(whole) > 1)).alias("_crosses")]
     for name in measures:
         columns += [
             F.sum(f"_{name}").over(earlier).alias(f"_{name}_earlier"),
-            F.when(one_key, F.col(f"_{name}")).alias(f"_{name}_tied"),
+            F.when(_is_one_key(), F.col(f"_{name}")).alias(f"_{name}_tied"),
             F.sum(f"_{name}").over(whole).alias(f"_{name}_overall"),
         ]
-    return totals.select(*group, "_segment", *columns).where("_crosses")
+    return totals.select(*group, SEGMENT, *columns).where("_crosses")

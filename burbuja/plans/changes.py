@@ -16,7 +16,7 @@ from burbuja.rules.changes import (
 )
 from burbuja.rules.cleansing import accepted, judge_lines, rejected_lines
 from burbuja.schemas import SALE_FIELDS, TABLES, ddl
-from burbuja.sources.files import list_names
+from burbuja.sources.files import list_names, no_wildcards
 from burbuja.sources.landing import land_deliveries
 from burbuja.sources.scratch import cached, materialize
 from burbuja.sources.table import Marks, Table, by_id_range, by_month
@@ -114,7 +114,7 @@ def _pending(folder: str, feed: str, table: Table) -> list[tuple[DataFrame, Mark
     names = [name for name in list_names(table.spark, folder) if not table.has({name: 0})]
     if not names and not table.exists:
         return [(reader.parquet(), {})]
-    return [(reader.parquet(f"{folder}/{name}"), {name: 0}) for name in names]
+    return [(reader.parquet(no_wildcards(f"{folder}/{name}")), {name: 0}) for name in names]
 
 
 def _last_received(lines: DataFrame) -> DataFrame:

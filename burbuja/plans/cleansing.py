@@ -70,8 +70,9 @@ def cleanse_raw_sales(
     tables, output = Warehouse(spark, source), Output(spark, out_dir)
     lines = tables["operaciones_crudas"]
     judged = materialize(judge_lines(lines, tables.dimensions, date_formats))
-    rejects = output.write("operaciones_rechazadas", rejected_lines(judged))
-    clean = output.write("operaciones", first_lines(judged))
+    clean, rejects = output.write_all(
+        operaciones=first_lines(judged), operaciones_rechazadas=rejected_lines(judged)
+    ).values()
     output.report("cleanse_raw_sales", **account_for(lines, clean, rejects))
 
     firsts = clean.select("id_linea", F.lit("clean").alias("kept"))

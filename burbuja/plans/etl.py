@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from burbuja.functions.parsing import DATE_FORMATS
 from burbuja.plans.cleansing import account_for, first_lines
-from burbuja.plans.geography import store_geography
 from burbuja.rules import star
 from burbuja.rules.cleansing import judge_lines, rejected_lines
-from burbuja.rules.geography import with_region
+from burbuja.rules.geography import split_geography, with_region
 from burbuja.schemas import SALE_FIELDS
 from burbuja.sources.landing import through_geography_csv
 from burbuja.sources.scratch import materialize
@@ -33,16 +32,18 @@ def sales_etl(
     simply run again.
     """
     tables, output = Warehouse(spark, source), Output(spark, out_dir)
-    geography = store_geography(through_geography_csv(tables, output), output)
-    products = output.write("productos", tables["productos"])
-    dimensions = Dimensions(geography.departamentos, geography.municipios, products)
-    regions = geography.departamento_region
+    geography = split_geography(through_geography_csv(tables, output))
+    lookups = output.write_all(**geography._asdict(), productos=tables["productos"])
+    regions = lookups.pop("departamento_region")
+    dimensions = Dimensions(**lookups)
 
     lines = tables["operaciones_crudas"]
     judged = materialize(judge_lines(lines, dimensions, date_formats))
-    rejects = output.write("operaciones_rechazadas", rejected_lines(judged))
     clean = with_region(first_lines(judged), regions)
-    sales = output.write("operaciones", clean.select(*SALE_FIELDS, "id_region", "id_linea", "n_copies"))
+    sales, rejects = output.write_all(
+        operaciones=clean.select(*SALE_FIELDS, "id_region", "id_linea", "n_copies"),
+        operaciones_rechazadas=rejected_lines(judged),
+    ).values()
     output.report("sales_etl", **account_for(lines, sales, rejects))
 
     view = star.sales_view(sales, dimensions)

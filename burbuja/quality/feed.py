@@ -9,7 +9,7 @@ from burbuja.functions.parsing import parse_date, parse_integer
 from burbuja.functions.text import fold, shape, tidy
 from burbuja.operators.bloom import build_filter, probe_filter
 from burbuja.operators.groups import exact_percentiles
-from burbuja.operators.joins import lookup_join
+from burbuja.operators.joins import lookup_join, with_ids_in
 from burbuja.operators.matching import within_edits
 from burbuja.rules.cleansing import FAULTS, typed_sales, with_known_places
 from burbuja.schemas import SALE_FIELDS
@@ -60,15 +60,18 @@ def reporting_delay(spark: SparkSession, source: Source, *, grace_days: int = 3)
 def reconcile_feed_with_store(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each record of the feed is new, the same as stored, or changed, before loading it."""
     tables = Warehouse(spark, source)
-    fed = typed_sales(tables["operaciones_crudas"]).select(*SALE_FIELDS, F.lit(True).alias("fed"))
-    stored = tables.sales.withColumns({"estado": tidy("estado"), "fed": F.lit(False)})
+    lines = materialize(typed_sales(tables["operaciones_crudas"]).select(SALE_FIELDS))
+    fed = lines.dropna(subset="id_registro").withColumn("fed", F.lit(True))
+    stored = with_ids_in(tables.sales, fed, "id_registro").withColumns(
+        {"estado": tidy("estado"), "fed": F.lit(False)}
+    )
     versions = (
         fed.unionByName(stored)
         .groupBy(SALE_FIELDS)
         .agg(F.bool_or("fed").alias("fed"), F.bool_or(~F.col("fed")).alias("stored"))
     )
     records = versions.groupBy("id_registro").agg(
-        F.count_if(F.expr("fed AND id_registro IS NOT NULL")).alias("n_feed_versions"),
+        F.count_if("fed").alias("n_feed_versions"),
         F.count_if("stored").alias("n_stored_versions"),
         F.count_if(F.expr("fed AND stored")).alias("n_shared_versions"),
     )

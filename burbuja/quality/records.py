@@ -7,7 +7,7 @@ from burbuja.functions.calendar import month_start
 from burbuja.functions.measures import or_zero, total
 from burbuja.operators.gaps import missing_ranges
 from burbuja.operators.groups import top_per_group, union_all
-from burbuja.operators.joins import null_safe_join
+from burbuja.operators.joins import lookup_join, measured, null_safe_join
 from burbuja.schemas import SALE_FIELDS
 from burbuja.sources.warehouse import Source, Warehouse
 
@@ -15,7 +15,8 @@ from burbuja.sources.warehouse import Source, Warehouse
 def conflicting_records(spark: SparkSession, source: Source) -> DataFrame:
     """The record ids stored with different contents, and the fields in which they differ."""
     sales = Warehouse(spark, source).sales.where(F.isnotnull("id_registro"))
-    versions = sales.groupBy(SALE_FIELDS).count()
+    repeated = measured(sales.groupBy("id_registro").count().where("count > 1").drop("count"))
+    versions = lookup_join(sales, repeated, "id_registro", "left_semi").groupBy(SALE_FIELDS).count()
     differing = [
         F.expr(f"if(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)")
         for name in SALE_FIELDS[1:]

@@ -4,17 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burbuja.functions.measures import money_total
-from burbuja.operators.ordered import nulls_last, with_position
-from burbuja.rules.star import NAME_COLUMNS, sales_view
+from burbuja.operators.groups import union_all
+from burbuja.operators.joins import lookup_join, measured
+from burbuja.operators.ordered import listed_in_order, nulls_last, running_totals
+from burbuja.rules.star import NAME_COLUMNS, with_amount
+from burbuja.schemas import DIMENSION_KEYS
+from burbuja.sources.scratch import materialize
 from burbuja.sources.warehouse import Source, Warehouse
 
+_RANKS = [f"{name}_rank" for name in NAME_COLUMNS]
+
 
 def sort_by_names(spark: SparkSession, source: Source) -> DataFrame:
     """Every row of the view with its position by name, in that order; equal names share one."""
-    tables = Warehouse(spark, source)
-    rows = sales_view(tables.sales, tables.dimensions).select("id_registro", *NAME_COLUMNS)
-    listed = with_position(rows, nulls_last(*NAME_COLUMNS), "sort_position", many_ties=True)
-    return listed.orderBy("sort_position", "id_registro")
+    view = _ranked_view(Warehouse(spark, source), "UTF8_BINARY")
+    rows = view.select("id_registro", *NAME_COLUMNS, *_RANKS)
+    return listed_in_order(rows, _RANKS, "sort_position").drop(*_RANKS)
 
 
 def sort_by_names_spanish(spark: SparkSession, source: Source, *, collation: str = "es") -> DataFrame:
@@ -23,11 +28,30 @@ def sort_by_names_spanish(spark: SparkSession, source: Source, *, collation: str
     Letters decide first, with ñ after n, then accents, then case. Names that differ only in how
     their accents are encoded stay separate rows and share a position.
     """
-    tables = Warehouse(spark, source)
     totals = (
-        sales_view(tables.sales, tables.dimensions)
-        .groupBy(NAME_COLUMNS)
+        with_amount(_ranked_view(Warehouse(spark, source), collation))
+        .groupBy(*NAME_COLUMNS, *_RANKS)
         .agg(F.count("*").alias("n_sales"), money_total("venta").alias("revenue"))
     )
-    order = nulls_last(*(F.collate(name, collation) for name in NAME_COLUMNS))
-    return with_position(totals, order, "sort_position").orderBy("sort_position")
+    return listed_in_order(totals, _RANKS, "sort_position").drop(*_RANKS)
+
+
+def _ranked_view(tables: Warehouse, collation: str) -> DataFrame:
+    """The view's rows, each name with its rank among the names of its dimension.
+
+    Collating text is slow. This way only the dimensions are collated, and sales sort by integers.
+    """
+    entries = union_all(
+        tables[table].withColumnRenamed(key, "id").withColumn("relation", F.lit(table))
+        for table, key in DIMENSION_KEYS.items()
+    )
+    order = nulls_last(F.collate("nombre", collation))
+    ranked = materialize(running_totals(entries, ["relation"], order, {"n": F.lit(1)}))
+    view = tables.sales
+    for (table, key), name, rank in zip(DIMENSION_KEYS.items(), NAME_COLUMNS, _RANKS):
+        price = ["precio"] if table == "productos" else []
+        dimension = ranked.where(F.col("relation") == table).selectExpr(
+            f"id AS {key}", f"nombre AS {name}", f"n_before AS {rank}", *price
+        )
+        view = lookup_join(view, measured(dimension), key)
+    return view

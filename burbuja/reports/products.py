@@ -12,6 +12,7 @@ from burbuja.operators.joins import lookup_join, measured, null_safe_join
 from burbuja.operators.ordered import nulls_last, running_totals
 from burbuja.rules.prices import last_values
 from burbuja.rules.star import (
+    AMOUNT,
     orders,
     regional_measures,
     sales_view,
@@ -59,16 +60,17 @@ def top_products_by_region(spark: SparkSession, source: Source, *, k: int = 10)
 def product_sales_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """Every row of the view with its product's running units and revenue, by date and record."""
     tables = Warehouse(spark, source)
-    columns = ["id_producto", "fecha", "id_registro", "cantidad", "venta"]
+    columns = ["id_producto", "fecha", "id_registro", "cantidad"]
+    # Prices fit a machine word and amounts do not, so the price is what gets stored and shuffled.
     ledger = running_totals(
-        sales_view(tables.sales, tables.dimensions).select(columns),
+        sales_view(tables.sales, tables.dimensions).select(*columns, "precio"),
         ["id_producto"],
         nulls_last("fecha", "id_registro"),
-        {"units": "cantidad", "revenue": "venta"},
-        many_ties=True,
+        {"units": "cantidad", "revenue": F.expr(AMOUNT)},
     )
     return ledger.select(
         *columns,
+        F.expr(AMOUNT).alias("venta"),
         F.col("units_through").alias("running_units"),
         money("revenue_through").alias("running_revenue"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from burbuja.functions.measures import or_zero
 from burbuja.operators.groups import latest, union_all
 from burbuja.operators.joins import lookup_join
-from burbuja.operators.ordered import SLICE, ordered_slices
+from burbuja.operators.ordered import SEGMENT, with_segments
 from burbuja.schemas import SALE_FIELDS
 
 IS_DELETE = "accion = 'D'"
@@ -36,27 +36,27 @@ def merge_changes(sales: DataFrame, deciding: DataFrame) -> DataFrame:
 def record_versions(changes: DataFrame) -> DataFrame:
     """Every logged version of every record, numbered and with the time during which it held.
 
-    The log is worked on in even slices, so a record with a long history spans several tasks.
+    The log is worked on in short segments, so a record with a long history spans several tasks.
     """
-    sliced = ordered_slices(distinct_changes(changes), ["id_registro", "id_cambio"])
+    segments = with_segments(distinct_changes(changes), ["id_registro", "id_cambio"])
     event = F.struct("cambiado_en", F.expr(IS_DELETE).alias("is_delete"))
 
-    pieces = sliced.groupBy("id_registro", SLICE).agg(
+    pieces = segments.groupBy("id_registro", SEGMENT).agg(
         F.count_if(F.expr(IS_VERSION)).alias("n_versions"),
         F.min_by(event, "id_cambio").alias("first_event"),
     )
-    across = Window.partitionBy("id_registro").orderBy(SLICE)
+    across = Window.partitionBy("id_registro").orderBy(SEGMENT)
     seams = pieces.select(
         "id_registro",
-        SLICE,
+        SEGMENT,
         F.sum("n_versions").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
         F.lead("first_event").over(across).alias("after"),
     )
-    # Only a record that crosses a cut is left: at most two rows per slice.
+    # Only a record that crosses a cut is left: at most three rows for each of the few cuts.
     crossing = F.broadcast(seams.dropna(how="all", subset=["before", "after"]))
 
-    within = Window.partitionBy("id_registro", SLICE).orderBy("id_cambio")
-    linked = sliced.join(crossing, ["id_registro", SLICE], "left").withColumns(
+    within = Window.partitionBy("id_registro", SEGMENT).orderBy("id_cambio")
+    linked = segments.join(crossing, ["id_registro", SEGMENT], "left").withColumns(
         {
             "version_no": or_zero("before") + F.count_if(F.expr(IS_VERSION)).over(within),
             "next": F.coalesce(F.lead(event).over(within), "after"),

@@ -10,6 +10,9 @@ from burbuja.functions.text import tidy
 from burbuja.operators.groups import union_all
 from burbuja.operators.joins import lookup_join
 
+# No country has nearly this many departments, so a value for each can be collected.
+MAX_DEPARTMENTS = 100_000
+
 # What the file says about a code: the column holding the code and the column holding the value.
 ATTRIBUTES = {
     "department_name": ("id_departamento", "departamento"),

@@ -33,12 +33,12 @@ VIEW_COLUMNS = [
     "estado",
 ]
 NAME_COLUMNS = ["departamento", "municipio", "producto"]
+AMOUNT = "cantidad * precio"
 MEASURES = ["n_sales", "units", "revenue"]
 
 # The status codes of a sale and what they mean.
 STATUSES = {"F": "invoiced", "P": "pending", "A": "cancelled", "D": "returned"}
 
-_AMOUNT = "cantidad * precio"
 _ORDER = [*NAME_COLUMNS, "id_registro", "fecha"]
 
 
@@ -62,7 +62,7 @@ def with_product(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def with_amount(priced: DataFrame) -> DataFrame:
     """Add ``venta``, the exact product of quantity and unit price; null if either is null."""
-    return priced.withColumn("venta", F.expr(_AMOUNT))
+    return priced.withColumn("venta", F.expr(AMOUNT))
 
 
 def sales_view(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -97,7 +97,7 @@ def view_definition(relations: Mapping[str, str], *, ordered: bool = True) -> st
     A view stored as text follows its tables when they are reloaded.
     """
     computed = {name: f"{table}.nombre" for name, table in zip(NAME_COLUMNS, DIMENSION_KEYS)}
-    computed["venta"] = _AMOUNT
+    computed["venta"] = AMOUNT
     computed["precio"] = "productos.precio"
     columns = [f"{computed.get(name, f'sales.{name}')} AS {name}" for name in VIEW_COLUMNS]
     joins = [

@@ -1,7 +1,9 @@
-"""The Spark session that the command line runs jobs in."""
+"""Starting a Spark session, and running several actions in one at the same time."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -18,3 +20,13 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """Start a session, leaving the master and the cluster's size to ``spark-submit``."""
     options = {**DEFAULTS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable) -> list:
+    """Run independent actions at once, so that a small one does not leave the cluster idle.
+
+    Returns their results in order. All of them have ended before any failure is raised.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -2,17 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
-from burbuja.functions.parsing import split_fields, unquote
+from burbuja.functions.parsing import is_well_formed, split_fields
 from burbuja.schemas import GEOGRAPHY_FIELDS, SALE_FIELDS, ddl
-from burbuja.sources.files import unique_name
+from burbuja.sources.files import no_wildcards, unique_name
 
 ENCODINGS = ("UTF-8", "ISO-8859-1")
 SEPARATORS = (",", ";")
 SALES_HEADER = ",".join(SALE_FIELDS)
 
+_PARTS_PREFIX = "archivo="
 # RFC 4180 quoting. A fixed line separator stops the parser from translating those inside values.
 _EXACT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
@@ -49,26 +50,23 @@ def read_lines(spark: SparkSession, paths: Sequence[str], encoding: str = "UTF-8
     """
     if encoding not in ENCODINGS:
         raise ValueError(f"the encoding must be one of {ENCODINGS}, not {encoding!r}")
-    lines = spark.read.schema("value string").text(list(paths), lineSep="\n")
+    lines = spark.read.schema("value string").text(list(map(no_wildcards, paths)), lineSep="\n")
     if encoding == "UTF-8":
         text = F.make_valid_utf8("value")
     else:
         text = F.decode(F.col("value").cast("binary"), encoding)
-    # The path is a URI, and Spark has escaped the name in a folder of parts once more.
-    path = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
-    in_parts = F.regexp_extract(path, "/archivo=([^/]*)/[^/]*$", 1)
-    name = F.when(
-        in_parts != "", F.url_decode(F.replace(F.url_decode(in_parts), F.lit("+"), F.lit("%2B")))
-    ).otherwise(F.url_decode(F.substring_index(path, "/", -1)))
-    return lines.select(name.alias("archivo"), F.regexp_replace(text, r"\r\z", "").alias("texto"))
+    decoded = lines.select(_file_name().alias("archivo"), text.alias("texto"))
+    without_cr = F.expr(r"if(endswith(texto, '\r'), left(texto, length(texto) - 1), texto)")
+    return decoded.withColumn("texto", without_cr)
 
 
 def with_fields(lines: DataFrame, fields: Sequence[str], separator: str) -> DataFrame:
-    """Split each non-empty line into text ``fields``, and mark it as ``well_formed`` or not."""
-    split = split_fields("texto", separator, len(fields))
-    parsed = lines.where("texto != ''").withColumn("_fields", split)
-    values = [unquote(F.get("_fields", i)).alias(name) for i, name in enumerate(fields)]
-    return parsed.select("archivo", "texto", F.isnotnull("_fields").alias("well_formed"), *values)
+    """Mark each non-empty line as ``well_formed`` or not, and split it into text ``fields``."""
+    line = F.col("texto")
+    parsed = lines.where(line != "").withColumn("_fields", split_fields(line, separator))
+    sound = is_well_formed(line, separator, len(fields)).alias("well_formed")
+    values = [F.get("_fields", i).alias(name) for i, name in enumerate(fields)]
+    return parsed.select("archivo", "texto", sound, *values)
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:
@@ -104,3 +102,18 @@ def read_geography_files(
     in_block = F.row_number().over(Window.partitionBy("_file", "_block").orderBy("_sequence"))
     body = lines.withColumn("_line", in_block).where("_block > 0 OR _line > 1")
     return with_fields(body, GEOGRAPHY_FIELDS, separator)
+
+
+def _file_name() -> Column:
+    """The name of the file a line comes from, or of the file that its folder holds in parts."""
+
+    def unescape(name: Column) -> Column:
+        return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+    ending = F.substring_index("_metadata.file_path", "/", -2)
+    in_parts = ending.startswith(_PARTS_PREFIX)
+    folder = F.substr(F.substring_index(ending, "/", 1), F.lit(len(_PARTS_PREFIX) + 1))
+    name = F.when(in_parts, folder).otherwise(F.substring_index(ending, "/", -1))
+    # The path is a URI, and Spark has escaped the name in a folder of parts once more.
+    unescaped = F.when(in_parts, unescape(unescape(name))).otherwise(unescape(name))
+    return F.when(name.contains("%"), unescaped).otherwise(name)

@@ -1,6 +1,7 @@
 """Folder listings and small JSON records, on any file system the Spark session can reach."""
 
 import json
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def no_wildcards(path: str) -> str:
+    """Escape a path for Spark's readers, which would take some characters as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def unique_name(prefix: str) -> str:
     """A name that no other run will choose, usable for folders and SQL tables alike."""
     return f"{prefix}_{uuid.uuid4().hex[:16]}"
@@ -31,27 +37,27 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = folder
+        self.folder = folder
         names = list_names(spark, folder)
         self.number = int(names[-1].removesuffix(".json")) if names else 0
         self.latest = self._read(names[-1]) if names else None
 
     def add(self, record: dict) -> None:
         """Append a record; fails if someone else has added one since this journal was opened."""
-        file_system, draft = hadoop_path(self._spark, f"{self._folder}/{unique_name('_draft')}")
-        _, final = hadoop_path(self._spark, f"{self._folder}/{self.number + 1:010d}.json")
+        file_system, draft = hadoop_path(self._spark, f"{self.folder}/{unique_name('_draft')}")
+        _, final = hadoop_path(self._spark, f"{self.folder}/{self.number + 1:010d}.json")
         stream = file_system.create(draft, False)
         try:
             stream.write(json.dumps(record, indent=1).encode())
         finally:
             stream.close()
         if file_system.exists(final) or not file_system.rename(draft, final):
-            raise RuntimeError(f"another run is writing to {self._folder}")
+            raise RuntimeError(f"another run is writing to {self.folder}")
         self.number += 1
         self.latest = record
 
     def _read(self, name: str) -> dict:
-        file_system, location = hadoop_path(self._spark, f"{self._folder}/{name}")
+        file_system, location = hadoop_path(self._spark, f"{self.folder}/{name}")
         stream = file_system.open(location)
         try:
             return json.loads(stream.readAllBytes())

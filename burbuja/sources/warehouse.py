@@ -1,5 +1,6 @@
 """Where a job finds its input tables and where it puts its output."""
 
+import functools
 import logging
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -7,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from burbuja.schemas import TABLES, ddl
+from burbuja.session import side_by_side
 from burbuja.sources.files import Journal, hadoop_path
 from burbuja.sources.scratch import scratch_path
 from burbuja.sources.table import Table, require_columns
@@ -90,6 +92,11 @@ class Output:
         """Make ``rows`` the contents of a table, and return them as stored."""
         return self.table(name).overwrite(rows)
 
+    def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """`write` several independent tables at the same time."""
+        writes = [functools.partial(self.write, name, rows) for name, rows in tables.items()]
+        return dict(zip(tables, side_by_side(self.spark, *writes)))
+
     def working_copy(self, name: str, rows: DataFrame, layout: Column | None = None) -> Table:
         """A table that starts out as ``rows`` and keeps its own contents from then on."""
         table = self.table(name, layout)
