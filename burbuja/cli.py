@@ -21,12 +21,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     jobs = find_jobs()
     options = vars(build_parser(jobs).parse_args(argv))
     name, result, n_rows = (options.pop(key) for key in ("job", "result", "show"))
-    if "properties" in inspect.signature(jobs[name]).parameters:
+    parameters = inspect.signature(jobs[name]).parameters
+    if "properties" in parameters:
         login = {key: os.environ.get(variable) for key, variable in LOGIN_VARIABLES.items()}
         options["properties"] = {key: value for key, value in login.items() if value}
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("burbuja").setLevel(logging.INFO)
+    if "out_dir" in parameters and "out_dir" not in options:
+        logging.warning("without --out-dir, the tables of %s last only for this run", name)
     rows = jobs[name](build_session(name), **options)
     if result:
         rows.write.parquet(result)

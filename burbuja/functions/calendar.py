@@ -1,7 +1,5 @@
 """Calendar arithmetic that does not depend on the session's time zone."""
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,13 +20,6 @@ def week_number(day: Column | str) -> Column:
     return F.floor((F.unix_date(day) + 3) / 7)
 
 
-def each_day(first: date, last: date) -> Column:
-    """Repeat a row for every day from ``first`` through ``last``, named ``fecha``."""
-    if last < first:
-        raise ValueError(f"the period ends ({last}) before it starts ({first})")
-    return F.explode(F.sequence(F.lit(first), F.lit(last))).alias("fecha")
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from one zoneless timestamp to a later one."""
     return (end - start).cast("bigint")

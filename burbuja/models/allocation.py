@@ -76,7 +76,9 @@ def _estimates(products: DataFrame, rates: list[list[float]]) -> DataFrame:
                     cell.units + estimate * (pool / whole + rate[cell.slot]))))
     """
     rated = products.withColumn("rates", constant(json.dumps(rates), "array<array<double>>"))
-    cells = rated.selectExpr("id_producto", f"inline(arrays_zip(cells, {iterated})) AS (cell, last)")
+    cells = rated.selectExpr(
+        "id_producto", f"inline(arrays_zip(cells, {iterated})) AS (cell, last)"
+    )
     return cells.selectExpr(
         "cell.id_departamento",
         "id_producto",

@@ -45,7 +45,8 @@ def fit_cancellation_model(training: DataFrame) -> Callable[[DataFrame], DataFra
     if n_cancelled in (0, n_sales):
         return lambda sales: sales.withColumn("cancel_probability", F.lit(rate))
 
-    own_rate = (F.sum(F.expr("label * count")) + _PRIOR_SALES * rate) / (F.sum("count") + _PRIOR_SALES)
+    own_cancelled = F.sum(F.expr("label * count"))
+    own_rate = (own_cancelled + _PRIOR_SALES * rate) / (F.sum("count") + _PRIOR_SALES)
     records = materialize(examples.groupBy("id_departamento").agg(own_rate.alias("own_rate")))
     record = F.coalesce("own_rate", F.lit(rate))
     features = [
@@ -59,7 +60,9 @@ def fit_cancellation_model(training: DataFrame) -> Callable[[DataFrame], DataFra
 
     # This penalty amounts to a standard normal prior on each coefficient.
     method = LogisticRegression(weightCol="count", regParam=1 / n_sales, standardization=False)
-    model = method.fit(with_record(examples).withColumn("features", array_to_vector(F.array(features))))
+    model = method.fit(
+        with_record(examples).withColumn("features", array_to_vector(F.array(features)))
+    )
     weights = model.coefficients.toArray().tolist()
     log_odds = sum((x * weight for x, weight in zip(features, weights)), F.lit(model.intercept))
     probability = (1 / (1 + F.exp(-log_odds))).alias("cancel_probability")

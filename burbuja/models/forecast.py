@@ -10,8 +10,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from burbuja.functions.calendar import each_day
 from burbuja.functions.measures import or_zero, ratio
+from burbuja.operators.series import fill_days
 from burbuja.rules.star import orders
 from burbuja.sources.scratch import materialize
 from burbuja.sources.warehouse import Source, Warehouse
@@ -37,31 +37,27 @@ def forecast_department_demand(
     Only sales from ``first_day`` to the day before ``as_of`` are learned from, and their daily
     mean is the baseline. The forecast is a median: as likely too high as too low.
     """
-    last_day = as_of + timedelta(days=n_days - 1)
     sales = orders(Warehouse(spark, source).sales, "id_departamento")
-    sold = materialize(
-        sales.where(F.col("fecha").between(first_day, last_day))
-        .groupBy("id_departamento", "fecha")
-        .agg(F.sum("cantidad").alias("units"))
-    )
+    sold = sales.groupBy("id_departamento", "fecha").agg(F.sum("cantidad").alias("units"))
+    days = fill_days(sold, "id_departamento", first_day, as_of + timedelta(days=n_days - 1))
     is_past = F.col("fecha") < as_of
-    departments = sold.where(is_past).groupBy("id_departamento").agg(
-        (F.median("units") * _FREAK_FACTOR).alias("ceiling")
-    )
-    calendar = departments.select("*", each_day(first_day, last_day))
-    days = materialize(
-        calendar.join(sold, ["id_departamento", "fecha"], "left").withColumn("units", or_zero("units"))
-    )
 
+    selling_days = days.where(is_past & (F.col("units") > 0)).groupBy("id_departamento")
+    ceilings = selling_days.agg((F.median("units") * _FREAK_FACTOR).alias("ceiling"))
     tamed = F.when(is_past, F.least("units", "ceiling"))
-    curve = national_curve(days.groupBy("fecha").agg(F.sum(tamed).alias("units")))
-    fitted = days.join(curve, "fecha")
+    national = days.join(ceilings, "id_departamento").groupBy("fecha")
+    fitted = days.join(national_curve(national.agg(F.sum(tamed).alias("units"))), "fecha")
+
     # The weighted median of these ratios is the scale with the least absolute error.
     scale = F.percentile(ratio("units", "curve"), 0.5, F.ceil("curve"))
-    levels = fitted.where(is_past).groupBy("id_departamento").agg(
-        F.avg("units").alias("baseline_units"), scale.alias("scale")
+    levels = (
+        fitted.where(is_past)
+        .groupBy("id_departamento")
+        .agg(F.avg("units").alias("baseline_units"), scale.alias("scale"))
+        .where("baseline_units > 0")
     )
-    return fitted.where(~is_past).join(levels, "id_departamento").select(
+    ahead = fitted.where(~is_past).join(levels, "id_departamento")
+    return ahead.select(
         "id_departamento",
         "fecha",
         F.col("units").alias("actual_units"),
@@ -72,18 +68,16 @@ def forecast_department_demand(
 
 def national_curve(days: DataFrame) -> DataFrame:
     """Fit weekday × linear trend × season to a gapless series whose future ``units`` are null."""
-    everything = Window.partitionBy()
-    weekday = Window.partitionBy(F.dayofweek("fecha"))
-    adjusted = days.withColumns(
-        {"day": F.unix_date("fecha"), "rhythm": F.avg("units").over(weekday)}
-    ).withColumn("level", ratio("units", "rhythm"))
-
-    line = F.regr_intercept("level", "day").over(everything) + F.col("day") * F.regr_slope(
-        "level", "day"
-    ).over(everything)
-    trended = adjusted.withColumn("trend", F.greatest(F.coalesce(line, F.lit(1.0)), F.lit(0.0)))
+    rhythm = F.avg("units").over(Window.partitionBy(F.dayofweek("fecha")))
+    weekly = days.select("fecha", rhythm.alias("rhythm"), ratio("units", rhythm).alias("level"))
+    adjusted, day = materialize(weekly), F.unix_date("fecha")
+    start, slope = adjusted.agg(F.regr_intercept("level", day), F.regr_slope("level", day)).first()
+    line = F.lit(1.0) if slope is None else start + slope * day
+    trended = adjusted.withColumn("trend", F.greatest(line, F.lit(0.0)))
 
-    last_year = Window.orderBy("day").rangeBetween(-_YEAR_DAYS - 7, -_YEAR_DAYS + 7)
-    departure = ratio(F.avg("level").over(last_year), F.avg("trend").over(last_year)) - 1
-    season = 1 + _SEASON_WEIGHT * or_zero(departure)
-    return trended.select("fecha", or_zero(F.col("rhythm") * F.col("trend") * season).alias("curve"))
+    # A day is evidence of the season for the two weeks around the same day next year.
+    next_year = F.sequence(F.date_add("fecha", _YEAR_DAYS - 7), F.date_add("fecha", _YEAR_DAYS + 7))
+    evidence = trended.dropna().withColumn("fecha", F.explode(next_year)).groupBy("fecha")
+    seasons = evidence.agg((ratio(F.sum("level"), F.sum("trend")) - 1).alias("departure"))
+    curve = F.col("rhythm") * F.col("trend") * (1 + _SEASON_WEIGHT * or_zero("departure"))
+    return trended.join(seasons, "fecha", "left").select("fecha", or_zero(curve).alias("curve"))

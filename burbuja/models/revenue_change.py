@@ -84,7 +84,9 @@ def _choose_slices(cells: DataFrame, n_slices: int, min_share: float) -> list[Ro
         taken = _slice_totals(cells.where(_holds(best)))
         undone = taken.withColumns({name: -F.col(name) for name in ("change", "volume")})
         slices = slices.unionByName(undone).groupBy("fixed", *_AXES).agg(*sums("change", "volume"))
-        cells, change, volume = cells.where(~_holds(best)), change - best.change, volume - best.volume
+        cells, change, volume = cells.where(
+            ~_holds(best)
+        ), change - best.change, volume - best.volume
     return chosen
 
 
@@ -117,7 +119,9 @@ def _holds(chosen: Row) -> Column:
 
 def _label(rank: int, chosen: Row | None) -> Column:
     values = {axis: chosen[axis] for axis in chosen.fixed.split(",")} if chosen else {}
-    terms = [f"no {axis}" if value is None else f"{axis} = {value}" for axis, value in values.items()]
+    terms = [
+        f"no {axis}" if value is None else f"{axis} = {value}" for axis, value in values.items()
+    ]
     words = ", ".join(terms) or "everything else"
     columns = [
         F.lit(values.get(axis)).cast("string" if axis == "status" else "bigint").alias(axis)

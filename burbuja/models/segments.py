@@ -1,15 +1,19 @@
 """Market segments: municipalities grouped by their mix of the leading products."""
 
-from pyspark.ml.clustering import KMeans
+import functools
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burbuja.rules.star import orders
+from burbuja.session import side_by_side
 from burbuja.sources.scratch import materialize
 from burbuja.sources.warehouse import Source, Warehouse
 
-_MAX_STARTS = 10
+_STARTS_AT_ONCE = 3
+_MAX_STARTS = 12
 
 
 def segment_municipalities(
@@ -42,10 +46,20 @@ def assign_segments(places: DataFrame, n_segments: int, *, by_volume: bool = Fal
         return places.drop("profile").withColumn("segment", F.lit(0))
     weight = F.col("n_sales") if by_volume else F.lit(1)
     points = places.withColumns({"features": array_to_vector("profile"), "weight": weight})
-    method = KMeans(k=k, maxIter=200, tol=1e-6, weightCol="weight", predictionCol="segment")
-    # An unlucky start leaves a segment empty.
-    for seed in range(_MAX_STARTS):
-        model = method.setSeed(seed).setInitSteps(2 + seed).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
-            break
-    return model.transform(points).drop("profile", "features", "weight")
+    models: list[KMeansModel] = []
+    # K-means only finds a local optimum, and from an unlucky start it leaves a segment empty.
+    while len(models) < _MAX_STARTS and all(_n_filled(model) < k for model in models):
+        seeds = range(len(models), len(models) + _STARTS_AT_ONCE)
+        starts = [functools.partial(_fit, points, k, seed) for seed in seeds]
+        models += side_by_side(places.sparkSession, *starts)
+    best = min(models, key=lambda model: (-_n_filled(model), model.summary.trainingCost))
+    return best.transform(points).drop("profile", "features", "weight")
+
+
+def _fit(points: DataFrame, k: int, seed: int) -> KMeansModel:
+    method = KMeans(k=k, seed=seed, initSteps=2 + seed, maxIter=200, tol=1e-6)
+    return method.setWeightCol("weight").setPredictionCol("segment").fit(points)
+
+
+def _n_filled(model: KMeansModel) -> int:
+    return sum(size > 0 for size in model.summary.clusterSizes)

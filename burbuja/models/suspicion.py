@@ -36,7 +36,9 @@ def score_suspicious_sales(spark: SparkSession, source: Source) -> DataFrame:
     tables = Warehouse(spark, source)
     valid = materialize(accepted(with_reject_reason(tables.sales, tables.dimensions)).distinct())
     parts = [f"{reason}_surprise" for reason in _REASONS]
-    largest = ", ".join(f"struct({reason}_surprise AS size, '{reason}' AS name)" for reason in _REASONS)
+    largest = ", ".join(
+        f"struct({reason}_surprise AS size, '{reason}' AS name)" for reason in _REASONS
+    )
     scored = with_surprises(valid).selectExpr(
         "*", f"{' + '.join(parts)} AS suspicion", f"greatest({largest}).name AS main_reason"
     )
@@ -60,7 +62,9 @@ def with_surprises(sales: DataFrame) -> DataFrame:
     share = (F.col("n_product") - 1) / max(n_all - 1, 1)
     rare_day = _shortfall(F.col("n_day"), F.lit(n_all / max(n_days, 1)))
     off_season = _shortfall(F.expr("by_month[month_start]"), share * F.col("n_month"))
-    out_of_place = _shortfall(F.expr("by_department[id_departamento]"), share * F.col("n_department"))
+    out_of_place = _shortfall(
+        F.expr("by_department[id_departamento]"), share * F.col("n_department")
+    )
     return counted.select(
         *sales.columns,
         ((_TAIL + 1) / 2 * F.log1p((residual / spread) ** 2 / _TAIL)).alias("quantity_surprise"),
@@ -86,7 +90,9 @@ def _national_counts(sales: DataFrame) -> DataFrame:
     """For each department and day, the sales of that day, that month and that department."""
     cells = sales.groupBy("id_departamento", "fecha", "month_start").count()
     margins = {"n_day": "fecha", "n_month": "month_start", "n_department": "id_departamento"}
-    totals = [F.sum("count").over(Window.partitionBy(by)).alias(name) for name, by in margins.items()]
+    totals = [
+        F.sum("count").over(Window.partitionBy(by)).alias(name) for name, by in margins.items()
+    ]
     return measured(cells.select("id_departamento", "fecha", *totals))
 
 

@@ -28,7 +28,9 @@ def clip_outliers(
     histogram = materialize(
         rows.groupBy(key, F.col(value).alias("value")).agg(F.count("*").alias("frequency"))
     )
-    sizes = histogram.groupBy(key).agg(F.count("*").alias("size"), F.sum("frequency").alias("n_all"))
+    sizes = histogram.groupBy(key).agg(
+        F.count("*").alias("size"), F.sum("frequency").alias("n_all")
+    )
     wide = sizes.where(F.col("size") > values_per_task).drop("size")
     if wide.isEmpty():
         return _clip_in_tasks(histogram, key, sigmas)
@@ -59,7 +61,8 @@ def clip_histogram(values: list[int], frequencies: list[int], sigmas: int) -> tu
 def _clip_in_tasks(histogram: DataFrame, key: str, sigmas: int) -> DataFrame:
     clip = F.udf(lambda v, f: clip_histogram(v, f, sigmas), _RESULT, useArrow=True)
     bins = histogram.groupBy(key).agg(F.collect_list(F.struct("value", "frequency")).alias("bins"))
-    return bins.select(key, clip("bins.value", "bins.frequency").alias("kept")).select(key, "kept.*")
+    clipped = bins.select(key, clip("bins.value", "bins.frequency").alias("kept"))
+    return clipped.select(key, "kept.*")
 
 
 def _clip_across_tasks(histogram: DataFrame, keys: DataFrame, key: str, sigmas: int) -> DataFrame:
@@ -93,6 +96,8 @@ def _clip_across_tasks(histogram: DataFrame, keys: DataFrame, key: str, sigmas:
             )
         )
         judged = lookup_join(kept, state.select(key, "bounds"), key)
-        kept = materialize(judged.where("value BETWEEN bounds.least AND bounds.most").drop("bounds"))
+        kept = materialize(
+            judged.where("value BETWEEN bounds.least AND bounds.most").drop("bounds")
+        )
         n_bins, n_bins_before = kept.count(), n_bins
     return state.drop("bounds")

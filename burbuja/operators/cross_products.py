@@ -55,7 +55,9 @@ def cross_products(
     )
     if n_chunks == 1:
         return sums
-    return sums.groupBy("a", "b").agg(F.sum("dot").alias("dot"), F.sum("n_shared").alias("n_shared"))
+    return sums.groupBy("a", "b").agg(
+        F.sum("dot").alias("dot"), F.sum("n_shared").alias("n_shared")
+    )
 
 
 def _multiply(tile: pd.DataFrame, rows: list[str], low: int, high: int) -> pd.DataFrame:

@@ -32,4 +32,6 @@ def _present_runs(rows: DataFrame, column: str) -> DataFrame:
     # Adding one to a word clears exactly the ones at its low end.
     rest = "shiftrightunsigned(bits, place)"
     length = f"bit_count({rest} & ~coalesce(try_add({rest}, 1), 0))"
-    return starts.selectExpr("word * 64 + place AS low", f"word * 64 + (place + {length} - 1) AS high")
+    return starts.selectExpr(
+        "word * 64 + place AS low", f"word * 64 + (place + {length} - 1) AS high"
+    )

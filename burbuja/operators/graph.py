@@ -19,7 +19,9 @@ def follow_chains(links: DataFrame) -> DataFrame:
     """
     has_link = links.select(F.col("node").alias("target"))
     paths = materialize(
-        flag_matches(links.selectExpr("node", "target", "1L AS n_steps"), has_link, "target", "open")
+        flag_matches(
+            links.selectExpr("node", "target", "1L AS n_steps"), has_link, "target", "open"
+        )
     )
     n_open, n_open_before = paths.where("open").count(), None
     while n_open not in (0, n_open_before):
@@ -60,7 +62,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     joined = lookup_join(edges, _smallest_neighbours(edges), "node")
-    return joined.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root").distinct()
+    moved = joined.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
+    return moved.distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

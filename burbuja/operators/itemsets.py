@@ -56,7 +56,8 @@ def top_itemsets(members: DataFrame, k: int, n_seeds: int = 24) -> DataFrame:
 
 
 def _best(sets: DataFrame, k: int) -> DataFrame:
-    sized = sets.where(F.col("n_baskets") >= MIN_BASKETS).selectExpr("nvl2(c, 3, 2) AS set_size", "*")
+    repeated = sets.where(F.col("n_baskets") >= MIN_BASKETS)
+    sized = repeated.selectExpr("if(c IS NULL, 2, 3) AS set_size", "*")
     return top_per_group(sized, "set_size", [F.desc("n_baskets"), "a", "b", "c"], k, "set_rank")
 
 
@@ -101,4 +102,5 @@ def _with_lift(sets: DataFrame, supports: DataFrame, n_baskets: int) -> DataFram
     by_item = sets.selectExpr("*", "explode(array(a, b, c)) AS item").join(supports, "item")
     by_chance = F.product(F.col("support") / n_baskets)
     lift = F.col("n_baskets") / n_baskets / by_chance
-    return by_item.groupBy("set_size", "set_rank", "a", "b", "c", "n_baskets").agg(lift.alias("lift"))
+    listed = by_item.groupBy("set_size", "set_rank", "a", "b", "c", "n_baskets")
+    return listed.agg(lift.alias("lift"))

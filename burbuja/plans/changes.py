@@ -1,5 +1,7 @@
 """Keeping stored tables current as deliveries and corrections come in."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from burbuja.rules.changes import (
 )
 from burbuja.rules.cleansing import accepted, judge_lines, rejected_lines
 from burbuja.schemas import SALE_FIELDS, TABLES, ddl
-from burbuja.sources.files import list_names, no_wildcards
+from burbuja.session import no_rows
+from burbuja.sources.files import no_wildcards
 from burbuja.sources.landing import land_deliveries
 from burbuja.sources.scratch import cached, materialize
 from burbuja.sources.table import Marks, Table, by_id_range, by_month
@@ -28,19 +31,21 @@ def incremental_sales_load(
 ) -> DataFrame:
     """Load the archived raw feed delivery by delivery; a resent record replaces the earlier one."""
     tables, output = Warehouse(spark, source), Output(spark, out_dir)
-    folder = land_deliveries(tables, output, "operaciones_crudas", n_deliveries)
-    return load_new_deliveries(folder, tables.dimensions, output)
+    deliveries = land_deliveries(tables, output, "operaciones_crudas", n_deliveries)
+    return load_new_deliveries(deliveries, tables.dimensions, output)
 
 
-def load_new_deliveries(folder: str, dimensions: Dimensions, output: Output) -> DataFrame:
-    """Upsert the deliveries in a folder that ``operaciones`` does not hold yet, and return it.
+def load_new_deliveries(
+    deliveries: Mapping[str, str], dimensions: Dimensions, output: Output
+) -> DataFrame:
+    """Upsert the deliveries, Parquet paths by name, that ``operaciones`` lacks, and return it.
 
     Each record keeps its valid line that was received last, whatever the order of deliveries.
     Invalid lines go to ``operaciones_rechazadas`` and replace nothing.
     """
     sales = output.table("operaciones", by_id_range("id_registro"))
     rejects = output.table("operaciones_rechazadas")
-    for lines, marks in _pending(folder, "operaciones_crudas", sales):
+    for lines, marks in _pending(deliveries, "operaciones_crudas", sales):
         with cached(judge_lines(lines, dimensions)) as judged:
             rejects.append(rejected_lines(judged), marks)
             valid = accepted(judged).select(*SALE_FIELDS, "id_linea", "recibido_en")
@@ -48,7 +53,9 @@ def load_new_deliveries(folder: str, dimensions: Dimensions, output: Output) ->
     return sales.read()
 
 
-def merge_sales_changes(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+def merge_sales_changes(
+    spark: SparkSession, source: Source, out_dir: str | None = None
+) -> DataFrame:
     """Apply the change log to a working copy of the sales, and return the merged table.
 
     The report counts records as inserted, updated or deleted by whether they were stored, not by
@@ -83,12 +90,14 @@ def refresh_monthly_summary(
 ) -> DataFrame:
     """Build the monthly product totals, then update them from the change log in portions."""
     tables, output = Warehouse(spark, source), Output(spark, out_dir)
-    folder = land_deliveries(tables, output, "operaciones_cambios", n_portions)
-    return summarize_new_changes(folder, tables.sales, output)
+    portions = land_deliveries(tables, output, "operaciones_cambios", n_portions)
+    return summarize_new_changes(portions, tables.sales, output)
 
 
-def summarize_new_changes(folder: str, sales: DataFrame, output: Output) -> DataFrame:
-    """Bring ``resumen_mensual`` up to date with the portions of the log in a folder.
+def summarize_new_changes(
+    portions: Mapping[str, str], sales: DataFrame, output: Output
+) -> DataFrame:
+    """Bring ``resumen_mensual`` up to date with portions of the log, Parquet paths by name.
 
     ``sales`` are the sales before any change. A portion takes out of the totals what its records
     contributed so far and puts in their new versions, rewriting only the months this alters.
@@ -97,24 +106,25 @@ def summarize_new_changes(folder: str, sales: DataFrame, output: Output) -> Data
     initial = _monthly_totals(_contribution(sales, +1))
     summary = output.working_copy("resumen_mensual", initial, by_month("month_start"))
     applied = output.table("cambios_aplicados", by_id_range("id_registro"))
-    portions = _pending(folder, "operaciones_cambios", applied)
+    pending = _pending(portions, "operaciones_cambios", applied)
     # A portion that a stop left in the summary alone must be finished before any other begins.
-    for changes, marks in sorted(portions, key=lambda portion: not summary.has(portion[1])):
-        with cached(deciding_changes(changes)) as incoming:
-            earlier = applied.read(applied.parts_of(incoming)) if applied.exists else incoming.limit(0)
-            with cached(_summary_delta(sales, earlier, incoming)) as delta:
-                summary.upsert(delta, lambda rows: _monthly_totals(rows).where("n_sales > 0"), marks)
-            applied.upsert(incoming, deciding_changes, marks)
+    for changes, marks in sorted(pending, key=lambda portion: not summary.has(portion[1])):
+        earlier = applied.read(applied.parts_of(changes)) if applied.exists else changes.limit(0)
+        with cached(_summary_delta(sales, earlier, deciding_changes(changes))) as delta:
+            summary.upsert(delta, lambda rows: _monthly_totals(rows).where("n_sales > 0"), marks)
+        applied.upsert(changes, deciding_changes, marks)
     return summary.read()
 
 
-def _pending(folder: str, feed: str, table: Table) -> list[tuple[DataFrame, Marks]]:
+def _pending(paths: Mapping[str, str], feed: str, table: Table) -> list[tuple[DataFrame, Marks]]:
     """The rows and marks of each delivery a table lacks; an empty one if it must be created."""
-    reader = table.spark.read.schema(ddl(TABLES[feed]))
-    names = [name for name in list_names(table.spark, folder) if not table.has({name: 0})]
-    if not names and not table.exists:
-        return [(reader.parquet(), {})]
-    return [(reader.parquet(no_wildcards(f"{folder}/{name}")), {name: 0}) for name in names]
+    schema = ddl(TABLES[feed])
+    pending = [
+        (table.spark.read.schema(schema).parquet(no_wildcards(path)), {name: 0})
+        for name, path in paths.items()
+        if not table.has({name: 0})
+    ]
+    return pending if pending or table.exists else [(no_rows(table.spark, schema), {})]
 
 
 def _last_received(lines: DataFrame) -> DataFrame:

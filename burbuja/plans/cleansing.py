@@ -11,7 +11,7 @@ from burbuja.functions.measures import sums
 from burbuja.functions.parsing import DATE_FORMATS
 from burbuja.functions.text import tidy
 from burbuja.operators.groups import union_all
-from burbuja.operators.joins import lookup_join
+from burbuja.operators.joins import fits_broadcast
 from burbuja.rules.cleansing import (
     accepted,
     judge_lines,
@@ -29,7 +29,9 @@ def clean_text(spark: SparkSession, source: Source) -> DataFrame:
     """Every department, municipality and product name beside its form with tidy white space."""
     tables = Warehouse(spark, source)
     names = union_all(
-        tables[name].selectExpr(f"'{name}' AS relation_name", f"{key} AS id", "nombre AS raw_nombre")
+        tables[name].selectExpr(
+            f"'{name}' AS relation_name", f"{key} AS id", "nombre AS raw_nombre"
+        )
         for name, key in DIMENSION_KEYS.items()
     )
     tidied = names.withColumn("nombre", tidy("raw_nombre"))
@@ -81,7 +83,7 @@ def cleanse_raw_sales(
 
 
 def first_lines(judged: DataFrame) -> DataFrame:
-    """Each distinct valid sale with its first ``id_linea`` and its number of lines, ``n_copies``."""
+    """Each distinct valid sale with its first ``id_linea``, and its lines as ``n_copies``."""
     copies = accepted(judged).groupBy(SALE_FIELDS)
     return copies.agg(F.min("id_linea").alias("id_linea"), F.count("*").alias("n_copies"))
 
@@ -110,7 +112,10 @@ def cleanse_stored_sales(
     tables, output = Warehouse(spark, source), Output(spark, out_dir)
     table = output.table("operaciones")
     stored = table.read_or(tables.sales).select(SALE_FIELDS)
-    judged = materialize(with_reject_reason(stored, tables.dimensions))
+    judged = with_reject_reason(stored, tables.dimensions)
+    if not fits_broadcast(tables["productos"]):
+        # The verdicts are needed twice, and now they cost a shuffle rather than just a scan.
+        judged = materialize(judged)
     rejects = judged.where(F.isnotnull("reject_reason"))
     tidied = accepted(judged).withColumn("estado", tidy("estado"))
 
@@ -143,42 +148,10 @@ def reprocess_date_range(
 
 
 def recleanse(table: Table, dimensions: Dimensions, first_day: date, last_day: date) -> None:
-    """Keep only distinct valid rows between two dates; other months are neither read nor written."""
+    """Keep only distinct valid rows between two dates; other months are not even read."""
     first_month = first_day.replace(day=1).isoformat()
     months = [part for part in table.parts if first_month <= part <= last_day.isoformat()]
     rows = table.read(months)
     in_range = F.col("fecha").between(first_day, last_day)
     valid = accepted(with_reject_reason(rows.where(in_range), dimensions)).distinct()
     table.replace(months, valid.unionByName(rows.where(~in_range)))
-
-
-def repair_departments(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
-    """Give each sale its municipality's department, where the municipality has just one.
-
-    Writes the repaired ``operaciones``, and the changed rows to ``departamentos_reparados``.
-    """
-    tables, output = Warehouse(spark, source), Output(spark, out_dir)
-    repaired = output.write("operaciones", with_sure_department(tables.sales, tables["municipios"]))
-    changed = repaired.where("repair_action IN ('filled', 'corrected')")
-    output.write("departamentos_reparados", changed)
-    return repaired
-
-
-def with_sure_department(sales: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """Repair ``id_departamento``, adding ``old_departamento`` and ``repair_action``."""
-    lowest, highest = F.min("id_departamento"), F.max("id_departamento")
-    parents = municipalities.groupBy("id_municipio").agg(F.when(lowest == highest, lowest).alias("sure"))
-    action = (
-        F.when(F.isnull("sure"), "unverified")
-        .when(F.isnull("id_departamento"), "filled")
-        .when(F.col("sure") != F.col("id_departamento"), "corrected")
-        .otherwise("confirmed")
-    )
-    repaired = lookup_join(sales, parents, "id_municipio", "left").withColumns(
-        {
-            "id_departamento": F.coalesce("sure", "id_departamento"),
-            "old_departamento": F.col("id_departamento"),
-            "repair_action": action,
-        }
-    )
-    return repaired.select(*sales.columns, "old_departamento", "repair_action")

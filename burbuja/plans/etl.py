@@ -46,6 +46,5 @@ def sales_etl(
     ).values()
     output.report("sales_etl", **account_for(lines, sales, rejects))
 
-    view = star.sales_view(sales, dimensions)
-    star.register_view(view.orderBy(star.name_order()), replace=True)
-    return with_region(view, regions)
+    star.register_view(star.ordered_view(sales, dimensions), replace=True)
+    return with_region(star.sales_view(sales, dimensions), regions)

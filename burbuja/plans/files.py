@@ -7,9 +7,10 @@ from burbuja.functions.measures import money_total, total
 from burbuja.rules.cleansing import typed_sales
 from burbuja.rules.star import NAME_COLUMNS, VIEW_NAME, sales_view
 from burbuja.sources import csv_files
-from burbuja.sources.files import Journal, list_names, unique_name
+from burbuja.sources.files import Journal, list_paths, unique_name
 from burbuja.sources.landing import land_sales_files
 from burbuja.sources.scratch import materialize
+from burbuja.sources.table import require_mode
 from burbuja.sources.warehouse import Output, Source, Warehouse
 
 
@@ -28,9 +29,8 @@ def load_sales_files(folder: str, output: Output, mode: str = "append") -> DataF
     holds, and ``append`` reads only the others, so a restart loads no file twice. ``overwrite``
     replaces both tables by what the folder holds now.
     """
-    if mode not in ("append", "overwrite"):
-        raise ValueError(f"the mode must be 'append' or 'overwrite', not {mode!r}")
-    files = list_names(output.spark, folder)
+    require_mode(mode)
+    files = list_paths(output.spark, folder)
     selections = {
         "operaciones_malformadas": csv_files.malformed,
         "operaciones": lambda parsed: typed_sales(csv_files.well_formed(parsed)),
@@ -39,7 +39,7 @@ def load_sales_files(folder: str, output: Output, mode: str = "append") -> DataF
         table = output.table(name)
         new = [file for file in files if mode == "overwrite" or not table.has({file: 0})]
         if new or mode == "overwrite" or not table.exists:
-            parsed = csv_files.read_sales_files(output.spark, [f"{folder}/{file}" for file in new])
+            parsed = csv_files.read_sales_files(output.spark, [files[file] for file in new])
             write = table.overwrite if mode == "overwrite" else table.append
             write(select(parsed), dict.fromkeys(new, 0))
     return output.table("operaciones").read()
@@ -83,7 +83,7 @@ def _exports(output: Output) -> Journal:
 
 
 def _figures(view: DataFrame) -> DataFrame:
-    # Hashing skips nulls, so their places are hashed as well.
+    # Hashing skips nulls, so their places are hashed as well. Twenty bits a row cannot overflow.
     fingerprint = F.hash(*view.columns, *(F.isnull(name) for name in view.columns))
     return view.groupBy("id_departamento").agg(
         F.count("*").alias("n_sales"),

@@ -52,7 +52,8 @@ def repricing_impact(spark: SparkSession, source: Source, out_dir: str | None =
     catalog.create_table("productos", TABLES["productos"])
     catalog.load("productos", tables["productos"])
     view = _view_over(tables, catalog)
-    new_prices = prices.last_values(tables["productos_cambios"], "precio").toDF("id_producto", "new")
+    announced = prices.last_values(tables["productos_cambios"], "precio")
+    new_prices = announced.withColumnRenamed("precio", "new")
     groups = ["id_departamento", month_start()]
 
     compared = lookup_join(spark.table(view), new_prices, "id_producto", "left")

@@ -63,7 +63,9 @@ def add_region_column(
     is_later = F.coalesce(F.col("fecha") >= added_on, F.lit(False))
 
     catalog.create_table("operaciones", SALE)
-    catalog.load("operaciones", tables.sales.where(~is_later).to(catalog.read("operaciones").schema))
+    catalog.load(
+        "operaciones", tables.sales.where(~is_later).to(catalog.read("operaciones").schema)
+    )
     catalog.add_column("operaciones", "id_region", "bigint")
     regions = stored_regions(tables["departamento_region"])
     catalog.load("operaciones", with_region(tables.sales.where(is_later), regions), "append")
@@ -86,5 +88,6 @@ def _loaded_database(tables: Warehouse, output: Output, name: str | None) -> Dat
     for table in STAR_TABLES:
         catalog.create_table(table, TABLES[table])
         if not catalog.is_loaded(table):
-            catalog.load(table, tables[table])
+            catalog.load(table, tables.as_stored(table))
+    output.report("create_tables", database=catalog.name)
     return catalog

@@ -11,8 +11,8 @@ def operations_view(spark: SparkSession, source: Source) -> DataFrame:
 
     The result is also registered as the temporary view ``vista_operaciones``.
     """
-    ordered = project_rename(spark, source).orderBy(star.name_order())
-    return star.register_view(ordered, replace=True)
+    tables = Warehouse(spark, source)
+    return star.register_view(star.ordered_view(tables.sales, tables.dimensions), replace=True)
 
 
 def create_view(

@@ -58,7 +58,9 @@ def duplicate_product_groups(spark: SparkSession, source: Source) -> DataFrame:
     """
     products = Warehouse(spark, source)["productos"].where(F.isnotnull("id_producto"))
     entries = products.select(
-        F.col("id_producto").alias("id"), F.col("precio").alias("block"), fold("nombre").alias("text")
+        F.col("id_producto").alias("id"),
+        F.col("precio").alias("block"),
+        fold("nombre").alias("text"),
     )
     links = one_edit_links(entries.where("block IS NOT NULL AND text != ''"))
     members = connected_components(links).toDF("id_producto", "group_id")

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from burbuja.functions.calendar import month_start
 from burbuja.functions.measures import ratio, total
 from burbuja.functions.parsing import parse_date, parse_integer
-from burbuja.functions.text import fold, shape, tidy
+from burbuja.functions.text import shape, tidy
 from burbuja.operators.bloom import build_filter, probe_filter
 from burbuja.operators.groups import exact_percentiles
-from burbuja.operators.joins import lookup_join, with_ids_in
-from burbuja.operators.matching import within_edits
+from burbuja.operators.joins import with_ids_in
 from burbuja.rules.cleansing import FAULTS, typed_sales, with_known_places
+from burbuja.rules.repairs import municipalities_by_name
 from burbuja.schemas import SALE_FIELDS
 from burbuja.sources.scratch import materialize
 from burbuja.sources.warehouse import Output, Source, Warehouse
@@ -38,7 +38,10 @@ def reject_rates_by_office(spark: SparkSession, source: Source) -> DataFrame:
     conditions = {**FAULTS, "rejected": " OR ".join(f"({fault})" for fault in FAULTS.values())}
     scored = lines.groupBy("origen", month_start("recibido_en")).agg(
         F.count("*").alias("n_lines"),
-        *(F.count_if(F.expr(condition)).alias(f"n_{name}") for name, condition in conditions.items()),
+        *(
+            F.count_if(F.expr(condition)).alias(f"n_{name}")
+            for name, condition in conditions.items()
+        ),
     )
     return scored.withColumn("reject_rate", ratio("n_rejected", "n_lines"))
 
@@ -92,34 +95,7 @@ def recover_municipality_codes(
     given only when a single candidate is left.
     """
     tables = Warehouse(spark, source)
-    not_a_number = tables["operaciones_crudas"].where(F.col("id_municipio").rlike("[^0-9]"))
-    lines = materialize(
-        not_a_number.select(
-            "id_linea",
-            fold("id_municipio").alias("text"),
-            parse_integer("id_departamento").alias("id_departamento"),
-        ).where(F.col("text").rlike("[a-z]"))
-    )
-    known = tables["municipios"].dropna(subset=["id_municipio", "nombre"])
-    names = known.select(fold("nombre").alias("name"), "id_municipio", "id_departamento")
-
-    close = within_edits(lines, names, max_edits)
-    least = close.groupBy("text").agg(F.min("edit_distance").alias("edit_distance"))
-    nearest = materialize(close.join(least, ["text", "edit_distance"]).join(names, "name"))
-
-    choice = F.struct(
-        F.min("id_municipio").alias("id"),
-        F.min("edit_distance").alias("edit_distance"),
-        F.count_distinct("id_municipio").alias("n"),
-    )
-    for scope, keys in {"anywhere": ["text"], "at_home": ["text", "id_departamento"]}.items():
-        lines = lookup_join(lines, nearest.groupBy(keys).agg(choice.alias(scope)), keys, "left")
-    return lines.selectExpr("id_linea", "coalesce(at_home, anywhere) AS best").selectExpr(
-        "id_linea",
-        "if(best.n = 1, best.id, NULL) AS id_municipio",
-        "best.edit_distance",
-        "coalesce(best.n, 0) AS n_candidates",
-    )
+    return municipalities_by_name(tables["operaciones_crudas"], tables["municipios"], max_edits)
 
 
 def screen_known_records(
@@ -131,7 +107,9 @@ def screen_known_records(
     later loads can pass to `screen_lines` without reading the sales.
     """
     tables = Warehouse(spark, source)
-    summary = Output(spark, out_dir).write("ids_almacenados", build_filter(tables.sales, "id_registro"))
+    summary = Output(spark, out_dir).write(
+        "ids_almacenados", build_filter(tables.sales, "id_registro")
+    )
     return screen_lines(tables["operaciones_crudas"], summary)
 
 

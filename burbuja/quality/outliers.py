@@ -5,11 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from burbuja.functions.calendar import each_day
-from burbuja.functions.measures import sums
 from burbuja.operators.clipping import clip_outliers
-from burbuja.operators.groups import exact_percentiles, union_all
+from burbuja.operators.groups import exact_percentiles
 from burbuja.operators.joins import lookup_join, measured
+from burbuja.operators.series import fill_days
 from burbuja.rules.star import orders
 from burbuja.sources.warehouse import Source, Warehouse
 
@@ -59,14 +58,12 @@ def unusual_sales_days(
     be at least three sales.
     """
     sales = Warehouse(spark, source).sales.where(F.isnotnull("id_municipio"))
-    start = first_day - timedelta(weeks=n_weeks)
-    calendar = sales.select("id_municipio").distinct().select("*", each_day(start, last_day))
-    sold = sales.where(F.col("fecha").between(start, last_day))
-    days = union_all([calendar, sold.selectExpr("id_municipio", "fecha", "1 AS n_sales")])
-    daily = days.groupBy("id_municipio", "fecha").agg(*sums("n_sales"))
+    counts = sales.groupBy("id_municipio", "fecha").agg(F.count("*").alias("n_sales"))
+    daily = fill_days(counts, "id_municipio", first_day - timedelta(weeks=n_weeks), last_day)
 
     same_weekday = Window.partitionBy("id_municipio", F.dayofweek("fecha")).orderBy("fecha")
-    compared = daily.withColumn("past", F.sum("n_sales").over(same_weekday.rowsBetween(-n_weeks, -1)))
+    weeks_before = same_weekday.rowsBetween(-n_weeks, -1)
+    compared = daily.withColumn("past", F.sum("n_sales").over(weeks_before))
     # Compared as totals over the weeks, which keeps the arithmetic in integers.
     now, past = F.col("n_sales") * n_weeks, F.col("past")
     spike = (now >= 3 * n_weeks) & (now > 3 * past)

@@ -18,7 +18,9 @@ def conflicting_records(spark: SparkSession, source: Source) -> DataFrame:
     repeated = measured(sales.groupBy("id_registro").count().where("count > 1").drop("count"))
     versions = lookup_join(sales, repeated, "id_registro", "left_semi").groupBy(SALE_FIELDS).count()
     differing = [
-        F.expr(f"if(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)")
+        F.expr(
+            f"if(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)"
+        )
         for name in SALE_FIELDS[1:]
     ]
     records = versions.groupBy("id_registro").agg(
@@ -57,7 +59,7 @@ def double_entry_suspects(spark: SparkSession, source: Source, *, max_gap: int =
 
 
 def record_id_gaps(spark: SparkSession, source: Source) -> DataFrame:
-    """The ranges of record ids missing from the sales table, which may have been lost in loading."""
+    """The ranges of record ids missing from the sales table, perhaps lost in loading."""
     gaps = missing_ranges(Warehouse(spark, source).sales, "id_registro")
     return gaps.withColumn("n_missing", F.expr("try_subtract(gap_end + 1, gap_start)"))
 

@@ -68,7 +68,8 @@ def approx_sale_quantiles(
         F.min_by("venta", F.struct(F.abs(F.col("venta") - F.col(name)), "venta")).alias(name)
         for name in _QUANTILES
     ]
-    return lookup_join(amounts, estimates, group, null_safe=True).groupBy(*group, "n_sales").agg(*nearest)
+    compared = lookup_join(amounts, estimates, group, null_safe=True)
+    return compared.groupBy(*group, "n_sales").agg(*nearest)
 
 
 def approx_heavy_hitters(spark: SparkSession, source: Source, *, share: float = 0.001) -> DataFrame:

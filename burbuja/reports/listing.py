@@ -22,7 +22,9 @@ def sort_by_names(spark: SparkSession, source: Source) -> DataFrame:
     return listed_in_order(rows, _RANKS, "sort_position").drop(*_RANKS)
 
 
-def sort_by_names_spanish(spark: SparkSession, source: Source, *, collation: str = "es") -> DataFrame:
+def sort_by_names_spanish(
+    spark: SparkSession, source: Source, *, collation: str = "es"
+) -> DataFrame:
     """Sales totals by department, municipality and product name, as a Spanish reader orders them.
 
     Letters decide first, with ñ after n, then accents, then case. Names that differ only in how

@@ -21,7 +21,9 @@ def sales_at_historical_price(spark: SparkSession, source: Source) -> DataFrame:
         .when(F.isnotnull("listed"), "catalog")
         .otherwise("none")
     )
-    chosen = priced.withColumns({"precio": F.coalesce("precio", "listed"), "price_source": price_source})
+    chosen = priced.withColumns(
+        {"precio": F.coalesce("precio", "listed"), "price_source": price_source}
+    )
     return with_amount(chosen).select(*sales.columns, "precio", "venta", "price_source")
 
 
@@ -33,7 +35,7 @@ def price_change_response(spark: SparkSession, source: Source, *, n_days: int =
     """
     tables = Warehouse(spark, source)
     sold = orders(tables.sales, "id_producto", "fecha").select("id_producto", "fecha", "cantidad")
-    announced = announced_prices(tables["productos_cambios"]).withColumnRenamed("vigente_desde", "fecha")
+    announced = announced_prices(tables["productos_cambios"]).toDF("id_producto", "fecha", "precio")
     days = (
         union_all([sold, announced])
         .groupBy("id_producto", "fecha")
@@ -44,7 +46,9 @@ def price_change_response(spark: SparkSession, source: Source, *, n_days: int =
         )
     )
     by_day = Window.partitionBy("id_producto").orderBy("day")
-    sides = {"before": by_day.rangeBetween(-n_days, -1), "after": by_day.rangeBetween(0, n_days - 1)}
+    sides = {
+        "before": by_day.rangeBetween(-n_days, -1), "after": by_day.rangeBetween(0, n_days - 1)
+    }
     around = [
         or_zero(F.sum(measure).over(window)).alias(f"{measure}_{side}")
         for side, window in sides.items()

@@ -166,7 +166,9 @@ def litres_sold(spark: SparkSession, source: Source) -> DataFrame:
 
 def litres_per_unit(name: Column | str) -> Column:
     """The litres in one unit of a product, read from its name; null if the name has no size."""
-    number, unit, pack = (empty_to_null(F.regexp_extract(squeeze(name), _SIZE, i)) for i in (1, 2, 3))
+    number, unit, pack = (
+        empty_to_null(F.regexp_extract(squeeze(name), _SIZE, i)) for i in (1, 2, 3)
+    )
     size = F.translate(number, ",", ".").cast("double")
     per_litre = F.when(F.length(unit) == len("ml"), 1000).otherwise(1)
     return size * F.coalesce(pack.cast("double"), F.lit(1)) / per_litre
@@ -190,7 +192,7 @@ def resolve_product_successors(spark: SparkSession, source: Source) -> DataFrame
     current = mentioned.dropna().distinct().join(ends, "node", "left_anti")
     resolved = union_all([ends, current.selectExpr("node", "node AS target", "0L AS n_steps")])
 
-    sold = tables.sales.groupBy(F.col("id_producto").alias("node")).agg(F.sum("cantidad").alias("units"))
+    sold = tables.sales.groupBy("id_producto").sum("cantidad").toDF("node", "units")
     products = materialize(resolved.join(sold, "node", "left"))
     families = products.groupBy("target").agg(total("units").alias("family_units"))
     return lookup_join(products, families, "target", "left").selectExpr(

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from burbuja.functions.calendar import month_number, month_start
-from burbuja.functions.measures import money, money_total, ratio, sums
+from burbuja.functions.measures import money, money_total, or_zero, ratio, sums
+from burbuja.operators.series import fill_days
 from burbuja.rules.star import STATUSES, orders, status_name, view_measures
 from burbuja.sources.warehouse import Source, Warehouse
 
@@ -74,7 +75,7 @@ def moving_daily_sales(
         F.count_if(F.expr("since IS NULL OR since > 28")).alias("n_first"),
         F.count_if(F.expr("until IS NULL OR until > 28")).alias("n_last"),
     )
-    daily = _fill_calendar(active_days, start, last_day, ["revenue", "n_first", "n_last"])
+    daily = fill_days(active_days, "id_departamento", start, last_day)
 
     by_day = Window.partitionBy("id_departamento").orderBy("fecha")
     expired = F.sum("n_last").over(by_day.rowsBetween(Window.unboundedPreceding, -28))
@@ -84,21 +85,11 @@ def moving_daily_sales(
         "revenue",
         money(F.sum("revenue").over(by_day.rowsBetween(-6, 0))).alias("revenue_7d"),
         money(F.sum("revenue").over(by_day.rowsBetween(-27, 0))).alias("revenue_28d"),
-        (F.sum("n_first").over(by_day) - F.coalesce(expired, F.lit(0))).alias("n_products_28d"),
+        (F.sum("n_first").over(by_day) - or_zero(expired)).alias("n_products_28d"),
     )
     return series.where(F.col("fecha") >= first_day)
 
 
-def _fill_calendar(daily: DataFrame, first: date, last: date, measures: list[str]) -> DataFrame:
-    """One row per department and day of the period, with zeros for the days it lacks."""
-    leads = F.row_number().over(Window.partitionBy("id_departamento").orderBy("fecha")) == 1
-    days = F.when(F.col("leads"), F.sequence(F.lit(first), F.lit(last))).otherwise(F.array("fecha"))
-    spread = daily.withColumn("leads", leads).withColumn("day", F.explode(days)).dropna(subset="day")
-    own = [F.when(F.col("day") == F.col("fecha"), F.col(name)).alias(name) for name in measures]
-    dated = spread.select("id_departamento", F.col("day").alias("fecha"), *own)
-    return dated.groupBy("id_departamento", "fecha").agg(*sums(*measures))
-
-
 def reorder_cohorts(
     spark: SparkSession,
     source: Source,
@@ -106,7 +97,7 @@ def reorder_cohorts(
     first_day: date = date(2023, 1, 1),
     last_day: date = date(2024, 12, 31),
 ) -> DataFrame:
-    """How many of the municipality-product pairs that began in a month order again in later ones."""
+    """How many municipality-product pairs that began in a month order again in later ones."""
     sales = orders(Warehouse(spark, source).sales, "id_municipio", "id_producto")
     placements = (
         sales.where(F.col("fecha").between(first_day, last_day))
@@ -119,5 +110,7 @@ def reorder_cohorts(
     months_later = (month_number("month") - month_number("cohort_month")).alias("months_later")
     counts = active.groupBy("cohort_month", months_later).agg(F.count("*").alias("n_active"))
     # Every placement is active in its first month, so that count is the largest.
-    sized = counts.withColumn("cohort_size", F.max("n_active").over(Window.partitionBy("cohort_month")))
+    sized = counts.withColumn(
+        "cohort_size", F.max("n_active").over(Window.partitionBy("cohort_month"))
+    )
     return sized.withColumn("retention", ratio("n_active", "cohort_size"))

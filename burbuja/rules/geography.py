@@ -87,6 +87,23 @@ def unusable_rows(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reject_reason", reason).where(F.isnotnull("reject_reason"))
 
 
+def merge_municipalities(stored: DataFrame, edition: DataFrame) -> DataFrame:
+    """One row per id of either side: the edition's values where it has them, else the stored."""
+    attributes = ["nombre", "id_departamento"]
+    settled = by_majority(stored, "id_municipio", **{name: name for name in attributes})
+    old = settled.select("id_municipio", F.struct(*attributes).alias("old"))
+    new = edition.select("id_municipio", F.struct(*attributes).alias("new"))
+    values = [F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in attributes]
+    action = (
+        F.when(F.isnull("old"), "inserted")
+        .when(F.isnull("new"), "kept")
+        .when(F.struct(*values) == F.col("old"), "unchanged")
+        .otherwise("updated")
+    )
+    both = old.join(new, "id_municipio", "full")
+    return both.select("id_municipio", *values, action.alias("merge_action"))
+
+
 def stored_regions(lookup: DataFrame) -> DataFrame:
     """One region per department from the stored lookup: the smallest it is listed under."""
     return lookup.groupBy("id_departamento").agg(F.min("id_region").alias("id_region"))

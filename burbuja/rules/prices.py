@@ -67,7 +67,9 @@ def catalog_as_of(products: DataFrame, changes: DataFrame, day: date) -> DataFra
     stored = (
         products.where(F.isnotnull("id_producto"))
         .groupBy("id_producto")
-        .agg(F.struct(F.min("nombre").alias("nombre"), F.min("precio").alias("precio")).alias("old"))
+        .agg(
+            F.struct(F.min("nombre").alias("nombre"), F.min("precio").alias("precio")).alias("old")
+        )
     )
     applying = changes.where(F.col("vigente_desde") <= day).drop("id_sucesor").distinct()
     changed = applying.groupBy("id_producto").agg(

@@ -15,6 +15,7 @@ from burbuja.functions.text import whole_match
 from burbuja.operators.joins import lookup_join
 from burbuja.rules.geography import stored_regions, with_region
 from burbuja.schemas import DIMENSION_KEYS
+from burbuja.sources.files import place_in_file
 from burbuja.sources.warehouse import Dimensions, Warehouse
 
 VIEW_NAME = "vista_operaciones"
@@ -39,7 +40,7 @@ MEASURES = ["n_sales", "units", "revenue"]
 # The status codes of a sale and what they mean.
 STATUSES = {"F": "invoiced", "P": "pending", "A": "cancelled", "D": "returned"}
 
-_ORDER = [*NAME_COLUMNS, "id_registro", "fecha"]
+_ORDER = [*NAME_COLUMNS, "id_registro"]
 
 
 def with_department(sales: DataFrame, departments: DataFrame) -> DataFrame:
@@ -73,13 +74,14 @@ def sales_view(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     return with_amount(with_product(located, dimensions.productos)).select(VIEW_COLUMNS)
 
 
-def name_order() -> list[Column]:
-    """The view's order: the three names by code point, nulls last.
+def ordered_view(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The rows of the view, ordered by the three names by code point, nulls last.
 
-    Ties may come in any order. Breaking them lets a sort cut through the sales of one product in
-    one place, which would otherwise all go to the same task.
+    Ties may come in any order. Breaking them, down to the places of identical rows in their
+    files, lets the sort divide a product's sales in one place among several tasks.
     """
-    return [F.asc_nulls_last(name) for name in _ORDER]
+    placed = sales.withColumn("_place", place_in_file(sales))
+    return sales_view(placed, dimensions).orderBy(*map(F.asc_nulls_last, _ORDER), "_place")
 
 
 def register_view(rows: DataFrame, name: str = VIEW_NAME, *, replace: bool = False) -> DataFrame:
@@ -141,7 +143,8 @@ def regional_measures(tables: Warehouse) -> DataFrame:
 
 def status_name() -> Column:
     """What a sale's ``estado`` means, whatever its case and padding, or ``unclassified``."""
-    code = F.when(F.octet_length("estado") == 1, F.col("estado")).otherwise(whole_match("estado", "."))
+    is_bare = F.octet_length("estado") == 1
+    code = F.when(is_bare, F.col("estado")).otherwise(whole_match("estado", "."))
     meanings = [F.when(code.isin(key, key.lower()), name) for key, name in STATUSES.items()]
     return F.coalesce(*meanings, F.lit("unclassified"))
 

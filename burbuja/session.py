@@ -1,10 +1,11 @@
-"""Starting a Spark session, and running several actions in one at the same time."""
+"""Starting a Spark session, and small helpers for working in one."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -22,6 +23,11 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A DataFrame that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable) -> list:
     """Run independent actions at once, so that a small one does not leave the cluster idle.
 

@@ -6,8 +6,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from burbuja.schemas import ddl
-from burbuja.sources.files import unique_name
-from burbuja.sources.table import require_columns
+from burbuja.sources.files import hadoop_path, unique_name
+from burbuja.sources.table import require_columns, require_mode
 
 
 class Database:
@@ -33,10 +33,13 @@ class Database:
 
     def create_table(self, table: str, columns: Mapping[str, str]) -> None:
         """Create an empty typed table, unless it exists."""
+        if self.spark.catalog.tableExists(self.qualified(table)):
+            return
+        file_system, folder = hadoop_path(self.spark, self._new_folder(table))
+        file_system.mkdirs(folder)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({ddl(columns)}) "
-            "USING parquet LOCATION ?",
-            [self._new_folder(table)],
+            f"CREATE TABLE {self.qualified(table)} ({ddl(columns)}) USING parquet LOCATION ?",
+            [folder.toString()],
         )
 
     def is_loaded(self, table: str) -> bool:
@@ -45,15 +48,14 @@ class Database:
 
     def load(self, table: str, rows: DataFrame, mode: str = "overwrite") -> None:
         """Append rows, or replace the table's rows in one step; other columns are refused."""
+        require_mode(mode)
         require_columns(rows, self.read(table).dtypes, table)
         if mode == "append":
             rows.write.insertInto(self.qualified(table))
-        elif mode == "overwrite":
+        else:
             folder = self._new_folder(table)
             rows.write.parquet(folder)
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION ?", [folder])
-        else:
-            raise ValueError(f"the mode must be 'append' or 'overwrite', not {mode!r}")
 
     def add_column(self, table: str, column: str, kind: str) -> None:
         """Add a last, nullable column unless it is there. Stored files are not rewritten."""

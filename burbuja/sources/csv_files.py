@@ -50,7 +50,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str], encoding: str = "UTF-8
     """
     if encoding not in ENCODINGS:
         raise ValueError(f"the encoding must be one of {ENCODINGS}, not {encoding!r}")
-    lines = spark.read.schema("value string").text(list(map(no_wildcards, paths)), lineSep="\n")
+    lines = spark.read.schema("value string").text([no_wildcards(p) for p in paths], lineSep="\n")
     if encoding == "UTF-8":
         text = F.make_valid_utf8("value")
     else:

@@ -4,7 +4,9 @@ import json
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -13,13 +15,13 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without those Spark treats as hidden; none if it is absent."""
+def list_paths(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The paths in a folder by name, sorted, without those that Spark treats as hidden."""
     file_system, location = hadoop_path(spark, folder)
     if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+        return {}
+    names = sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    return {name: f"{folder}/{name}" for name in names if not name.startswith(("_", "."))}
 
 
 def no_wildcards(path: str) -> str:
@@ -27,6 +29,16 @@ def no_wildcards(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
+def place_in_file(rows: DataFrame) -> Column:
+    """Each row's index in its Parquet file, or zero for rows that do not come straight from one."""
+    try:
+        metadata = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.lit(0)
+    has_index = "row_index" in rows.select(metadata).schema[0].dataType.names
+    return metadata["row_index"] if has_index else F.lit(0)
+
+
 def unique_name(prefix: str) -> str:
     """A name that no other run will choose, usable for folders and SQL tables alike."""
     return f"{prefix}_{uuid.uuid4().hex[:16]}"
@@ -38,7 +50,7 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self.folder = folder
-        names = list_names(spark, folder)
+        names = list(list_paths(spark, folder))
         self.number = int(names[-1].removesuffix(".json")) if names else 0
         self.latest = self._read(names[-1]) if names else None
 

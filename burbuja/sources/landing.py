@@ -1,98 +1,103 @@
 """Archived feeds put back into the form in which they arrive: files, deliveries and streams.
 
 The loaders work on landing folders. These functions fill such a folder from a table that
-archives the feed, row for row, so that history takes the same path as new data. Each is done
-once per output folder: a restarted job finds the files it was working on.
+archives the feed, row for row, so that history takes the same path as new data.
 """
 
-import math
-from collections.abc import Callable, Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burbuja.schemas import TABLES, ddl
 from burbuja.sources.csv_files import ENCODINGS, SEPARATORS, exact_csv_writer, read_exact_csv
-from burbuja.sources.files import Journal, list_names, unique_name
+from burbuja.sources.files import list_paths, unique_name
 from burbuja.sources.warehouse import Output, Warehouse
 
 DIALECTS = [(encoding, separator) for encoding in ENCODINGS for separator in SEPARATORS]
 
 # Readers take one CR before the LF as part of the line end, which keeps a CR that ends the text.
 _LINE_END = "\r\n"
+_LINES_PER_PART = 50_000
 
 
 def through_geography_csv(tables: Warehouse, output: Output) -> DataFrame:
-    """Write the current ``geografia`` as a CSV file and read its five fields back as text."""
-    folder = output.path(f"_landing/{unique_name('geografia')}")
+    """Write ``geografia`` as a CSV file and read its five fields back as text."""
+    folder = _new_folder(output, "geografia")
     exact_csv_writer(tables["geografia"]).save(folder)
     return read_exact_csv(output.spark, folder, TABLES["geografia"])
 
 
-def land_geography_files(tables: Warehouse, output: Output) -> Mapping[tuple[str, str], list[str]]:
+def land_geography_files(tables: Warehouse, output: Output) -> dict[tuple[str, str], list[str]]:
     """Restore the files of ``geografia_archivos``; returns their paths by encoding and separator.
 
     Files in any other encoding or with any other separator are left out.
     """
-
-    def write(folder: str) -> None:
-        encoding, separator = F.col("codificacion"), F.col("separador")
-        numbers = [F.when((encoding == e) & (separator == s), i) for i, (e, s) in enumerate(DIALECTS)]
-        # Casting bytes to text and writing that text leaves the bytes as they are.
-        files = tables["geografia_archivos"].select(
-            F.coalesce(*numbers).alias("dialect"), "archivo", F.col("contenido").cast("string")
-        )
-        files.dropna().write.partitionBy("dialect", "archivo").text(folder, lineSep=_LINE_END)
-
-    folder = _land_once(output, "geografia_archivos", write)
+    folder = _new_folder(output, "geografia_archivos")
+    numbers = [
+        F.when((F.col("codificacion") == encoding) & (F.col("separador") == separator), number)
+        for number, (encoding, separator) in enumerate(DIALECTS)
+    ]
+    # Casting bytes to text and writing that text leaves the bytes as they are.
+    files = tables["geografia_archivos"].select(
+        F.coalesce(*numbers).alias("dialect"), "archivo", F.col("contenido").cast("string")
+    )
+    files.dropna().write.partitionBy("dialect", "archivo").text(folder, lineSep=_LINE_END)
     return {
-        dialect: _children(output, f"{folder}/dialect={i}") for i, dialect in enumerate(DIALECTS)
+        dialect: list(list_paths(output.spark, f"{folder}/dialect={number}").values())
+        for number, dialect in enumerate(DIALECTS)
     }
 
 
 def land_sales_files(tables: Warehouse, output: Output) -> str:
     """Restore the exports of ``operaciones_csv`` into a folder, large ones in several parts."""
-
-    def write(folder: str) -> None:
-        lines = tables["operaciones_csv"].hint("rebalance", "archivo")
-        in_order = lines.sortWithinPartitions("archivo", "id_renglon").select("archivo", "texto")
-        in_order.write.partitionBy("archivo").text(folder, lineSep=_LINE_END)
-
-    return _land_once(output, "operaciones_csv", write)
+    folder = _new_folder(output, "operaciones_csv")
+    lines = tables["operaciones_csv"].selectExpr("*", f"id_renglon div {_LINES_PER_PART} AS part")
+    parts = lines.hint("rebalance", "archivo", "part")
+    in_order = parts.sortWithinPartitions("archivo", "id_renglon")
+    in_order.select("archivo", "texto").write.partitionBy("archivo").text(folder, lineSep=_LINE_END)
+    return folder
 
 
-def land_deliveries(tables: Warehouse, output: Output, name: str, n_deliveries: int) -> str:
-    """Deal a table's rows, in no meaningful order, over the subfolders of a landing folder."""
+def land_deliveries(
+    tables: Warehouse, output: Output, feed: str, n_deliveries: int
+) -> dict[str, str]:
+    """Deal a table's rows, in no meaningful order, over some deliveries; returns all by name.
 
-    def write(folder: str) -> None:
-        rows = tables[name]
-        delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(n_deliveries))
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder)
-
-    return _land_once(output, name, write)
+    Rows that an earlier run has landed are not landed again. So a restarted job finds the
+    deliveries it was working on, and if the table has grown, the new rows arrive as new ones.
+    """
+    spark, root = output.spark, _root(output, feed)
+    rows = tables[feed]
+    if list_paths(spark, root):
+        rows = rows.exceptAll(_landed(output, feed))
+    delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(n_deliveries))
+    dealt = rows.withColumn("delivery", delivery)
+    dealt.write.partitionBy("delivery").parquet(_new_folder(output, feed))
+    return {
+        f"{lot}/{name}": path
+        for lot, folder in list_paths(spark, root).items()
+        for name, path in list_paths(spark, folder).items()
+    }
 
 
-def replay_as_stream(tables: Warehouse, output: Output, name: str, n_batches: int) -> DataFrame:
+def replay_as_stream(tables: Warehouse, output: Output, feed: str, n_batches: int) -> DataFrame:
     """A stream that delivers a table's rows in about ``n_batches`` batches."""
-    folder = land_deliveries(tables, output, name, n_batches)
-    schema = ddl(TABLES[name])
-    n_files = len(output.spark.read.schema(schema).parquet(folder).inputFiles())
+    land_deliveries(tables, output, feed, n_batches)
+    n_files = len(_landed(output, feed).inputFiles())
     return (
-        output.spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max(1, math.floor(n_files / n_batches)))
-        .parquet(folder, recursiveFileLookup=True)
+        output.spark.readStream.schema(ddl(TABLES[feed]))
+        .option("maxFilesPerTrigger", max(1, n_files // n_batches))
+        .parquet(_root(output, feed), recursiveFileLookup=True)
     )
 
 
-def _land_once(output: Output, name: str, write: Callable[[str], None]) -> str:
-    root = output.path(f"_landing/{name}")
-    completed = Journal(output.spark, f"{root}/_completed")
-    if completed.latest is None:
-        attempt = unique_name("files")
-        write(f"{root}/{attempt}")
-        completed.add({"folder": attempt})
-    return f"{root}/{completed.latest['folder']}"
+def _landed(output: Output, feed: str) -> DataFrame:
+    reader = output.spark.read.schema(ddl(TABLES[feed]))
+    return reader.parquet(_root(output, feed), recursiveFileLookup=True)
+
+
+def _root(output: Output, feed: str) -> str:
+    return output.path(f"_landing/{feed}")
 
 
-def _children(output: Output, folder: str) -> list[str]:
-    return [f"{folder}/{name}" for name in list_names(output.spark, folder)]
+def _new_folder(output: Output, feed: str) -> str:
+    return f"{_root(output, feed)}/{unique_name('lot')}"

@@ -1,6 +1,5 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import functools
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,10 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from burbuja.sources.files import hadoop_path, unique_name
 
+_APPLICATION = unique_name("burbuja")
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path nobody has used, inside a folder that is removed when the application exits."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{unique_name(label)}"
+    """A path nobody has used, inside the `application_folder`."""
+    return f"{application_folder(spark)}/{unique_name(label)}"
+
+
+def application_folder(spark: SparkSession) -> str:
+    """A folder that this process makes for itself in the shared one, and removes when it exits."""
+    file_system, location = hadoop_path(spark, f"{shared_folder(spark)}/{_APPLICATION}")
+    if not file_system.exists(location):
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+    return file_system.makeQualified(location).toString()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,15 +38,6 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-@functools.lru_cache(maxsize=8)
-def _application_folder(spark: SparkSession, parent: str) -> str:
-    folder = f"{parent.rstrip('/')}/{unique_name('burbuja')}"
-    file_system, location = hadoop_path(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back from the shared folder, cutting their lineage.
 

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from burbuja.functions.calendar import month_start
-from burbuja.sources.files import Journal, list_names, unique_name
+from burbuja.session import no_rows
+from burbuja.sources.files import Journal, list_paths, unique_name
 
 Marks = Mapping[str, int]
 
 _PART = "part"
+# A part can have this many writers before it is large enough for Spark to split it further.
+_WRITERS_PER_PART = 16
 
 
 def by_month(column: str) -> Column:
@@ -85,6 +88,8 @@ class Table:
         chosen = folders if parts is None else parts
         paths = [f"{self.path}/{folder}" for part in chosen for folder in folders.get(part, [])]
         schema = StructType.fromJson(self._current("schema"))
+        if not paths:
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def read_or(self, initial: DataFrame) -> DataFrame:
@@ -143,8 +148,8 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders left by earlier versions and stopped writes that the table no longer reads."""
         used = {name.split("/")[0] for names in self._current("folders").values() for name in names}
-        names = list_names(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if name not in used]
+        present = list_paths(self.spark, self.path)
+        return [path for name, path in present.items() if name not in used]
 
     def _current(self, field: str) -> dict:
         return self._versions.latest[field] if self.exists else {}
@@ -156,9 +161,11 @@ class Table:
             rows.write.parquet(target)
             return {"all": [name]}
         # Rebalancing gathers small parts into few files and splits large ones over many tasks.
-        labelled = rows.withColumn(_PART, self._layout).hint("rebalance", _PART)
-        labelled.write.partitionBy(_PART).parquet(target)
-        children = list_names(self.spark, target)
+        salt = F.spark_partition_id() % _WRITERS_PER_PART
+        labelled = rows.withColumns({_PART: self._layout, "_salt": salt})
+        gathered = labelled.hint("rebalance", _PART, "_salt").drop("_salt")
+        gathered.write.partitionBy(_PART).parquet(target)
+        children = list_paths(self.spark, target)
         return {child.removeprefix(f"{_PART}="): [f"{name}/{child}"] for child in children}
 
     def _publish(self, rows: DataFrame, folders: dict, marks: Marks) -> None:
@@ -171,3 +178,9 @@ def require_columns(rows: DataFrame, expected: Iterable[tuple[str, str]], table:
     expected = list(expected)
     if rows.dtypes != expected:
         raise ValueError(f"{table} has the columns {expected}, but the rows have {rows.dtypes}")
+
+
+def require_mode(mode: str) -> None:
+    """Refuse a write mode other than ``append`` and ``overwrite``."""
+    if mode not in ("append", "overwrite"):
+        raise ValueError(f"the mode must be 'append' or 'overwrite', not {mode!r}")

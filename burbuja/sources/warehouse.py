@@ -54,20 +54,30 @@ class Warehouse:
         """The stored departments, municipalities and products."""
         return Dimensions(*(self[name] for name in Dimensions._fields))
 
+    def as_stored(self, name: str) -> DataFrame:
+        """A table with the columns and types it really has, whatever they are."""
+        if isinstance(self._source, Mapping):
+            return self._source[name]
+        if path := self._parquet_path(name):
+            return self.spark.read.parquet(path)
+        table = Table(self.spark, f"{self._source}/{name}")
+        if not table.exists:
+            raise FileNotFoundError(f"{self._source} has neither {name}.parquet nor a table {name}")
+        return table.read()
+
     def _open(self, name: str) -> DataFrame:
         columns = TABLES[name]
-        if isinstance(self._source, Mapping):
-            rows = self._source[name]
-        else:
-            path = f"{self._source}/{name}.parquet"
-            file_system, location = hadoop_path(self.spark, path)
-            if file_system.exists(location):
-                return self.spark.read.schema(ddl(columns)).parquet(path)
-            rows = Table(self.spark, f"{self._source}/{name}").read()
-        declared = rows.select(*columns)
+        if not isinstance(self._source, Mapping) and (path := self._parquet_path(name)):
+            return self.spark.read.schema(ddl(columns)).parquet(path)
+        declared = self.as_stored(name).select(*columns)
         require_columns(declared, columns.items(), name)
         return declared
 
+    def _parquet_path(self, name: str) -> str | None:
+        path = f"{self._source}/{name}.parquet"
+        file_system, location = hadoop_path(self.spark, path)
+        return path if file_system.exists(location) else None
+
 
 class Output:
     """The folder that receives a job's tables and reports.
@@ -104,7 +114,7 @@ class Output:
             table.overwrite(rows)
         return table
 
-    def report(self, job: str, **counts: int) -> None:
+    def report(self, job: str, **counts: int | str) -> None:
         """Log the counts of a run and keep them under ``_reports``."""
         logger.info("%s: %s", job, ", ".join(f"{name}={n}" for name, n in counts.items()))
         Journal(self.spark, self.path(f"_reports/{job}")).add(counts)

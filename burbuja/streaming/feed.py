@@ -25,7 +25,8 @@ def stream_feed_health(
 ) -> DataFrame:
     """Watch the share of unreadable lines over a sliding day, with an alert above 10%."""
     tables, output = Warehouse(spark, source), Output(spark, out_dir)
-    return follow_health(replay_as_stream(tables, output, "operaciones_crudas", n_batches), output)
+    lines = replay_as_stream(tables, output, "operaciones_crudas", n_batches)
+    return follow_health(lines, output)
 
 
 def follow_health(
@@ -66,7 +67,8 @@ def stream_upload_sessions(
 ) -> DataFrame:
     """Group each office's lines into upload sessions, which end after 30 minutes of silence."""
     tables, output = Warehouse(spark, source), Output(spark, out_dir)
-    return follow_sessions(replay_as_stream(tables, output, "operaciones_crudas", n_batches), output)
+    lines = replay_as_stream(tables, output, "operaciones_crudas", n_batches)
+    return follow_sessions(lines, output)
 
 
 def follow_sessions(
@@ -78,9 +80,10 @@ def follow_sessions(
     the shuffle. An office then has at most one row per slot, however many lines it sends.
     """
     sessions = output.table("sesiones_carga", by_hash("origen", 8))
+    slot = time_slot("recibido_en", 60 * gap_minutes).alias("slot")
 
     def handle(batch: DataFrame, marks: Marks) -> None:
-        slots = batch.groupBy("origen", time_slot("recibido_en", 60 * gap_minutes).alias("slot")).agg(
+        slots = batch.groupBy("origen", slot).agg(
             F.min("recibido_en").alias("session_start"),
             F.max("recibido_en").alias("session_end"),
             F.count("*").alias("n_lines"),

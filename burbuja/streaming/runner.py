@@ -4,8 +4,8 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
+from burbuja.session import no_rows
 from burbuja.sources.table import Marks
 from burbuja.sources.warehouse import Output
 
@@ -40,7 +40,7 @@ def run_stream(
     batch has ever arrived, an empty one is handled, so that the tables exist.
     """
     spark = output.spark
-    writer: DataStreamWriter = (
+    writer = (
         stream.writeStream.foreachBatch(lambda batch, number: handle(batch, {name: number + 1}))
         .outputMode(output_mode)
         .option("checkpointLocation", output.path(f"_checkpoints/{name}"))
@@ -53,7 +53,7 @@ def run_stream(
     finally:
         query.stop()
     if not any(progress.numInputRows for progress in query.recentProgress):
-        handle(spark.read.schema(stream.schema).parquet(), {name: 0})
+        handle(no_rows(spark, stream.schema), {name: 0})
 
 
 @contextmanager

@@ -50,7 +50,9 @@ def follow_raw_sales(
             valid = accepted(judged).select(SALE_FIELDS)
             new = valid.distinct()
             if sales.exists:
-                new = null_safe_join(new, sales.read(sales.parts_of(valid)), SALE_FIELDS, "left_anti")
+                new = null_safe_join(
+                    new, sales.read(sales.parts_of(valid)), SALE_FIELDS, "left_anti"
+                )
             sales.append(with_region(new, regions), marks)
 
     run_stream(lines, handle, output, "raw_sales", trigger=trigger)
@@ -68,7 +70,7 @@ def stream_operations_view(
 def follow_view(
     sales: DataFrame, tables: Warehouse, output: Output, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Append view rows to ``vista_operaciones``, and unmatched sales to ``operaciones_retenidas``."""
+    """Append to ``vista_operaciones``, holding unmatched sales in ``operaciones_retenidas``."""
     view, held_back = output.table("vista_operaciones"), output.table("operaciones_retenidas")
 
     def handle(batch: DataFrame, marks: Marks) -> None:
@@ -99,7 +101,8 @@ def follow_daily_revenue(
         return rows.groupBy("id_region", "fecha").agg(*sums(*MEASURES))
 
     def handle(batch: DataFrame, marks: Marks) -> None:
-        with cached(add_up(with_region(view_measures(batch, tables.dimensions), regions))) as totals:
+        located = with_region(view_measures(batch, tables.dimensions), regions)
+        with cached(add_up(located)) as totals:
             daily.upsert(totals, add_up, marks)
 
     run_stream(sales, handle, output, "daily_revenue", trigger=trigger)
@@ -111,7 +114,8 @@ def stream_apply_changes(
 ) -> DataFrame:
     """Follow the sales change log and keep the current state of every changed record."""
     tables, output = Warehouse(spark, source), Output(spark, out_dir)
-    return follow_changes(replay_as_stream(tables, output, "operaciones_cambios", n_batches), output)
+    changes = replay_as_stream(tables, output, "operaciones_cambios", n_batches)
+    return follow_changes(changes, output)
 
 
 def follow_changes(

@@ -42,7 +42,9 @@ PLACE_NAMES = [
     None,
 ]
 SIZES = ["330 ml", "1,5 L x6", "2.25l", "500ML  X12", "3 latas 2\xa0L", "1.2.5 l", "7 lt", "x6", ""]
-STATUSES = ["F"] * 8 + ["A", "A", "P", "D", "f", " p\xa0", "FA", "", None, 'F, "nota"\n' + "x" * 3000]
+STATUSES = ["F"] * 8 + [
+    "A", "A", "P", "D", "f", " p\xa0", "FA", "", None, 'F, "nota"\n' + "x" * 3000
+]
 BAD_NUMBERS = ["12.0", "1e3", "12 cajas", "１２", "9" * 20, "-", "+", "1 2", "\x0112", "", " ", None]
 BAD_DATES = ["2024-02-30", "2024-3-5", "31/04/2024", "0000-01-01", "2024-03-05 1", "24/03/05", None]
 DEPARTMENTS = [0, 1, 5, 8, 2**40]
@@ -114,7 +116,9 @@ def _sales(rng: random.Random) -> list[tuple]:
     sales = [_sale(rng, record) for record in range(2**22 - 1500, 2**22 + 1500)]
     keyed_twice = [(s[0] + rng.randrange(1, 8), *s[1:]) for s in sales[::15] if s[0] is not None]
     usual = (1, 101, 1, date(2024, 4, 5), 6, "F")
-    extremes = [(record, *usual) for record in (LONG_MAX, LONG_MAX - 2, -LONG_MAX - 1, -LONG_MAX, 0)]
+    extremes = [
+        (record, *usual) for record in (LONG_MAX, LONG_MAX - 2, -LONG_MAX - 1, -LONG_MAX, 0)
+    ]
     sales += keyed_twice + extremes + sales[::20] + [(7, *usual)] * 600 + [(None,) * 7] * 2
     rng.shuffle(sales)
     return sales
@@ -131,7 +135,9 @@ def _products(rng: random.Random) -> list[tuple]:
         return _mostly(rng, drink, *PLACE_NAMES, odds=0.25)
 
     products = [(code, name(), _price(rng)) for code in [*range(N_PRODUCTS + 3), 1, 2, None]]
-    relisted = [(50 + n, text, Decimal(5)) for n, text in enumerate(["Uva", " ÚVA", "uvas", "ubas"])]
+    relisted = [
+        (50 + n, text, Decimal(5)) for n, text in enumerate(["Uva", " ÚVA", "uvas", "ubas"])
+    ]
     return products + products[3:5] + relisted
 
 
@@ -165,7 +171,9 @@ def _sale_changes(rng: random.Random, lines: list[tuple]) -> list[tuple]:
     changes = []
     for number in range(900):
         line = rng.choice(readable)
-        delay = timedelta(hours=rng.choice([-1, 0, 30, 72]), microseconds=rng.choice([0, 0, 999_999]))
+        delay = timedelta(
+            hours=rng.choice([-1, 0, 30, 72]), microseconds=rng.choice([0, 0, 999_999])
+        )
         record = _mostly(rng, min(int(line[3]), LONG_MAX), 7, 7, 7, 7, 7, None, odds=0.4)
         changes.append((number, rng.choice("IUUDDX"), line[2] + delay, record, *_sale(rng, 1)[1:]))
     changes += changes[::12]
@@ -194,7 +202,9 @@ def _product_changes(rng: random.Random) -> list[tuple]:
 def _geography(rng: random.Random) -> list[tuple]:
     rows = []
     for code, parent in [*list(PARENTS.items())[1:], (150, 1), (151, 99)] * 3:
-        department, region = _mostly(rng, parent, 1, odds=0.1), _mostly(rng, parent % 3, 10, 2, odds=0.4)
+        department, region = _mostly(rng, parent, 1, odds=0.1), _mostly(
+            rng, parent % 3, 10, 2, odds=0.4
+        )
         values = department, rng.choice(PLACE_NAMES), code, rng.choice(PLACE_NAMES), region
         rows.append(tuple(_written(rng, value) for value in values))
     return [*rows, ("98", None, "152", None, None), tuple(GEOGRAPHY_FIELDS), (None,) * 5]
@@ -205,7 +215,9 @@ def _csv_line(rng: random.Random, values: tuple, separator: str) -> str:
     if rng.random() < 0.5:
         fields = ['"' + field.replace('"', '""') + '"' for field in fields]
     line = separator.join(fields)
-    damaged = ["", " ", line + separator, line[:-1], '"' + line, " " + line, line + "\r", '"' * 4001]
+    damaged = [
+        "", " ", line + separator, line[:-1], '"' + line, " " + line, line + "\r", '"' * 4001
+    ]
     return _mostly(rng, line, *damaged, odds=0.2)
 
 

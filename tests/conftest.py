@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 from burbuja.session import build_session
 from tests import awkward
 
+# Queries this short end before the JVM's optimizing compiler would pay off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 settings.register_profile(
     "spark",
     max_examples=8,
@@ -31,8 +34,7 @@ def base_session(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSess
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            # Queries this short end before the optimizing compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
             # No result may depend on the zone, so the tests run in one with summer time.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -59,7 +59,8 @@ def fold(text: str | None) -> str:
 
 def to_integer(text: str | None, bits: int = 64) -> int | None:
     digits = re.fullmatch("[+-]?[0-9]+", tidy(text) or "")
-    return int(digits[0]) if digits and -(2 ** (bits - 1)) <= int(digits[0]) < 2 ** (bits - 1) else None
+    fits = digits and -(2 ** (bits - 1)) <= int(digits[0]) < 2 ** (bits - 1)
+    return int(digits[0]) if fits else None
 
 
 def to_date(text: str | None) -> date | None:

@@ -50,8 +50,11 @@ def test_sale_quantiles_occur_and_have_the_right_rank(spark, folder):
         n, *quantiles = estimates[department, year]
         assert n == len(amounts) and quantiles == sorted(quantiles)
         for q, amount in zip((0.5, 0.9, 0.99), quantiles):
-            below, through = bisect.bisect_left(amounts, amount), bisect.bisect_right(amounts, amount)
-            assert below < through and through >= (q - 0.005) * n - 1 and below <= (q + 0.005) * n + 1
+            below, through = bisect.bisect_left(
+                amounts, amount
+            ), bisect.bisect_right(amounts, amount)
+            assert below < through
+            assert through >= (q - 0.005) * n - 1 and below <= (q + 0.005) * n + 1
 
 
 def test_heavy_hitters_are_exactly_the_frequent_pairs(spark, folder):
@@ -76,7 +79,9 @@ def test_screening_never_misses_a_stored_id(spark, folder, out_dir):
     assert sum(maybe for _, maybe in new) <= 0.02 * len(new)
 
     summary = Output(spark, out_dir).table("ids_almacenados").read()
-    assert_same_rows(screen_lines(Warehouse(spark, folder)["operaciones_crudas"], summary), screened)
+    assert_same_rows(
+        screen_lines(Warehouse(spark, folder)["operaciones_crudas"], summary), screened
+    )
 
 
 def test_the_audit_sample_is_full_and_unbiased(spark, folder):

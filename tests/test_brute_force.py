@@ -46,10 +46,14 @@ def test_recover_municipality_codes(spark, folder):
         text = fold(written)
         if not any("a" <= char <= "z" for char in text):
             continue
-        scored = [(distance_up_to(text, fold(name), 2), code, parent) for code, name, parent in known]
+        scored = [
+            (distance_up_to(text, fold(name), 2), code, parent) for code, name, parent in known
+        ]
         least = min((edits for edits, _, _ in scored if edits <= 2), default=None)
         nearest = [(code, parent) for edits, code, parent in scored if edits == least]
-        at_home = {c for c, parent in nearest if parent is not None and parent == to_integer(department)}
+        at_home = {
+            c for c, parent in nearest if parent is not None and parent == to_integer(department)
+        }
         codes = at_home or {code for code, _ in nearest}
         expected.append((line, min(codes) if len(codes) == 1 else None, least, len(codes)))
     assert {0, 1} <= {row[3] for row in expected}
@@ -72,11 +76,11 @@ def test_plausible_quantity_ranges(spark, folder):
 def test_allocate_incomplete_sales(spark, folder):
     sales = query(
         folder,
-        """SELECT
-            if(id_departamento IN (SELECT id_departamento FROM departamentos), id_departamento, NULL),
-            if(id_producto IN (SELECT id_producto FROM productos), id_producto, NULL),
-            sum(cantidad)
-        FROM operaciones WHERE cantidad > 0 GROUP BY ALL""",
+        """SELECT d.id_departamento, p.id_producto, sum(cantidad)
+        FROM operaciones
+        LEFT JOIN (SELECT DISTINCT id_departamento FROM departamentos) AS d USING (id_departamento)
+        LEFT JOIN (SELECT DISTINCT id_producto FROM productos) AS p USING (id_producto)
+        WHERE cantidad > 0 GROUP BY ALL""",
     )
     units = defaultdict(int, {(department, product): n for department, product, n in sales})
     observed = {cell: n for cell, n in units.items() if None not in cell}

@@ -33,7 +33,9 @@ def test_sales_exports_line_by_line(spark, folder, out_dir):
             malformed.append((name, line))
             continue
         *ids, day, quantity, status = fields
-        loaded.append((name, *map(to_integer, ids), to_date(day), to_integer(quantity, 32), tidy(status)))
+        loaded.append(
+            (name, *map(to_integer, ids), to_date(day), to_integer(quantity, 32), tidy(status))
+        )
     assert_same_rows(load_operations(spark, folder, out_dir), loaded)
     assert_same_rows(Output(spark, out_dir).table("operaciones_malformadas").read(), malformed)
 

@@ -49,7 +49,9 @@ def test_dates(spark):
 
 
 def test_other_date_formats(spark):
-    found = evaluate(spark, parse_date("x", ["yyyyMMdd", "d.M.yy"]), ["20240305", "5.3.24", "5/3/24"])
+    found = evaluate(
+        spark, parse_date("x", ["yyyyMMdd", "d.M.yy"]), ["20240305", "5.3.24", "5/3/24"]
+    )
     assert found == [date(2024, 3, 5), date(2024, 3, 5), None]
     with pytest.raises(ValueError, match="may only use"):
         parse_date("x", ["dd MMM yyyy"])

@@ -15,20 +15,25 @@ from burbuja.plans.cleansing import (
     account_for,
     cleanse_raw_sales,
     cleanse_stored_sales,
-    repair_departments,
     reprocess_date_range,
 )
 from burbuja.plans.etl import sales_etl
 from burbuja.plans.geography import build_geography, refresh_municipalities, region_etl
 from burbuja.plans.products import upsert_product_catalog
+from burbuja.plans.repairs import readmit_rejected_lines, repair_departments
 from burbuja.plans.view import project_rename
 from burbuja.rules.star import VIEW_COLUMNS
+from burbuja.sources.files import list_paths
 from burbuja.sources.table import by_month
 from burbuja.sources.warehouse import Output
 from tests.comparing import assert_matches_sql, assert_same_rows, query
 from tests.helpers import sale, source_of, stopped_at
 
 SQL = plain_queries()
+REJECTS = f"""
+    SELECT id_linea, outcome FROM ({SQL["cleanse_raw_sales"]})
+    WHERE outcome NOT IN ('clean', 'duplicate')
+"""
 DIMENSIONS = {
     "departamentos": [(5, "Norte")],
     "municipios": [(10, "Villa", 5)],
@@ -61,8 +66,12 @@ def test_the_whole_run_after_a_stop_feeds_other_jobs(spark, awkward_tables, out_
 
 
 def test_rejects_keep_their_raw_text(spark, awkward_tables, out_dir, output):
-    outcomes = {r.id_linea: r.outcome for r in cleanse_raw_sales(spark, awkward_tables, out_dir).collect()}
-    lines = [(*line, outcomes[line[0]]) for line in query(awkward_tables, "FROM operaciones_crudas")]
+    outcomes = {
+        r.id_linea: r.outcome for r in cleanse_raw_sales(spark, awkward_tables, out_dir).collect()
+    }
+    lines = [
+        (*line, outcomes[line[0]]) for line in query(awkward_tables, "FROM operaciones_crudas")
+    ]
     rejected = [line for line in lines if line[-1] not in ("clean", "duplicate")]
     assert len(set(outcomes.values())) == 9
     assert_same_rows(output.table("operaciones_rechazadas").read(), rejected)
@@ -86,10 +95,15 @@ def test_cleansing_again_removes_and_rejects_nothing_more(spark, out_dir, output
 
 def test_reprocessing_touches_only_the_range(spark, out_dir, output):
     days = [None, date(2024, 2, 29), date(2024, 3, 9), date(2024, 3, 10), date(2024, 4, 2)]
-    source = source_of(spark, operaciones=[sale(fecha=day, cantidad=0) for day in days], **DIMENSIONS)
+    source = source_of(
+        spark, operaciones=[sale(fecha=day, cantidad=0) for day in days], **DIMENSIONS
+    )
     table = output.working_copy("operaciones", source["operaciones"], by_month("fecha"))
     others = set(table.read(["undated", "2024-02-01"]).inputFiles())
-    expected = [(None, 1, 1, 0), *((date(2024, m, 1), b, a, 0) for m, b, a in [(2, 1, 1), (3, 2, 1), (4, 1, 0)])]
+    expected = [
+        (None, 1, 1, 0),
+        *((date(2024, m, 1), b, a, 0) for m, b, a in [(2, 1, 1), (3, 2, 1), (4, 1, 0)]),
+    ]
     for _ in range(2):
         months = reprocess_date_range(spark, source, out_dir, first_day=date(2024, 3, 10))
         assert_same_rows(months, expected)
@@ -105,11 +119,52 @@ def test_repairing_the_result_changes_nothing(spark, awkward_tables, out_dir, ou
     assert again.where(changed).isEmpty()
 
 
+def test_rejected_lines_are_won_back_where_they_can_be(spark, out_dir, output):
+    places_and_products = {
+        1: ("5", "10", "1"),
+        2: ("5", " VILA", "1"),
+        3: (None, "10", "1"),
+        4: ("9", "Nuevo", "1"),
+        5: ("5", "10", "2"),
+        6: ("5", "10", "3"),
+        7: ("5", "Ninguno", "1"),
+    }
+    lines = [
+        (n, "norte", datetime(2024, 1, 2), "1", *ids, "2024-01-01", "3", "F")
+        for n, ids in places_and_products.items()
+    ]
+    source = source_of(
+        spark,
+        operaciones_crudas=lines,
+        geografia=[("08", "Sur", "20", "Nueva", "1")],
+        productos_cambios=[(1, 2, date(2024, 1, 1), "Uva", None, None)],
+        **DIMENSIONS,
+    )
+    moved, new_product = sale(id_departamento=8, id_municipio=20), sale(id_producto=2)
+    expected = [
+        (2, *sale(), "unknown_municipality", "municipality", None),
+        (3, *sale(), "unknown_department", "department", None),
+        (4, *moved, "unknown_department", "municipality,department", None),
+        (5, *new_product, "unknown_product", "", None),
+        (6, *sale(id_producto=3), "unknown_product", "", "unknown_product"),
+        (7, *sale(id_municipio=None), "unknown_municipality", "", "unknown_municipality"),
+    ]
+    assert_same_rows(readmit_rejected_lines(spark, source, out_dir), expected)
+    assert_same_rows(output.table("operaciones_readmitidas").read(), [sale(), moved, new_product])
+
+
+def test_every_awkward_reject_is_judged_again_once(spark, awkward_tables):
+    verdicts = readmit_rejected_lines(spark, awkward_tables)
+    assert_same_rows(verdicts.select("id_linea", "first_reason"), query(awkward_tables, REJECTS))
+
+
 def test_regions_are_overwritten_and_a_stop_keeps_the_old_ones(spark, out_dir, output):
     source = source_of(spark, operaciones=[sale(1), sale(2, id_departamento=None)])
 
     def stamp(region):
-        geography = source_of(spark, geografia=[("05", "Norte", "10", "Villa", region)])["geografia"]
+        geography = source_of(
+            spark, geografia=[("05", "Norte", "10", "Villa", region)]
+        )["geografia"]
         stored = output.table("operaciones").read_or(source["operaciones"])
         region_etl(spark, {"operaciones": stored, "geografia": geography}, out_dir)
 
@@ -150,7 +205,13 @@ def test_merging_again_leaves_the_same_table(spark, awkward_tables, out_dir, out
 
 
 def test_merge_counts_go_by_what_was_stored(spark, out_dir, output):
-    changes = [change(1, "I", 1), change(2, "U", 7), change(3, "U", 8), change(4, "D", 2), change(5, "D", 9)]
+    changes = [
+        change(1, "I", 1),
+        change(2, "U", 7),
+        change(3, "U", 8),
+        change(4, "D", 2),
+        change(5, "D", 9),
+    ]
     source = source_of(spark, operaciones=[sale(1), sale(1), sale(2)], operaciones_cambios=changes)
     merge_sales_changes(spark, source, out_dir)
     assert output.last_report("merge_sales_changes") == {"inserted": 2, "updated": 1, "deleted": 1}
@@ -163,9 +224,8 @@ def test_deliveries_resume_after_a_stop(spark, awkward_tables, out_dir, output):
         result = incremental_sales_load(spark, awkward_tables, out_dir)
     assert_matches_sql(result, awkward_tables, SQL["incremental_sales_load"])
     assert output.table("operaciones").version == 2
-    invalid = f"SELECT id_linea FROM ({SQL['cleanse_raw_sales']}) WHERE outcome NOT IN ('clean', 'duplicate')"
-    rejects = output.table("operaciones_rechazadas").read().select("id_linea")
-    assert_same_rows(rejects, query(awkward_tables, invalid))
+    rejects = output.table("operaciones_rechazadas").read().select("id_linea", "reject_reason")
+    assert_same_rows(rejects, query(awkward_tables, REJECTS))
 
 
 def test_the_summary_resumes_between_its_two_tables(spark, awkward_tables, out_dir):
@@ -183,7 +243,8 @@ def test_a_portion_rewrites_only_its_months_and_counts_once(spark, tmp_path, out
         operaciones_cambios=[change(1, "U", 2, fecha=march, cantidad=8)],
     )
     for portion in ("first", "the same again"):
-        source["operaciones_cambios"].write.parquet(str(tmp_path / "log" / portion))
-        summary = summarize_new_changes(str(tmp_path / "log"), source["operaciones"], output)
+        source["operaciones_cambios"].write.parquet(f"{tmp_path}/log/{portion}")
+        portions = list_paths(spark, f"{tmp_path}/log")
+        summary = summarize_new_changes(portions, source["operaciones"], output)
         assert_same_rows(summary, [(january, 1, 1, 3), (march, 1, 1, 8)])
     assert sorted(file.split("/")[-3][:2] for file in summary.inputFiles()) == ["v1", "v2"]

@@ -58,7 +58,9 @@ def test_the_forecast_covers_every_day_and_ignores_the_future(spark, awkward_tab
     )
     assert_same_rows(forecast.drop("forecast_units"), expected)
     assert all(0 <= row.forecast_units < math.inf for row in forecast.collect())
-    other = forecast_department_demand(spark, altered_from(spark, awkward_tables, "2024-11-01", "cantidad", "9"))
+    other = forecast_department_demand(
+        spark, altered_from(spark, awkward_tables, "2024-11-01", "cantidad", "9")
+    )
     assert_same_rows(other.drop("actual_units"), forecast.drop("actual_units"))
 
 
@@ -73,9 +75,14 @@ def test_cancellations_are_ranked_and_calibrated(spark, small):
 def test_a_scored_status_does_not_affect_its_score(spark, awkward_tables):
     scored = predict_cancellations(spark, awkward_tables)
     later = "WHERE cantidad > 0 AND estado IN ('A', 'F') AND fecha >= '2024-10-01'"
-    assert_same_rows(scored.drop("cancel_probability"), query(awkward_tables, f"SELECT DISTINCT * FROM operaciones {later}"))
+    assert_same_rows(
+        scored.drop("cancel_probability"),
+        query(awkward_tables, f"SELECT DISTINCT * FROM operaciones {later}"),
+    )
     assert all(0 <= row.cancel_probability <= 1 for row in scored.collect())
-    swapped = altered_from(spark, awkward_tables, "2024-10-01", "estado", "translate(estado, 'AF', 'FA')")
+    swapped = altered_from(
+        spark, awkward_tables, "2024-10-01", "estado", "translate(estado, 'AF', 'FA')"
+    )
     assert_same_rows(predict_cancellations(spark, swapped).drop("estado"), scored.drop("estado"))
 
 
@@ -89,9 +96,13 @@ def test_a_model_answers_without_training_rows(spark, job):
 def test_quantity_estimates_beat_the_geometric_mean(spark, request, data):
     folder = request.getfixturevalue(data)
     held_out = estimate_missing_quantities(spark, folder).where("row_role = 'holdout'").toPandas()
-    [(mean,)] = query(folder, "SELECT avg(ln(cantidad)) FROM operaciones WHERE cantidad > 0 AND fecha < '2024-10-01'")
+    [(mean,)] = query(
+        folder,
+        "SELECT avg(ln(cantidad)) FROM operaciones WHERE cantidad > 0 AND fecha < '2024-10-01'",
+    )
     actual = np.log(held_out.cantidad)
-    assert np.linalg.norm(np.log(held_out.estimated_quantity) - actual) <= 0.8 * np.linalg.norm(mean - actual)
+    error = np.linalg.norm(np.log(held_out.estimated_quantity) - actual)
+    assert error <= 0.8 * np.linalg.norm(mean - actual)
 
 
 def test_held_out_quantities_do_not_affect_estimates(spark, awkward_tables):
@@ -99,21 +110,28 @@ def test_held_out_quantities_do_not_affect_estimates(spark, awkward_tables):
     expected = query(
         awkward_tables,
         """SELECT * EXCLUDE (id_departamento, estado), if(cantidad > 0, 'holdout', 'missing')
-        FROM operaciones WHERE coalesce(cantidad, 0) = 0 OR cantidad > 0 AND fecha >= '2024-10-01'""",
+        FROM operaciones
+        WHERE coalesce(cantidad, 0) = 0 OR cantidad > 0 AND fecha >= '2024-10-01'""",
     )
     assert_same_rows(estimated.drop("estimated_quantity"), expected)
     assert all(0 < row.estimated_quantity < math.inf for row in estimated.collect())
     other = altered_from(spark, awkward_tables, "2024-10-01", "cantidad", "int(sign(cantidad))")
-    assert_same_rows(estimate_missing_quantities(spark, other).drop("cantidad"), estimated.drop("cantidad"))
+    assert_same_rows(
+        estimate_missing_quantities(spark, other).drop("cantidad"), estimated.drop("cantidad")
+    )
 
 
 @pytest.mark.parametrize("data", ["awkward_tables", "tiny", "small"])
 def test_segments_are_tight_and_stable(spark, request, data):
     folder = request.getfixturevalue(data)
     sales = Counter(query(folder, f"SELECT id_municipio, id_producto FROM {ORDERS}"))
-    leaders = query(folder, f"SELECT id_producto FROM {ORDERS} GROUP BY 1 ORDER BY -count(*), 1 LIMIT 20")
+    leaders = query(
+        folder, f"SELECT id_producto FROM {ORDERS} GROUP BY 1 ORDER BY -count(*), 1 LIMIT 20"
+    )
     rows = segment_municipalities(spark, folder).collect()
-    sizes = query(folder, f"SELECT id_municipio, count(*) AS n FROM {ORDERS} GROUP BY 1 HAVING n >= 10")
+    sizes = query(
+        folder, f"SELECT id_municipio, count(*) AS n FROM {ORDERS} GROUP BY 1 HAVING n >= 10"
+    )
     assert_same_rows([row[:2] for row in rows], sizes)
 
     profiles = np.array([[sales[code, leader] / n for (leader,) in leaders] for code, n, _ in rows])
@@ -129,14 +147,18 @@ def test_segments_are_tight_and_stable(spark, request, data):
 @pytest.mark.parametrize("n_profiles", [1, 3, 5])
 def test_each_of_few_profiles_gets_a_segment(spark, n_profiles):
     places = [*range(n_profiles), *[0] * 40]
-    sales = [sale(id_municipio=code, id_producto=product) for code, product in enumerate(places)] * 10
+    sales = [
+        sale(id_municipio=code, id_producto=product) for code, product in enumerate(places)
+    ] * 10
     rows = segment_municipalities(spark, source_of(spark, operaciones=sales)).collect()
     assert {row.segment for row in rows} == set(range(n_profiles))
 
 
 def purchases(folder, condition):
     bought = defaultdict(set)
-    for place, product in query(folder, f"SELECT id_municipio, id_producto FROM {ORDERS} AND {condition}"):
+    for place, product in query(
+        folder, f"SELECT id_municipio, id_producto FROM {ORDERS} AND {condition}"
+    ):
         bought[place].add(product)
     return bought
 
@@ -159,7 +181,9 @@ def test_offers_on_awkward_rows(spark, no_broadcast, awkward_tables):
 
 
 def test_offers_beat_the_most_popular_products(spark, small):
-    bought, later = purchases(small, "fecha < '2024-10-01'"), purchases(small, "fecha >= '2024-10-01'")
+    bought, later = purchases(small, "fecha < '2024-10-01'"), purchases(
+        small, "fecha >= '2024-10-01'"
+    )
     buyers = Counter(product for products in bought.values() for product in products)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
     usual = {place: [p for p in popular if p not in own][:10] for place, own in bought.items()}
@@ -175,7 +199,14 @@ def steady_sales():
     rng = random.Random(2)
     days = [date(2023, 1, 2) + timedelta(weeks=week) for week in range(104)]
     return [
-        sale(None, id_departamento=m % 4, id_municipio=m, id_producto=p, fecha=day, cantidad=rng.randrange(9, 13))
+        sale(
+            None,
+            id_departamento=m % 4,
+            id_municipio=m,
+            id_producto=p,
+            fecha=day,
+            cantidad=rng.randrange(9, 13),
+        )
         for day in days
         for m in range(8)
         for p in range(5 if m % 4 == 0 else 4)
@@ -184,11 +215,16 @@ def steady_sales():
 
 def test_planted_oddities_rank_first(spark):
     usual = {"id_departamento": 1, "id_municipio": 1, "fecha": date(2023, 1, 2), "cantidad": 10}
-    oddities = [{"cantidad": 1000}, {"id_producto": 4}, {"fecha": date(2099, 1, 1)}, {"cantidad": -9}]
+    oddities = [
+        {"cantidad": 1000}, {"id_producto": 4}, {"fecha": date(2099, 1, 1)}, {"cantidad": -9}
+    ]
     sales = [(n, *row[1:]) for n, row in enumerate(steady_sales())]
     sales += [sale(-n, **{**usual, **oddity}) for n, oddity in enumerate(oddities, start=1)]
-    ranked = score_suspicious_sales(spark, source_of(spark, operaciones=sales, **DIMENSIONS)).collect()
-    assert {row.id_registro: row.main_reason for row in ranked[:3]} == {-1: "quantity", -2: "place", -3: "date"}
+    source = source_of(spark, operaciones=sales, **DIMENSIONS)
+    ranked = score_suspicious_sales(spark, source).collect()
+    assert {
+        row.id_registro: row.main_reason for row in ranked[:3]
+    } == {-1: "quantity", -2: "place", -3: "date"}
     assert [row.suspicion_rank for row in ranked] == list(range(1, len(sales)))
 
 
@@ -206,7 +242,8 @@ def test_planted_changes_explain_the_revenue(spark):
         return 10 if day.year == 2023 else 2 if product == 0 else grown
 
     sales = [(*row[:5], quantity(row[1], row[3], row[4]), "F") for row in steady_sales()]
-    rows = explain_revenue_change(spark, source_of(spark, operaciones=sales, **DIMENSIONS)).collect()
+    source = source_of(spark, operaciones=sales, **DIMENSIONS)
+    rows = explain_revenue_change(spark, source).collect()
     assert [(row.slice, row.revenue_change) for row in rows] == [
         ("id_producto = 0", -8 * 100 * 52 * 8),
         ("id_region = 1, id_departamento = 1, id_producto = 2", 30 * 100 * 52 * 2),

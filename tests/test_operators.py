@@ -37,17 +37,23 @@ def skewed(spark):
 
 
 def largest_share(rows):
-    sizes = [n for _, n in rows.groupBy(F.spark_partition_id()).agg(F.count(rows.columns[-1])).collect()]
+    sizes = [
+        n for _, n in rows.groupBy(F.spark_partition_id()).agg(F.count(rows.columns[-1])).collect()
+    ]
     return max(sizes) / sum(sizes)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_join(spark, no_broadcast, how):
-    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 1, nullif(id % 50, 2)) AS key", "id % 7 AS x")
+    rows = spark.range(3000).selectExpr(
+        "if(id % 3 = 0, 1, nullif(id % 50, 2)) AS key", "id % 7 AS x"
+    )
     lookup = spark.range(40).selectExpr("nullif(id % 30, 5) AS key", "id AS y")
     assert_same_rows(lookup_join(rows, lookup, "key", how), rows.join(lookup, "key", how))
     assert_same_rows(
-        lookup_join(rows, lookup, "key", how, null_safe=True), null_safe_join(rows, lookup, "key", how)
+        lookup_join(
+            rows, lookup, "key", how, null_safe=True
+        ), null_safe_join(rows, lookup, "key", how)
     )
 
 
@@ -63,7 +69,9 @@ def test_lookup_is_broadcast_only_within_the_threshold(spark, skewed):
 def test_ids_in_bitmaps(spark, rng):
     ids, others = ([rng.randrange(-300, 300) for _ in range(200)] + [None, -(2**63)] for _ in "ab")
     frames = [spark.createDataFrame([(i,) for i in side], "id bigint") for side in (ids, others)]
-    assert_same_rows(with_ids_in(*frames, "id"), [(i,) for i in ids if i is not None and i in others])
+    assert_same_rows(
+        with_ids_in(*frames, "id"), [(i,) for i in ids if i is not None and i in others]
+    )
 
 
 def test_top_per_group_limits_before_the_shuffle(skewed):
@@ -79,7 +87,11 @@ def test_collecting_too_much_fails(spark):
 
 def test_running_totals(spark, rng):
     rows = [
-        (rng.choice([1, 1, None, rng.randrange(99)]), rng.choice([None, 5, rng.randrange(300)]), amount)
+        (
+            rng.choice([1, 1, None, rng.randrange(99)]),
+            rng.choice([None, 5, rng.randrange(300)]),
+            amount,
+        )
         for amount in [None, -4, 1, 7] * 300
     ]
     frame = spark.createDataFrame(rows, "g int, k int, x int")
@@ -106,11 +118,17 @@ def test_value_as_of(spark, rng):
     def day(number):
         return date(2024, 1, 1) + timedelta(days=number)
 
-    history = [(size, day(n), n) for size in (1, 2, 3, 7, 8, 9, 64) for n in rng.sample(range(70), size)]
-    packed = timelines(spark.createDataFrame(history, "key int, since date, v int"), "key", "since", "v")
+    history = [
+        (size, day(n), n) for size in (1, 2, 3, 7, 8, 9, 64) for n in rng.sample(range(70), size)
+    ]
+    packed = timelines(
+        spark.createDataFrame(history, "key int, since date, v int"), "key", "since", "v"
+    )
     asked = packed.withColumn("day", F.explode(F.lit([None, *map(day, range(-1, 72))])))
     for key, when, found in asked.select("key", "day", value_on("timeline", "day")).collect():
-        assert found == max((v for k, d, v in history if k == key and when and d <= when), default=None)
+        assert found == max(
+            (v for k, d, v in history if k == key and when and d <= when), default=None
+        )
 
 
 def test_missing_ranges(spark, rng):
@@ -137,7 +155,9 @@ def test_connected_components(spark, rng):
     links += [(rng.randrange(300, 500), rng.randrange(300, 500)) for _ in range(120)]
     groups = components({node for link in links for node in link}, links)
     expected = [(node, min(group)) for node, group in groups.items() if node != min(group)]
-    assert_same_rows(connected_components(spark.createDataFrame(links, "a bigint, b bigint")), expected)
+    assert_same_rows(
+        connected_components(spark.createDataFrame(links, "a bigint, b bigint")), expected
+    )
 
 
 def random_words(rng, count):
@@ -190,7 +210,9 @@ def test_top_itemsets_when_flat_saturated_or_steep(spark, rng, chances):
         for period in range(-30, 70)
     }
     filled = [items for items in baskets.values() if items]
-    counts = Counter(s for items in filled for n in (1, 2, 3) for s in itertools.combinations(items, n))
+    counts = Counter(
+        s for items in filled for n in (1, 2, 3) for s in itertools.combinations(items, n)
+    )
     expected = []
     for size in (2, 3):
         ranked = sorted((-n, s) for s, n in counts.items() if len(s) == size and n > 1)
@@ -213,7 +235,9 @@ def test_clipping_in_one_task_or_across_many(spark, rng, values_per_task):
         4: [1] * 10 + [2],
         5: [rng.randrange(1, 20) for _ in range(200)] + [60, 300, 9000, 2**31 - 1],
     }
-    rows = spark.createDataFrame([(k, v) for k, vs in groups.items() for v in vs], "k bigint, v int")
+    rows = spark.createDataFrame(
+        [(k, v) for k, vs in groups.items() for v in vs], "k bigint, v int"
+    )
     found = clip_outliers(rows, "k", "v", values_per_task=values_per_task)
     assert_same_rows(found, [(key, *clipped(values)) for key, values in groups.items()])
 

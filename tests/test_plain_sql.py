@@ -15,7 +15,9 @@ ROWS_WHEN_EMPTY = {"profile_sales_columns": 7, "create_tables": 15, "setup_wareh
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, base_session, tiny, awkward_tables, empty_tables) -> Iterator[dict[str, Future]]:
+def outcomes(
+    request, base_session, tiny, awkward_tables, empty_tables
+) -> Iterator[dict[str, Future]]:
     """Starts the checks of all selected tests, several at a time, since each leaves cores idle."""
 
     def realistic(name: str) -> None:

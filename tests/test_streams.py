@@ -12,8 +12,9 @@ from burbuja.schemas import TABLES, ddl
 from burbuja.sources.files import Journal
 from burbuja.sources.warehouse import Output
 from burbuja.streaming.feed import follow_sessions
+from burbuja.streaming.sales import stream_operations_view
 from tests.comparing import assert_matches_sql, assert_same_rows, query
-from tests.helpers import source_of
+from tests.helpers import sale, source_of
 
 SQL = plain_queries()
 STREAMS = {name: job for name, job in find_jobs().items() if name.startswith("stream_")}
@@ -50,7 +51,9 @@ def test_a_late_line_joins_two_sessions(spark, tmp_path, out_dir):
 
     def arrive(*minutes):
         lines = [(n, "norte", start + timedelta(minutes=n), *[None] * 7) for n in minutes]
-        source_of(spark, operaciones_crudas=lines)["operaciones_crudas"].write.parquet(landing, "append")
+        source_of(
+            spark, operaciones_crudas=lines
+        )["operaciones_crudas"].write.parquet(landing, "append")
         stream = spark.readStream.schema(ddl(TABLES["operaciones_crudas"])).parquet(landing)
         return follow_sessions(stream, Output(spark, out_dir))
 
@@ -58,3 +61,15 @@ def test_a_late_line_joins_two_sessions(spark, tmp_path, out_dir):
     joined = [("norte", start, start + timedelta(hours=1), 3)]
     assert_same_rows(arrive(30), joined)
     assert_same_rows(arrive(), joined)
+
+
+def test_rows_added_to_the_table_arrive_in_the_next_run(spark, out_dir):
+    dimensions = {
+        "departamentos": [(5, "Norte")],
+        "municipios": [(10, "Villa", 5)],
+        "productos": [(1, "Cola", None)],
+    }
+    for records in ([1, 2], [1, 1, 2, 3]):
+        source = source_of(spark, operaciones=[sale(record) for record in records], **dimensions)
+        view = stream_operations_view(spark, source, out_dir, n_batches=1)
+        assert sorted(row.id_registro for row in view.collect()) == records

@@ -56,7 +56,9 @@ def test_other_columns_are_refused(spark, out_dir):
 def test_an_upsert_rewrites_only_the_parts_it_touches(spark, out_dir):
     table = Table(spark, out_dir, by_month("day"))
     rows = [(1, date(2024, 1, 5), 0), (2, date(2024, 2, 5), 0), (3, None, 0)]
-    before = set(table.overwrite(spark.createDataFrame(rows, "id int, day date, v int")).inputFiles())
+    before = set(
+        table.overwrite(spark.createDataFrame(rows, "id int, day date, v int")).inputFiles()
+    )
     change = spark.createDataFrame([(2, date(2024, 2, 9), 1)], "id int, day date, v int")
     table.upsert(change, lambda both: latest(both, "id", "v"))
     (replaced,) = before - set(table.read().inputFiles())
@@ -113,7 +115,9 @@ def expected_columns(folder, name, columns, rows):
 
 
 def test_setup_survives_a_stop_and_refuses_a_second_view(spark, awkward_tables, out_dir):
-    expected = [row for t in STAR_TABLES for row in expected_columns(awkward_tables, t, TABLES[t], t)]
+    expected = [
+        row for t in STAR_TABLES for row in expected_columns(awkward_tables, t, TABLES[t], t)
+    ]
     created = create_tables(spark, awkward_tables, out_dir)
     assert_same_rows(created.drop("data_type"), expected)
     assert all(TABLES[r.relation_name][r.column_name] == r.data_type for r in created.collect())
@@ -129,6 +133,12 @@ def test_setup_survives_a_stop_and_refuses_a_second_view(spark, awkward_tables,
     assert_same_rows(setup_warehouse(spark, awkward_tables, out_dir, replace_view=True), expected)
 
 
+def test_setup_refuses_a_file_that_lacks_a_column(spark, tiny, tmp_path):
+    Warehouse(spark, tiny).sales.drop("estado").write.parquet(f"{tmp_path}/operaciones.parquet")
+    with pytest.raises(ValueError, match="operaciones has the columns"):
+        setup_warehouse(spark, str(tmp_path))
+
+
 def test_adding_the_region_column_can_be_rerun(spark, tiny, out_dir):
     first = add_region_column(spark, tiny, out_dir).collect()
     assert_same_rows(add_region_column(spark, tiny, out_dir), first)

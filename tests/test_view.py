@@ -73,7 +73,9 @@ def test_positions_are_delivered_in_order(spark, awkward_tables):
 
 
 def test_spanish_order(spark):
-    names = ["", "abrego", "Abrego", "Ábrego", "A\u0301brego", "bello", "Nz", "Ña", "San Z", "Sana", None]
+    names = [
+        "", "abrego", "Abrego", "Ábrego", "A\u0301brego", "bello", "Nz", "Ña", "San Z", "Sana", None
+    ]
     source = source_of(
         spark,
         **{**DIMENSIONS, "municipios": [(-i, name, 5) for i, name in enumerate(names)]},
