@@ -62,8 +62,8 @@ def merge_sales_changes(
     what the log calls the change.
     """
     tables, output = Warehouse(spark, source), Output(spark, out_dir)
-    table = output.table("operaciones")
-    stored = table.read_or(tables.sales)
+    table = output.working_copy(tables, "operaciones")
+    stored = table.read()
     deciding = materialize(deciding_changes(tables["operaciones_cambios"]))
     merged = table.overwrite(merge_changes(stored, deciding))
 
@@ -103,8 +103,9 @@ def summarize_new_changes(
     contributed so far and puts in their new versions, rewriting only the months this alters.
     ``cambios_aplicados`` remembers each record's last change, so portions may come in any order.
     """
-    initial = _monthly_totals(_contribution(sales, +1))
-    summary = output.working_copy("resumen_mensual", initial, by_month("month_start"))
+    summary = output.table("resumen_mensual", by_month("month_start"))
+    if not summary.exists:
+        summary.overwrite(_monthly_totals(_contribution(sales, +1)))
     applied = output.table("cambios_aplicados", by_id_range("id_registro"))
     pending = _pending(portions, "operaciones_cambios", applied)
     # A portion that a stop left in the summary alone must be finished before any other begins.

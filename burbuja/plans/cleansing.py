@@ -110,8 +110,8 @@ def cleanse_stored_sales(
     to ``operaciones_rechazadas`` unchanged.
     """
     tables, output = Warehouse(spark, source), Output(spark, out_dir)
-    table = output.table("operaciones")
-    stored = table.read_or(tables.sales).select(SALE_FIELDS)
+    table = output.working_copy(tables, "operaciones")
+    stored = table.read().select(SALE_FIELDS)
     judged = with_reject_reason(stored, tables.dimensions)
     if not fits_broadcast(tables["productos"]):
         # The verdicts are needed twice, and now they cost a shuffle rather than just a scan.
@@ -139,7 +139,7 @@ def reprocess_date_range(
     Returns each month's rows in the source beside its rows and units in the copy afterwards.
     """
     tables = Warehouse(spark, source)
-    table = Output(spark, out_dir).working_copy("operaciones", tables.sales, by_month("fecha"))
+    table = Output(spark, out_dir).working_copy(tables, "operaciones", by_month("fecha"))
     recleanse(table, tables.dimensions, first_day, last_day)
     before = tables.sales.selectExpr("fecha", "1 AS n_before")
     after = table.read().selectExpr("fecha", "1 AS n_after", "cantidad AS units_after")

@@ -26,8 +26,8 @@ def upsert_product_catalog(
 ) -> DataFrame:
     """Bring a working copy of the catalog up to a date: new prices, names and products."""
     tables = Warehouse(spark, source)
-    table = Output(spark, out_dir).table("productos")
-    stored = table.read_or(tables["productos"])
+    table = Output(spark, out_dir).working_copy(tables, "productos")
+    stored = table.read()
     current = materialize(prices.catalog_as_of(stored, tables["productos_cambios"], as_of))
     if not current.groupBy("id_producto").count().where("count > 1").isEmpty():
         raise RuntimeError("the updated catalog repeats an id and was not published")

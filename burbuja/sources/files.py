@@ -15,6 +15,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A path in full, with the scheme of its file system."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_paths(spark: SparkSession, folder: str) -> dict[str, str]:
     """The paths in a folder by name, sorted, without those that Spark treats as hidden."""
     file_system, location = hadoop_path(spark, folder)

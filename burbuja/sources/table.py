@@ -1,6 +1,7 @@
 """Parquet tables that change all at once, so that a stopped job can simply be run again."""
 
 from collections.abc import Callable, Iterable, Mapping
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,12 @@ from pyspark.sql.types import StructType
 
 from burbuja.functions.calendar import month_start
 from burbuja.session import no_rows
-from burbuja.sources.files import Journal, list_paths, unique_name
+from burbuja.sources.files import Journal, list_paths, qualified_path, unique_name
 
 Marks = Mapping[str, int]
 
 _PART = "part"
+_WHOLE = "all"
 # A part can have this many writers before it is large enough for Spark to split it further.
 _WRITERS_PER_PART = 16
 
@@ -86,18 +88,16 @@ class Table:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         folders = self._current("folders")
         chosen = folders if parts is None else parts
-        paths = [f"{self.path}/{folder}" for part in chosen for folder in folders.get(part, [])]
+        names = [name for part in chosen for name in folders.get(part, [])]
+        paths = [name if urlparse(name).scheme else f"{self.path}/{name}" for name in names]
         schema = StructType.fromJson(self._current("schema"))
         if not paths:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def read_or(self, initial: DataFrame) -> DataFrame:
-        """The current rows, or ``initial`` until the first write.
-
-        A job that rewrites a working copy in full need not make the copy first.
-        """
-        return self.read() if self.exists else initial
+    def start_from(self, path: str, rows: DataFrame) -> None:
+        """Publish Parquet files that lie elsewhere, and hold ``rows``, without copying them."""
+        self._publish(rows, {_WHOLE: [qualified_path(self.spark, path)]}, {})
 
     def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Replace all rows and marks, and return the rows as stored."""
@@ -159,7 +159,7 @@ class Table:
         target = f"{self.path}/{name}"
         if self._layout is None:
             rows.write.parquet(target)
-            return {"all": [name]}
+            return {_WHOLE: [name]}
         # Rebalancing gathers small parts into few files and splits large ones over many tasks.
         salt = F.spark_partition_id() % _WRITERS_PER_PART
         labelled = rows.withColumns({_PART: self._layout, "_salt": salt})

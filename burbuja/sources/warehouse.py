@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from burbuja.schemas import TABLES, ddl
 from burbuja.session import side_by_side
-from burbuja.sources.files import Journal, hadoop_path
+from burbuja.sources.files import Journal, hadoop_path, qualified_path
 from burbuja.sources.scratch import scratch_path
 from burbuja.sources.table import Table, require_columns
 
@@ -58,26 +58,29 @@ class Warehouse:
         """A table with the columns and types it really has, whatever they are."""
         if isinstance(self._source, Mapping):
             return self._source[name]
-        if path := self._parquet_path(name):
+        if path := self.parquet_path(name):
             return self.spark.read.parquet(path)
         table = Table(self.spark, f"{self._source}/{name}")
         if not table.exists:
             raise FileNotFoundError(f"{self._source} has neither {name}.parquet nor a table {name}")
         return table.read()
 
+    def parquet_path(self, name: str) -> str | None:
+        """Where a table lies, if it is plain Parquet."""
+        if isinstance(self._source, Mapping):
+            return None
+        path = f"{self._source}/{name}.parquet"
+        file_system, location = hadoop_path(self.spark, path)
+        return path if file_system.exists(location) else None
+
     def _open(self, name: str) -> DataFrame:
         columns = TABLES[name]
-        if not isinstance(self._source, Mapping) and (path := self._parquet_path(name)):
+        if path := self.parquet_path(name):
             return self.spark.read.schema(ddl(columns)).parquet(path)
         declared = self.as_stored(name).select(*columns)
         require_columns(declared, columns.items(), name)
         return declared
 
-    def _parquet_path(self, name: str) -> str | None:
-        path = f"{self._source}/{name}.parquet"
-        file_system, location = hadoop_path(self.spark, path)
-        return path if file_system.exists(location) else None
-
 
 class Output:
     """The folder that receives a job's tables and reports.
@@ -87,8 +90,7 @@ class Output:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        file_system, location = hadoop_path(spark, str(folder or scratch_path(spark, "output")))
-        self.folder = file_system.makeQualified(location).toString()
+        self.folder = qualified_path(spark, str(folder or scratch_path(spark, "output")))
 
     def path(self, name: str) -> str:
         """The path of something inside the folder."""
@@ -107,11 +109,18 @@ class Output:
         writes = [functools.partial(self.write, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, side_by_side(self.spark, *writes)))
 
-    def working_copy(self, name: str, rows: DataFrame, layout: Column | None = None) -> Table:
-        """A table that starts out as ``rows`` and keeps its own contents from then on."""
+    def working_copy(self, tables: Warehouse, name: str, layout: Column | None = None) -> Table:
+        """A table that starts out as an input table and keeps its own contents from then on.
+
+        Unless it needs another layout, it shares the input's files until it is first written.
+        """
         table = self.table(name, layout)
-        if not table.exists:
-            table.overwrite(rows)
+        if table.exists:
+            return table
+        if layout is None and (path := tables.parquet_path(name)):
+            table.start_from(path, tables[name])
+        else:
+            table.overwrite(tables[name])
         return table
 
     def report(self, job: str, **counts: int | str) -> None:

@@ -46,7 +46,9 @@ def run_stream(
         .option("checkpointLocation", output.path(f"_checkpoints/{name}"))
         .trigger(**trigger)
     )
-    with _unless_set(spark, defaults or {}):
+    # Every batch commits every partition of the state, so there is one per core by default.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _unless_set(spark, {**one_per_core, **(defaults or {})}):
         query = writer.start()
     try:
         query.awaitTermination()

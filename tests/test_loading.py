@@ -25,7 +25,7 @@ from burbuja.plans.view import project_rename
 from burbuja.rules.star import VIEW_COLUMNS
 from burbuja.sources.files import list_paths
 from burbuja.sources.table import by_month
-from burbuja.sources.warehouse import Output
+from burbuja.sources.warehouse import Output, Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows, query
 from tests.helpers import sale, source_of, stopped_at
 
@@ -85,8 +85,9 @@ def test_a_lost_row_fails_the_accounting(spark):
 def test_cleansing_again_removes_and_rejects_nothing_more(spark, out_dir, output):
     sales = [sale(1), sale(1, estado=" F"), sale(2, cantidad=0, estado=" F")]
     source = source_of(spark, operaciones=sales, **DIMENSIONS)
-    with stopped_at("operaciones"):
+    with stopped_at("operaciones", version=2):
         cleanse_stored_sales(spark, source, out_dir)
+    assert_same_rows(output.table("operaciones").read(), sales)
     assert_same_rows(cleanse_stored_sales(spark, source, out_dir), [(*sale(1), 2)])
     assert list(output.last_report("cleanse_stored_sales").values()) == [3, 1, 1, 1]
     assert_same_rows(cleanse_stored_sales(spark, source, out_dir), [(*sale(1), 1)])
@@ -98,7 +99,7 @@ def test_reprocessing_touches_only_the_range(spark, out_dir, output):
     source = source_of(
         spark, operaciones=[sale(fecha=day, cantidad=0) for day in days], **DIMENSIONS
     )
-    table = output.working_copy("operaciones", source["operaciones"], by_month("fecha"))
+    table = output.working_copy(Warehouse(spark, source), "operaciones", by_month("fecha"))
     others = set(table.read(["undated", "2024-02-01"]).inputFiles())
     expected = [
         (None, 1, 1, 0),
@@ -161,21 +162,20 @@ def test_every_awkward_reject_is_judged_again_once(spark, awkward_tables):
 def test_regions_are_overwritten_and_a_stop_keeps_the_old_ones(spark, out_dir, output):
     source = source_of(spark, operaciones=[sale(1), sale(2, id_departamento=None)])
 
-    def stamp(region):
+    def stamp(stored, region):
         geography = source_of(
             spark, geografia=[("05", "Norte", "10", "Villa", region)]
         )["geografia"]
-        stored = output.table("operaciones").read_or(source["operaciones"])
-        region_etl(spark, {"operaciones": stored, "geografia": geography}, out_dir)
+        return region_etl(spark, {"operaciones": stored, "geografia": geography}, out_dir)
 
     def regions():
         return dict(output.table("operaciones").read().select("id_registro", "id_region").collect())
 
-    stamp("1")
+    stamped = stamp(source["operaciones"], "1")
     with stopped_at("operaciones", version=2):
-        stamp("2")
+        stamp(stamped, "2")
     assert regions() == {1: 1, 2: None}
-    stamp("2")
+    stamp(stamped, "2")
     assert regions() == {1: 2, 2: None}
     assert output.last_report("region_etl") == {"sales": 2, "without_region": 1}
 
@@ -197,7 +197,10 @@ def test_geography_conflicts_and_unusable_rows_are_kept(spark, out_dir, output):
         (merge_sales_changes, "operaciones"),
     ],
 )
-def test_merging_again_leaves_the_same_table(spark, awkward_tables, out_dir, output, job, table):
+def test_a_merge_is_whole_and_can_be_repeated(spark, awkward_tables, out_dir, output, job, table):
+    with stopped_at(table, version=2):
+        job(spark, awkward_tables, out_dir)
+    assert_same_rows(output.table(table).read(), query(awkward_tables, f"FROM {table}"))
     job(spark, awkward_tables, out_dir)
     first = output.table(table).read()
     job(spark, awkward_tables, out_dir)
