@@ -31,8 +31,8 @@ def cross_products(
     ``entries`` holds each cell once and is read twice. Joining it with itself on the row would
     emit every pair of entries of every row. Instead, columns are hashed into bands of about
     ``band_columns``, and rows into chunks of about ``chunk_entries`` per band. A task multiplies
-    two bands of one chunk as dense matrices and emits only their sums. However full a row or
-    column is, it adds just one line to such a tile.
+    two bands of one chunk as matrices and emits only their sums. However full a row or column is,
+    it adds just one line to such a tile.
     """
     rows = key_list(row)
     n_entries, n_columns = entries.agg(F.count("*"), F.approx_count_distinct(column)).first()
@@ -61,17 +61,16 @@ def cross_products(
 
 
 def _multiply(tile: pd.DataFrame, rows: list[str], low: int, high: int) -> pd.DataFrame:
-    tile = tile.assign(_row=tile.groupby(rows).ngroup())
-    left_ids, right_ids = (np.unique(tile._column[tile._band == band]) for band in (low, high))
+    """The nonzero cells of one tile, added up over strips of its rows."""
+    # Numbering the rows by their size makes each strip either dense or sparse throughout.
+    size = tile.groupby(rows)._column.transform("size")
+    tile = tile.assign(row=tile.groupby([size, *rows]).ngroup())
+    left_ids, left = _band(tile, low)
+    right_ids, right = _band(tile, high)
     dots = np.zeros((len(left_ids), len(right_ids)))
     shared = np.zeros(dots.shape)
-    for _, strip in tile.groupby(tile._row // _STRIP_ROWS):
-        left, left_filled = _dense(strip[strip._band == low], left_ids)
-        right, right_filled = (
-            (left, left_filled) if low == high else _dense(strip[strip._band == high], right_ids)
-        )
-        dots += left.T @ right
-        shared += left_filled.T @ right_filled
+    for strip in sorted(left.keys() & right.keys()):
+        _add_strip(left[strip], right[strip], dots, shared)
     i, j = np.nonzero(np.triu(shared, 1) if low == high else shared)
     return pd.DataFrame(
         {
@@ -83,9 +82,35 @@ def _multiply(tile: pd.DataFrame, rows: list[str], low: int, high: int) -> pd.Da
     )
 
 
-def _dense(strip: pd.DataFrame, column_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    values = np.zeros((_STRIP_ROWS, len(column_ids)))
+def _band(tile: pd.DataFrame, band: int) -> tuple[np.ndarray, dict[int, pd.DataFrame]]:
+    """The ids of a band's columns, and by strip its cells, with rows and columns as indexes."""
+    entries = tile[tile._band == band]
+    ids, columns = np.unique(entries._column, return_inverse=True)
+    strips, rows = np.divmod(entries.row.to_numpy(), _STRIP_ROWS)
+    cells = pd.DataFrame({"row": rows, "column": columns, "value": entries._value.to_numpy()})
+    return ids, dict(iter(cells.groupby(strips)))
+
+
+def _add_strip(
+    left: pd.DataFrame, right: pd.DataFrame, dots: np.ndarray, shared: np.ndarray
+) -> None:
+    per_row = [np.bincount(side.row, minlength=_STRIP_ROWS) for side in (left, right)]
+    if per_row[0] @ per_row[1] <= dots.size:
+        # The strip has fewer products than the tile has cells; a dense one would be mostly zeros.
+        met = left.merge(right, on="row")
+        cells = (met.column_x * dots.shape[1] + met.column_y).to_numpy()
+        np.add.at(dots.ravel(), cells, (met.value_x * met.value_y).to_numpy())
+        np.add.at(shared.ravel(), cells, 1.0)
+        return
+    left_values, left_filled = _dense(left, dots.shape[0])
+    right_values, right_filled = _dense(right, dots.shape[1])
+    dots += left_values.T @ right_values
+    shared += left_filled.T @ right_filled
+
+
+def _dense(cells: pd.DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    values = np.zeros((_STRIP_ROWS, width))
     filled = np.zeros(values.shape, dtype=np.float32)
-    cells = strip._row.to_numpy() % _STRIP_ROWS, np.searchsorted(column_ids, strip._column)
-    values[cells], filled[cells] = strip._value, 1
+    values[cells.row, cells.column] = cells.value
+    filled[cells.row, cells.column] = 1
     return values, filled

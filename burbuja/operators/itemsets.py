@@ -1,11 +1,13 @@
 """The most frequent pairs and triples of items, exactly, without listing those of any basket."""
 
 import itertools
+import json
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burbuja.functions.arrays import constant
 from burbuja.functions.bits import bit_of, word_of
 from burbuja.operators.cross_products import cross_products
 from burbuja.operators.groups import top_per_group, union_all
@@ -23,38 +25,55 @@ class Cutoff(NamedTuple):
     b: int = 2**63 - 1
 
 
-def top_itemsets(members: DataFrame, k: int, n_seeds: int = 24) -> DataFrame:
+def top_itemsets(
+    members: DataFrame, k: int, *, n_seeds: int = 24, n_first_items: int = 512
+) -> DataFrame:
     """The ``k`` pairs and the ``k`` triples ``a < b < c`` found in the most baskets, with lift.
 
     ``members`` has a distinct row per ``item`` in the basket of a ``place`` and integer ``period``
     and is read several times. Ties go to the smaller items.
 
-    No set is in more baskets than any part of it. So the sets among the ``n_seeds`` most frequent
-    items are counted first, which shows what count it takes to be listed. Only items with that
-    count can be in a listed pair, and only pairs with it can be in a listed triple.
+    No set is in more baskets than any part of it. So all sets that reach some floor can be found
+    from the items that reach it, and then from the pairs that do. The sets among the ``n_seeds``
+    most frequent items show a floor that is surely low enough. In case it is far too low, the
+    search starts at one that admits about ``n_first_items``, and halves it until ``k`` sets of
+    each size reach it. Neither number affects the result.
     """
-    spark = members.sparkSession
     supports = materialize(members.groupBy("item").agg(F.count("*").alias("support")))
-    ranked_items = supports.orderBy(F.desc("support"), "item").take(n_seeds + 1)
-    seeds = sorted(row.item for row in ranked_items[:n_seeds])
-    seed_sets = [(*pair, None) for pair in itertools.combinations(seeds, 2)]
-    seed_sets += itertools.combinations(seeds, 3)
-    candidates = materialize(spark.createDataFrame(seed_sets, "a bigint, b bigint, c bigint"))
-    best = materialize(_best(_count_sets(members, candidates), k))
-
-    last = {row.set_size: row for row in best.where(F.col("set_rank") == k).collect()}
-    pair_cutoff, triple_cutoff = (
-        Cutoff(last[size].n_baskets, last[size].a, last[size].b) if size in last else Cutoff()
-        for size in (2, 3)
-    )
-    floor = min(pair_cutoff.n_baskets, triple_cutoff.n_baskets)
-    if any(row.support >= floor for row in ranked_items[n_seeds:]):
-        pairs = _frequent_pairs(members, supports, floor)
+    leaders = supports.orderBy(F.desc("support"), "item").take(max(n_first_items, n_seeds + 1))
+    seeds = _sets_among(members.sparkSession, [row.item for row in leaders[:n_seeds]])
+    best = materialize(_best(_count_sets(members, seeds), k))
+    needed, triple_cutoff = _cutoffs(best, k)
+
+    # Every set with at least this count has been seen.
+    complete_from = leaders[n_seeds].support + 1 if len(leaders) > n_seeds else 0
+    while needed < complete_from:
+        complete_from = max(needed, min(complete_from // 2, leaders[-1].support))
+        pairs = _frequent_pairs(members, supports, complete_from)
         triples = _count_sets(members, materialize(_possible_triples(pairs, triple_cutoff)))
-        best = materialize(_best(union_all([pairs, triples]), k))
+        seen = union_all([best.drop("set_size", "set_rank"), pairs, triples])
+        best = materialize(_best(seen.distinct(), k))
+        needed, triple_cutoff = _cutoffs(best, k)
     return _with_lift(best, supports, members.select("place", "period").distinct().count())
 
 
+def _sets_among(spark: SparkSession, items: list[int]) -> DataFrame:
+    sets = [
+        dict(zip("abc", members))
+        for size in (2, 3)
+        for members in itertools.combinations(sorted(items), size)
+    ]
+    listed = constant(json.dumps(sets), "array<struct<a: bigint, b: bigint, c: bigint>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
+
+
+def _cutoffs(best: DataFrame, k: int) -> tuple[int, Cutoff]:
+    """The least count with which any set could still be listed, and the triples' own cutoff."""
+    last = best.where(F.col("set_rank") == k).select("set_size", *Cutoff._fields).collect()
+    cutoffs = {2: Cutoff(), 3: Cutoff()} | {size: Cutoff(*rest) for size, *rest in last}
+    return min(cutoff.n_baskets for cutoff in cutoffs.values()), cutoffs[3]
+
+
 def _best(sets: DataFrame, k: int) -> DataFrame:
     repeated = sets.where(F.col("n_baskets") >= MIN_BASKETS)
     sized = repeated.selectExpr("if(c IS NULL, 2, 3) AS set_size", "*")

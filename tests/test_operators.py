@@ -202,8 +202,12 @@ def test_cross_products(spark, sizes):
     assert_same_rows(cross_products(entries, "r", "c", "v", **sizes), expected)
 
 
-@pytest.mark.parametrize("chances", [[0.2] * 14, [1] * 9, [1 / (14 - i) for i in range(14)]])
-def test_top_itemsets_when_flat_saturated_or_steep(spark, rng, chances):
+@pytest.mark.parametrize(
+    ("chances", "n_seeds"),
+    [([0.2] * 14, 5), ([1] * 9, 5), ([1 / (14 - i) for i in range(14)], 5), ([0.3] * 12, 2)],
+    ids=["flat", "saturated", "steep", "useless seeds"],
+)
+def test_top_itemsets(spark, rng, chances, n_seeds):
     baskets = {
         (place, period): [item for item, chance in enumerate(chances) if rng.random() < chance]
         for place in range(2)
@@ -222,7 +226,7 @@ def test_top_itemsets_when_flat_saturated_or_steep(spark, rng, chances):
             expected.append((size, rank, *(*items, None)[:3], counts[items], lift))
     members = [(*basket, item) for basket, items in baskets.items() for item in items]
     frame = spark.createDataFrame(members, "place bigint, period bigint, item bigint")
-    assert_same_rows(top_itemsets(frame, k=8, n_seeds=5), expected)
+    assert_same_rows(top_itemsets(frame, k=8, n_seeds=n_seeds, n_first_items=6), expected)
 
 
 @pytest.mark.parametrize("values_per_task", [100_000, 1])
