@@ -7,7 +7,7 @@ from pyspark.sql.types import DataType
 
 def constant(json_text: str, kind: DataType | str) -> Column:
     """A nested constant as one expression, where ``lit`` would make one for every element."""
-    return F.from_json(F.lit(json_text), kind)
+    return F.from_json(F.lit(json_text), kind, {"mode": "FAILFAST"})
 
 
 def count_up_to(ascending: Column, limit: Column) -> Column:

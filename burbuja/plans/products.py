@@ -1,5 +1,7 @@
 """Applying the catalog's change log, and what that does to past revenue."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,32 +53,37 @@ def repricing_impact(spark: SparkSession, source: Source, out_dir: str | None =
     catalog = Database(spark, Output(spark, out_dir).folder)
     catalog.create_table("productos", TABLES["productos"])
     catalog.load("productos", tables["productos"])
-    view = _view_over(tables, catalog)
     announced = prices.last_values(tables["productos_cambios"], "precio")
     new_prices = announced.withColumnRenamed("precio", "new")
+    listed = lookup_join(catalog.read("productos"), new_prices, "id_producto", "left")
+    updated = listed.withColumn("precio", F.coalesce("new", "precio")).drop("new")
     groups = ["id_departamento", month_start()]
 
-    compared = lookup_join(spark.table(view), new_prices, "id_producto", "left")
-    before = materialize(
-        compared.groupBy(groups).agg(
-            F.count("*").alias("n_sales"),
-            F.count_if(F.expr("NOT coalesce(new, precio) <=> precio")).alias("n_repriced"),
-            money_total("venta").alias("revenue_before"),
+    with _view_over(tables, catalog) as view:
+        compared = lookup_join(spark.table(view), new_prices, "id_producto", "left")
+        before = materialize(
+            compared.groupBy(groups).agg(
+                F.count("*").alias("n_sales"),
+                F.count_if(F.expr("NOT coalesce(new, precio) <=> precio")).alias("n_repriced"),
+                money_total("venta").alias("revenue_before"),
+            )
         )
-    )
-    listed = lookup_join(catalog.read("productos"), new_prices, "id_producto", "left")
-    catalog.load("productos", listed.withColumn("precio", F.coalesce("new", "precio")).drop("new"))
-    after = spark.table(view).groupBy(groups).agg(money_total("venta").alias("revenue_after"))
+        catalog.load("productos", updated)
+        after = spark.table(view).groupBy(groups).agg(money_total("venta").alias("revenue_after"))
     return null_safe_join(before, after, ["id_departamento", "month_start"])
 
 
-def _view_over(tables: Warehouse, catalog: Database) -> str:
-    """Define an unordered temporary view over the catalog's products and the other inputs."""
-    relations = {"productos": catalog.qualified("productos")}
-    for name in STAR_TABLES:
-        if name not in relations:
-            relations[name] = unique_name(name)
-            tables[name].createTempView(relations[name])
+@contextmanager
+def _view_over(tables: Warehouse, catalog: Database) -> Iterator[str]:
+    """Name an unordered view over the catalog's products and the other inputs, for a block."""
+    inputs = {name: unique_name(name) for name in STAR_TABLES if name != "productos"}
+    query = view_definition({**inputs, "productos": catalog.qualified("productos")}, ordered=False)
     view = unique_name(VIEW_NAME)
-    tables.spark.sql(f"CREATE TEMPORARY VIEW {view} AS {view_definition(relations, ordered=False)}")
-    return view
+    try:
+        for name, alias in inputs.items():
+            tables[name].createTempView(alias)
+        tables.spark.sql(f"CREATE TEMPORARY VIEW {view} AS {query}")
+        yield view
+    finally:
+        for name in (view, *inputs.values()):
+            tables.spark.catalog.dropTempView(name)

@@ -63,9 +63,9 @@ def add_region_column(
     is_later = F.coalesce(F.col("fecha") >= added_on, F.lit(False))
 
     catalog.create_table("operaciones", SALE)
-    catalog.load(
-        "operaciones", tables.sales.where(~is_later).to(catalog.read("operaciones").schema)
-    )
+    # On a rerun the table already has the column, which the earlier sales then get as null.
+    earlier = tables.sales.where(~is_later).to(catalog.read("operaciones").schema)
+    catalog.load("operaciones", earlier)
     catalog.add_column("operaciones", "id_region", "bigint")
     regions = stored_regions(tables["departamento_region"])
     catalog.load("operaciones", with_region(tables.sales.where(is_later), regions), "append")

@@ -14,6 +14,9 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a call site for every column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Batches and iterations repeat their plans, and so can reuse the classes compiled for them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

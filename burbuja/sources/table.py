@@ -1,6 +1,7 @@
 """Parquet tables that change all at once, so that a stopped job can simply be run again."""
 
 from collections.abc import Callable, Iterable, Mapping
+from typing import NamedTuple
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,27 +20,36 @@ _WHOLE = "all"
 _WRITERS_PER_PART = 16
 
 
-def by_month(column: str) -> Column:
-    """Lay a table out in one folder per calendar month, and one for undated rows."""
-    return F.coalesce(month_start(column).cast("string"), F.lit("undated"))
+class Layout(NamedTuple):
+    """How a table is divided into parts: the scheme's name, and the label of a row's part."""
 
+    name: str
+    label: Column
 
-def by_year(column: str) -> Column:
-    """Lay a table out in one folder per year, and one for undated rows."""
-    return F.coalesce(F.year(column).cast("string"), F.lit("undated"))
 
+def by_month(column: str) -> Layout:
+    """One part per calendar month, and one for undated rows."""
+    label = F.coalesce(month_start(column).cast("string"), F.lit("undated"))
+    return Layout(f"month of {column}", label)
 
-def by_hash(column: Column | str, n_parts: int) -> Column:
-    """Lay a table out in at most ``n_parts`` folders, equal values in the same one."""
-    return F.pmod(F.xxhash64(column), F.lit(n_parts)).cast("string")
 
+def by_year(column: str) -> Layout:
+    """One part per year, and one for undated rows."""
+    return Layout(f"year of {column}", F.coalesce(F.year(column).cast("string"), F.lit("undated")))
 
-def by_id_range(column: str, range_bits: int = 22, n_parts: int = 1021) -> Column:
-    """Lay a table out by runs of consecutive ids, dealt over at most ``n_parts`` folders.
 
-    Ids that arrive together tend to be close, so an upsert rewrites few of the folders.
+def by_hash(expression: str, n_parts: int) -> Layout:
+    """At most ``n_parts`` parts, with equal values of a SQL expression in the same one."""
+    label = f"string(pmod(xxhash64({expression}), {n_parts}))"
+    return Layout(label, F.expr(label))
+
+
+def by_id_range(column: str, range_bits: int = 22, n_parts: int = 1021) -> Layout:
+    """Runs of consecutive ids, dealt over at most ``n_parts`` parts.
+
+    Ids that arrive together tend to be close, so an upsert rewrites few of the parts.
     """
-    return by_hash(F.shiftright(column, range_bits), n_parts)
+    return by_hash(f"shiftright({column}, {range_bits})", n_parts)
 
 
 class Table:
@@ -52,14 +62,15 @@ class Table:
     A write can carry *marks*: the names of the inputs it took in, each with a sequence number.
     They are published with the rows, which lets a restarted job ask what is already there.
 
-    ``layout`` computes the label of the part each row belongs to. Parts can be read and replaced
-    one by one. A table takes one writer at a time.
+    With a ``layout``, parts of the table can be read and replaced one by one. A table takes one
+    writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
         self.spark = spark
         self.path = path
         self._layout = layout
+        self._layout_name = layout.name if layout else "nothing"
         self._versions = Journal(spark, f"{path}/_versions")
 
     @property
@@ -114,6 +125,8 @@ class Table:
             return
         if self.exists:
             require_columns(rows, self.read([]).dtypes, self.path)
+            if self._versions.latest["layout"] != self._layout_name:
+                raise ValueError(f"{self.path} is laid out by {self._versions.latest['layout']}")
         dropped = set(parts)
         folders = {k: v for k, v in self._current("folders").items() if k not in dropped}
         for part, written in self._write(rows).items():
@@ -137,7 +150,7 @@ class Table:
         """The labels of the parts that ``rows`` fall in; the layout bounds how many there are."""
         if self._layout is None:
             return self.parts
-        return [label for (label,) in rows.select(self._layout).distinct().collect()]
+        return [label for (label,) in rows.select(self._layout.label).distinct().collect()]
 
     def compact(self) -> None:
         """Rewrite each part that appends have spread over several folders into one."""
@@ -162,15 +175,15 @@ class Table:
             return {_WHOLE: [name]}
         # Rebalancing gathers small parts into few files and splits large ones over many tasks.
         salt = F.spark_partition_id() % _WRITERS_PER_PART
-        labelled = rows.withColumns({_PART: self._layout, "_salt": salt})
+        labelled = rows.withColumns({_PART: self._layout.label, "_salt": salt})
         gathered = labelled.hint("rebalance", _PART, "_salt").drop("_salt")
         gathered.write.partitionBy(_PART).parquet(target)
         children = list_paths(self.spark, target)
         return {child.removeprefix(f"{_PART}="): [f"{name}/{child}"] for child in children}
 
     def _publish(self, rows: DataFrame, folders: dict, marks: Marks) -> None:
-        schema = rows.schema.jsonValue()
-        self._versions.add({"schema": schema, "folders": folders, "marks": dict(marks)})
+        form = {"schema": rows.schema.jsonValue(), "layout": self._layout_name}
+        self._versions.add({**form, "folders": folders, "marks": dict(marks)})
 
 
 def require_columns(rows: DataFrame, expected: Iterable[tuple[str, str]], table: str) -> None:

@@ -5,13 +5,13 @@ import logging
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from burbuja.schemas import TABLES, ddl
 from burbuja.session import side_by_side
 from burbuja.sources.files import Journal, hadoop_path, qualified_path
 from burbuja.sources.scratch import scratch_path
-from burbuja.sources.table import Table, require_columns
+from burbuja.sources.table import Layout, Table, require_columns
 
 logger = logging.getLogger(__name__)
 
@@ -96,7 +96,7 @@ class Output:
         """The path of something inside the folder."""
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, layout: Column | None = None) -> Table:
+    def table(self, name: str, layout: Layout | None = None) -> Table:
         """A table in the folder, which need not exist yet."""
         return Table(self.spark, self.path(name), layout)
 
@@ -109,7 +109,7 @@ class Output:
         writes = [functools.partial(self.write, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, side_by_side(self.spark, *writes)))
 
-    def working_copy(self, tables: Warehouse, name: str, layout: Column | None = None) -> Table:
+    def working_copy(self, tables: Warehouse, name: str, layout: Layout | None = None) -> Table:
         """A table that starts out as an input table and keeps its own contents from then on.
 
         Unless it needs another layout, it shares the input's files until it is first written.

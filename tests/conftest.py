@@ -11,7 +11,7 @@ from burbuja.session import build_session
 from tests import awkward
 
 # Queries this short end before the JVM's optimizing compiler would pay off.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 settings.register_profile(
     "spark",

@@ -1,5 +1,6 @@
 """Column expressions against the same rules in plain Python. All damaged text is made up."""
 
+import re
 from datetime import date, datetime
 
 import pytest
@@ -11,6 +12,8 @@ from burbuja.functions.calendar import seconds_between, time_slot, week_number
 from burbuja.functions.parsing import is_well_formed, parse_date, parse_integer, split_fields
 from burbuja.functions.text import fold, shape, tidy
 from burbuja.reports.products import litres_per_unit
+from burbuja.rules.cleansing import judge_lines
+from burbuja.sources.warehouse import Warehouse
 from tests import awkward, helpers
 
 
@@ -95,3 +98,12 @@ def test_zoneless_times_ignore_summer_time(spark):
     )
     moments = [datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 4, 0, 0, 999_999)]
     assert evaluate(spark, elapsed, moments, "timestamp_ntz") == [[9000, 2], [14400, 4]]
+
+
+def test_judging_lines_stays_small_enough_for_the_jvm_to_compile(spark, tiny, capsys):
+    # The JVM interprets a method of over 8000 bytes for ever, which is several times slower.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    tables = Warehouse(spark, tiny)
+    judge_lines(tables["operaciones_crudas"], tables.dimensions).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000

@@ -1,5 +1,6 @@
 """Every job against its plain SQL: on realistic tables, on awkward ones and on empty ones."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -8,6 +9,7 @@ import pytest
 from burbuja.jobs import find_jobs
 from burbuja.plain_sql import plain_queries
 from tests.comparing import assert_matches_sql, query
+from tests.helpers import plan_of
 
 JOBS, STATEMENTS = find_jobs(), plain_queries()
 # These describe the tables themselves, so they have rows even when the tables have none.
@@ -21,7 +23,9 @@ def outcomes(
     """Starts the checks of all selected tests, several at a time, since each leaves cores idle."""
 
     def realistic(name: str) -> None:
-        assert_matches_sql(JOBS[name](base_session.newSession(), tiny), tiny, STATEMENTS[name])
+        result = JOBS[name](base_session.newSession(), tiny)
+        assert_matches_sql(result, tiny, STATEMENTS[name])
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
     def awkward(name: str) -> None:
         spark = base_session.newSession()

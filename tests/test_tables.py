@@ -53,6 +53,12 @@ def test_other_columns_are_refused(spark, out_dir):
         table.append(spark.range(1).selectExpr("int(id) AS id"))
 
 
+def test_another_layout_is_refused(spark, out_dir):
+    Table(spark, out_dir, by_hash("id", 2)).append(spark.range(9))
+    with pytest.raises(ValueError, match="laid out by"):
+        Table(spark, out_dir, by_hash("id", 3)).upsert(spark.range(9), lambda rows: rows.distinct())
+
+
 def test_an_upsert_rewrites_only_the_parts_it_touches(spark, out_dir):
     table = Table(spark, out_dir, by_month("day"))
     rows = [(1, date(2024, 1, 5), 0), (2, date(2024, 2, 5), 0), (3, None, 0)]
