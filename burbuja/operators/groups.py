@@ -1,7 +1,7 @@
 """Per-group selections that shrink each group before it is shuffled."""
 
 import functools
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -40,30 +40,3 @@ def top_per_group(
     """
     position = F.row_number().over(Window.partitionBy(*key_list(keys)).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= k)
-
-
-def exact_percentiles(
-    rows: DataFrame,
-    keys: Keys,
-    value: str,
-    percents: Mapping[str, int],
-    also: Sequence[Column] = (),
-) -> DataFrame:
-    """Per group, ``n_rows`` and the smallest value that each percentage of rows do not exceed.
-
-    Null values are ignored. Rows are first counted by value, so a task sees one row per distinct
-    value of a group however many rows the group has. ``also`` are further aggregates over that
-    histogram, in which ``frequency`` is the number of rows with each value.
-    """
-    keys = key_list(keys)
-    histogram = rows.groupBy(*keys, value).agg(F.count(value).alias("frequency"))
-    ascending = Window.partitionBy(*keys).orderBy(value)
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cumulated = histogram.where("frequency > 0").withColumns(
-        {"_through": F.sum("frequency").over(ascending), "_all": F.sum("frequency").over(whole)}
-    )
-    picks = [
-        F.min(F.when(F.col("_through") * 100 >= F.col("_all") * percent, F.col(value))).alias(name)
-        for name, percent in percents.items()
-    ]
-    return cumulated.groupBy(keys).agg(F.sum("frequency").alias("n_rows"), *picks, *also)

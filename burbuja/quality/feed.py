@@ -8,8 +8,8 @@ from burbuja.functions.measures import ratio, total
 from burbuja.functions.parsing import parse_date, parse_integer
 from burbuja.functions.text import shape, tidy
 from burbuja.operators.bloom import build_filter, probe_filter
-from burbuja.operators.groups import exact_percentiles
 from burbuja.operators.joins import with_ids_in
+from burbuja.operators.percentiles import exact_percentiles
 from burbuja.rules.cleansing import FAULTS, typed_sales, with_known_places
 from burbuja.rules.repairs import municipalities_by_name
 from burbuja.schemas import SALE_FIELDS

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from burbuja.operators.clipping import clip_outliers
-from burbuja.operators.groups import exact_percentiles
 from burbuja.operators.joins import lookup_join, measured
+from burbuja.operators.percentiles import exact_percentiles
 from burbuja.operators.series import fill_days
 from burbuja.rules.star import orders
 from burbuja.sources.warehouse import Source, Warehouse

@@ -7,9 +7,10 @@ from burbuja.functions.calendar import month_start
 from burbuja.functions.measures import money, ratio, sums, total
 from burbuja.functions.text import empty_to_null, squeeze
 from burbuja.operators.graph import follow_chains
-from burbuja.operators.groups import exact_percentiles, top_per_group, union_all
+from burbuja.operators.groups import top_per_group, union_all
 from burbuja.operators.joins import lookup_join, measured, null_safe_join
 from burbuja.operators.ordered import nulls_last, running_totals
+from burbuja.operators.percentiles import exact_percentiles
 from burbuja.rules.prices import last_values
 from burbuja.rules.star import (
     AMOUNT,

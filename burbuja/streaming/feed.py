@@ -7,9 +7,8 @@ over a replay of the stored table. Lines count however late they land, so there
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from burbuja.functions.calendar import seconds_between, time_slot
+from burbuja.functions.calendar import time_slot
 from burbuja.functions.measures import sums
-from burbuja.functions.parsing import parse_integer
 from burbuja.operators.groups import latest
 from burbuja.rules.cleansing import typed_sales
 from burbuja.schemas import SALE_FIELDS
@@ -17,7 +16,7 @@ from burbuja.sources.landing import replay_as_stream
 from burbuja.sources.scratch import cached
 from burbuja.sources.table import Marks, by_hash, by_year
 from burbuja.sources.warehouse import Output, Source, Warehouse
-from burbuja.streaming.runner import STATE_ON_DISK, UNTIL_CAUGHT_UP, Trigger, run_stream
+from burbuja.streaming.runner import UNTIL_CAUGHT_UP, Trigger, run_stream
 
 
 def stream_feed_health(
@@ -106,59 +105,3 @@ def merge_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
         *sums("n_lines"),
     )
     return merged.drop("n")
-
-
-def stream_quick_corrections(
-    spark: SparkSession, source: Source, out_dir: str | None = None, *, n_batches: int = 3
-) -> DataFrame:
-    """Match arriving lines with the updates and deletes logged for them within three days."""
-    tables, output = Warehouse(spark, source), Output(spark, out_dir)
-    lines = replay_as_stream(tables, output, "operaciones_crudas", n_batches)
-    changes = replay_as_stream(tables, output, "operaciones_cambios", n_batches)
-    return follow_corrections(lines, changes, output)
-
-
-def follow_corrections(
-    lines: DataFrame,
-    changes: DataFrame,
-    output: Output,
-    trigger: Trigger = UNTIL_CAUGHT_UP,
-    *,
-    within_hours: int = 72,
-) -> DataFrame:
-    """Append each line's quick corrections to ``correcciones_rapidas``, whichever comes first.
-
-    Since either side may be late without limit, the join keeps a few columns of both for good, on
-    disk. Its key includes a slot of time, so a record that is sent very often spreads over many
-    tasks, and a change meets only the lines of its own slot and the one before.
-    """
-    matches = output.table("correcciones_rapidas")
-    seconds = within_hours * 3600
-    arrivals = lines.select(
-        "id_linea",
-        "origen",
-        "recibido_en",
-        parse_integer("id_registro").alias("id_registro"),
-        time_slot("recibido_en", seconds).alias("slot"),
-    )
-    slot = time_slot("cambiado_en", seconds)
-    corrections = (
-        changes.where("accion IN ('U', 'D') AND id_registro IS NOT NULL")
-        .select("id_cambio", "id_registro", "accion", "cambiado_en")
-        .dropDuplicates(["id_cambio"])
-        .withColumn("slot", F.explode(F.array(slot - 1, slot)))
-    )
-    received, changed = F.col("recibido_en"), F.col("cambiado_en")
-    in_time = changed.between(received, received + F.make_dt_interval(hours=F.lit(within_hours)))
-    pairs = arrivals.join(corrections, ["id_registro", "slot"]).where(in_time)
-    delay = seconds_between(received, changed).alias("delay_seconds")
-    stream = pairs.select("id_linea", "id_cambio", "id_registro", "origen", "accion", delay)
-
-    def handle(batch: DataFrame, marks: Marks) -> None:
-        if matches.has(marks):
-            # A replayed batch must be run even if the table has it, for the state to advance.
-            batch.count()
-        matches.append(batch, marks)
-
-    run_stream(stream, handle, output, "corrections", trigger=trigger, defaults=STATE_ON_DISK)
-    return matches.read()

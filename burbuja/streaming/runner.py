@@ -1,12 +1,13 @@
-"""Running a stream against a checkpoint in the job's output folder."""
+"""Running a stream against a checkpoint in the job's output folder, with tables as its state."""
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from burbuja.operators.joins import fits_broadcast, lookup_join
 from burbuja.session import no_rows
-from burbuja.sources.table import Marks
+from burbuja.sources.table import Marks, Table
 from burbuja.sources.warehouse import Output
 
 Trigger = Mapping[str, str | bool]
@@ -14,14 +15,6 @@ Trigger = Mapping[str, str | bool]
 # Work through what has arrived, then stop. ``{"processingTime": "1 minute"}`` would keep running.
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
-# State that may outgrow the heap belongs on disk. A session's own choice is left alone.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def run_stream(
     stream: DataFrame,
@@ -31,7 +24,6 @@ def run_stream(
     *,
     output_mode: str = "append",
     trigger: Trigger = UNTIL_CAUGHT_UP,
-    defaults: Mapping[str, str] | None = None,
 ) -> None:
     """Pass each batch to ``handle`` with its marks, until the trigger ends the stream.
 
@@ -46,9 +38,7 @@ def run_stream(
         .option("checkpointLocation", output.path(f"_checkpoints/{name}"))
         .trigger(**trigger)
     )
-    # Every batch commits every partition of the state, so there is one per core by default.
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _unless_set(spark, {**one_per_core, **(defaults or {})}):
+    with _partition_per_core(spark):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -58,13 +48,24 @@ def run_stream(
         handle(no_rows(spark, stream.schema), {name: 0})
 
 
+def recall(table: Table, arrived: DataFrame, key: str) -> DataFrame:
+    """The stored rows that may share their key with a batch's, of a table laid out by that key."""
+    if not table.exists:
+        return arrived.limit(0)
+    stored, keys = table.read(table.parts_of(arrived)), arrived.select(key)
+    # Where it needs no shuffle, this spares nearly all stored rows the one that follows.
+    return lookup_join(stored, keys, key, "left_semi") if fits_broadcast(keys) else stored
+
+
 @contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
+def _partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Every batch pays for every partition, so unless the session has chosen, use one per core."""
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
     try:
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        spark.conf.unset(setting)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from burbuja.functions.measures import sums
 from burbuja.operators.groups import latest
-from burbuja.operators.joins import fits_broadcast, lookup_join, null_safe_join
+from burbuja.operators.joins import null_safe_join
 from burbuja.rules.changes import IS_DELETE
 from burbuja.rules.cleansing import accepted, judge_lines, rejected_lines, unmatched_sales
 from burbuja.rules.geography import stored_regions, with_region
@@ -19,9 +19,9 @@ from burbuja.schemas import SALE_FIELDS
 from burbuja.session import side_by_side
 from burbuja.sources.landing import replay_as_stream
 from burbuja.sources.scratch import cached
-from burbuja.sources.table import Marks, Table, by_id_range, by_year
+from burbuja.sources.table import Marks, by_id_range, by_year
 from burbuja.sources.warehouse import Output, Source, Warehouse
-from burbuja.streaming.runner import UNTIL_CAUGHT_UP, Trigger, run_stream
+from burbuja.streaming.runner import UNTIL_CAUGHT_UP, Trigger, recall, run_stream
 
 
 def stream_sales_ingest(
@@ -48,24 +48,15 @@ def follow_raw_sales(
     def handle(batch: DataFrame, marks: Marks) -> None:
         with cached(judge_lines(batch, tables.dimensions)) as judged:
             rejects.append(rejected_lines(judged), marks)
-            new = _unseen(accepted(judged).select(SALE_FIELDS), sales)
+            valid = accepted(judged).select(SALE_FIELDS)
+            stored = recall(sales, valid, "id_registro")
+            new = null_safe_join(valid.distinct(), stored, SALE_FIELDS, "left_anti")
             sales.append(with_region(new, regions), marks)
 
     run_stream(lines, handle, output, "raw_sales", trigger=trigger)
     return sales.read()
 
 
-def _unseen(arrived: DataFrame, sales: Table) -> DataFrame:
-    """The distinct sales among those that arrived which the table does not hold."""
-    if not sales.exists:
-        return arrived.distinct()
-    stored, ids = sales.read(sales.parts_of(arrived)), arrived.select("id_registro")
-    if fits_broadcast(ids):
-        # This spares nearly all stored rows the shuffle below.
-        stored = lookup_join(stored, ids, "id_registro", "left_semi")
-    return null_safe_join(arrived.distinct(), stored, SALE_FIELDS, "left_anti")
-
-
 def stream_operations_view(
     spark: SparkSession, source: Source, out_dir: str | None = None, *, n_batches: int = 3
 ) -> DataFrame:

@@ -20,6 +20,7 @@ from burbuja.operators.itemsets import top_itemsets
 from burbuja.operators.joins import lookup_join, null_safe_join, with_ids_in
 from burbuja.operators.matching import one_edit_links, within_edits
 from burbuja.operators.ordered import listed_in_order, nulls_last, running_totals
+from burbuja.operators.percentiles import exact_percentiles
 from tests.comparing import assert_same_rows
 from tests.helpers import clipped, components, edit_distance, plan_of
 
@@ -114,6 +115,20 @@ def test_positions_come_in_order_and_ties_are_spread(skewed):
     assert plan_of(listed.alias("fresh")).count("Exchange rangepartitioning") == 1
 
 
+@pytest.mark.parametrize("values_per_task", [1_000_000, 1])
+def test_percentiles_in_one_task_or_across_many(spark, rng, values_per_task):
+    groups = {None: [3], 1: [1, 2, 3, 4], 2: [rng.randrange(-200, 200) for _ in range(700)]}
+    rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
+    frame = spark.createDataFrame([*rows, (9, None)], "k int, v int")
+    percents = {"least": 0, "half": 50, "nearly_all": 99}
+    expected = [
+        (key, len(values), *np.percentile(values, [0, 50, 99], method="inverted_cdf").tolist())
+        for key, values in groups.items()
+    ]
+    found = exact_percentiles(frame, "k", "v", percents, values_per_task=values_per_task)
+    assert_same_rows(found, expected)
+
+
 def test_value_as_of(spark, rng):
     def day(number):
         return date(2024, 1, 1) + timedelta(days=number)

@@ -11,6 +11,7 @@ from burbuja.plain_sql import plain_queries
 from burbuja.schemas import TABLES, ddl
 from burbuja.sources.files import Journal
 from burbuja.sources.warehouse import Output
+from burbuja.streaming.corrections import stream_quick_corrections
 from burbuja.streaming.feed import follow_sessions
 from burbuja.streaming.sales import stream_operations_view
 from tests.comparing import assert_matches_sql, assert_same_rows, query
@@ -73,3 +74,22 @@ def test_rows_added_to_the_table_arrive_in_the_next_run(spark, out_dir):
         source = source_of(spark, operaciones=[sale(record) for record in records], **dimensions)
         view = stream_operations_view(spark, source, out_dir, n_batches=1)
         assert sorted(row.id_registro for row in view.collect()) == records
+
+
+def test_corrections_match_once_whichever_side_is_late_or_repeated(spark, out_dir):
+    received = datetime(2024, 3, 9)
+
+    def line(number):
+        return (number, "norte", received, " 7", *[None] * 6)
+
+    def change(number, hours):
+        return (number, "U", received + timedelta(hours=hours), *sale(7))
+
+    runs = [
+        ([line(1)], [change(1, 72)]),
+        ([line(1), line(2)], [change(1, 72), change(1, 72), change(2, 0), change(3, 73)]),
+    ]
+    for lines, changes in runs:
+        source = source_of(spark, operaciones_crudas=lines, operaciones_cambios=changes)
+        matches = stream_quick_corrections(spark, source, out_dir, n_batches=1)
+    assert_same_rows(matches.select("id_linea", "id_cambio"), [(1, 1), (1, 2), (2, 1), (2, 2)])
