@@ -3,17 +3,26 @@
 import math
 import sys
 
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burbuja.operators.joins import lookup_join
+from burbuja.schemas import ddl
 from burbuja.sources.scratch import materialize
 
 # Tasks receive this module's functions as code, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_RESULT = "n_all bigint, n_kept bigint, low int, high int, mean double, n_passes int"
+_RESULT = {
+    "n_all": "bigint",
+    "n_kept": "bigint",
+    "low": "int",
+    "high": "int",
+    "mean": "double",
+    "n_passes": "int",
+}
 
 
 def clip_outliers(
@@ -59,18 +68,22 @@ def clip_histogram(values: list[int], frequencies: list[int], sigmas: int) -> tu
 
 
 def _clip_in_tasks(histogram: DataFrame, key: str, sigmas: int) -> DataFrame:
-    clip = F.udf(lambda v, f: clip_histogram(v, f, sigmas), _RESULT, useArrow=True)
+    @F.pandas_udf(ddl(_RESULT))
+    def clip(values: pd.Series, frequencies: pd.Series) -> pd.DataFrame:
+        results = [clip_histogram(*bins, sigmas) for bins in zip(values, frequencies)]
+        return pd.DataFrame(results, columns=list(_RESULT))
+
     bins = histogram.groupBy(key).agg(F.collect_list(F.struct("value", "frequency")).alias("bins"))
     clipped = bins.select(key, clip("bins.value", "bins.frequency").alias("kept"))
     return clipped.select(key, "kept.*")
 
 
 def _clip_across_tasks(histogram: DataFrame, keys: DataFrame, key: str, sigmas: int) -> DataFrame:
-    bounds = F.udf(
-        lambda n, total, squares: limits(int(n), int(total), int(squares), sigmas),
-        "least bigint, most bigint",
-        useArrow=True,
-    )
+    @F.pandas_udf("least bigint, most bigint")
+    def bounds(n: pd.Series, total: pd.Series, squares: pd.Series) -> pd.DataFrame:
+        results = [limits(*map(int, sums), sigmas) for sums in zip(n, total, squares)]
+        return pd.DataFrame(results, columns=["least", "most"])
+
     exact = F.col("value").cast("decimal(10,0)")
     kept = materialize(lookup_join(histogram, keys, key, "left_semi"))
     state = keys.selectExpr(key, "n_all", "n_all AS n_kept", "0 AS n_passes")
@@ -95,9 +108,7 @@ def _clip_across_tasks(histogram: DataFrame, keys: DataFrame, key: str, sigmas:
                 bounds("n", "total", "squares").alias("bounds"),
             )
         )
-        judged = lookup_join(kept, state.select(key, "bounds"), key)
-        kept = materialize(
-            judged.where("value BETWEEN bounds.least AND bounds.most").drop("bounds")
-        )
+        bounded = lookup_join(kept, state.select(key, "bounds.*"), key)
+        kept = materialize(bounded.where("value BETWEEN least AND most").select(kept.columns))
         n_bins, n_bins_before = kept.count(), n_bins
     return state.drop("bounds")

@@ -14,6 +14,7 @@ SEPARATORS = (",", ";")
 SALES_HEADER = ",".join(SALE_FIELDS)
 
 _PARTS_PREFIX = "archivo="
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # RFC 4180 quoting. A fixed line separator stops the parser from translating those inside values.
 _EXACT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
@@ -116,4 +117,5 @@ def _file_name() -> Column:
     name = F.when(in_parts, folder).otherwise(F.substring_index(ending, "/", -1))
     # The path is a URI, and Spark has escaped the name in a folder of parts once more.
     unescaped = F.when(in_parts, unescape(unescape(name))).otherwise(unescape(name))
-    return F.when(name.contains("%"), unescaped).otherwise(name)
+    nameless = in_parts & (name == _EMPTY_PARTITION)
+    return F.when(name.contains("%"), unescaped).when(nameless, "").otherwise(name)

@@ -1,18 +1,18 @@
 """Parquet tables that change all at once, so that a stopped job can simply be run again."""
 
 from collections.abc import Callable, Iterable, Mapping
-from typing import NamedTuple
 from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from burbuja.functions.calendar import month_start
 from burbuja.session import no_rows
 from burbuja.sources.files import Journal, list_paths, qualified_path, unique_name
 
 Marks = Mapping[str, int]
+# A SQL expression for the label of the part that a row belongs to.
+Layout = str
 
 _PART = "part"
 _WHOLE = "all"
@@ -20,28 +20,19 @@ _WHOLE = "all"
 _WRITERS_PER_PART = 16
 
 
-class Layout(NamedTuple):
-    """How a table is divided into parts: the scheme's name, and the label of a row's part."""
-
-    name: str
-    label: Column
-
-
 def by_month(column: str) -> Layout:
     """One part per calendar month, and one for undated rows."""
-    label = F.coalesce(month_start(column).cast("string"), F.lit("undated"))
-    return Layout(f"month of {column}", label)
+    return f"coalesce(string(trunc({column}, 'month')), 'undated')"
 
 
 def by_year(column: str) -> Layout:
     """One part per year, and one for undated rows."""
-    return Layout(f"year of {column}", F.coalesce(F.year(column).cast("string"), F.lit("undated")))
+    return f"coalesce(string(year({column})), 'undated')"
 
 
 def by_hash(expression: str, n_parts: int) -> Layout:
     """At most ``n_parts`` parts, with equal values of a SQL expression in the same one."""
-    label = f"string(pmod(xxhash64({expression}), {n_parts}))"
-    return Layout(label, F.expr(label))
+    return f"string(pmod(xxhash64({expression}), {n_parts}))"
 
 
 def by_id_range(column: str, range_bits: int = 22, n_parts: int = 1021) -> Layout:
@@ -62,16 +53,17 @@ class Table:
     A write can carry *marks*: the names of the inputs it took in, each with a sequence number.
     They are published with the rows, which lets a restarted job ask what is already there.
 
-    With a ``layout``, parts of the table can be read and replaced one by one. A table takes one
-    writer at a time.
+    With a ``layout``, which the first write fixes, parts of the table can be read and replaced one
+    by one. A table takes one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
         self.spark = spark
         self.path = path
-        self._layout = layout
-        self._layout_name = layout.name if layout else "nothing"
         self._versions = Journal(spark, f"{path}/_versions")
+        self._layout = self._versions.latest["layout"] if self.exists else layout
+        if layout not in (None, self._layout):
+            raise ValueError(f"{path} is laid out by {self._layout}, not by {layout}")
 
     @property
     def version(self) -> int:
@@ -125,8 +117,6 @@ class Table:
             return
         if self.exists:
             require_columns(rows, self.read([]).dtypes, self.path)
-            if self._versions.latest["layout"] != self._layout_name:
-                raise ValueError(f"{self.path} is laid out by {self._versions.latest['layout']}")
         dropped = set(parts)
         folders = {k: v for k, v in self._current("folders").items() if k not in dropped}
         for part, written in self._write(rows).items():
@@ -150,7 +140,7 @@ class Table:
         """The labels of the parts that ``rows`` fall in; the layout bounds how many there are."""
         if self._layout is None:
             return self.parts
-        return [label for (label,) in rows.select(self._layout.label).distinct().collect()]
+        return [label for (label,) in rows.selectExpr(self._layout).distinct().collect()]
 
     def compact(self) -> None:
         """Rewrite each part that appends have spread over several folders into one."""
@@ -159,9 +149,15 @@ class Table:
             self.replace(scattered, self.read(scattered))
 
     def unused_folders(self) -> list[str]:
-        """Folders left by earlier versions and stopped writes that the table no longer reads."""
-        used = {name.split("/")[0] for names in self._current("folders").values() for name in names}
-        present = list_paths(self.spark, self.path)
+        """The folders of earlier versions and of unpublished writes, a running one included."""
+        used = {name for names in self._current("folders").values() for name in names}
+        partly_used = {name.partition("/")[0] for name in used} - used
+        present = {}
+        for name, path in list_paths(self.spark, self.path).items():
+            if name in partly_used:
+                present |= {f"{name}/{k}": v for k, v in list_paths(self.spark, path).items()}
+            else:
+                present[name] = path
         return [path for name, path in present.items() if name not in used]
 
     def _current(self, field: str) -> dict:
@@ -175,14 +171,14 @@ class Table:
             return {_WHOLE: [name]}
         # Rebalancing gathers small parts into few files and splits large ones over many tasks.
         salt = F.spark_partition_id() % _WRITERS_PER_PART
-        labelled = rows.withColumns({_PART: self._layout.label, "_salt": salt})
+        labelled = rows.withColumns({_PART: F.expr(self._layout), "_salt": salt})
         gathered = labelled.hint("rebalance", _PART, "_salt").drop("_salt")
         gathered.write.partitionBy(_PART).parquet(target)
         children = list_paths(self.spark, target)
         return {child.removeprefix(f"{_PART}="): [f"{name}/{child}"] for child in children}
 
     def _publish(self, rows: DataFrame, folders: dict, marks: Marks) -> None:
-        form = {"schema": rows.schema.jsonValue(), "layout": self._layout_name}
+        form = {"schema": rows.schema.jsonValue(), "layout": self._layout}
         self._versions.add({**form, "folders": folders, "marks": dict(marks)})
 
 

@@ -222,7 +222,7 @@ def _csv_line(rng: random.Random, values: tuple, separator: str) -> str:
 
 
 def _export_lines(rng: random.Random, lines: list[tuple]) -> list[tuple]:
-    files = ["a.csv", "a.csv", "año 1+2=3%.csv", "_x/y[1]*.csv", "007"]
+    files = ["a.csv", "a.csv", "año 1+2=3%.csv", "_x/y[1]*.csv", "007", "c:", ""]
     texts = [_mostly(rng, _csv_line(rng, line[3:], ","), ",".join(SALE_FIELDS)) for line in lines]
     return [(number, rng.choice(files), text) for number, text in enumerate(texts + texts[:30])]
 

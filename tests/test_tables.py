@@ -68,7 +68,8 @@ def test_an_upsert_rewrites_only_the_parts_it_touches(spark, out_dir):
     change = spark.createDataFrame([(2, date(2024, 2, 9), 1)], "id int, day date, v int")
     table.upsert(change, lambda both: latest(both, "id", "v"))
     (replaced,) = before - set(table.read().inputFiles())
-    assert "2024-02-01" in replaced
+    (unused,) = table.unused_folders()
+    assert unused.endswith("2024-02-01") and unused in replaced
     assert_same_rows(table.read(), [rows[0], (2, date(2024, 2, 9), 1), rows[2]])
 
 
