@@ -43,7 +43,7 @@ def score_suspicious_sales(spark: SparkSession, source: Source) -> DataFrame:
         "*", f"{' + '.join(parts)} AS suspicion", f"greatest({largest}).name AS main_reason"
     )
     # Single precision drops the last digits, which depend on the order of summing.
-    order = [-F.col("suspicion").cast("float"), *SALE_FIELDS]
+    order = [-F.col("suspicion").cast("float"), "id_registro", F.xxhash64(*SALE_FIELDS)]
     return listed_in_order(scored, order, "suspicion_rank")
 
 

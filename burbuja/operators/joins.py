@@ -1,5 +1,7 @@
 """Joins of a large table to a lookup table of any size."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,8 +10,11 @@ from pyspark.sql import functions as F
 from burbuja.functions.bits import bit_of, word_of
 from burbuja.sources.scratch import materialize
 
-HOT_SHARE = 0.001
-HOT_SAMPLE = 0.01
+MAX_SALTED_KEYS = 1000
+
+_SAMPLE_FRACTION = 0.01
+# A frequent key is cut into pieces of about this fraction of a task's input.
+_PIECE_OF_TASK = 0.25
 
 Keys = str | Sequence[str]
 
@@ -39,24 +44,15 @@ def measured(summary: DataFrame) -> DataFrame:
     return summary if fits_broadcast(summary) else materialize(summary)
 
 
-def is_frequent(rows: DataFrame, keys: Keys, share: float) -> Column:
-    """A condition that holds for every key with more than ``share`` of the rows.
-
-    It holds for at most ``1 / share`` keys in all, which one pass finds in that much memory.
-    """
-    key = f"xxhash64({', '.join(key_list(keys))})"
-    (hashes,) = rows.selectExpr(f"{key} AS key").freqItems(["key"], share).first()
-    return F.expr(f"{key} IN ({', '.join(f'{h}L' for h in hashes)})" if hashes else "false")
-
-
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner", *, null_safe: bool = False
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` without sending all rows of a frequent key to one task.
 
     A lookup that is small enough is broadcast. Otherwise both sides are shuffled, and the keys
-    that a sample shows to be frequent are salted: their rows are dealt over all tasks, and their
-    lookup rows are copied to each. The sample decides only where rows go, never which match.
+    that a sample shows to be frequent are salted: their rows are dealt over as many tasks as their
+    share calls for, and their lookup rows are copied to each. The sample decides only where rows
+    go, never which match.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. With ``null_safe``, null
     matches null.
@@ -66,11 +62,10 @@ def lookup_join(
     if fits_broadcast(lookup):
         return join(rows, F.broadcast(lookup), keys, how)
 
-    hot = is_frequent(rows.select(keys).sample(HOT_SAMPLE, seed=0), keys, HOT_SHARE)
-    n_salts = shuffle_partitions(rows)
+    n_salts = _salts_per_key(rows, keys)
     # The input partition separates even identical rows, and a retried task finds it unchanged.
-    salt = F.when(hot, F.spark_partition_id() % n_salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, n_salts - 1).otherwise(0)))
+    salt = F.spark_partition_id() % n_salts
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     salted = rows.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt)
     return join(*salted, [*keys, "_salt"], how).drop("_salt")
 
@@ -101,5 +96,19 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inne
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def _salts_per_key(rows: DataFrame, keys: list[str]) -> Column:
+    """Into how many pieces to cut a row's key: a power of two, and one for all but a few keys."""
+    key = f"xxhash64({', '.join(keys)})"
+    sample = rows.selectExpr(f"{key} AS key").sample(_SAMPLE_FRACTION, seed=0)
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_SALTED_KEYS))
+    piece = counts.pop(None, 0) / shuffle_partitions(rows) * _PIECE_OF_TASK
+    levels = defaultdict(list)
+    for hashed, count in counts.items():
+        if count > piece:
+            levels[2 ** math.ceil(math.log2(count / piece))].append(f"{hashed}L")
+    cases = [F.when(F.expr(f"{key} IN ({', '.join(found)})"), n) for n, found in levels.items()]
+    return F.coalesce(*cases, F.lit(1))
+
+
 def _plain_join(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
     return left.join(right, on, how)

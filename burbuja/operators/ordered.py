@@ -1,5 +1,6 @@
 """Running totals and positions over groups too large for the single task a window gives them."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -102,10 +103,11 @@ def listed_in_order(rows: DataFrame, order: Order, position: str) -> DataFrame:
 
 def _choose_pivots(keys: DataFrame) -> list[str]:
     """Ascending keys as JSON, one fewer than a power of two."""
-    wanted = min(_PIVOTS_PER_TASK * shuffle_partitions(keys) - 1, MAX_PIVOTS)
+    n_rows = keys.count()
+    wanted = min(_PIVOTS_PER_TASK * shuffle_partitions(keys) - 1, math.isqrt(n_rows), MAX_PIVOTS)
     n_gaps = 2 ** wanted.bit_length()
     n_samples = n_gaps * _SAMPLES_PER_PIVOT
-    drawn = keys.sample(min(1.0, n_samples / max(keys.count(), 1)), seed=0)
+    drawn = keys.sample(min(1.0, n_samples / max(n_rows, 1)), seed=0)
     sample = drawn.orderBy("_key").limit(2 * n_samples).select(F.to_json("_key")).collect()
     return [sample[len(sample) * i // n_gaps][0] for i in range(1, n_gaps)] if sample else []
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from burbuja.functions.calendar import month_start
 from burbuja.functions.measures import sums
 from burbuja.operators.groups import union_all
-from burbuja.operators.joins import Keys, is_frequent, key_list, lookup_join
+from burbuja.operators.joins import Keys, key_list, lookup_join
 from burbuja.rules.star import sales_view
 from burbuja.sources.scratch import materialize
 from burbuja.sources.warehouse import Output, Source, Warehouse
@@ -81,7 +81,9 @@ def approx_heavy_hitters(spark: SparkSession, source: Source, *, share: float =
     pair = ["id_municipio", "id_producto"]
     sales = Warehouse(spark, source).sales.select(pair).dropna()
     n_total = sales.count()
-    candidates = sales.where(is_frequent(sales, pair, share / 2))
+    key = F.xxhash64(*pair)
+    (hashes,) = sales.select(key.alias("key")).freqItems(["key"], share / 2).first()
+    candidates = sales.where(key.isin(hashes))
     counted = candidates.groupBy(pair).agg(F.count("*").alias("approx_sales"))
     heavy = counted.where(F.col("approx_sales") / n_total >= share)
     return heavy.withColumn("n_total", F.lit(n_total).cast("bigint"))
