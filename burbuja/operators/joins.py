@@ -1,21 +1,13 @@
 """Joins of a large table to a lookup table of any size."""
 
-import math
-from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burbuja.functions.bits import bit_of, word_of
 from burbuja.sources.scratch import materialize
 
-MAX_SALTED_KEYS = 1000
-
-_SAMPLE_FRACTION = 0.01
-# A frequent key is cut into pieces of about this fraction of a task's input.
-_PIECE_OF_TASK = 0.25
-
 Keys = str | Sequence[str]
 
 
@@ -29,10 +21,22 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """``name``, lengthened until none of the frames has a column called so."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimizer expects the rows to have."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    n_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return n_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def measured(summary: DataFrame) -> DataFrame:
@@ -49,10 +53,9 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` without sending all rows of a frequent key to one task.
 
-    A lookup that is small enough is broadcast. Otherwise both sides are shuffled, and the keys
-    that a sample shows to be frequent are salted: their rows are dealt over as many tasks as their
-    share calls for, and their lookup rows are copied to each. The sample decides only where rows
-    go, never which match.
+    A lookup that is small enough is broadcast. Otherwise both sides are shuffled, and adaptive
+    execution cuts each oversized partition of ``rows`` into several tasks. Either way the join
+    is lazy, and later filters and projections reach the scans below it.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. With ``null_safe``, null
     matches null.
@@ -62,12 +65,12 @@ def lookup_join(
     if fits_broadcast(lookup):
         return join(rows, F.broadcast(lookup), keys, how)
 
-    n_salts = _salts_per_key(rows, keys)
-    # The input partition separates even identical rows, and a retried task finds it unchanged.
-    salt = F.spark_partition_id() % n_salts
-    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-    salted = rows.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt)
-    return join(*salted, [*keys, "_salt"], how).drop("_salt")
+    # Spark leaves a skewed join whole if it shares its partitioning with an aggregate or a join
+    # before or after it. A further key, which follows from the others, rules that out.
+    route = unused_name("_route", rows, lookup)
+    same_types = [F.col(key).try_cast(lookup.schema[key].dataType) for key in keys]
+    sides = (side.withColumn(route, F.hash(*same_types)) for side in (rows, lookup))
+    return join(*sides, [*keys, route], how).drop(route)
 
 
 def flag_matches(rows: DataFrame, lookup: DataFrame, on: Keys, flag: str) -> DataFrame:
@@ -96,19 +99,5 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inne
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def _salts_per_key(rows: DataFrame, keys: list[str]) -> Column:
-    """Into how many pieces to cut a row's key: a power of two, and one for all but a few keys."""
-    key = f"xxhash64({', '.join(keys)})"
-    sample = rows.selectExpr(f"{key} AS key").sample(_SAMPLE_FRACTION, seed=0)
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_SALTED_KEYS))
-    piece = counts.pop(None, 0) / shuffle_partitions(rows) * _PIECE_OF_TASK
-    levels = defaultdict(list)
-    for hashed, count in counts.items():
-        if count > piece:
-            levels[2 ** math.ceil(math.log2(count / piece))].append(f"{hashed}L")
-    cases = [F.when(F.expr(f"{key} IN ({', '.join(found)})"), n) for n, found in levels.items()]
-    return F.coalesce(*cases, F.lit(1))
-
-
 def _plain_join(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
     return left.join(right, on, how)

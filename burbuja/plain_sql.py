@@ -6,6 +6,8 @@ definitions to read, and the tests hold the Spark jobs to them.
 
 from pathlib import Path
 
+from burbuja.jobs import PACKAGES
+
 _ROOT = Path(__file__).parent
 
 
@@ -14,5 +16,6 @@ def plain_queries() -> dict[str, str]:
     shared = (_ROOT / "rules" / "shared_relations.sql").read_text(encoding="utf-8")
     return {
         path.stem: f"{shared}\nSELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(_ROOT.glob("*/sql/*.sql"))
+        for package in sorted(PACKAGES)
+        for path in sorted(_ROOT.glob(f"{package}/sql/*.sql"))
     }

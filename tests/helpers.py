@@ -1,6 +1,7 @@
 """Building small inputs, reading plans, and the rules restated in plain Python."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
@@ -9,6 +10,7 @@ from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from burbuja.schemas import SALE, TABLES, ddl
 from burbuja.sources.files import Journal
@@ -34,6 +36,12 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows, with all their columns, that the busiest task returns."""
+    tasks = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
+    return max(tasks.values()) / tasks.total()
+
+
 @contextmanager
 def stopped_at(table: str, version: int = 1) -> Iterator[None]:
     """Expect the block to be stopped when it is about to publish a version of a table."""

@@ -22,7 +22,7 @@ from burbuja.operators.matching import one_edit_links, within_edits
 from burbuja.operators.ordered import listed_in_order, nulls_last, running_totals
 from burbuja.operators.percentiles import exact_percentiles
 from tests.comparing import assert_same_rows
-from tests.helpers import clipped, components, edit_distance, plan_of
+from tests.helpers import clipped, components, edit_distance, largest_share, plan_of
 
 
 @pytest.fixture
@@ -37,15 +37,8 @@ def skewed(spark):
     return spark.range(0, 90_000, 1, 16).selectExpr("if(id % 3 = 0, 500, id) AS key")
 
 
-def largest_share(rows):
-    sizes = [
-        n for _, n in rows.groupBy(F.spark_partition_id()).agg(F.count(rows.columns[-1])).collect()
-    ]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_changes_no_join(spark, no_broadcast, how):
+def test_a_shuffled_lookup_is_an_ordinary_join(spark, no_broadcast, how):
     rows = spark.range(3000).selectExpr(
         "if(id % 3 = 0, 1, nullif(id % 50, 2)) AS key", "id % 7 AS x"
     )
@@ -58,13 +51,24 @@ def test_salting_changes_no_join(spark, no_broadcast, how):
     )
 
 
-def test_lookup_is_broadcast_only_within_the_threshold(spark, skewed):
+def test_lookup_is_broadcast_only_within_the_threshold(spark, skewed, small_partitions):
+    skewed = skewed.withColumn("payload", F.sha2(F.rand(1).cast("string"), 256))
     lookup = spark.range(90_000).selectExpr("id AS key", "nullif(id, -1) AS value")
     assert "BroadcastHashJoin" in plan_of(lookup_join(skewed, lookup, "key"))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
     joined = lookup_join(skewed, lookup.alias("again"), "key")
     assert "Broadcast" not in plan_of(joined)
-    assert largest_share(joined) < 0.25 < largest_share(skewed.join(lookup, "key"))
+    assert largest_share(joined) < 0.25 < largest_share(skewed.repartition("key"))
+
+
+def test_a_frequent_key_is_split_between_aggregates_on_it(
+    spark, skewed, no_broadcast, small_partitions
+):
+    rows = skewed.withColumn("payload", F.sha2(F.rand(1).cast("string"), 256))
+    joined = lookup_join(rows, skewed.groupBy("key").count(), "key")
+    summary = joined.groupBy("key").agg(F.max("payload"), F.max("count"))
+    summary.collect()
+    assert "skew=true" in plan_of(summary)
 
 
 def test_ids_in_bitmaps(spark, rng):

@@ -4,11 +4,12 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from burbuja.plans.view import create_view, operations_view
 from burbuja.reports.listing import sort_by_names, sort_by_names_spanish
 from burbuja.rules.star import VIEW_COLUMNS
-from tests.helpers import plan_of, sale, source_of
+from tests.helpers import largest_share, plan_of, sale, source_of
 
 DIMENSIONS = {
     "departamentos": [(1, None), (5, "Antioquia"), (8, "Nariño"), (17, "Caldas")],
@@ -67,6 +68,27 @@ def test_only_the_sort_shuffles_and_filters_reach_the_scans(spark, tiny):
     assert plan.count("= 7)") >= 3
 
 
+def test_with_a_large_catalog_the_view_stays_lazy_and_filters_reach_the_scan(
+    spark, tiny, no_broadcast
+):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    spark.sparkContext.setJobGroup("defining the view", "")
+    view = operations_view(spark, tiny)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("defining the view")
+    plan = plan_of(view.where("id_producto = 77 AND fecha = '2024-03-01'"))
+    assert "EqualTo(fecha,2024-03-01)" in plan and plan.count("EqualTo(id_producto,77)") == 2
+
+
+def test_a_product_with_a_third_of_the_sales_spans_several_tasks(
+    spark, small, no_broadcast, small_partitions
+):
+    source = {name: spark.read.parquet(f"{small}/{name}.parquet") for name in DIMENSIONS}
+    source["operaciones"] = spark.read.parquet(f"{small}/operaciones.parquet").withColumn(
+        "id_producto", F.expr("if(id_registro % 3 = 0, 1, id_producto)")
+    )
+    assert largest_share(create_view(spark, source)) < 0.25
+
+
 def test_positions_are_delivered_in_order(spark, awkward_tables):
     positions = [row.sort_position for row in sort_by_names(spark, awkward_tables).collect()]
     assert positions == sorted(positions)
