@@ -22,7 +22,7 @@ from burbuja.llm.documents import (
 from burbuja.llm.expressions import find_all, indices, lower_ascii
 from burbuja.llm.license_templates import LICENSE_NAMES, LICENSE_NOTICES, Template
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = "[a-zA-Z0-9\x80-\U0010ffff]+"
 # The templates are broadcast, so there is a bound on their words in all.
 MAX_TEMPLATE_WORDS = 1_000_000
 
@@ -72,7 +72,8 @@ def scan_licenses(
 
     matches = _verified(_probed_blocks(occurrences, described), described, order)
     findings = matches.groupBy("document").agg(F.collect_set("match").alias("matches"))
-    joined, found = join_findings(docs.withColumn("n_words", F.size(words).cast("long")), findings)
+    n_words = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
+    joined, found = join_findings(docs.withColumn("n_words", n_words), findings)
     listed = F.coalesce(F.sort_array(F.col(found)["matches"]), F.array())
     summary = {
         "licenses": F.sort_array(F.array_distinct(listed["label"])),
