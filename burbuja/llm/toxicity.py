@@ -46,7 +46,7 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_terms: int = 12_000_000,
+    max_terms: int = 6_000_000,
     n_factors: int = 4,
 ) -> ToxicityModel:
     """Learn from the whole texts of labelled documents; ``labels`` has ``doc_id`` and ``toxic``.
