@@ -138,8 +138,10 @@ def _suspect_passages(docs: DataFrame, anchors: DataFrame, width: int) -> DataFr
     position, size = F.col("position"), F.col("size")
     around = F.greatest(position - position % size - size, F.lit(0))
     first_start = F.greatest(F.min(position) + width - size, F.lit(0))
+    n_scans = max(1, math.ceil(anchors.count() / ANCHORS_PER_SCAN))
 
-    def scan(some_anchors: DataFrame) -> DataFrame:
+    def scan(turn: int) -> DataFrame:
+        some_anchors = anchors.where(F.pmod("shingle", F.lit(n_scans)) == turn)
         hits = shingles.join(F.broadcast(some_anchors), "shingle").withColumns(
             {"around": around, "words": F.slice("words", around + 1, 3 * size)}
         )
@@ -150,7 +152,7 @@ def _suspect_passages(docs: DataFrame, anchors: DataFrame, width: int) -> DataFr
         )
         return materialize(
             merged.selectExpr(
-                "struct(document, size, around) AS passage",
+                f"struct(document, size, around, {turn} AS turn) AS passage",
                 "size",
                 "offset",
                 "last_start",
@@ -158,10 +160,7 @@ def _suspect_passages(docs: DataFrame, anchors: DataFrame, width: int) -> DataFr
             )
         )
 
-    n_scans = max(1, math.ceil(anchors.count() / ANCHORS_PER_SCAN))
-    turn = F.pmod("shingle", F.lit(n_scans))
-    scans = [scan(anchors.where(turn == i)) for i in range(n_scans)]
-    return functools.reduce(DataFrame.union, scans)
+    return functools.reduce(DataFrame.union, map(scan, range(n_scans)))
 
 
 def _fingerprints(passages: DataFrame) -> DataFrame:
@@ -238,7 +237,7 @@ def _verified(
         )
 
     def scored(window: Column) -> Column:
-        weight = let(F.slice("shingles", window["start"] + 1, F.col("size")), weight_of)
+        weight = let(F.slice("shingles", window["start"] + 1, F.col("size") - width + 1), weight_of)
         return F.struct(
             (F.col("total_weight") - weight).alias("missing"),
             window["distance"].alias("distance"),
