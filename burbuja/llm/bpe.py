@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from burbuja.llm.batches import offsets_of, over_batches, struct_of
 from burbuja.llm.documents import text_or_empty, with_fields
-from burbuja.llm.expressions import indices
+from burbuja.llm.expressions import indices, let
 from burbuja.llm.tokenizer import Tokenizer
 
 _ID = np.dtype("<u4")
@@ -58,9 +58,10 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 def id_array(token_ids: str = "token_ids") -> Column:
     """The ids in a binary column as an array of integers."""
 
-    def id_at(i: Column) -> Column:
+    def id_at(packed: Column, i: Column) -> Column:
         places = (i * _ID.itemsize + byte for byte in range(_ID.itemsize, 0, -1))
-        big_endian = F.concat(*(F.substring(token_ids, place, 1) for place in places))
+        big_endian = F.concat(*(F.substring(packed, place, 1) for place in places))
         return F.conv(F.hex(big_endian), 16, 10).cast("int")
 
-    return F.transform(indices((F.length(token_ids) / _ID.itemsize).cast("int")), id_at)
+    numbers = indices((F.length(token_ids) / _ID.itemsize).cast("int"))
+    return let(F.col(token_ids), lambda packed: F.transform(numbers, lambda i: id_at(packed, i)))
