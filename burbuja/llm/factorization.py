@@ -11,7 +11,8 @@ _BATCH_ROWS = 64
 _MIN_STEPS = 300
 _BIAS_STEP = 1.0
 _WEIGHT_STEP = 2.0
-_FACTOR_STEP = 2.0
+_FACTOR_STEP = 12.0
+_LONGEST_FACTOR_MOVE = 0.25
 _FACTOR_PENALTY = 2e-3
 _INITIAL_SPREAD = 0.05
 # Chance gives about one column in a thousand a G statistic above this.
@@ -96,7 +97,8 @@ def fit(
         squared_gradients += weights**2
         model.bias[:] -= remaining * _BIAS_STEP * bias
         model.weights[:] -= pace * weights / np.sqrt(squared_gradients)
-        model.factors[:] -= remaining * _FACTOR_STEP * (factors + _FACTOR_PENALTY * model.factors)
+        move = remaining * _FACTOR_STEP * (factors + _FACTOR_PENALTY * model.factors)
+        model.factors[:] -= move.clip(-_LONGEST_FACTOR_MOVE, _LONGEST_FACTOR_MOVE)
     return model
 
 

@@ -76,7 +76,9 @@ def fit_toxicity(
             "buckets array<int>, bias array<double>, weights array<float>, factors array<float>",
         )
     )
-    buckets, bias, weights, factors = (pc.list_flatten(c).to_numpy() for c in fitted.toArrow())
+    # Spark starts no task at all if there are no examples.
+    parts = fitted.toArrow() or next(_fit(iter(()), 0, n_factors))
+    buckets, bias, weights, factors = (pc.list_flatten(part).to_numpy() for part in parts.columns)
     factors = factors.reshape(len(buckets), n_factors)
     return ToxicityModel(buckets, FactorizationMachine(bias, weights, factors))
 
