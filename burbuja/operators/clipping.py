@@ -3,6 +3,7 @@
 import math
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -54,26 +55,43 @@ def limits(n: int, total: int, squares: int, sigmas: int) -> tuple[int, int]:
     return -((reach - total) // n), (total + reach) // n
 
 
-def clip_histogram(values: list[int], frequencies: list[int], sigmas: int) -> tuple:
-    """All passes over one histogram; returns the fields of `clip_outliers`."""
-    kept = [(int(v), int(f)) for v, f in zip(values, frequencies)]
-    n_all, n_passes = sum(f for _, f in kept), 0
-    while True:
-        n, total, squares = (sum(f * v**power for v, f in kept) for power in range(3))
-        low, high = limits(n, total, squares, sigmas)
-        inside = [(v, f) for v, f in kept if low <= v <= high]
-        if len(inside) == len(kept):
-            return n_all, n, min(kept)[0], max(kept)[0], total / n, n_passes
-        kept, n_passes = inside, n_passes + 1
+def clip_histograms(values: pd.Series, frequencies: pd.Series, sigmas: int) -> pd.DataFrame:
+    """All passes over many ascending histograms at once; returns the fields of `clip_outliers`.
+
+    What a key keeps is a range of its bins, so a pass only moves two bounds along prefix sums.
+    """
+    sizes = values.map(len).to_numpy()
+    bins, counts = (np.concatenate(column.tolist()) for column in (values, frequencies))
+    # Python's integers keep sums of squares exact where 64 bits would overflow.
+    exact, weights = np.append(0, bins).astype(object), np.append(0, counts).astype(object)
+    n, total, squares = (np.cumsum(weights * exact**power) for power in range(3))
+    origins = np.arange(len(sizes)) * 2**33
+    ascending = np.repeat(origins, sizes) + bins
+
+    end = np.cumsum(sizes)
+    start, n_passes, moving = end - sizes, np.zeros_like(sizes), np.arange(len(sizes))
+    n_all = n[end] - n[start]
+    while len(moving):
+        first, beyond = start[moving], end[moving]
+        moments = (sums[beyond] - sums[first] for sums in (n, total, squares))
+        low, high = np.array(np.frompyfunc(limits, 4, 2)(*moments, sigmas), np.int64)
+        start[moving] = np.maximum(np.searchsorted(ascending, origins[moving] + low), first)
+        end[moving] = np.minimum(np.searchsorted(ascending, origins[moving] + high + 1), beyond)
+        moving = moving[end[moving] - start[moving] < beyond - first]
+        n_passes[moving] += 1
+    n_kept = n[end] - n[start]
+    mean = (total[end] - total[start]) / n_kept
+    fields = n_all, n_kept, bins[start], bins[end - 1], mean, n_passes
+    return pd.DataFrame(dict(zip(_RESULT, fields)))
 
 
 def _clip_in_tasks(histogram: DataFrame, key: str, sigmas: int) -> DataFrame:
     @F.pandas_udf(ddl(_RESULT))
     def clip(values: pd.Series, frequencies: pd.Series) -> pd.DataFrame:
-        results = [clip_histogram(*bins, sigmas) for bins in zip(values, frequencies)]
-        return pd.DataFrame(results, columns=list(_RESULT))
+        return clip_histograms(values, frequencies, sigmas)
 
-    bins = histogram.groupBy(key).agg(F.collect_list(F.struct("value", "frequency")).alias("bins"))
+    ascending = F.sort_array(F.collect_list(F.struct("value", "frequency")))
+    bins = histogram.groupBy(key).agg(ascending.alias("bins"))
     clipped = bins.select(key, clip("bins.value", "bins.frequency").alias("kept"))
     return clipped.select(key, "kept.*")
 
