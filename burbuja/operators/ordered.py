@@ -1,5 +1,7 @@
 """Running totals and positions over groups too large for the single task a window gives them."""
 
+import itertools
+import json
 import math
 from collections.abc import Mapping, Sequence
 
@@ -36,22 +38,8 @@ def with_segments(rows: DataFrame, order: Order) -> DataFrame:
 
     The rows are written out first, which makes the result cheap to read more than once.
     """
-    fields = [part for i, key in enumerate(order) for part in (F.lit(f"k{i}"), key)]
-    keyed = materialize(rows).withColumn("_key", F.named_struct(*fields))
-    pivots = _choose_pivots(keyed.select("_key"))
-    kind = ArrayType(keyed.schema["_key"].dataType)
-    key, passed = F.col("_key"), F.col("_passed")
-
-    def among(chosen: list[str], index: Column) -> Column:
-        return F.get(constant(f"[{','.join(chosen)}]", kind), index)
-
-    # A bisection with one projection per step compiles, where a loop would be interpreted.
-    placed = keyed.withColumn("_passed", F.lit(0))
-    for level in reversed(range(len(pivots).bit_length())):
-        middle = among(pivots[2**level - 1 :: 2 ** (level + 1)], passed)
-        placed = placed.withColumn("_passed", passed * 2 + (middle <= key).cast("int"))
-    segment = passed * 2 + F.when(among(pivots, passed - 1) == key, 0).otherwise(1)
-    return placed.select(*rows.columns, segment.alias(SEGMENT))
+    keyed = _keyed(materialize(rows), order)
+    return _segmented(keyed, _choose_pivots(keyed, F.lit(1)))
 
 
 def running_totals(
@@ -101,15 +89,59 @@ def listed_in_order(rows: DataFrame, order: Order, position: str) -> DataFrame:
     return counted.select(*rows.columns, (F.col("rows_before") + 1).alias(position))
 
 
-def _choose_pivots(keys: DataFrame) -> list[str]:
-    """Ascending keys as JSON, one fewer than a power of two."""
-    n_rows = keys.count()
-    wanted = min(_PIVOTS_PER_TASK * shuffle_partitions(keys) - 1, math.isqrt(n_rows), MAX_PIVOTS)
+def listed_by_counts(rows: DataFrame, columns: Sequence[str], position: str) -> DataFrame:
+    """`listed_in_order` by some columns, nulls last, for rows that are cheap to compute again.
+
+    The rows are not copied. One count by those columns gives both the cuts and the rows before
+    each cut, and then the rows are shuffled once.
+    """
+    order = nulls_last(*columns)
+    counts = _keyed(materialize(rows.groupBy(*columns).agg(F.count("*").alias("_n"))), order)
+    pivots = _choose_pivots(counts, F.col("_n"))
+    sizes = dict(_segmented(counts, pivots).groupBy(SEGMENT).sum("_n").collect())
+    starts = itertools.accumulate((sizes.get(i, 0) for i in range(2 * len(pivots) + 1)), initial=0)
+    before = constant(json.dumps(list(starts)), "array<bigint>")[F.col(SEGMENT)]
+
+    placed = _segmented(_keyed(rows, order), pivots)
+    pieces = placed.withColumn("_origin", F.when(_is_one_key(), F.spark_partition_id()))
+    piece, keys = [SEGMENT, "_origin"], [F.asc_nulls_last(column) for column in columns]
+    rank = F.rank().over(Window.partitionBy(*piece).orderBy(*keys))
+    ranked = pieces.repartitionByRange(*piece).withColumn(position, before + rank)
+    return ranked.orderBy(*piece, *keys).select(*rows.columns, position)
+
+
+def _keyed(rows: DataFrame, order: Order) -> DataFrame:
+    fields = [part for i, key in enumerate(order) for part in (F.lit(f"k{i}"), key)]
+    return rows.withColumn("_key", F.named_struct(*fields))
+
+
+def _choose_pivots(keyed: DataFrame, n_copies: Column) -> list[str]:
+    """Ascending keys as JSON, one fewer than a power of two; a row stands for ``n_copies``."""
+    n_rows = keyed.agg(total(n_copies)).first()[0]
+    wanted = min(_PIVOTS_PER_TASK * shuffle_partitions(keyed) - 1, math.isqrt(n_rows), MAX_PIVOTS)
     n_gaps = 2 ** wanted.bit_length()
     n_samples = n_gaps * _SAMPLES_PER_PIVOT
-    drawn = keys.sample(min(1.0, n_samples / max(n_rows, 1)), seed=0)
-    sample = drawn.orderBy("_key").limit(2 * n_samples).select(F.to_json("_key")).collect()
-    return [sample[len(sample) * i // n_gaps][0] for i in range(1, n_gaps)] if sample else []
+    n_drawn = (n_copies * min(1.0, n_samples / max(n_rows, 1)) + F.rand(seed=0)).cast("int")
+    drawn = keyed.select("_key", n_drawn.alias("n")).where("n > 0").orderBy("_key")
+    counted = drawn.limit(2 * n_samples).select(F.to_json("_key"), "n").collect()
+    sample = [key for key, n in counted for _ in range(n)]
+    return [sample[len(sample) * i // n_gaps] for i in range(1, n_gaps)] if sample else []
+
+
+def _segmented(keyed: DataFrame, pivots: list[str]) -> DataFrame:
+    kind = ArrayType(keyed.schema["_key"].dataType)
+    key, passed = F.col("_key"), F.col("_passed")
+
+    def among(chosen: list[str], index: Column) -> Column:
+        return F.get(constant(f"[{','.join(chosen)}]", kind), index)
+
+    # A bisection with one projection per step compiles, where a loop would be interpreted.
+    placed = keyed.withColumn("_passed", F.lit(0))
+    for level in reversed(range(len(pivots).bit_length())):
+        middle = among(pivots[2**level - 1 :: 2 ** (level + 1)], passed)
+        placed = placed.withColumn("_passed", passed * 2 + (middle <= key).cast("int"))
+    segment = passed * 2 + F.when(among(pivots, passed - 1) == key, 0).otherwise(1)
+    return placed.withColumn(SEGMENT, segment).drop("_key", "_passed")
 
 
 def _is_one_key() -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from burbuja.functions.measures import money_total
 from burbuja.operators.groups import union_all
 from burbuja.operators.joins import lookup_join, measured
-from burbuja.operators.ordered import listed_in_order, nulls_last, running_totals
-from burbuja.rules.star import NAME_COLUMNS, with_amount
+from burbuja.operators.ordered import listed_by_counts, listed_in_order, nulls_last, running_totals
+from burbuja.rules.star import NAME_COLUMNS, sales_view, with_amount
 from burbuja.schemas import DIMENSION_KEYS
 from burbuja.sources.scratch import materialize
 from burbuja.sources.warehouse import Source, Warehouse
@@ -17,9 +17,9 @@ _RANKS = [f"{name}_rank" for name in NAME_COLUMNS]
 
 def sort_by_names(spark: SparkSession, source: Source) -> DataFrame:
     """Every row of the view with its position by name, in that order; equal names share one."""
-    view = _ranked_view(Warehouse(spark, source), "UTF8_BINARY")
-    rows = view.select("id_registro", *NAME_COLUMNS, *_RANKS)
-    return listed_in_order(rows, _RANKS, "sort_position").drop(*_RANKS)
+    tables = Warehouse(spark, source)
+    rows = sales_view(tables.sales, tables.dimensions).select("id_registro", *NAME_COLUMNS)
+    return listed_by_counts(rows, NAME_COLUMNS, "sort_position")
 
 
 def sort_by_names_spanish(

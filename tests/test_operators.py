@@ -4,11 +4,13 @@ import itertools
 import random
 from collections import Counter
 from datetime import date, timedelta
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from burbuja.operators import ordered
 from burbuja.operators.asof import timelines, value_on
 from burbuja.operators.bloom import build_filter, probe_filter
 from burbuja.operators.clipping import clip_outliers
@@ -19,7 +21,7 @@ from burbuja.operators.groups import collect_at_most, top_per_group
 from burbuja.operators.itemsets import top_itemsets
 from burbuja.operators.joins import lookup_join, null_safe_join, with_ids_in
 from burbuja.operators.matching import one_edit_links, within_edits
-from burbuja.operators.ordered import listed_in_order, nulls_last, running_totals
+from burbuja.operators.ordered import listed_by_counts, listed_in_order, nulls_last, running_totals
 from burbuja.operators.percentiles import exact_percentiles
 from tests.comparing import assert_same_rows
 from tests.helpers import clipped, components, edit_distance, largest_share, plan_of
@@ -71,6 +73,15 @@ def test_a_frequent_key_is_split_between_aggregates_on_it(
     assert "skew=true" in plan_of(summary)
 
 
+def test_listing_by_counts_splits_a_frequent_key_and_copies_only_counts(skewed):
+    with mock.patch.object(ordered, "materialize", wraps=ordered.materialize) as copy:
+        listed = listed_by_counts(skewed, ["key"], "position")
+    assert [call.args[0].count() for call in copy.call_args_list] == [60_000]
+    keys, positions = zip(*listed.collect())
+    assert list(keys) == sorted(keys) and list(positions) == list(np.searchsorted(keys, keys) + 1)
+    assert largest_share(listed) < 0.25
+
+
 def test_ids_in_bitmaps(spark, rng):
     ids, others = ([rng.randrange(-300, 300) for _ in range(200)] + [None, -(2**63)] for _ in "ab")
     frames = [spark.createDataFrame([(i,) for i in side], "id bigint") for side in (ids, others)]
