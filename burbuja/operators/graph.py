@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burbuja.operators.joins import flag_matches, lookup_join
-from burbuja.sources.scratch import materialize
+from burbuja.sources.scratch import materialize, supersede
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
         longer = lookup_join(paths.where("open"), onward, "target").selectExpr(
             "node", "onward.target", "n_steps + onward.n_steps AS n_steps", "onward.open"
         )
-        paths = materialize(paths.where("NOT open").unionByName(longer))
+        paths = supersede(paths, paths.where("NOT open").unionByName(longer))
         n_open, n_open_before = paths.where("open").count(), n_open
     return paths.selectExpr(
         "node", "if(open, NULL, target) AS target", "if(open, NULL, n_steps) AS n_steps"
@@ -46,7 +46,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     downward = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     edges = materialize(downward.distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = supersede(edges, _large_star(edges))
+        edges = supersede(edges, _small_star(edges))
     return edges
 
 

@@ -3,12 +3,14 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from burbuja.sources.files import hadoop_path, unique_name
 
 _APPLICATION = unique_name("burbuja")
+_COPIES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -47,7 +49,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    copy = spark.read.schema(rows.schema).parquet(path)
+    _COPIES[copy] = path
+    return copy
+
+
+def supersede(old: DataFrame, rows: DataFrame) -> DataFrame:
+    """`materialize` the next pass of a loop, and free the copy that it made of the ``old`` one."""
+    new = materialize(rows)
+    if path := _COPIES.pop(old, None):
+        file_system, location = hadoop_path(rows.sparkSession, path)
+        file_system.delete(location, True)
+    return new
 
 
 @contextmanager
