@@ -4,6 +4,7 @@ Trust flows along links as in Gyongyi et al., "Combating Web Spam with TrustRank
 distrust against them as in Krishnan and Raj, "Web Spam Detection with Anti-Trust Rank" (2006).
 """
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from burbuja.llm.expressions import lower_ascii
 from burbuja.operators.joins import lookup_join, unused_name
-from burbuja.sources.scratch import materialize
+from burbuja.sources.scratch import materialize, supersede
 
 # Words that mark a host as one for gambling, pills, pornography, advertising or spam.
 BLOCKED_WORDS = (
@@ -102,9 +103,7 @@ def rank_hosts(
     start = F.lit(1 - damping)
     state = seeds.distinct().withColumns({"rank": start, "arrived": start})
     while not (moves.isEmpty() or state.where(F.col("arrived") > tolerance).isEmpty()):
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            state = _step(state, moves)
-        state = materialize(state)
+        state = supersede(state, functools.reduce(_step, [moves] * _STEPS_PER_CHECKPOINT, state))
     ranks = state.groupBy("host").pivot("walk", ["trust", "distrust"]).sum("rank")
     return ranks.fillna(0.0, ["trust", "distrust"])
 
