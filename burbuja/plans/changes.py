@@ -8,22 +8,24 @@ from pyspark.sql import functions as F
 from burbuja.functions.calendar import month_start
 from burbuja.functions.measures import sums
 from burbuja.operators.groups import latest, union_all
-from burbuja.operators.joins import flag_matches, lookup_join
+from burbuja.operators.joins import lookup_join
 from burbuja.rules.changes import (
     IS_DELETE,
     IS_VERSION,
     deciding_changes,
-    merge_changes,
+    newer_changes,
     record_versions,
 )
 from burbuja.rules.cleansing import accepted, judge_lines, rejected_lines
+from burbuja.rules.geography import with_region_for
 from burbuja.schemas import SALE_FIELDS, TABLES, ddl
 from burbuja.session import no_rows
 from burbuja.sources.files import no_wildcards
 from burbuja.sources.landing import land_deliveries
+from burbuja.sources.records import FILE, RecordTable, in_id_order
 from burbuja.sources.scratch import cached, materialize
-from burbuja.sources.table import Marks, Table, by_id_range, by_month
-from burbuja.sources.warehouse import Dimensions, Output, Source, Warehouse
+from burbuja.sources.table import Marks, Table, by_month
+from burbuja.sources.warehouse import Output, Source, Warehouse, start_as
 
 
 def incremental_sales_load(
@@ -32,25 +34,26 @@ def incremental_sales_load(
     """Load the archived raw feed delivery by delivery; a resent record replaces the earlier one."""
     tables, output = Warehouse(spark, source), Output(spark, out_dir)
     deliveries = land_deliveries(tables, output, "operaciones_crudas", n_deliveries)
-    return load_new_deliveries(deliveries, tables.dimensions, output)
+    return load_new_deliveries(deliveries, output.before(source), output)
 
 
 def load_new_deliveries(
-    deliveries: Mapping[str, str], dimensions: Dimensions, output: Output
+    deliveries: Mapping[str, str], tables: Warehouse, output: Output
 ) -> DataFrame:
     """Upsert the deliveries, Parquet paths by name, that ``operaciones`` lacks, and return it.
 
     Each record keeps its valid line that was received last, whatever the order of deliveries.
     Invalid lines go to ``operaciones_rechazadas`` and replace nothing.
     """
-    sales = output.table("operaciones", by_id_range("id_registro"))
-    rejects = output.table("operaciones_rechazadas")
+    sales, rejects = output.sales(), output.table("operaciones_rechazadas")
+    columns = [*SALE_FIELDS, "id_linea", "recibido_en"]
     for lines, marks in _pending(deliveries, "operaciones_crudas", sales):
-        with cached(judge_lines(lines, dimensions)) as judged:
+        with cached(judge_lines(lines, tables.dimensions)) as judged:
             rejects.append(rejected_lines(judged), marks)
-            valid = accepted(judged).select(*SALE_FIELDS, "id_linea", "recibido_en")
+            valid = with_region_for(sales, accepted(judged).select(columns), tables)
             sales.upsert(valid, _last_received, marks)
-    return sales.read()
+    sales.add_columns({name: TABLES["operaciones_crudas"][name] for name in columns[-2:]})
+    return sales.read().select(columns)
 
 
 def merge_sales_changes(
@@ -58,23 +61,36 @@ def merge_sales_changes(
 ) -> DataFrame:
     """Apply the change log to a working copy of the sales, and return the merged table.
 
+    A change counts only if it is later than the one that last wrote or deleted its record, so logs
+    may come late, twice or out of order. ``operaciones_borradas`` remembers the deletes. Only the
+    files that hold a changed record are rewritten.
+
     The report counts records as inserted, updated or deleted by whether they were stored, not by
     what the log calls the change.
     """
-    tables, output = Warehouse(spark, source), Output(spark, out_dir)
-    table = output.working_copy(tables, "operaciones")
-    stored = table.read()
+    output = Output(spark, out_dir)
+    tables = output.before(source)
+    sales = output.working_copy(tables, "operaciones")
+    deleted = output.records("operaciones_borradas")
     deciding = materialize(deciding_changes(tables["operaciones_cambios"]))
-    merged = table.overwrite(merge_changes(stored, deciding))
-
-    replaced = lookup_join(stored, deciding.select("id_registro"), "id_registro", "left_semi")
-    counts = flag_matches(deciding, replaced, "id_registro", "stored").selectExpr(
-        f"count_if({IS_VERSION} AND NOT stored) AS inserted",
-        f"count_if({IS_VERSION} AND stored) AS updated",
-        f"count_if({IS_DELETE} AND stored) AS deleted",
+    written_by = "id_cambio" if "id_cambio" in sales.schema.names else "bigint(NULL) AS id_cambio"
+    found = materialize(sales.find(deciding).selectExpr("id_registro", written_by, FILE))
+    changes = materialize(newer_changes(deciding, found, deleted.find(deciding)))
+
+    # Deletes are noted first, so that after a stop no older change can bring their records back.
+    deletes = changes.where(f"{IS_DELETE} AND NOT is_noted").select("id_registro", "id_cambio")
+    deleted.append(in_id_order(deletes))
+    versions = changes.where(IS_VERSION).select(*SALE_FIELDS, "id_cambio")
+    outdated = lookup_join(found, changes.select("id_registro"), "id_registro", "left_semi")
+    sales.exchange(outdated, with_region_for(sales, versions, tables))
+
+    counts = changes.selectExpr(
+        f"count_if({IS_VERSION} AND NOT is_stored) AS inserted",
+        f"count_if({IS_VERSION} AND is_stored) AS updated",
+        f"count_if({IS_DELETE} AND is_stored) AS deleted",
     )
     output.report("merge_sales_changes", **counts.first().asDict())
-    return merged
+    return sales.read().select(*SALE_FIELDS, "id_cambio")
 
 
 def sales_record_history(
@@ -91,27 +107,31 @@ def refresh_monthly_summary(
     """Build the monthly product totals, then update them from the change log in portions."""
     tables, output = Warehouse(spark, source), Output(spark, out_dir)
     portions = land_deliveries(tables, output, "operaciones_cambios", n_portions)
-    return summarize_new_changes(portions, tables.sales, output)
+    return summarize_new_changes(portions, tables, output)
 
 
 def summarize_new_changes(
-    portions: Mapping[str, str], sales: DataFrame, output: Output
+    portions: Mapping[str, str], tables: Warehouse, output: Output
 ) -> DataFrame:
     """Bring ``resumen_mensual`` up to date with portions of the log, Parquet paths by name.
 
-    ``sales`` are the sales before any change. A portion takes out of the totals what its records
-    contributed so far and puts in their new versions, rewriting only the months this alters.
+    ``tables`` has the sales before any change. A portion takes out of the totals what its records
+    contributed so far, reading only the files that can hold them, and puts in their new versions,
+    rewriting only the months this alters.
     ``cambios_aplicados`` remembers each record's last change, so portions may come in any order.
     """
+    sales = output.records("operaciones_resumidas")
+    if not sales.exists:
+        start_as(sales, tables, "operaciones")
     summary = output.table("resumen_mensual", by_month("month_start"))
     if not summary.exists:
-        summary.overwrite(_monthly_totals(_contribution(sales, +1)))
-    applied = output.table("cambios_aplicados", by_id_range("id_registro"))
+        summary.overwrite(_monthly_totals(_contribution(sales.read(), +1)))
+    applied = output.records("cambios_aplicados")
     pending = _pending(portions, "operaciones_cambios", applied)
     # A portion that a stop left in the summary alone must be finished before any other begins.
     for changes, marks in sorted(pending, key=lambda portion: not summary.has(portion[1])):
-        earlier = applied.read(applied.parts_of(changes)) if applied.exists else changes.limit(0)
-        with cached(_summary_delta(sales, earlier, deciding_changes(changes))) as delta:
+        stored, earlier = (table.find(changes).drop(FILE) for table in (sales, applied))
+        with cached(_summary_delta(stored, earlier, deciding_changes(changes))) as delta:
             summary.upsert(delta, lambda rows: _monthly_totals(rows).where("n_sales > 0"), marks)
         applied.upsert(changes, deciding_changes, marks)
     return summary.read()
@@ -132,12 +152,11 @@ def _last_received(lines: DataFrame) -> DataFrame:
     return latest(lines, "id_registro", ["recibido_en", "id_linea"])
 
 
-def _summary_delta(sales: DataFrame, earlier: DataFrame, incoming: DataFrame) -> DataFrame:
+def _summary_delta(stored: DataFrame, earlier: DataFrame, incoming: DataFrame) -> DataFrame:
     """By how much the ``incoming`` changes move the totals, given those applied ``earlier``."""
     previous = earlier.select("id_registro", F.struct("*").alias("previous"))
     paired = incoming.join(previous, "id_registro", "left")
     newer = paired.where("previous IS NULL OR id_cambio > previous.id_cambio")
-    stored = lookup_join(sales, incoming.select("id_registro"), "id_registro", "left_semi")
     never_changed = lookup_join(stored, earlier.select("id_registro"), "id_registro", "left_anti")
     moves = [
         _contribution(newer.where(IS_VERSION), +1),

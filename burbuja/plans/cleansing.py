@@ -20,8 +20,9 @@ from burbuja.rules.cleansing import (
     with_reject_reason,
 )
 from burbuja.schemas import DIMENSION_KEYS, SALE_FIELDS
+from burbuja.sources.records import RecordTable, in_id_order
 from burbuja.sources.scratch import materialize
-from burbuja.sources.table import Table, by_month
+from burbuja.sources.table import by_month
 from burbuja.sources.warehouse import Dimensions, Output, Source, Warehouse
 
 
@@ -73,7 +74,7 @@ def cleanse_raw_sales(
     lines = tables["operaciones_crudas"]
     judged = materialize(judge_lines(lines, tables.dimensions, date_formats))
     clean, rejects = output.write_all(
-        operaciones=first_lines(judged), operaciones_rechazadas=rejected_lines(judged)
+        operaciones=in_id_order(first_lines(judged)), operaciones_rechazadas=rejected_lines(judged)
     ).values()
     output.report("cleanse_raw_sales", **account_for(lines, clean, rejects))
 
@@ -83,9 +84,12 @@ def cleanse_raw_sales(
 
 
 def first_lines(judged: DataFrame) -> DataFrame:
-    """Each distinct valid sale with its first ``id_linea``, and its lines as ``n_copies``."""
-    copies = accepted(judged).groupBy(SALE_FIELDS)
-    return copies.agg(F.min("id_linea").alias("id_linea"), F.count("*").alias("n_copies"))
+    """Each distinct valid sale with its first line, last time of receipt and number of lines."""
+    return accepted(judged).groupBy(SALE_FIELDS).agg(
+        F.min("id_linea").alias("id_linea"),
+        F.max("recibido_en").alias("recibido_en"),
+        F.count("*").alias("n_copies"),
+    )
 
 
 def account_for(read: DataFrame, loaded: DataFrame, rejected: DataFrame) -> dict[str, int]:
@@ -106,24 +110,25 @@ def cleanse_stored_sales(
 ) -> DataFrame:
     """Replace a working copy of the sales by its distinct valid rows, with a tidy status.
 
-    ``n_copies`` says how many rows of the replaced table each stands for. Invalid rows are added
-    to ``operaciones_rechazadas`` unchanged.
+    ``n_copies`` says how many rows of the replaced table each stands for. The table keeps its
+    other columns, such as the region. Invalid rows are added to ``operaciones_apartadas``.
     """
-    tables, output = Warehouse(spark, source), Output(spark, out_dir)
+    output = Output(spark, out_dir)
+    tables = output.before(source)
     table = output.working_copy(tables, "operaciones")
-    stored = table.read().select(SALE_FIELDS)
+    stored = table.read().drop("n_copies")
     judged = with_reject_reason(stored, tables.dimensions)
     if not fits_broadcast(tables["productos"]):
         # The verdicts are needed twice, and now they cost a shuffle rather than just a scan.
         judged = materialize(judged)
-    rejects = judged.where(F.isnotnull("reject_reason"))
+    rejects = judged.where(F.isnotnull("reject_reason")).select(*SALE_FIELDS, "reject_reason")
     tidied = accepted(judged).withColumn("estado", tidy("estado"))
 
     # The rejects are safe before the table loses them, and are taken once from each version.
-    output.table("operaciones_rechazadas").append(rejects, {"operaciones": table.version})
-    clean = table.overwrite(tidied.groupBy(SALE_FIELDS).agg(F.count("*").alias("n_copies")))
+    output.table("operaciones_apartadas").append(rejects, {"operaciones": table.version})
+    clean = table.overwrite(in_id_order(_distinct_sales(tidied)), table.marks)
     output.report("cleanse_stored_sales", **account_for(stored, clean, rejects))
-    return clean
+    return clean.select(*SALE_FIELDS, "n_copies")
 
 
 def reprocess_date_range(
@@ -136,22 +141,35 @@ def reprocess_date_range(
 ) -> DataFrame:
     """Cleanse a range of dates in a working copy of the sales that is stored by month.
 
-    Returns each month's rows in the source beside its rows and units in the copy afterwards.
+    Returns each month's rows in the source beside its rows and units in the copy afterwards. Sales
+    that ``out_dir`` holds already are cleansed as they lie.
     """
-    tables = Warehouse(spark, source)
-    table = Output(spark, out_dir).working_copy(tables, "operaciones", by_month("fecha"))
-    recleanse(table, tables.dimensions, first_day, last_day)
+    tables, output = Warehouse(spark, source), Output(spark, out_dir)
+    table = output.working_copy(tables, "operaciones", by_month("fecha"))
+    recleanse(table, output.before(source).dimensions, first_day, last_day)
     before = tables.sales.selectExpr("fecha", "1 AS n_before")
     after = table.read().selectExpr("fecha", "1 AS n_after", "cantidad AS units_after")
     months = union_all([before, after]).groupBy(month_start())
     return months.agg(*sums("n_before", "n_after", "units_after"))
 
 
-def recleanse(table: Table, dimensions: Dimensions, first_day: date, last_day: date) -> None:
-    """Keep only distinct valid rows between two dates; other months are not even read."""
-    first_month = first_day.replace(day=1).isoformat()
-    months = [part for part in table.parts if first_month <= part <= last_day.isoformat()]
-    rows = table.read(months)
-    in_range = F.col("fecha").between(first_day, last_day)
-    valid = accepted(with_reject_reason(rows.where(in_range), dimensions)).distinct()
-    table.replace(months, valid.unionByName(rows.where(~in_range)))
+def recleanse(table: RecordTable, dimensions: Dimensions, first_day: date, last_day: date) -> None:
+    """Keep only distinct valid rows between two dates, rewriting no file that has none of them."""
+    in_range = F.coalesce(F.col("fecha").between(first_day, last_day), F.lit(False))
+
+    def cleansed(rows: DataFrame) -> DataFrame:
+        valid = _distinct_sales(accepted(with_reject_reason(rows.where(in_range), dimensions)))
+        return valid.select(rows.columns).union(rows.where(~in_range))
+
+    if table.layout == by_month("fecha"):
+        first_month = first_day.replace(day=1).isoformat()
+        months = [part for part in table.parts if first_month <= part <= last_day.isoformat()]
+        table.replace(months, cleansed(table.read(months)))
+    else:
+        table.rewrite(table.located().where(F.col("fecha").between(first_day, last_day)), cleansed)
+
+
+def _distinct_sales(sales: DataFrame) -> DataFrame:
+    """Each sale once, with its ``n_copies`` and the greatest of their values in other columns."""
+    others = [F.max(c).alias(c) for c in sales.columns if c not in (*SALE_FIELDS, "n_copies")]
+    return sales.groupBy(SALE_FIELDS).agg(*others, F.count("*").alias("n_copies"))

@@ -9,8 +9,8 @@ from burbuja.plans.cleansing import account_for, first_lines
 from burbuja.rules import star
 from burbuja.rules.cleansing import judge_lines, rejected_lines
 from burbuja.rules.geography import split_geography, with_region
-from burbuja.schemas import SALE_FIELDS
 from burbuja.sources.landing import through_geography_csv
+from burbuja.sources.records import in_id_order
 from burbuja.sources.scratch import materialize
 from burbuja.sources.warehouse import Dimensions, Output, Source, Warehouse
 
@@ -26,7 +26,7 @@ def sales_etl(
 
     ``out_dir`` receives the three geography tables, the catalog, the valid sales (each once, with
     its region, first line and number of lines) and the rejected lines. It can then be the source
-    of any report. ``vista_operaciones`` is registered over the written tables.
+    of any report and take further loads. ``vista_operaciones`` is registered, and follows them.
 
     Every table is rebuilt from the inputs and replaced in one step, so after a stop the job is
     simply run again.
@@ -41,10 +41,9 @@ def sales_etl(
     judged = materialize(judge_lines(lines, dimensions, date_formats))
     clean = with_region(first_lines(judged), regions)
     sales, rejects = output.write_all(
-        operaciones=clean.select(*SALE_FIELDS, "id_region", "id_linea", "n_copies"),
-        operaciones_rechazadas=rejected_lines(judged),
+        operaciones=in_id_order(clean), operaciones_rechazadas=rejected_lines(judged)
     ).values()
     output.report("sales_etl", **account_for(lines, sales, rejects))
 
-    star.register_view(star.ordered_view(sales, dimensions), replace=True)
+    star.register_view(Warehouse(spark, output.folder), replace=True)
     return with_region(star.sales_view(sales, dimensions), regions)

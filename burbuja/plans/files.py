@@ -5,56 +5,71 @@ from pyspark.sql import functions as F
 
 from burbuja.functions.measures import money_total, total
 from burbuja.rules.cleansing import typed_sales
-from burbuja.rules.star import NAME_COLUMNS, VIEW_NAME, sales_view
+from burbuja.rules.geography import with_region_for
+from burbuja.rules.star import NAME_COLUMNS, sales_view
+from burbuja.schemas import SALE_FIELDS
 from burbuja.sources import csv_files
-from burbuja.sources.files import Journal, list_paths, unique_name
+from burbuja.sources.files import Journal, list_paths, unique_name, write_text
 from burbuja.sources.landing import land_sales_files
-from burbuja.sources.scratch import materialize
+from burbuja.sources.scratch import cached, materialize
 from burbuja.sources.table import require_mode
 from burbuja.sources.warehouse import Output, Source, Warehouse
 
+EXPORT_FOLDER = "exportacion"
+MANIFEST = "manifest.txt"
+
 
 def load_operations(
     spark: SparkSession, source: Source, out_dir: str | None = None, *, mode: str = "append"
 ) -> DataFrame:
     """Load the archived sales exports into the typed sales table, and return that table."""
     output = Output(spark, out_dir)
-    return load_sales_files(land_sales_files(Warehouse(spark, source), output), output, mode)
+    folder = land_sales_files(Warehouse(spark, source), output)
+    return load_sales_files(folder, output, mode, source)
 
 
-def load_sales_files(folder: str, output: Output, mode: str = "append") -> DataFrame:
+def load_sales_files(
+    folder: str, output: Output, mode: str = "append", source: Source | None = None
+) -> DataFrame:
     """Load the CSV files of a folder into ``operaciones``, each row with its file's name.
 
     Malformed lines go to ``operaciones_malformadas``. Each of the two tables records the files it
     holds, and ``append`` reads only the others, so a restart loads no file twice. ``overwrite``
-    replaces both tables by what the folder holds now.
+    replaces both tables by what the folder holds now. If the sales table keeps regions, they come
+    from the lookup in ``output``, or else from that in ``source``.
     """
     require_mode(mode)
     files = list_paths(output.spark, folder)
-    selections = {
-        "operaciones_malformadas": csv_files.malformed,
-        "operaciones": lambda parsed: typed_sales(csv_files.well_formed(parsed)),
-    }
-    for name, select in selections.items():
-        table = output.table(name)
-        new = [file for file in files if mode == "overwrite" or not table.has({file: 0})]
-        if new or mode == "overwrite" or not table.exists:
-            parsed = csv_files.read_sales_files(output.spark, [files[file] for file in new])
-            write = table.overwrite if mode == "overwrite" else table.append
-            write(select(parsed), dict.fromkeys(new, 0))
-    return output.table("operaciones").read()
+    sales, malformed = output.sales(), output.table("operaciones_malformadas")
+    new = [file for file in files if mode == "overwrite" or not sales.has({file: 0})]
+    if new or mode == "overwrite" or "archivo" not in sales.schema.names:
+        marks, tables = dict.fromkeys(new, 0), output.before(source or output.folder)
+        lines = csv_files.read_sales_files(output.spark, [files[file] for file in new])
+        only_if_malformed = F.expr("if(well_formed, NULL, texto)")
+        with cached(typed_sales(lines).withColumn("texto", only_if_malformed)) as parsed:
+            unusable = csv_files.malformed(parsed)
+            usable = with_region_for(sales, csv_files.well_formed(parsed), tables)
+            if mode == "overwrite":
+                malformed.overwrite(unusable, marks)
+                sales.overwrite(usable, marks)
+            else:
+                set_aside = [file for file in new if malformed.has({file: 0})]
+                malformed.append(unusable.where(~F.col("archivo").isin(set_aside)), marks)
+                sales.append(usable, marks)
+    return sales.read().select("archivo", *SALE_FIELDS)
 
 
 def export_view_files(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Export the view as CSV, one folder per department; returns figures from reading it back.
 
-    A new export replaces the earlier one, as `current_export`, only after its figures and a
-    checksum of all its values have been found equal to the view's.
+    Readers start from ``exportacion/manifest.txt``, which lists the current files relative to
+    itself. A new export replaces the earlier one there only after its figures and a checksum of
+    all its values have been found equal to the view's.
     """
     tables, output = Warehouse(spark, source), Output(spark, out_dir)
     view = sales_view(tables.sales, tables.dimensions)
-    name = unique_name("export")
-    folder = output.path(f"{VIEW_NAME}/{name}")
+    name = f"_files/{unique_name('export')}"
+    folder = output.path(f"{EXPORT_FOLDER}/{name}")
 
     # Each task sorts and writes its own rows, so a large department needs no shuffle to spread.
     in_order = view.withColumn("department", F.col("id_departamento")).sortWithinPartitions(
@@ -62,11 +77,14 @@ def export_view_files(spark: SparkSession, source: Source, out_dir: str | None =
     )
     csv_files.exact_csv_writer(in_order).partitionBy("department").save(folder)
 
-    figures = materialize(_figures(csv_files.read_exact_csv(spark, folder, dict(view.dtypes))))
+    read_back = csv_files.read_exact_csv(spark, folder, dict(view.dtypes))
+    figures = materialize(_figures(read_back))
     both = figures.unionByName(_figures(view)).groupBy(figures.columns).count()
     if not both.where("count != 2").isEmpty():
         raise RuntimeError(f"the files in {folder} differ from the view and were not published")
     _exports(output).add({"folder": name})
+    listing = "".join(f"{file[file.index(name) :]}\n" for file in sorted(read_back.inputFiles()))
+    write_text(spark, output.path(f"{EXPORT_FOLDER}/{MANIFEST}"), listing)
     return figures.drop("checksum")
 
 
@@ -75,11 +93,11 @@ def current_export(output: Output) -> str:
     record = _exports(output).latest
     if record is None:
         raise FileNotFoundError(f"nothing has been exported to {output.folder}")
-    return output.path(f"{VIEW_NAME}/{record['folder']}")
+    return output.path(f"{EXPORT_FOLDER}/{record['folder']}")
 
 
 def _exports(output: Output) -> Journal:
-    return Journal(output.spark, output.path(f"{VIEW_NAME}/_versions"))
+    return Journal(output.spark, output.path(f"{EXPORT_FOLDER}/_versions"))
 
 
 def _figures(view: DataFrame) -> DataFrame:

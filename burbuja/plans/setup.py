@@ -1,5 +1,6 @@
 """Setting up the warehouse as a SQL database, and changing its schema while it is in use."""
 
+import functools
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 
 from burbuja.operators.groups import union_all
 from burbuja.rules.geography import stored_regions, with_region
-from burbuja.rules.star import VIEW_NAME, view_definition
-from burbuja.schemas import SALE, STAR_TABLES, TABLES
+from burbuja.rules.star import VIEW_NAME, named_tables, view_over
+from burbuja.schemas import SALE, STAR_TABLES
+from burbuja.session import side_by_side
 from burbuja.sources.catalog import Database
 from burbuja.sources.warehouse import Output, Source, Warehouse
 
@@ -17,7 +19,7 @@ def create_tables(
     spark: SparkSession, source: Source, out_dir: str | None = None, *, database: str | None = None
 ) -> DataFrame:
     """Create and load the four typed tables; returns each column's type and how full it is."""
-    catalog = _loaded_database(Warehouse(spark, source), Output(spark, out_dir), database)
+    catalog = loaded_database(Warehouse(spark, source), Output(spark, out_dir), database)
     return union_all(describe_columns(catalog.read(name), name) for name in STAR_TABLES)
 
 
@@ -35,10 +37,9 @@ def setup_warehouse(
     was stopped can be started again and loads no row twice. Running a finished setup again fails
     on the view, unless ``replace_view`` is set.
     """
-    catalog = _loaded_database(Warehouse(spark, source), Output(spark, out_dir), database)
+    catalog = loaded_database(Warehouse(spark, source), Output(spark, out_dir), database)
     finished = "id_region" in catalog.read("operaciones").columns
-    definition = view_definition({name: catalog.qualified(name) for name in STAR_TABLES})
-    catalog.create_view(VIEW_NAME, definition, replace=replace_view or not finished)
+    catalog.create_view(VIEW_NAME, view_over(catalog), replace=replace_view or not finished)
     catalog.add_column("operaciones", "id_region", "bigint")
     relations = [*STAR_TABLES, VIEW_NAME]
     described = union_all(describe_columns(catalog.read(name), name) for name in relations)
@@ -83,11 +84,14 @@ def describe_columns(rows: DataFrame, relation: str) -> DataFrame:
     return counted.select(F.lit(relation).alias("relation_name"), F.inline("columns"))
 
 
-def _loaded_database(tables: Warehouse, output: Output, name: str | None) -> Database:
-    catalog = Database(tables.spark, output.folder, name)
-    for table in STAR_TABLES:
-        catalog.create_table(table, TABLES[table])
+def loaded_database(tables: Warehouse, output: Output, name: str | None) -> Database:
+    """The database of a folder, with its four tables loaded from ``tables`` unless they are."""
+    catalog = named_tables(Database(tables.spark, output.folder, name))
+
+    def load(table: str) -> None:
         if not catalog.is_loaded(table):
             catalog.load(table, tables.as_stored(table))
+
+    side_by_side(tables.spark, *(functools.partial(load, table) for table in STAR_TABLES))
     output.report("create_tables", database=catalog.name)
     return catalog

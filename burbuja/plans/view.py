@@ -11,15 +11,14 @@ def operations_view(spark: SparkSession, source: Source) -> DataFrame:
 
     The result is also registered as the temporary view ``vista_operaciones``.
     """
-    tables = Warehouse(spark, source)
-    return star.register_view(star.ordered_view(tables.sales, tables.dimensions), replace=True)
+    return star.register_view(Warehouse(spark, source), replace=True)
 
 
 def create_view(
     spark: SparkSession, source: Source, *, name: str = "vista_ventas", replace: bool = True
 ) -> DataFrame:
     """Register the view's rows for SQL without ordering them, for queries that aggregate."""
-    return star.register_view(project_rename(spark, source), name, replace=replace)
+    return star.register_view(Warehouse(spark, source), name, ordered=False, replace=replace)
 
 
 def project_rename(spark: SparkSession, source: Source) -> DataFrame:

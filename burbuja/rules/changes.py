@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from burbuja.functions.measures import or_zero
 from burbuja.operators.groups import latest, union_all
-from burbuja.operators.joins import lookup_join
 from burbuja.operators.ordered import SEGMENT, with_segments
 from burbuja.schemas import SALE_FIELDS
 
@@ -23,14 +22,25 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
     return changes.where(F.isnotnull("id_registro")).distinct()
 
 
-def merge_changes(sales: DataFrame, deciding: DataFrame) -> DataFrame:
-    """Replace all stored rows of each changed record by its last version, or by none.
+def newer_changes(deciding: DataFrame, stored: DataFrame, deleted: DataFrame) -> DataFrame:
+    """The ``deciding`` changes that no later one has overtaken, and whether each ``is_stored``.
 
-    The result has ``id_cambio``, the change a row came from, beside the seven fields.
+    ``stored`` and ``deleted`` have records with the ``id_cambio`` that last wrote or removed them.
+    A delete that ``is_noted`` already still counts while its record is stored, as after a stop.
     """
-    untouched = lookup_join(sales, deciding.select("id_registro"), "id_registro", "left_anti")
-    merged = union_all([untouched, deciding.where(IS_VERSION)])
-    return merged.select(*SALE_FIELDS, "id_cambio")
+    history = union_all(
+        [
+            stored.selectExpr("id_registro", "id_cambio AS written_by", "true AS is_stored"),
+            deleted.selectExpr("id_registro", "id_cambio AS deleted_by"),
+        ]
+    )
+    last = history.groupBy("id_registro").agg(*(F.max(c).alias(c) for c in history.columns[1:]))
+    compared = deciding.join(last, "id_registro", "left").where(
+        "(id_cambio <= written_by OR id_cambio < deleted_by) IS NOT TRUE"
+    )
+    return compared.selectExpr(
+        *deciding.columns, "is_stored IS TRUE AS is_stored", "id_cambio <=> deleted_by AS is_noted"
+    )
 
 
 def record_versions(changes: DataFrame) -> DataFrame:

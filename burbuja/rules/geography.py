@@ -9,6 +9,8 @@ from burbuja.functions.parsing import parse_integer
 from burbuja.functions.text import tidy
 from burbuja.operators.groups import union_all
 from burbuja.operators.joins import lookup_join
+from burbuja.sources.table import Table
+from burbuja.sources.warehouse import Warehouse
 
 # No country has nearly this many departments, so a value for each can be collected.
 MAX_DEPARTMENTS = 100_000
@@ -113,3 +115,10 @@ def with_region(sales: DataFrame, regions: DataFrame) -> DataFrame:
     """Set ``id_region`` from a lookup with one row per department; null where it has none."""
     bare = sales.drop("id_region")
     return lookup_join(bare, regions, "id_departamento", "left").select(*bare.columns, "id_region")
+
+
+def with_region_for(table: Table, sales: DataFrame, tables: Warehouse) -> DataFrame:
+    """Sales on their way into a table: with their stored regions, if that table keeps regions."""
+    if "id_region" not in table.schema.names:
+        return sales
+    return with_region(sales, stored_regions(tables["departamento_region"]))

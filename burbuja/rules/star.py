@@ -7,15 +7,17 @@ current one. `burbuja.quality.view` measures these effects.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from burbuja.functions.measures import MONEY
 from burbuja.functions.text import whole_match
-from burbuja.operators.joins import lookup_join
+from burbuja.operators.joins import lookup_join, measured
 from burbuja.rules.geography import stored_regions, with_region
-from burbuja.schemas import DIMENSION_KEYS
+from burbuja.schemas import DIMENSION_KEYS, STAR_TABLES, TABLES
+from burbuja.sources.catalog import Database
 from burbuja.sources.files import place_in_file
+from burbuja.sources.sql_names import quoted
 from burbuja.sources.warehouse import Dimensions, Warehouse
 
 VIEW_NAME = "vista_operaciones"
@@ -41,6 +43,7 @@ MEASURES = ["n_sales", "units", "revenue"]
 STATUSES = {"F": "invoiced", "P": "pending", "A": "cancelled", "D": "returned"}
 
 _ORDER = [*NAME_COLUMNS, "id_registro"]
+_UNMATCHED_FLAGS = ["no_department", "no_municipality", "no_product"]
 
 
 def with_department(sales: DataFrame, departments: DataFrame) -> DataFrame:
@@ -84,13 +87,40 @@ def ordered_view(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     return sales_view(placed, dimensions).orderBy(*map(F.asc_nulls_last, _ORDER), "_place")
 
 
-def register_view(rows: DataFrame, name: str = VIEW_NAME, *, replace: bool = False) -> DataFrame:
-    """Make rows available to SQL under a name; a taken name is an error without ``replace``."""
-    if replace:
-        rows.createOrReplaceTempView(name)
+def register_view(
+    tables: Warehouse, name: str = VIEW_NAME, *, ordered: bool = True, replace: bool = False
+) -> DataFrame:
+    """Make the view available to SQL under a name; a taken name is an error without ``replace``.
+
+    Over the published tables of one folder, the name shows their current rows whenever it is used.
+    """
+    spark, published = tables.spark, [tables.published(table) for table in STAR_TABLES]
+    folders = {table and table.path.rpartition("/")[0] for table in published}
+    if all(published) and len(folders) == 1:
+        definition = view_over(named_tables(Database(spark, *folders)), ordered=ordered)
+        spark.sql(f"CREATE {'OR REPLACE' * replace} TEMP VIEW {quoted(name)} AS {definition}")
     else:
-        rows.createTempView(name)
-    return rows.sparkSession.table(name)
+        rows = (ordered_view if ordered else sales_view)(tables.sales, tables.dimensions)
+        (rows.createOrReplaceTempView if replace else rows.createTempView)(name)
+    return spark.table(name)
+
+
+def named_tables(catalog: Database) -> Database:
+    """The database, once it has names for the view's four tables."""
+    for table in STAR_TABLES:
+        catalog.create_table(table, TABLES[table])
+    return catalog
+
+
+def define_view(catalog: Database) -> None:
+    """Store the view in a database that has its tables, unless it is there."""
+    if not catalog.has(VIEW_NAME):
+        catalog.create_view(VIEW_NAME, view_over(catalog))
+
+
+def view_over(catalog: Database, *, ordered: bool = True) -> str:
+    """The `view_definition` over a database's tables."""
+    return view_definition({t: catalog.qualified(t) for t in STAR_TABLES}, ordered=ordered)
 
 
 def view_definition(relations: Mapping[str, str], *, ordered: bool = True) -> str:
@@ -113,6 +143,34 @@ def view_definition(relations: Mapping[str, str], *, ordered: bool = True) -> st
     )
 
 
+def view_lookups(dimensions: Dimensions) -> Dimensions:
+    """The dimensions as `outer_view` needs them, with one row of each id marked as the first."""
+    lookups = []
+    for rows, key, name in zip(dimensions, DIMENSION_KEYS.values(), NAME_COLUMNS):
+        is_first = F.row_number().over(Window.partitionBy(key).orderBy("nombre")) == 1
+        price = ["precio"] if "precio" in rows.columns else []
+        columns = F.col("nombre").alias(name), *price, is_first.alias(f"_first_{name}")
+        lookups.append(measured(rows.dropna(subset=key).select(key, *columns)))
+    return Dimensions(*lookups)
+
+
+def outer_view(sales: DataFrame, lookups: Dimensions) -> DataFrame:
+    """The sales left-joined to their `view_lookups`, for `split_outer_view`."""
+    for lookup, key in zip(lookups, DIMENSION_KEYS.values()):
+        sales = lookup_join(sales, lookup, key, "left")
+    return sales
+
+
+def split_outer_view(joined: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the view, and each sale that misses it with a flag for each of its three ids."""
+    firsts = [F.col(f"_first_{name}") for name in NAME_COLUMNS]
+    flagged = joined.withColumns(dict(zip(_UNMATCHED_FLAGS, map(F.isnull, firsts))))
+    is_unmatched = F.greatest(*_UNMATCHED_FLAGS)
+    unmatched = flagged.where(is_unmatched & F.least(*firsts, F.lit(True)))
+    view = with_amount(flagged.where(~is_unmatched)).select(VIEW_COLUMNS)
+    return view, unmatched.select(*TABLES["operaciones"], *_UNMATCHED_FLAGS)
+
+
 def view_measures(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """One row per sale that reaches the view, with the `MEASURES` of the view rows it makes.
 

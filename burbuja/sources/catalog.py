@@ -1,76 +1,63 @@
 """Named tables and views in the session's SQL catalog, for users who query by SQL."""
 
-import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from burbuja.schemas import ddl
-from burbuja.sources.files import hadoop_path, unique_name
+from burbuja.sources.sql_names import database_name, quoted, update_sql_table
 from burbuja.sources.table import require_columns, require_mode
+from burbuja.sources.warehouse import Output
 
 
 class Database:
-    """A catalog database of external Parquet tables under one location, created if absent.
+    """SQL names for the published tables in one folder, in a database that is created if absent.
 
-    Without a ``name``, one is derived from the location, so the same location always means the
-    same database. Definitions outlive the session only if it has a metastore.
+    A name follows its table, whichever job writes to it; SQL should only read it. The same location
+    always means the same database. Definitions outlive the session only if it has a metastore.
     """
 
     def __init__(self, spark: SparkSession, location: str, name: str | None = None):
         self.spark = spark
-        self.location = location
-        self.name = name or f"ventas_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.name)} LOCATION ?", [location])
+        self.output = Output(spark, location)
+        self.name = database_name(spark, self.output.folder, name)
+        creation = f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION ?"
+        spark.sql(creation, [self.output.folder])
 
     def qualified(self, relation: str) -> str:
         """The name under which SQL finds a table or view of this database."""
-        return f"{_quoted(self.name)}.{_quoted(relation)}"
+        return quoted(self.name, relation)
+
+    def has(self, relation: str) -> bool:
+        """Whether the database has a table or view of this name."""
+        return self.spark.catalog.tableExists(self.qualified(relation))
 
     def read(self, relation: str) -> DataFrame:
         """The rows of a table or view."""
         return self.spark.table(self.qualified(relation))
 
     def create_table(self, table: str, columns: Mapping[str, str]) -> None:
-        """Create an empty typed table, unless it exists."""
-        if self.spark.catalog.tableExists(self.qualified(table)):
-            return
-        file_system, folder = hadoop_path(self.spark, self._new_folder(table))
-        file_system.mkdirs(folder)
-        self.spark.sql(
-            f"CREATE TABLE {self.qualified(table)} ({ddl(columns)}) USING parquet LOCATION ?",
-            [folder.toString()],
-        )
+        """Give a table of the folder its name, first creating it empty if there is none."""
+        stored = self.output.table(table)
+        if not stored.exists:
+            stored.add_columns(columns)
+        update_sql_table(stored, create=True)
 
     def is_loaded(self, table: str) -> bool:
         """Whether anything has been loaded into a table."""
-        return bool(self.read(table).inputFiles())
+        return bool(self.output.table(table).parts)
 
     def load(self, table: str, rows: DataFrame, mode: str = "overwrite") -> None:
         """Append rows, or replace the table's rows in one step; other columns are refused."""
         require_mode(mode)
-        require_columns(rows, self.read(table).dtypes, table)
-        if mode == "append":
-            rows.write.insertInto(self.qualified(table))
-        else:
-            folder = self._new_folder(table)
-            rows.write.parquet(folder)
-            self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION ?", [folder])
+        stored = self.output.table(table)
+        require_columns(rows, stored.read([]).dtypes, table)
+        (stored.append if mode == "append" else stored.overwrite)(rows)
 
     def add_column(self, table: str, column: str, kind: str) -> None:
         """Add a last, nullable column unless it is there. Stored files are not rewritten."""
-        if column not in self.read(table).columns:
-            added = f"{_quoted(column)} {kind}"
-            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD COLUMNS ({added})")
+        self.output.table(table).add_columns({column: kind})
 
     def create_view(self, view: str, query: str, *, replace: bool = False) -> None:
         """Store a query under a name; a taken name is an error without ``replace``."""
         verb = "CREATE OR REPLACE" if replace else "CREATE"
         self.spark.sql(f"{verb} VIEW {self.qualified(view)} AS {query}")
-
-    def _new_folder(self, table: str) -> str:
-        return f"{self.location}/{table}/{unique_name('load')}"
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"

@@ -1,8 +1,10 @@
 """Folder listings and small JSON records, on any file system the Spark session can reach."""
 
+import bisect
 import json
 import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +32,26 @@ def list_paths(spark: SparkSession, folder: str) -> dict[str, str]:
     return {name: f"{folder}/{name}" for name in names if not name.startswith(("_", "."))}
 
 
+def file_stamps(rows: DataFrame) -> dict[str, list[int]]:
+    """The length and time of change of each file that rows are read from, by path."""
+    stamps = {}
+    for path in map(unquote, rows.inputFiles()):
+        file_system, location = hadoop_path(rows.sparkSession, path)
+        status = file_system.getFileStatus(location)
+        stamps[path] = [status.getLen(), status.getModificationTime()]
+    return stamps
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a short text the contents of a file."""
+    file_system, location = hadoop_path(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
 def no_wildcards(path: str) -> str:
     """Escape a path for Spark's readers, which would take some characters as a pattern."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
@@ -56,26 +78,36 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self.folder = folder
-        names = list(list_paths(spark, folder))
-        self.number = int(names[-1].removesuffix(".json")) if names else 0
-        self.latest = self._read(names[-1]) if names else None
+        self.number = self._count()
+        self.latest = self._read(self.number) if self.number else None
 
     def add(self, record: dict) -> None:
         """Append a record; fails if someone else has added one since this journal was opened."""
         file_system, draft = hadoop_path(self._spark, f"{self.folder}/{unique_name('_draft')}")
-        _, final = hadoop_path(self._spark, f"{self.folder}/{self.number + 1:010d}.json")
-        stream = file_system.create(draft, False)
-        try:
-            stream.write(json.dumps(record, indent=1).encode())
-        finally:
-            stream.close()
+        _, final = self._location(self.number + 1)
+        write_text(self._spark, draft.toString(), json.dumps(record))
         if file_system.exists(final) or not file_system.rename(draft, final):
             raise RuntimeError(f"another run is writing to {self.folder}")
         self.number += 1
         self.latest = record
 
-    def _read(self, name: str) -> dict:
-        file_system, location = hadoop_path(self._spark, f"{self.folder}/{name}")
+    def _location(self, number: int):
+        return hadoop_path(self._spark, f"{self.folder}/{number:010d}.json")
+
+    def _count(self) -> int:
+        """Numbers have no gaps, so bisection finds the last without listing them all."""
+
+        def is_missing(number: int) -> bool:
+            file_system, location = self._location(number)
+            return not file_system.exists(location)
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
+    def _read(self, number: int) -> dict:
+        file_system, location = self._location(number)
         stream = file_system.open(location)
         try:
             return json.loads(stream.readAllBytes())

@@ -4,19 +4,24 @@ The loaders work on landing folders. These functions fill such a folder from a t
 archives the feed, row for row, so that history takes the same path as new data.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from burbuja.operators.joins import estimated_bytes
 from burbuja.schemas import TABLES, ddl
 from burbuja.sources.csv_files import ENCODINGS, SEPARATORS, exact_csv_writer, read_exact_csv
-from burbuja.sources.files import list_paths, unique_name
+from burbuja.sources.files import Journal, file_stamps, list_paths, no_wildcards, unique_name
 from burbuja.sources.warehouse import Output, Warehouse
 
 DIALECTS = [(encoding, separator) for encoding in ENCODINGS for separator in SEPARATORS]
+MAX_BATCH_BYTES = 2**36
 
 # Readers take one CR before the LF as part of the line end, which keeps a CR that ends the text.
 _LINE_END = "\r\n"
 _LINES_PER_PART = 50_000
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def through_geography_csv(tables: Warehouse, output: Output) -> DataFrame:
@@ -48,12 +53,23 @@ def land_geography_files(tables: Warehouse, output: Output) -> dict[tuple[str, s
 
 
 def land_sales_files(tables: Warehouse, output: Output) -> str:
-    """Restore the exports of ``operaciones_csv`` into a folder, large ones in several parts."""
-    folder = _new_folder(output, "operaciones_csv")
-    lines = tables["operaciones_csv"].selectExpr("*", f"id_renglon div {_LINES_PER_PART} AS part")
+    """Restore the exports of ``operaciones_csv`` into a folder, large ones in several parts.
+
+    If the archive's files are as they were last time, the folder of that time is taken.
+    """
+    feed = "operaciones_csv"
+    ledger, stamps = _ledger(output, feed), _stamps(tables, feed)
+    if stamps and ledger.latest and ledger.latest["files"] == stamps:
+        return f"{_root(output, feed)}/{ledger.latest['lot']}"
+    folder = _new_folder(output, feed)
+    lines = tables[feed].selectExpr("*", f"id_renglon div {_LINES_PER_PART} AS part")
     parts = lines.hint("rebalance", "archivo", "part")
     in_order = parts.sortWithinPartitions("archivo", "id_renglon")
-    in_order.select("archivo", "texto").write.partitionBy("archivo").text(folder, lineSep=_LINE_END)
+    # Readers drop this mark from the start of a file, so a line that has one is never put there.
+    guard = F.when(F.col("texto").startswith(_BYTE_ORDER_MARK), _LINE_END).otherwise("")
+    guarded = in_order.select("archivo", F.concat(guard, "texto"))
+    guarded.write.partitionBy("archivo").text(folder, lineSep=_LINE_END)
+    ledger.add({"lot": folder.rpartition("/")[2], "files": stamps})
     return folder
 
 
@@ -64,14 +80,25 @@ def land_deliveries(
 
     Rows that an earlier run has landed are not landed again. So a restarted job finds the
     deliveries it was working on, and if the table has grown, the new rows arrive as new ones.
+
+    A ledger names the table's files that have been landed, and only other files are read. Rows
+    are compared instead where the ledger cannot tell: if a landed file was changed or removed, if
+    a run stopped before its entry, or if the table is a DataFrame.
     """
     spark, root = output.spark, _root(output, feed)
-    rows = tables[feed]
-    if list_paths(spark, root):
+    ledger, stamps = _ledger(output, feed), _stamps(tables, feed)
+    landed = ledger.latest or {"lots": [], "files": {}}
+    lots, rows = list(list_paths(spark, root)), tables[feed]
+    is_intact = all(stamps.get(path) == stamp for path, stamp in landed["files"].items())
+    if stamps and is_intact and landed["lots"] == lots:
+        new = [no_wildcards(path) for path in stamps if path not in landed["files"]]
+        rows = spark.read.schema(rows.schema).parquet(*new) if new else None
+    elif lots:
         rows = rows.exceptAll(_landed(output, feed))
-    delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(n_deliveries))
-    dealt = rows.withColumn("delivery", delivery)
-    dealt.write.partitionBy("delivery").parquet(_new_folder(output, feed))
+    if rows is not None:
+        dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), F.lit(n_deliveries)))
+        dealt.write.partitionBy("delivery").parquet(_new_folder(output, feed))
+        ledger.add({"lots": list(list_paths(spark, root)), "files": stamps})
     return {
         f"{lot}/{name}": path
         for lot, folder in list_paths(spark, root).items()
@@ -80,16 +107,28 @@ def land_deliveries(
 
 
 def replay_as_stream(tables: Warehouse, output: Output, feed: str, n_batches: int) -> DataFrame:
-    """A stream that delivers a table's rows in about ``n_batches`` batches."""
+    """A table's rows as a stream of about ``n_batches``, or more to stay in `MAX_BATCH_BYTES`."""
     land_deliveries(tables, output, feed, n_batches)
-    n_files = len(_landed(output, feed).inputFiles())
+    # Files are not cut, so without a little room a batch would often leave its last one behind.
+    even_share = math.ceil(1.1 * estimated_bytes(_landed(output, feed)) / n_batches)
     return (
         output.spark.readStream.schema(ddl(TABLES[feed]))
-        .option("maxFilesPerTrigger", max(1, n_files // n_batches))
+        .option("maxBytesPerTrigger", min(max(even_share, 1), MAX_BATCH_BYTES))
         .parquet(_root(output, feed), recursiveFileLookup=True)
     )
 
 
+def _ledger(output: Output, feed: str) -> Journal:
+    return Journal(output.spark, output.path(f"_landed/{feed}"))
+
+
+def _stamps(tables: Warehouse, feed: str) -> dict[str, list[int]]:
+    """The table's files, if each of them can be read alone; folder names may hold a column."""
+    stamps = file_stamps(tables[feed]) if tables.paths(feed) else {}
+    in_names = any(f"/{column}=" in path for path in stamps for column in TABLES[feed])
+    return {} if in_names else stamps
+
+
 def _landed(output: Output, feed: str) -> DataFrame:
     reader = output.spark.read.schema(ddl(TABLES[feed]))
     return reader.parquet(_root(output, feed), recursiveFileLookup=True)

@@ -7,15 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from burbuja.schemas import ddl
 from burbuja.session import no_rows
-from burbuja.sources.files import Journal, list_paths, qualified_path, unique_name
+from burbuja.sources.files import (
+    Journal,
+    hadoop_path,
+    list_paths,
+    no_wildcards,
+    qualified_path,
+    unique_name,
+)
 
 Marks = Mapping[str, int]
 # A SQL expression for the label of the part that a row belongs to.
 Layout = str
+# For the label of each part, the folders or single files that hold its rows.
+Folders = dict[str, list[str]]
+
+# The most rows in a file, unless ``spark.sql.files.maxRecordsPerFile`` says otherwise.
+ROWS_PER_FILE = 8_000_000
+MAX_SMALL_WRITES = 16
 
 _PART = "part"
 _WHOLE = "all"
+_SMALL_WRITE_BYTES = 2**27
 # A part can have this many writers before it is large enough for Spark to split it further.
 _WRITERS_PER_PART = 16
 
@@ -35,14 +50,6 @@ def by_hash(expression: str, n_parts: int) -> Layout:
     return f"string(pmod(xxhash64({expression}), {n_parts}))"
 
 
-def by_id_range(column: str, range_bits: int = 22, n_parts: int = 1021) -> Layout:
-    """Runs of consecutive ids, dealt over at most ``n_parts`` parts.
-
-    Ids that arrive together tend to be close, so an upsert rewrites few of the parts.
-    """
-    return by_hash(f"shiftright({column}, {range_bits})", n_parts)
-
-
 class Table:
     """A table whose every write goes to new folders and is then published in one step.
 
@@ -54,16 +61,24 @@ class Table:
     They are published with the rows, which lets a restarted job ask what is already there.
 
     With a ``layout``, which the first write fixes, parts of the table can be read and replaced one
-    by one. A table takes one writer at a time.
+    by one. Whenever `MAX_SMALL_WRITES` small writes have piled up, they are merged into one. A
+    table takes one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout | None = None,
+        on_publish: Callable[["Table"], None] | None = None,
+    ):
         self.spark = spark
-        self.path = path
-        self._versions = Journal(spark, f"{path}/_versions")
-        self._layout = self._versions.latest["layout"] if self.exists else layout
-        if layout not in (None, self._layout):
-            raise ValueError(f"{path} is laid out by {self._layout}, not by {layout}")
+        self.path = qualified_path(spark, path)
+        self._versions = Journal(spark, f"{self.path}/_versions")
+        self._on_publish = on_publish
+        self.layout = self._versions.latest["layout"] if self.exists else layout
+        if layout not in (None, self.layout):
+            raise ValueError(f"{path} is laid out by {self.layout}, not by {layout}")
 
     @property
     def version(self) -> int:
@@ -80,31 +95,44 @@ class Table:
         """The labels of the parts that hold rows."""
         return sorted(self._current("folders"))
 
+    @property
+    def paths(self) -> list[str]:
+        """The folders and files that hold the current rows."""
+        return [self._path_of(name) for name in self._names()]
+
+    @property
+    def schema(self) -> StructType:
+        """The current columns; none before the first write."""
+        return StructType.fromJson(self._current("schema")) if self.exists else StructType()
+
+    @property
+    def marks(self) -> Marks:
+        """The inputs that the published writes took in."""
+        return self._current("marks")
+
     def has(self, marks: Marks) -> bool:
         """Whether the published writes cover all these inputs."""
-        published = self._current("marks")
-        return all(published.get(name, -1) >= number for name, number in marks.items())
+        return all(self.marks.get(name, -1) >= number for name, number in marks.items())
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of the whole table or of some parts."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        folders = self._current("folders")
-        chosen = folders if parts is None else parts
-        names = [name for part in chosen for name in folders.get(part, [])]
-        paths = [name if urlparse(name).scheme else f"{self.path}/{name}" for name in names]
-        schema = StructType.fromJson(self._current("schema"))
-        if not paths:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._scan(self._names(parts))
 
-    def start_from(self, path: str, rows: DataFrame) -> None:
-        """Publish Parquet files that lie elsewhere, and hold ``rows``, without copying them."""
-        self._publish(rows, {_WHOLE: [qualified_path(self.spark, path)]}, {})
+    def start_from(self, paths: Iterable[str], schema: StructType) -> None:
+        """Publish Parquet files that lie elsewhere, without copying them."""
+        self._publish(schema, {_WHOLE: [qualified_path(self.spark, path) for path in paths]}, {})
+
+    def add_columns(self, columns: Mapping[str, str]) -> None:
+        """Add the columns that the table lacks. Stored rows stay, and read them as null."""
+        if new := {name: kind for name, kind in columns.items() if name not in self.schema.names}:
+            wider = StructType([*self.schema, *StructType.fromDDL(ddl(new))])
+            self._publish(wider, self._current("folders"), self.marks)
 
     def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Replace all rows and marks, and return the rows as stored."""
-        self._publish(rows, self._write(rows), marks or {})
+        self._publish(rows.schema, self._write(rows), marks or {})
         return self.read()
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
@@ -113,15 +141,9 @@ class Table:
 
     def replace(self, parts: Iterable[str], rows: DataFrame, marks: Marks | None = None) -> None:
         """Drop some parts and add rows in one step, unless the marks are already published."""
-        if marks and self.has(marks):
-            return
-        if self.exists:
-            require_columns(rows, self.read([]).dtypes, self.path)
         dropped = set(parts)
-        folders = {k: v for k, v in self._current("folders").items() if k not in dropped}
-        for part, written in self._write(rows).items():
-            folders[part] = folders.get(part, []) + written
-        self._publish(rows, folders, {**self._current("marks"), **(marks or {})})
+        kept = {k: v for k, v in self._current("folders").items() if k not in dropped}
+        self._add_to(kept, rows, marks)
 
     def upsert(
         self,
@@ -138,9 +160,9 @@ class Table:
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The labels of the parts that ``rows`` fall in; the layout bounds how many there are."""
-        if self._layout is None:
+        if self.layout is None:
             return self.parts
-        return [label for (label,) in rows.selectExpr(self._layout).distinct().collect()]
+        return [label for (label,) in rows.selectExpr(self.layout).distinct().collect()]
 
     def compact(self) -> None:
         """Rewrite each part that appends have spread over several folders into one."""
@@ -149,37 +171,90 @@ class Table:
             self.replace(scattered, self.read(scattered))
 
     def unused_folders(self) -> list[str]:
-        """The folders of earlier versions and of unpublished writes, a running one included."""
-        used = {name for names in self._current("folders").values() for name in names}
-        partly_used = {name.partition("/")[0] for name in used} - used
-        present = {}
-        for name, path in list_paths(self.spark, self.path).items():
-            if name in partly_used:
-                present |= {f"{name}/{k}": v for k, v in list_paths(self.spark, path).items()}
-            else:
-                present[name] = path
-        return [path for name, path in present.items() if name not in used]
+        """The folders and files of earlier versions and of unpublished writes, running ones too."""
+        used = set(self.paths)
+        partly_used = {path.rsplit("/", up)[0] for path in used for up in (1, 2)}
+        unused, folders = [], [self.path]
+        while folders:
+            for path in list_paths(self.spark, folders.pop()).values():
+                if path not in used:
+                    (folders if path in partly_used else unused).append(path)
+        return unused
 
     def _current(self, field: str) -> dict:
         return self._versions.latest[field] if self.exists else {}
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+    def _names(self, parts: Iterable[str] | None = None) -> list[str]:
+        folders = self._current("folders")
+        return [n for part in (folders if parts is None else parts) for n in folders.get(part, [])]
+
+    def _path_of(self, name: str) -> str:
+        return name if urlparse(name).scheme else f"{self.path}/{name}"
+
+    def _scan(self, names: Iterable[str], schema: StructType | None = None) -> DataFrame:
+        paths = [no_wildcards(self._path_of(name)) for name in sorted(names)]
+        if not paths:
+            return no_rows(self.spark, schema or self.schema)
+        return self.spark.read.schema(schema or self.schema).parquet(*paths)
+
+    def _add_to(self, kept: Folders, rows: DataFrame, marks: Marks | None) -> None:
+        if marks and self.has(marks):
+            return
+        schema = self._schema_with(rows) if self.exists else rows.schema
+        folders = {part: names for part, names in kept.items() if names}
+        for part, written in self._write(rows).items():
+            folders[part] = folders.get(part, []) + written
+        self._publish(schema, folders, {**self.marks, **(marks or {})})
+        self._merge_small_writes()
+
+    def _merge_small_writes(self) -> None:
+        def is_small(write: str) -> bool:
+            file_system, location = hadoop_path(self.spark, self._path_of(write))
+            return file_system.getContentSummary(location).getLength() < _SMALL_WRITE_BYTES
+
+        own = {name.partition("/")[0] for name in self._names() if not urlparse(name).scheme}
+        latest = sorted(own, key=lambda write: int(write[1:].partition("_")[0]))[-MAX_SMALL_WRITES:]
+        if len(own) > MAX_SMALL_WRITES and all(map(is_small, latest)):
+            merged = {name for name in self._names() if name.partition("/")[0] in latest}
+            folders = self._current("folders").items()
+            kept = {part: [name for name in names if name not in merged] for part, names in folders}
+            self._add_to(kept, self._gathered(self._scan(merged)), None)
+
+    def _schema_with(self, rows: DataFrame) -> StructType:
+        """The columns that the table has once it holds ``rows`` too."""
+        require_columns(rows, self.read([]).dtypes, self.path)
+        return self.schema
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows of many small files, arranged for writing as few."""
+        return rows.hint("rebalance")
+
+    def _details(self, folders: Folders) -> dict:
+        """What else the record of a version holds."""
+        return {}
+
+    def _write(self, rows: DataFrame, *, split_files: bool = True) -> Folders:
         name = unique_name(f"v{self.version + 1}")
         target = f"{self.path}/{name}"
-        if self._layout is None:
-            rows.write.parquet(target)
+        chosen = int(self.spark.conf.get("spark.sql.files.maxRecordsPerFile"))
+        limit = {"maxRecordsPerFile": (chosen or ROWS_PER_FILE) if split_files else 0}
+        if self.layout is None:
+            rows.write.options(**limit).parquet(target)
             return {_WHOLE: [name]}
         # Rebalancing gathers small parts into few files and splits large ones over many tasks.
         salt = F.spark_partition_id() % _WRITERS_PER_PART
-        labelled = rows.withColumns({_PART: F.expr(self._layout), "_salt": salt})
+        labelled = rows.withColumns({_PART: F.expr(self.layout), "_salt": salt})
         gathered = labelled.hint("rebalance", _PART, "_salt").drop("_salt")
-        gathered.write.partitionBy(_PART).parquet(target)
+        gathered.write.options(**limit).partitionBy(_PART).parquet(target)
         children = list_paths(self.spark, target)
         return {child.removeprefix(f"{_PART}="): [f"{name}/{child}"] for child in children}
 
-    def _publish(self, rows: DataFrame, folders: dict, marks: Marks) -> None:
-        form = {"schema": rows.schema.jsonValue(), "layout": self._layout}
-        self._versions.add({**form, "folders": folders, "marks": dict(marks)})
+    def _publish(self, schema: StructType, folders: Folders, marks: Marks) -> None:
+        form = {"schema": schema.toNullable().jsonValue(), "layout": self.layout}
+        contents = {"folders": folders, "marks": dict(marks), **self._details(folders)}
+        self._versions.add(form | contents)
+        if self._on_publish:
+            self._on_publish(self)
 
 
 def require_columns(rows: DataFrame, expected: Iterable[tuple[str, str]], table: str) -> None:

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from burbuja.schemas import TABLES, ddl
 from burbuja.session import side_by_side
 from burbuja.sources.files import Journal, hadoop_path, qualified_path
+from burbuja.sources.records import RecordTable
 from burbuja.sources.scratch import scratch_path
+from burbuja.sources.sql_names import update_sql_table
 from burbuja.sources.table import Layout, Table, require_columns
 
 logger = logging.getLogger(__name__)
@@ -31,12 +33,13 @@ class Warehouse:
 
     ``source`` is a mapping of table names to DataFrames, or a folder. In a folder, a table is
     either ``<name>.parquet`` or a `Table` called ``<name>``, so one job can read what another
-    wrote.
+    wrote. A table that has been loaded in the folder ``own`` is taken from there instead.
     """
 
-    def __init__(self, spark: SparkSession, source: Source):
+    def __init__(self, spark: SparkSession, source: Source, own: str | None = None):
         self.spark = spark
         self._source = source
+        self._own = own
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -56,17 +59,29 @@ class Warehouse:
 
     def as_stored(self, name: str) -> DataFrame:
         """A table with the columns and types it really has, whatever they are."""
+        if table := self.published(name):
+            return table.read()
         if isinstance(self._source, Mapping):
             return self._source[name]
-        if path := self.parquet_path(name):
+        if path := self._parquet_path(name):
             return self.spark.read.parquet(path)
+        raise FileNotFoundError(f"{self._source} has neither {name}.parquet nor a table {name}")
+
+    def published(self, name: str) -> Table | None:
+        """The `Table` behind a name, if it is one."""
+        if self._own and (table := Table(self.spark, f"{self._own}/{name}")).parts:
+            return table
+        if isinstance(self._source, Mapping) or self._parquet_path(name):
+            return None
         table = Table(self.spark, f"{self._source}/{name}")
-        if not table.exists:
-            raise FileNotFoundError(f"{self._source} has neither {name}.parquet nor a table {name}")
-        return table.read()
+        return table if table.exists else None
 
-    def parquet_path(self, name: str) -> str | None:
-        """Where a table lies, if it is plain Parquet."""
+    def paths(self, name: str) -> list[str]:
+        """Where a table's Parquet files lie; nowhere if it was given as a DataFrame."""
+        table = self.published(name)
+        return table.paths if table else list(filter(None, [self._parquet_path(name)]))
+
+    def _parquet_path(self, name: str) -> str | None:
         if isinstance(self._source, Mapping):
             return None
         path = f"{self._source}/{name}.parquet"
@@ -75,7 +90,7 @@ class Warehouse:
 
     def _open(self, name: str) -> DataFrame:
         columns = TABLES[name]
-        if path := self.parquet_path(name):
+        if (path := self._parquet_path(name)) and not self.published(name):
             return self.spark.read.schema(ddl(columns)).parquet(path)
         declared = self.as_stored(name).select(*columns)
         require_columns(declared, columns.items(), name)
@@ -98,7 +113,20 @@ class Output:
 
     def table(self, name: str, layout: Layout | None = None) -> Table:
         """A table in the folder, which need not exist yet."""
-        return Table(self.spark, self.path(name), layout)
+        kind = RecordTable if name == "operaciones" else Table
+        return kind(self.spark, self.path(name), layout, update_sql_table)
+
+    def records(self, name: str) -> RecordTable:
+        """A table in the folder whose rows are looked up by record id."""
+        return RecordTable(self.spark, self.path(name), on_publish=update_sql_table)
+
+    def sales(self) -> RecordTable:
+        """The folder's sales, ``operaciones``, which all jobs that load or mend sales share."""
+        return self.records("operaciones")
+
+    def before(self, source: Source) -> Warehouse:
+        """The tables of this folder, and those of ``source`` where it has none."""
+        return Warehouse(self.spark, source, self.folder)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the contents of a table, and return them as stored."""
@@ -112,16 +140,10 @@ class Output:
     def working_copy(self, tables: Warehouse, name: str, layout: Layout | None = None) -> Table:
         """A table that starts out as an input table and keeps its own contents from then on.
 
-        Unless it needs another layout, it shares the input's files until it is first written.
+        If the folder has the table already, that is taken, in whatever layout it has.
         """
-        table = self.table(name, layout)
-        if table.exists:
-            return table
-        if layout is None and (path := tables.parquet_path(name)):
-            table.start_from(path, tables[name])
-        else:
-            table.overwrite(tables[name])
-        return table
+        table = self.table(name)
+        return table if table.exists else start_as(self.table(name, layout), tables, name)
 
     def report(self, job: str, **counts: int | str) -> None:
         """Log the counts of a run and keep them under ``_reports``."""
@@ -131,3 +153,12 @@ class Output:
     def last_report(self, job: str) -> dict | None:
         """The counts that the latest run of a job reported."""
         return Journal(self.spark, self.path(f"_reports/{job}")).latest
+
+
+def start_as(table: Table, tables: Warehouse, name: str) -> Table:
+    """Give a new table an input's rows; it shares that one's files unless it needs a layout."""
+    if table.layout is None and (paths := tables.paths(name)):
+        table.start_from(paths, (tables.published(name) or tables[name]).schema)
+    else:
+        table.overwrite(tables[name])
+    return table

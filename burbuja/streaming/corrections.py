@@ -8,10 +8,11 @@ from burbuja.functions.parsing import parse_integer
 from burbuja.operators.groups import union_all
 from burbuja.operators.joins import lookup_join
 from burbuja.sources.landing import replay_as_stream
+from burbuja.sources.records import FILE, in_id_order
 from burbuja.sources.scratch import cached
-from burbuja.sources.table import Marks, by_id_range
+from burbuja.sources.table import Marks
 from burbuja.sources.warehouse import Output, Source, Warehouse
-from burbuja.streaming.runner import UNTIL_CAUGHT_UP, Trigger, recall, run_stream
+from burbuja.streaming.runner import UNTIL_CAUGHT_UP, Trigger, run_stream
 
 
 def stream_quick_corrections(
@@ -39,7 +40,7 @@ def follow_corrections(
     the table ``eventos_vistos``, and each batch is joined with what that holds for its records.
     """
     matches = output.table("correcciones_rapidas")
-    seen = output.table("eventos_vistos", by_id_range("id_registro"))
+    seen = output.records("eventos_vistos")
     record = parse_integer("id_registro").alias("id_registro")
     corrections = changes.where("accion IN ('U', 'D')")
     events = union_all(
@@ -51,11 +52,11 @@ def follow_corrections(
 
     def handle(batch: DataFrame, marks: Marks) -> None:
         with cached(batch.dropna(subset="id_registro")) as arrived:
-            earlier = recall(seen, arrived, "id_registro").withColumn("is_new", F.lit(False))
+            earlier = seen.find(arrived).drop(FILE).withColumn("is_new", F.lit(False))
             known = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier)
             # Matches go first, so that a replayed batch never finds itself among the earlier ones.
             matches.append(_new_matches(known, within_hours), marks)
-            seen.append(arrived, marks)
+            seen.append(in_id_order(arrived), marks)
 
     run_stream(events, handle, output, "corrections", trigger=trigger)
     return matches.read()

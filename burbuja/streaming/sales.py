@@ -12,16 +12,17 @@ from burbuja.functions.measures import sums
 from burbuja.operators.groups import latest
 from burbuja.operators.joins import null_safe_join
 from burbuja.rules.changes import IS_DELETE
-from burbuja.rules.cleansing import accepted, judge_lines, rejected_lines, unmatched_sales
+from burbuja.rules.cleansing import accepted, judge_lines, rejected_lines
 from burbuja.rules.geography import stored_regions, with_region
-from burbuja.rules.star import MEASURES, sales_view, view_measures
+from burbuja.rules.star import MEASURES, outer_view, split_outer_view, view_lookups, view_measures
 from burbuja.schemas import SALE_FIELDS
 from burbuja.session import side_by_side
 from burbuja.sources.landing import replay_as_stream
+from burbuja.sources.records import in_id_order
 from burbuja.sources.scratch import cached
-from burbuja.sources.table import Marks, by_id_range, by_year
+from burbuja.sources.table import Marks, by_year
 from burbuja.sources.warehouse import Output, Source, Warehouse
-from burbuja.streaming.runner import UNTIL_CAUGHT_UP, Trigger, recall, run_stream
+from burbuja.streaming.runner import UNTIL_CAUGHT_UP, Trigger, run_stream
 
 
 def stream_sales_ingest(
@@ -30,7 +31,7 @@ def stream_sales_ingest(
     """Cleanse the raw feed as a stream, appending each valid sale once with its region."""
     tables, output = Warehouse(spark, source), Output(spark, out_dir)
     lines = replay_as_stream(tables, output, "operaciones_crudas", n_batches)
-    return follow_raw_sales(lines, tables, output)
+    return follow_raw_sales(lines, output.before(source), output)
 
 
 def follow_raw_sales(
@@ -39,9 +40,9 @@ def follow_raw_sales(
     """Append new valid sales to ``operaciones`` and invalid lines to ``operaciones_rechazadas``.
 
     The table itself is the memory of what has been seen, so a sale is recognised however late it
-    is resent, and no state store grows. A batch reads only the parts that hold its ids.
+    is resent, and no state store grows. A batch reads only the files that can hold its ids.
     """
-    sales = output.table("operaciones", by_id_range("id_registro"))
+    sales = output.sales()
     rejects = output.table("operaciones_rechazadas")
     regions = stored_regions(tables["departamento_region"])
 
@@ -49,12 +50,12 @@ def follow_raw_sales(
         with cached(judge_lines(batch, tables.dimensions)) as judged:
             rejects.append(rejected_lines(judged), marks)
             valid = accepted(judged).select(SALE_FIELDS)
-            stored = recall(sales, valid, "id_registro")
+            stored = sales.find(valid).select(SALE_FIELDS)
             new = null_safe_join(valid.distinct(), stored, SALE_FIELDS, "left_anti")
-            sales.append(with_region(new, regions), marks)
+            sales.append(in_id_order(with_region(new, regions)), marks)
 
     run_stream(lines, handle, output, "raw_sales", trigger=trigger)
-    return sales.read()
+    return sales.read().select(*SALE_FIELDS, "id_region")
 
 
 def stream_operations_view(
@@ -70,14 +71,16 @@ def follow_view(
 ) -> DataFrame:
     """Append to ``vista_operaciones``, holding unmatched sales in ``operaciones_retenidas``."""
     view, held_back = output.table("vista_operaciones"), output.table("operaciones_retenidas")
+    lookups = view_lookups(tables.dimensions)
 
     def handle(batch: DataFrame, marks: Marks) -> None:
-        dimensions = tables.dimensions
-        side_by_side(
-            output.spark,
-            lambda: held_back.append(unmatched_sales(batch, dimensions), marks),
-            lambda: view.append(sales_view(batch, dimensions), marks),
-        )
+        with cached(outer_view(batch, lookups)) as joined:
+            matched, unmatched = split_outer_view(joined)
+            side_by_side(
+                output.spark,
+                lambda: held_back.append(unmatched, marks),
+                lambda: view.append(matched, marks),
+            )
 
     run_stream(sales, handle, output, "view", trigger=trigger)
     return view.read()
@@ -127,7 +130,7 @@ def follow_changes(
 
     A deleted record stays as a marked row, so an older change that comes late cannot revive it.
     """
-    current = output.table("operaciones_vigentes", by_id_range("id_registro"))
+    current = output.records("operaciones_vigentes")
     deleted = F.expr(IS_DELETE)
     states = changes.where(F.isnotnull("id_registro")).select(
         "id_registro",

@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from burbuja.session import build_session
+from burbuja.sources.warehouse import Output
 from tests import awkward
 
 # Queries this short end before the JVM's optimizing compiler would pay off.
@@ -101,3 +102,8 @@ def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def output(spark: SparkSession, out_dir: str) -> Output:
+    return Output(spark, out_dir)

@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
 from fractions import Fraction
 from unittest import mock
 
@@ -31,6 +31,17 @@ def sale(id_registro: int | None = 1, **fields: object) -> tuple:
     return tuple({**usual, **fields}.values())
 
 
+def change(number: int, action: str, *record: int | None, **fields: object) -> tuple:
+    """A logged change that leaves an ordinary sale."""
+    return (number, action, datetime(2024, 6, 1), *sale(*record, **fields))
+
+
+def raw_line(number: int, record: int, quantity: str = "3") -> tuple:
+    """A line of the feed that holds an ordinary sale."""
+    fields = str(record), "5", "10", "1", "2024-01-01", quantity, "F"
+    return (number, "norte", datetime(2024, 1, 2), *fields)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -14,8 +14,9 @@ from burbuja.plans.view import project_rename
 from burbuja.rules.star import NAME_COLUMNS, VIEW_COLUMNS
 from burbuja.sources import csv_files
 from burbuja.sources.warehouse import Output
+from burbuja.streaming.sales import stream_operations_view
 from tests.comparing import assert_same_rows, query
-from tests.helpers import split_line, stopped_at, tidy, to_date, to_integer
+from tests.helpers import sale, source_of, split_line, stopped_at, tidy, to_date, to_integer
 
 
 @pytest.fixture(params=["awkward_tables", "small"])
@@ -81,13 +82,30 @@ def test_no_file_is_loaded_twice(spark, tmp_path, out_dir):
     assert output.table("operaciones_malformadas").read().count() == 1
 
 
+def test_a_rerun_lands_nothing_and_a_marked_line_is_alike_anywhere(spark, tmp_path, out_dir):
+    lines = [(number, "a.csv", "\ufeff7,5,10,1,2024-01-01,3,F") for number in (1, 2)]
+    archive = source_of(spark, operaciones_csv=lines)["operaciones_csv"]
+    archive.write.parquet(f"{tmp_path}/operaciones_csv.parquet")
+    for _ in range(2):
+        loaded = load_operations(spark, str(tmp_path), out_dir)
+    assert_same_rows(loaded, [("a.csv", *sale(None))] * 2)
+    assert len(list(Path(out_dir, "_landing", "operaciones_csv").iterdir())) == 1
+
+
+def test_the_export_and_the_stream_share_a_folder(spark, tiny, out_dir):
+    n_exported = sum(row.n_sales for row in export_view_files(spark, tiny, out_dir).collect())
+    assert stream_operations_view(spark, tiny, out_dir, n_batches=1).count() == n_exported
+
+
 def test_an_export_keeps_every_value_in_sorted_files(spark, tiny, awkward_tables, out_dir):
     export_view_files(spark, tiny, out_dir)
     export_view_files(spark, awkward_tables, out_dir)
     export, view = current_export(Output(spark, out_dir)), project_rename(spark, awkward_tables)
     assert_same_rows(csv_files.read_exact_csv(spark, export, dict(view.dtypes)), view)
 
-    files = list(Path(urlparse(export).path).glob("*/*.csv"))
+    manifest = Path(out_dir, "exportacion", "manifest.txt")
+    files = [manifest.parent / line for line in manifest.read_text().splitlines()]
+    assert files == sorted(Path(urlparse(export).path).glob("*/*.csv"), key=str)
     assert len({file.parent for file in files}) == 5
     for file in files:
         with file.open(encoding="utf-8", newline="") as text:

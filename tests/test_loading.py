@@ -25,9 +25,9 @@ from burbuja.plans.view import project_rename
 from burbuja.rules.star import VIEW_COLUMNS
 from burbuja.sources.files import list_paths
 from burbuja.sources.table import by_month
-from burbuja.sources.warehouse import Output, Warehouse
+from burbuja.sources.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows, query
-from tests.helpers import sale, source_of, stopped_at
+from tests.helpers import change, sale, source_of, stopped_at
 
 SQL = plain_queries()
 REJECTS = f"""
@@ -41,15 +41,6 @@ DIMENSIONS = {
 }
 
 
-@pytest.fixture
-def output(spark, out_dir):
-    return Output(spark, out_dir)
-
-
-def change(number, action, *record, **fields):
-    return (number, action, datetime(2024, 6, 1), *sale(*record, **fields))
-
-
 def test_the_whole_run_after_a_stop_feeds_other_jobs(spark, awkward_tables, out_dir, output):
     with stopped_at("operaciones"):
         sales_etl(spark, awkward_tables, out_dir)
@@ -91,7 +82,7 @@ def test_cleansing_again_removes_and_rejects_nothing_more(spark, out_dir, output
     assert_same_rows(cleanse_stored_sales(spark, source, out_dir), [(*sale(1), 2)])
     assert list(output.last_report("cleanse_stored_sales").values()) == [3, 1, 1, 1]
     assert_same_rows(cleanse_stored_sales(spark, source, out_dir), [(*sale(1), 1)])
-    assert_same_rows(output.table("operaciones_rechazadas").read(), [(*sales[2], "bad_quantity")])
+    assert_same_rows(output.table("operaciones_apartadas").read(), [(*sales[2], "bad_quantity")])
 
 
 def test_reprocessing_touches_only_the_range(spark, out_dir, output):
@@ -248,6 +239,6 @@ def test_a_portion_rewrites_only_its_months_and_counts_once(spark, tmp_path, out
     for portion in ("first", "the same again"):
         source["operaciones_cambios"].write.parquet(f"{tmp_path}/log/{portion}")
         portions = list_paths(spark, f"{tmp_path}/log")
-        summary = summarize_new_changes(portions, source["operaciones"], output)
+        summary = summarize_new_changes(portions, Warehouse(spark, source), output)
         assert_same_rows(summary, [(january, 1, 1, 3), (march, 1, 1, 8)])
     assert sorted(file.split("/")[-3][:2] for file in summary.inputFiles()) == ["v1", "v2"]

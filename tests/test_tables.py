@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -14,7 +15,7 @@ from burbuja.rules.star import VIEW_COLUMNS
 from burbuja.schemas import STAR_TABLES, TABLES
 from burbuja.sources import scratch
 from burbuja.sources.catalog import Database
-from burbuja.sources.table import Table, by_hash, by_month
+from burbuja.sources.table import MAX_SMALL_WRITES, Table, by_hash, by_month
 from burbuja.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, query
 from tests.helpers import stopped_at
@@ -69,7 +70,7 @@ def test_an_upsert_rewrites_only_the_parts_it_touches(spark, out_dir):
     table.upsert(change, lambda both: latest(both, "id", "v"))
     (replaced,) = before - set(table.read().inputFiles())
     (unused,) = table.unused_folders()
-    assert unused.endswith("2024-02-01") and unused in replaced
+    assert unused.endswith("2024-02-01") and urlparse(unused).path in replaced
     assert_same_rows(table.read(), [rows[0], (2, date(2024, 2, 9), 1), rows[2]])
 
 
@@ -82,6 +83,21 @@ def test_compacting_keeps_rows_and_marks(spark, out_dir):
     assert len(table.read().inputFiles()) == 2 and len(table.unused_folders()) == 3
 
 
+def test_many_small_appends_leave_few_folders(spark, out_dir):
+    for batch in range(MAX_SMALL_WRITES + 3):
+        Table(spark, out_dir).append(spark.range(batch, batch + 1, 1, 1), {"feed": batch})
+    table = Table(spark, out_dir)
+    assert ids(table) == list(range(MAX_SMALL_WRITES + 3)) and len(table.paths) == 4
+
+
+def test_a_loop_frees_only_the_copies_it_made(spark, out_dir):
+    given = Table(spark, out_dir).overwrite(spark.range(3))
+    first = scratch.supersede(given, given)
+    files = [Path(urlparse(file).path) for file in first.inputFiles()]
+    assert scratch.supersede(first, first).count() == given.count() == 3
+    assert not any(file.exists() for file in files)
+
+
 def test_intermediate_rows_go_to_the_configured_folder(spark):
     shared = Path(scratch.shared_folder(spark).removeprefix("file:")).resolve()
     assert all(str(shared) in file for file in scratch.materialize(spark.range(3)).inputFiles())
