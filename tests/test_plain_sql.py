@@ -3,17 +3,29 @@
 import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from burbuja.jobs import find_jobs
 from burbuja.plain_sql import plain_queries
+from burbuja.sources.files import unique_name
 from tests.comparing import assert_matches_sql, query
 from tests.helpers import plan_of
 
 JOBS, STATEMENTS = find_jobs(), plain_queries()
 # These describe the tables themselves, so they have rows even when the tables have none.
 ROWS_WHEN_EMPTY = {"profile_sales_columns": 7, "create_tables": 15, "setup_warehouse": 28}
+# The columns and types that readers of each job's result rely on.
+PROMISED_COLUMNS = dict(
+    line.split(": ") for line in Path(__file__).with_name("result_columns.txt").open()
+)
+
+
+def run(name, spark, folder):
+    """A job's result. Jobs run side by side here, so each takes a database table of its own."""
+    own_table = {"table": unique_name("ventas")} if name.startswith("jdbc_") else {}
+    return JOBS[name](spark, folder, **own_table)
 
 
 @pytest.fixture(scope="module")
@@ -23,19 +35,21 @@ def outcomes(
     """Starts the checks of all selected tests, several at a time, since each leaves cores idle."""
 
     def realistic(name: str) -> None:
-        result = JOBS[name](base_session.newSession(), tiny)
+        result = run(name, base_session.newSession(), tiny)
         assert_matches_sql(result, tiny, STATEMENTS[name])
         assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
     def awkward(name: str) -> None:
         spark = base_session.newSession()
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        assert_matches_sql(JOBS[name](spark, awkward_tables), awkward_tables, STATEMENTS[name])
+        assert_matches_sql(run(name, spark, awkward_tables), awkward_tables, STATEMENTS[name])
         assert query(awkward_tables, STATEMENTS[name]), "the tables give this job nothing to find"
 
     def empty(name: str) -> None:
-        rows = JOBS[name](base_session.newSession(), empty_tables).collect()
-        assert len(rows) == ROWS_WHEN_EMPTY.get(name, 0)
+        result = run(name, base_session.newSession(), empty_tables)
+        assert len(result.collect()) == ROWS_WHEN_EMPTY.get(name, 0)
+        if name in PROMISED_COLUMNS:
+            assert ", ".join(map(" ".join, result.dtypes)) == PROMISED_COLUMNS[name].strip()
 
     checks = {
         test_matches_on_realistic_tables: realistic,
