@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from burbuja.llm.documents import document_key, evaluated_once, join_findings, text_or_empty
 from burbuja.llm.expressions import find_all, indices, let, run_at, sum_of
-from burbuja.operators.joins import lookup_join
+from burbuja.operators.joins import lookup_join, shuffle_partitions
 from burbuja.sources.scratch import materialize
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -174,7 +174,9 @@ def _fingerprints(passages: DataFrame) -> DataFrame:
         return F.when(F.get("words", i).isNotNull(), F.xxhash64(F.get("words", i))).otherwise(0)
 
     end, size = F.col("end"), F.col("size")
-    steps = passages.withColumn("end", F.explode(indices(F.col("last_start") + size))).select(
+    # Dealing out whole passages spares their many single words the window's shuffle.
+    dealt = passages.repartition(shuffle_partitions(passages), "passage")
+    steps = dealt.withColumn("end", F.explode(indices(F.col("last_start") + size))).select(
         "passage",
         "size",
         (end - size + 1).alias("start"),
