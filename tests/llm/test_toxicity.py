@@ -49,4 +49,5 @@ def test_without_labels_nothing_is_toxic(spark):
     model = fit_toxicity(documents(spark, []), local_table(spark, [], LABELS))
     assert score_toxicity(documents(spark, []), model).collect() == []
     (row,) = score_toxicity(documents(spark, {1: "vexil"}), model).collect()
-    assert not row.toxic and score_toxicity(documents(spark, {1: ""}), model, row.score).first().toxic
+    assert not row.toxic
+    assert score_toxicity(documents(spark, {1: ""}), model, threshold=row.score).first().toxic
