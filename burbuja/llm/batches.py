@@ -4,6 +4,7 @@ A list of lists is held as its *values*, end to end, and its *offsets*: where ea
 followed by where the last one ends.
 """
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Working arrays take some thirty times the bytes of the texts they are made from.
-TEXT_BYTES_AT_ONCE = 2**21
+TEXT_BYTES_AT_ONCE = 2**20
 
 
 class Words(NamedTuple):
@@ -33,11 +34,14 @@ def over_batches(function: Callable[..., pa.Array], return_type: str) -> Callabl
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A worker outlives its tasks, and the last one's model stays until cycles are collected.
+        gc.collect()
         for batch in batches:
             ends = np.cumsum(pc.binary_length(batch.field(0)).fill_null(0).to_numpy())
             cuts = np.flatnonzero(np.diff(ends // TEXT_BYTES_AT_ONCE)) + 1
             for start, end in zip([0, *cuts], [*cuts, len(batch)]):
                 yield function(*batch[start:end].flatten())
+        pa.default_memory_pool().release_unused()
 
     udf = F.arrow_udf(apply, return_type)
     return lambda *columns: udf(F.struct(*(c.alias(f"_{i}") for i, c in enumerate(columns))))
