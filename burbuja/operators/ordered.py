@@ -99,15 +99,21 @@ def listed_by_counts(rows: DataFrame, columns: Sequence[str], position: str) ->
     counts = _keyed(materialize(rows.groupBy(*columns).agg(F.count("*").alias("_n"))), order)
     pivots = _choose_pivots(counts, F.col("_n"))
     sizes = dict(_segmented(counts, pivots).groupBy(SEGMENT).sum("_n").collect())
-    starts = itertools.accumulate((sizes.get(i, 0) for i in range(2 * len(pivots) + 1)), initial=0)
-    before = constant(json.dumps(list(starts)), "array<bigint>")[F.col(SEGMENT)]
-
-    placed = _segmented(_keyed(rows, order), pivots)
-    pieces = placed.withColumn("_origin", F.when(_is_one_key(), F.spark_partition_id()))
-    piece, keys = [SEGMENT, "_origin"], [F.asc_nulls_last(column) for column in columns]
-    rank = F.rank().over(Window.partitionBy(*piece).orderBy(*keys))
-    ranked = pieces.repartitionByRange(*piece).withColumn(position, before + rank)
-    return ranked.orderBy(*piece, *keys).select(*rows.columns, position)
+    in_order = (sizes.get(segment, 0) for segment in range(2 * len(pivots) + 2))
+    starts = list(itertools.accumulate(in_order, initial=0))
+    listed = constant(json.dumps(starts), "array<bigint>")
+    before, through = listed[F.col(SEGMENT)], listed[F.col(SEGMENT) + 1]
+
+    # Each task takes an equal stretch of positions, so a frequent key's rows span several.
+    scattered = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), through - before)
+    place = before + F.when(_is_one_key(), scattered).otherwise(0)
+    n_tasks = min(shuffle_partitions(rows), len(pivots) + 1)
+    task = (place / (starts[-1] + 1) * n_tasks).cast("int")
+    placed = _segmented(_keyed(rows, order), pivots).withColumn("_task", task)
+    keys = [F.asc_nulls_last(column) for column in columns]
+    rank = F.rank().over(Window.partitionBy("_task", SEGMENT).orderBy(*keys))
+    ranked = placed.repartitionById(n_tasks, "_task").withColumn(position, before + rank)
+    return ranked.sortWithinPartitions("_task", SEGMENT, *keys).select(*rows.columns, position)
 
 
 def _keyed(rows: DataFrame, order: Order) -> DataFrame:
