@@ -83,10 +83,12 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def url_verdicts(
+    spark: SparkSession, folder: str, known_links: DataFrame | None = None
+) -> DataFrame:
     """Every page's verdict, from the `URL_RULES` or else from the standing of its host."""
     rules = local_table(spark, URL_RULES, "host string, path string, verdict string")
-    judged = filter_pages(read_table(spark, folder, "pages"), rules)
+    judged = filter_pages(read_table(spark, folder, "pages"), rules, known_links=known_links)
     return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
 
 

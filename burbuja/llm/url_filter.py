@@ -4,7 +4,6 @@ Trust flows along links as in Gyongyi et al., "Combating Web Spam with TrustRank
 distrust against them as in Krishnan and Raj, "Web Spam Detection with Anti-Trust Rank" (2006).
 """
 
-import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +20,7 @@ BLOCKED_WORDS = (
 
 _URL = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
-_STEPS_PER_CHECKPOINT = 3
+_STEPS_PER_CHECKPOINT = 6
 
 
 def filter_pages(
@@ -29,6 +28,7 @@ def filter_pages(
     rules: DataFrame,
     blocked_words: Sequence[str] = BLOCKED_WORDS,
     min_distrust: float = 0.02,
+    known_links: DataFrame | None = None,
 ) -> DataFrame:
     """Give each page, a row with ``url`` and ``html``, the ``verdict`` allow or block.
 
@@ -39,14 +39,16 @@ def filter_pages(
     Other pages get their host's verdict. Hosts that the rules allow as a whole seed the trust of
     `rank_hosts`. Those that the rules block as a whole, or whose name has one of the
     ``blocked_words``, seed distrust instead. A host is blocked if it is such a seed, or if its
-    distrust is at least ``min_distrust`` and above its trust.
+    distrust is at least ``min_distrust`` and above its trust. Links are read from the HTML, and
+    from ``known_links``: a host graph from elsewhere, such as an earlier crawl, as rows with a
+    ``source`` and a ``target``.
 
     Also adds ``host`` (with A-Z in lower case), ``path``, the deciding ``rule`` or null, ``trust``
     and ``distrust``. A null URL, or one without ``://``, has an empty host and path and is allowed.
-    Null or empty HTML has no links; long HTML is read to its end. Repeated links count once.
+    Null or empty HTML has no links; long HTML is read to its end. Repeated links count once, and
+    those with a null or empty host not at all.
     """
-    host = lower_ascii(_url_part(1))
-    links = materialize(_hosts_and_links(pages, host))
+    links = materialize(_host_graph(pages, known_links))
     hosts = links.select(F.explode(F.array("source", "target")).alias("host")).distinct()
     seeded = materialize(_with_seeds(_with_rules(hosts, rules), blocked_words))
     ranks = rank_hosts(links, seeded.where("trusted"), seeded.where("blocked"))
@@ -56,7 +58,7 @@ def filter_pages(
     name = unused_name("_standing", pages)
     facts = F.struct("rules", "trust", "distrust", (F.col("blocked") | suspect).alias("blocked"))
     standings = materialize(ranked.select("host", facts.alias(name)))
-    located = pages.withColumns({"host": host, "path": _url_part(2)})
+    located = pages.withColumns({"host": url_host(), "path": _url_part(2)})
     standing = F.col(name)
     rule = _deciding(standing["rules"], F.col("path"))
     host_verdict = F.when(standing["blocked"], "block").otherwise("allow")
@@ -84,9 +86,9 @@ def rank_hosts(
     ends where it has no link to follow. Each seed starts one unit, so that ranks do not shrink as
     the graph grows.
 
-    Each step moves only what the step before delivered, and the walks stop once no host receives
-    more than ``tolerance``. Every few steps are written out, which bounds what a lost executor
-    costs.
+    The power iteration stops once a step adds no more than ``tolerance`` to any rank. Every few
+    steps share one shuffle of the links and are then written out, which bounds what a lost
+    executor costs.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be from 0 to below 1, and the tolerance positive")
@@ -100,33 +102,46 @@ def rank_hosts(
     seeds = trusted.selectExpr("'trust' AS walk", "host").union(
         blocked.selectExpr("'distrust'", "host")
     )
-    start = F.lit(1 - damping)
-    state = seeds.distinct().withColumns({"rank": start, "arrived": start})
-    while not (moves.isEmpty() or state.where(F.col("arrived") > tolerance).isEmpty()):
-        state = supersede(state, functools.reduce(_step, [moves] * _STEPS_PER_CHECKPOINT, state))
+    restarts = materialize(
+        seeds.distinct().withColumns({"rank": F.lit(1 - damping), "added": F.lit(0.0)})
+    )
+    state, has_links = restarts.withColumn("added", F.col("rank")), not moves.isEmpty()
+    while has_links and not state.where(F.col("added") > tolerance).isEmpty():
+        ahead = state
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            ahead = _step(ahead, moves, restarts)
+        state = supersede(state, ahead)
     ranks = state.groupBy("host").pivot("walk", ["trust", "distrust"]).sum("rank")
     return ranks.fillna(0.0, ["trust", "distrust"])
 
 
-def _step(state: DataFrame, moves: DataFrame) -> DataFrame:
+def url_host() -> Column:
+    """The host of a row's ``url`` with A-Z in lower case, or empty if it has none."""
+    return lower_ascii(_url_part(1))
+
+
+def _step(state: DataFrame, moves: DataFrame, restarts: DataFrame) -> DataFrame:
+    """Uses the state only once, so that a plan of several steps grows by one join for each."""
     sent = lookup_join(moves, state, ["walk", "host"]).selectExpr(
-        "walk", "next AS host", "arrived * share AS rank", "arrived * share AS arrived"
+        "walk", "next AS host", "rank * share AS rank", "added * share AS added"
     )
-    together = state.withColumn("arrived", F.lit(0.0)).unionByName(sent)
-    sums = (F.sum(name).alias(name) for name in ("rank", "arrived"))
-    return together.groupBy("walk", "host").agg(*sums)
+    sums = (F.sum(name).alias(name) for name in ("rank", "added"))
+    return sent.unionByName(restarts).groupBy("walk", "host").agg(*sums)
 
 
 def _url_part(group: int) -> Column:
     return F.regexp_extract(F.coalesce("url", F.lit("")), _URL, group)
 
 
-def _hosts_and_links(pages: DataFrame, host: Column) -> DataFrame:
+def _host_graph(pages: DataFrame, known_links: DataFrame | None) -> DataFrame:
     """The distinct links between hosts, and one from each host to itself so that none is missed."""
     linked = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_LINKED_HOST), 1)
-    found = pages.select(host.alias("source"), linked.alias("linked")).where("source != ''")
-    links = found.select("source", F.explode(F.array_append("linked", F.col("source"))))
-    return links.select("source", lower_ascii(F.col("col")).alias("target")).distinct()
+    found = pages.select(url_host().alias("source"), linked.alias("linked"))
+    links = found.selectExpr("source", "explode(array_append(linked, source)) AS target")
+    if known_links is not None:
+        links = links.union(known_links.select("source", "target"))
+    lowered = links.select(*(lower_ascii(F.col(end)).alias(end) for end in links.columns))
+    return lowered.where("source != '' AND target != ''").distinct()
 
 
 def _with_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:

@@ -12,12 +12,12 @@ from tests.comparing import assert_same_rows
 from tests.llm.brute_force import page_ranks, url_rule
 
 
-def judged(spark, pages):
+def judged(spark, pages, **options):
     listed = [*URL_RULES, (None, "/", "block")]
     rules = local_table(spark, listed, "host string, path string, verdict string")
     rows = local_table(spark, pages, "url string, html string")
     clashing = rows.withColumns(dict.fromkeys(["host", "rules", "_standing"], F.lit("own")))
-    return filter_pages(clashing, rules)
+    return filter_pages(clashing, rules, **options)
 
 
 def test_the_longest_rule_decides_on_odd_urls(spark):
@@ -45,6 +45,16 @@ def test_linking_to_a_blocked_host_blocks_unless_trust_outweighs_it(spark):
     assert blocked == {"casino.net", "farm.net", "feeder.net"}
 
 
+def test_known_links_join_those_of_the_pages(spark):
+    pages = [("http://feeder.net/", '<a href="//farm.net">'), ("http://quiet.net/", None)]
+    links = [("Farm.net", "casino.net"), ("farm.net", "CASINO.net")]
+    links += [(None, "casino.net"), ("", "casino.net"), ("quiet.net", None)]
+    known = local_table(spark, links, "source string, target string")
+    found = judged(spark, [*pages, (None, None)], known_links=known)
+    expected = [("feeder.net", "block", 0.15 * 0.85**2), ("quiet.net", "allow", 0.0)]
+    assert_same_rows(found.select("host", "verdict", "distrust"), [*expected, ("", "allow", 0.0)])
+
+
 def test_ranks_match_power_iteration_around_a_hub(spark, no_broadcast):
     rng, hosts = random.Random(3), [f"h{i}" for i in range(40)]
     links = [(rng.choice(hosts), rng.choice([hosts[0], *rng.sample(hosts, 2)])) for _ in range(120)]
