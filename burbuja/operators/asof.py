@@ -2,7 +2,7 @@
 
 The history of each key is packed into one sorted timeline, which rows fetch by an ordinary join
 and search by bisection. They are thus neither sorted nor paired with every entry of the history,
-and a frequent key can be salted like any other.
+and the rows of a frequent key are split among tasks as in any other lookup.
 """
 
 from pyspark.sql import Column, DataFrame
