@@ -7,7 +7,9 @@ import pytest
 from burbuja.llm import decontamination
 from burbuja.llm.decontamination import find_contamination
 from burbuja.llm.documents import local_table
+from burbuja.llm.queries import benchmark_leaks
 from tests.comparing import assert_same_rows
+from tests.helpers import plan_of
 from tests.llm.brute_force import window_similarities
 from tests.llm.samples import by_id, documents, prose, with_word
 
@@ -65,6 +67,15 @@ def test_odd_documents_and_items(spark, no_broadcast):
     assert found[5].similarity == 0.8
 
 
+def test_the_job_flags_what_trying_every_window_does(spark, tiny):
+    items = dict(spark.read.parquet(f"{tiny}/benchmark.parquet")["item_id", "text"].collect())
+    texts = spark.read.parquet(f"{tiny}/documents.parquet")["doc_id", "text"].collect()
+    best = {i: max(window_similarities(text, items).values(), default=0) for i, text in texts}
+    found = benchmark_leaks(spark, tiny)
+    assert_same_rows(found["doc_id", "contaminated"], [(i, s >= 0.8) for i, s in best.items()])
+    assert max(best.values()) == 1 and "Python" not in plan_of(found)
+
+
 def test_empty_tables(spark):
     no_items, one_item = (local_table(spark, rows, ITEMS) for rows in ([], [(1, prose(1, 9))]))
     assert not find_contamination(documents(spark, {1: prose(1, 9)}), no_items).first().contaminated

@@ -6,6 +6,7 @@ from unittest import mock
 from burbuja.llm import inverted_join
 from burbuja.llm.minhash import min_collisions
 from burbuja.llm.near_dedup import drop_near_duplicates, find_near_duplicates
+from burbuja.llm.queries import near_duplicate_groups
 from tests.comparing import assert_same_rows
 from tests.llm.brute_force import near_duplicates
 from tests.llm.samples import documents, prose, with_word
@@ -44,6 +45,18 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert_same_rows(kept["doc_id", "text", "kept"], [(*rows[i], "own") for i in (1, 2, 5, 6, 7)])
 
 
+def test_repeated_rows_of_a_near_copy_each_get_one_result(spark):
+    text, other = prose(0, 200), prose(1, 200)
+    rows = [(1, text), *[(2, f"{text} more")] * 3, (2, text), (2, other)]
+    expected = [(1, 196, 1, True), *[(2, 197, 1, False)] * 3, (2, 196, 1, False), (2, 196, 2, True)]
+    assert_same_rows(find_near_duplicates(documents(spark, rows)), expected)
+
+
+def test_the_job_matches_brute_force(spark, small):
+    texts = dict(spark.read.parquet(f"{small}/documents.parquet")["doc_id", "text"].collect())
+    assert_same_rows(near_duplicate_groups(spark, small), near_duplicates(texts, 85))
+
+
 def test_an_empty_table(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
 

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from burbuja.llm.quality import fit_log_ratios, judge_quality
-from burbuja.llm.queries import quality_verdicts
+from burbuja.llm.queries import is_held_out, quality_verdicts
 from tests.comparing import assert_same_rows
 from tests.helpers import plan_of
 from tests.llm.brute_force import quality_measures
@@ -52,6 +52,21 @@ def test_empty_tables_say_nothing(spark):
     assert judge_quality(nothing, fit_log_ratios(nothing, nothing, n_buckets=4)).collect() == []
 
 
+def test_good_texts_outside_the_trusted_ones_are_kept(spark, medium):
+    docs = spark.read.parquet(f"{medium}/documents.parquet")
+    labelled = docs.join(spark.read.parquet(f"{medium}/labels.parquet"), "doc_id")
+    ratios = fit_log_ratios(labelled.where(~is_held_out()).where("quality = 1"), docs)
+    judged = judge_quality(labelled.where(is_held_out()), ratios).where("NOT base_failed")
+    kept = dict(judged.selectExpr("quality", "int(kept) k").groupBy("quality").avg("k").collect())
+    assert kept[1] > 0.99 and kept[0] < 0.1
+
+
+def test_the_job_measures_as_brute_force_does(spark, small):
+    texts = spark.read.parquet(f"{small}/documents.parquet")["doc_id", "text"].collect()
+    expected = [(doc_id, *quality_measures(text)) for doc_id, text in texts]
+    assert_same_rows(quality_verdicts(spark, small).select("doc_id", *MEASURES), expected)
+
+
 def test_the_job_separates_the_labelled_classes(spark, small):
     labels = spark.read.parquet(f"{small}/labels.parquet")
     judged = quality_verdicts(spark, small).where("NOT base_failed").join(labels, "doc_id")

@@ -1,13 +1,14 @@
 """URL rules and propagation over links. The hosts and pages are made up for the tests."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from burbuja.llm.documents import local_table
-from burbuja.llm.queries import URL_RULES
-from burbuja.llm.url_filter import filter_pages, rank_hosts
+from burbuja.llm.queries import URL_RULES, url_verdicts
+from burbuja.llm.url_filter import BLOCKED_WORDS, filter_pages, rank_hosts
 from tests.comparing import assert_same_rows
 from tests.llm.brute_force import page_ranks, url_rule
 
@@ -69,5 +70,14 @@ def test_ranks_match_power_iteration_around_a_hub(spark, no_broadcast):
         assert ranks == pytest.approx([trust[host], distrust[host]], abs=3e-4)
 
 
+def test_the_job_blocks_only_by_rule_or_name_where_hosts_have_no_links(spark, small):
+    expected = []
+    for page_id, url in spark.read.parquet(f"{small}/pages.parquet")["page_id", "url"].collect():
+        host, path, rule, verdict = url_rule(url, URL_RULES)
+        by_name = "block" if set(re.findall("[a-z]+", host)) & set(BLOCKED_WORDS) else "allow"
+        expected.append((page_id, host, path, rule, verdict or by_name))
+    assert_same_rows(url_verdicts(spark, small).drop("trust", "distrust"), expected)
+
+
 def test_an_empty_table(spark):
     assert judged(spark, []).collect() == []
