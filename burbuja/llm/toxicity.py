@@ -24,8 +24,9 @@ from burbuja.llm.batches import (
     split_words,
     struct_of,
 )
-from burbuja.llm.documents import text_or_empty, with_fields
+from burbuja.llm.documents import local_table, text_or_empty, with_fields
 from burbuja.llm.factorization import FactorizationMachine, SparseRows
+from burbuja.sources.scratch import materialize
 
 N_BUCKETS = 2**22
 # The beginnings of a word are terms too, so that its inflections and compounds count with it.
@@ -51,8 +52,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole texts of labelled documents; ``labels`` has ``doc_id`` and ``toxic``.
 
-    One task does the fitting, on a sample with two bounds: half of ``max_examples`` from each
-    class, and ``max_terms`` terms in all. The same tables always give the same model.
+    One task does the fitting, and receives no more than ``max_examples`` texts with ``max_terms``
+    terms in all, however many texts share an id. Each class supplies up to half of the ids. The
+    same tables always give the same model.
 
     A label with a null, or without a document, is not used. A text that occurs several times with
     one label counts once. Without examples of both classes, the model finds nothing toxic.
@@ -69,15 +71,16 @@ def fit_toxicity(
         "toxic", F.xxhash64("text", "toxic").alias("draw"), terms.alias("terms")
     )
     fitted = (
-        examples.repartition(1)
+        _within_bounds(materialize(examples), max_examples, max_terms)
+        .repartition(1)
         .sortWithinPartitions("draw")
         .mapInArrow(
-            functools.partial(_fit, max_terms=max_terms, n_factors=n_factors),
+            functools.partial(_fit, n_factors=n_factors),
             "buckets array<int>, bias array<double>, weights array<float>, factors array<float>",
         )
     )
     # Spark starts no task at all if there are no examples.
-    parts = fitted.toArrow() or next(_fit(iter(()), 0, n_factors))
+    parts = fitted.toArrow() or next(_fit(iter(()), n_factors))
     buckets, bias, weights, factors = (pc.list_flatten(part).to_numpy() for part in parts.columns)
     factors = factors.reshape(len(buckets), n_factors)
     return ToxicityModel(buckets, FactorizationMachine(bias, weights, factors))
@@ -136,28 +139,31 @@ def _places(buckets: np.ndarray) -> np.ndarray:
     return places
 
 
-def _read_examples(
-    batches: Iterator[pa.RecordBatch], max_terms: int
-) -> tuple[SparseRows, np.ndarray]:
-    """The first examples, as far as they fit in ``max_terms``, and their labels."""
-    buckets, values = np.empty(max_terms, np.int32), np.empty(max_terms, np.float32)
-    offsets, labels = [0], []
+def _within_bounds(examples: DataFrame, max_examples: int, max_terms: int) -> DataFrame:
+    """The first examples by their ``draw``, passing over those with more terms than still fit."""
+    sizes = examples.select("draw", F.size("terms.buckets")).orderBy("draw").limit(max_examples)
+    chosen, room = [], max_terms
+    for draw, n_terms in sizes.collect():
+        if n_terms <= room:
+            chosen.append((draw,))
+            room -= n_terms
+    draws = local_table(examples.sparkSession, chosen, "draw bigint")
+    return examples.join(F.broadcast(draws), "draw", "left_semi")
+
+
+def _read_examples(batches: Iterator[pa.RecordBatch]) -> tuple[SparseRows, np.ndarray]:
+    """The terms of all examples as one matrix, and their labels."""
+    parts = [[np.empty(0, kind) for kind in (np.int32, np.float32, np.int32, bool)]]
     for batch in batches:
-        for toxic, terms in zip(batch["toxic"].to_pylist(), batch["terms"]):
-            start, end = offsets[-1], offsets[-1] + len(terms["buckets"])
-            if end <= max_terms:
-                buckets[start:end] = terms["buckets"].values
-                values[start:end] = terms["values"].values
-                offsets.append(end)
-                labels.append(toxic)
-    rows = SparseRows(buckets[: offsets[-1]], values[: offsets[-1]], np.array(offsets))
-    return rows, np.array(labels, bool)
-
-
-def _fit(
-    batches: Iterator[pa.RecordBatch], max_terms: int, n_factors: int
-) -> Iterator[pa.RecordBatch]:
-    rows, labels = _read_examples(batches, max_terms)
+        buckets, values = batch["terms"].flatten()
+        columns = buckets.flatten(), values.flatten(), buckets.value_lengths(), batch["toxic"]
+        parts.append([column.to_numpy(zero_copy_only=False) for column in columns])
+    buckets, values, lengths, labels = map(np.concatenate, zip(*parts))
+    return SparseRows(buckets, values, offsets_of(lengths)), labels
+
+
+def _fit(batches: Iterator[pa.RecordBatch], n_factors: int) -> Iterator[pa.RecordBatch]:
+    rows, labels = _read_examples(batches)
     buckets = np.flatnonzero(np.bincount(rows.columns) >= _MIN_EXAMPLES_PER_TERM).astype(np.int32)
     rows = rows.renumbered(_places(buckets))
     machine = factorization.fit(rows, labels, len(buckets), n_factors)

@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from burbuja.llm import toxicity
 from burbuja.llm.documents import local_table
 from burbuja.llm.queries import toxicity_scores
 from burbuja.llm.toxicity import fit_toxicity, score_toxicity
@@ -45,6 +48,26 @@ def test_odd_rows_are_learned_from_and_scored(spark):
     assert all(row.toxic == ("vexil" in (row.text or "").lower()) for row in scored)
 
 
+@pytest.mark.parametrize("max_examples, max_terms", [(40, 100_000), (1000, 500)])
+def test_the_sample_keeps_its_bounds_when_many_texts_share_an_id(
+    spark, monkeypatch, max_examples, max_terms
+):
+    fit = toxicity._fit
+
+    def checked(batches, **options):
+        received = list(batches)
+        terms, labels = toxicity._read_examples(iter(received))
+        if len(labels) > max_examples or len(terms.columns) > max_terms:
+            raise ValueError("the fitting task received too much")
+        return fit(iter(received), **options)
+
+    monkeypatch.setattr(toxicity, "_fit", checked)
+    rows = [(i % 2, f"{prose(i, 5)} {'vexil' * (i % 2)}") for i in range(600)]
+    labels = local_table(spark, [(0, 0), (1, 1)], LABELS)
+    model = fit_toxicity(documents(spark, rows), labels, max_examples, max_terms)
+    assert score_toxicity(documents(spark, {1: "vexil"}), model).first().toxic
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = fit_toxicity(documents(spark, []), local_table(spark, [], LABELS))
     assert score_toxicity(documents(spark, []), model).collect() == []
