@@ -6,12 +6,13 @@ Multi-Index Hashing", 2012), and each of them is then compared with the window e
 """
 
 import functools
-import itertools
+import json
 import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from burbuja.functions.arrays import constant
 from burbuja.llm.documents import document_key, evaluated_once, join_findings, text_or_empty
 from burbuja.llm.expressions import find_all, indices, let, run_at, sum_of
 from burbuja.operators.joins import lookup_join, shuffle_partitions
@@ -22,8 +23,7 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 ANCHORS_PER_SCAN = 2_000_000
 
 _BITS = 64
-_BLOCK_BITS = 8
-_N_BLOCKS = _BITS // _BLOCK_BITS
+_BLOCK_WIDTHS = (8, 16)
 # The weight of a shingle that only one item has. Whole numbers keep the sums exact.
 _FULL_WEIGHT = 1000
 
@@ -53,15 +53,18 @@ def find_contamination(
     id. Ids of either table may be null or repeated.
 
     Most of a corpus has no shingle in common with a benchmark and so can match nothing. The scan
-    passes over those stretches without fingerprinting them, and shuffles only the others.
+    passes over those stretches without fingerprinting them, and shuffles only the others. A stretch
+    that many documents share is fingerprinted and compared once.
     """
     if not 0 < min_similarity <= 1 or not 0 <= radius <= _BITS or shingle_words < 1:
         raise ValueError("the similarity, the radius or the length of shingles is out of range")
     items = materialize(_weighted_items(benchmark, shingle_words))
-    passages = _suspect_passages(docs, _anchors(items, min_similarity), shingle_words)
+    places = _suspect_passages(docs, _anchors(items, min_similarity), shingle_words)
+    passages = places.drop("document", "offset").distinct()
     whole_items = items.selectExpr("item AS passage", "words", "size", "0 AS last_start")
-    near = _within_radius(_fingerprints(passages), _fingerprints(whole_items), radius)
-    leaks = _verified(near, passages, items, min_similarity, shingle_words)
+    block_bits = _best_block_width(_windows_per_size(places), radius)
+    near = _within_radius(_fingerprints(passages), _fingerprints(whole_items), radius, block_bits)
+    leaks = _by_document(_verified(near, passages, items, min_similarity, shingle_words), places)
 
     joined, found = join_findings(docs, materialize(leaks))
     listed = F.coalesce(F.col(found)["leaks"], F.array())
@@ -128,7 +131,8 @@ def _suspect_passages(docs: DataFrame, anchors: DataFrame, width: int) -> DataFr
     """The stretches of ``words`` in which a window of some ``size`` holds an anchor.
 
     Such windows start from zero to ``last_start`` in a passage, which begins at ``offset`` in its
-    document. Anchors less than a window apart mostly share a passage.
+    ``document``. Anchors less than a window apart mostly share a passage, and equal passages have
+    the same ``passage`` key wherever they stand.
     """
     shingles = (
         docs.select(document_key().alias("document"), _words().alias("words"))
@@ -150,15 +154,11 @@ def _suspect_passages(docs: DataFrame, anchors: DataFrame, width: int) -> DataFr
             first_start.alias("offset"),
             (F.max(position) - first_start).alias("last_start"),
         )
-        return materialize(
-            merged.selectExpr(
-                f"struct(document, size, around, {turn} AS turn) AS passage",
-                "size",
-                "offset",
-                "last_start",
-                "slice(words, offset - around + 1, last_start + size) AS words",
-            )
+        cut = merged.withColumn(
+            "words", F.expr("slice(words, offset - around + 1, last_start + size)")
         )
+        key = F.unhex(F.md5(F.concat_ws(" ", "size", "last_start", "words")))
+        return materialize(cut.drop("around").withColumn("passage", key))
 
     return functools.reduce(DataFrame.union, map(scan, range(n_scans)))
 
@@ -194,7 +194,32 @@ def _fingerprints(passages: DataFrame) -> DataFrame:
     return steps.selectExpr("passage", "size", "start", fingerprint).where("start >= 0")
 
 
-def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFrame:
+def _windows_per_size(passages: DataFrame) -> float:
+    """About how many windows of distinct passages there are for each size."""
+    n_windows = F.approx_count_distinct("passage") * F.avg(F.col("last_start") + 1)
+    return passages.agg(F.try_divide(n_windows, F.approx_count_distinct("size"))).first()[0] or 0
+
+
+def _flips(block_bits: int, radius: int) -> list[int]:
+    """The ways in which a block can differ by at most its share of the radius."""
+    share = radius // (_BITS // block_bits)
+    return [flip for flip in range(2**block_bits) if flip.bit_count() <= share]
+
+
+def _best_block_width(n_windows: float, radius: int) -> int:
+    """The width with the fewest index entries and chance meetings; all find the same windows.
+
+    Wide blocks list an item under more values, but far fewer unrelated windows have one of them.
+    """
+
+    def rows_per_item(bits: int) -> float:
+        n_entries = _BITS // bits * len(_flips(bits, radius))
+        return n_entries * (1 + n_windows / 2**bits)
+
+    return min(_BLOCK_WIDTHS, key=rows_per_item)
+
+
+def _within_radius(windows: DataFrame, items: DataFrame, radius: int, block_bits: int) -> DataFrame:
     """For each ``passage`` and ``item``, the ``windows`` whose fingerprints are near the item's.
 
     If two fingerprints differ in at most ``radius`` bits, some block of them differs in at most
@@ -202,19 +227,15 @@ def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFra
     """
     blocks = F.array(
         *(
-            F.shiftright("fingerprint", i * _BLOCK_BITS).bitwiseAND(2**_BLOCK_BITS - 1)
-            for i in range(_N_BLOCKS)
+            F.shiftright("fingerprint", shift).bitwiseAND(2**block_bits - 1)
+            for shift in range(0, _BITS, block_bits)
         )
     )
-    flips = [
-        sum(2**bit for bit in bits)
-        for n_bits in range(radius // _N_BLOCKS + 1)
-        for bits in itertools.combinations(range(_BLOCK_BITS), n_bits)
-    ]
+    flips = constant(json.dumps(_flips(block_bits, radius)), "array<int>")
     by_block = F.posexplode(blocks).alias("block", "bits")
     index = (
         items.select("*", by_block)
-        .withColumn("flip", F.explode(F.lit(flips)))
+        .withColumn("flip", F.explode(flips))
         .selectExpr("size", "block", "bits ^ flip AS bits", "passage AS item", "fingerprint AS own")
     )
     probes = windows.select("*", by_block)
@@ -230,7 +251,7 @@ def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFra
 def _verified(
     near: DataFrame, passages: DataFrame, items: DataFrame, min_similarity: float, width: int
 ) -> DataFrame:
-    """The ``leaks`` of each ``document`` that has any."""
+    """The ``best`` window of each ``passage`` for each ``item``, if it is similar enough."""
 
     def weight_of(held: Column) -> Column:
         return sum_of(
@@ -243,19 +264,27 @@ def _verified(
         return F.struct(
             (F.col("total_weight") - weight).alias("missing"),
             window["distance"].alias("distance"),
-            (F.col("offset") + window["start"]).alias("first_word"),
+            window["start"].alias("first_word"),
         )
 
     shingles = F.transform(_shingle_starts(width), lambda start: _shingle_at(start, width))
     known = items.select("item", "item_id", "tiers", "total_weight")
-    best = (
+    return (
         lookup_join(lookup_join(near, passages, "passage"), known, "item")
         .withColumn("shingles", evaluated_once(shingles))
         .withColumn("best", evaluated_once(F.array_min(F.transform("windows", scored))))
-        .groupBy("passage.document", "item", "item_id", "total_weight")
-        .agg(F.min("best").alias("best"))
         .withColumn("similarity", F.expr("(total_weight - best.missing) / total_weight"))
+        .where(F.col("similarity") >= min_similarity)
+        .select("passage", "item", "item_id", "similarity", "best")
+    )
+
+
+def _by_document(matches: DataFrame, places: DataFrame) -> DataFrame:
+    """The ``leaks`` of each ``document`` that has any."""
+    placed = lookup_join(places.select("passage", "document", "offset"), matches, "passage")
+    in_document = F.col("best").withField("first_word", F.expr("offset + best.first_word"))
+    best = placed.groupBy("document", "item", "item_id").agg(
+        F.max("similarity").alias("similarity"), F.min(in_document).alias("best")
     )
     leak = F.struct("item_id", "similarity", "best.distance", "best.first_word")
-    leaks = best.where(F.col("similarity") >= min_similarity).groupBy("document")
-    return leaks.agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
+    return best.groupBy("document").agg(F.sort_array(F.collect_list(leak)).alias("leaks"))

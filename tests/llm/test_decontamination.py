@@ -42,17 +42,39 @@ def test_similarities_match_trying_every_window(spark, monkeypatch):
     assert len(leaks() & expected) >= 0.98 * len(expected)
 
 
+@pytest.mark.parametrize("block_bits", [8, 16])
 @pytest.mark.parametrize("radius", [7, 15])
-def test_the_blocks_find_every_fingerprint_within_the_radius(spark, radius):
+def test_the_blocks_find_every_fingerprint_within_the_radius(spark, radius, block_bits):
     rng, columns = random.Random(radius), "passage int, size int, start int, fingerprint bigint"
-    evenly = [8 * (n % 8) + n // 8 for n in range(20)]
+    evenly = [block_bits * n % 64 + block_bits * n // 64 for n in range(20)]
     flipped = [evenly[:n] for n in range(20)] + [rng.sample(range(63), n % 20) for n in range(200)]
     prints = [(i, 9, 0, -12345 ^ sum(2**bit for bit in bits)) for i, bits in enumerate(flipped)]
     tables = local_table(spark, prints, columns), local_table(spark, prints[:1], columns)
-    near = decontamination._within_radius(*tables, radius).select("passage")
+    near = decontamination._within_radius(*tables, radius, block_bits).select("passage")
     assert_same_rows(near, [(i,) for i, bits in enumerate(flipped) if len(bits) <= radius])
 
 
+def test_blocks_widen_as_the_windows_multiply():
+    assert [decontamination._best_block_width(n, 15) for n in (0, 1e3, 1e5, 1e9)] == [8, 8, 16, 16]
+
+
+def test_a_shared_passage_is_compared_once_and_placed_in_each_document(spark, monkeypatch):
+    counts, verified = [], decontamination._verified
+
+    def counted(near, passages, *rest):
+        counts.append(passages.count())
+        return verified(near, passages, *rest)
+
+    monkeypatch.setattr(decontamination, "_verified", counted)
+    monkeypatch.setattr(decontamination, "_BLOCK_WIDTHS", (16,))
+    item = prose(1, 20)
+    shared = f"{prose(2, 20)} {item} {prose(3, 20)}"
+    docs = documents(spark, {i: f"{prose(10 + i, 20 * i)} {shared}" for i in range(60)})
+    found = find_contamination(docs, local_table(spark, [(7, item)], ITEMS))
+    assert all(row.leaks == [(7, 1.0, 0, 20 * i + 20)] for i, row in by_id(found).items())
+    assert counts == [1]
+
+
 def test_odd_documents_and_items(spark, no_broadcast):
     item, long_item = prose(1, 14), prose(2, 3000)
     items = [(9, item), (4, item.upper()), (5, None), (6, ""), (7, "too short"), (None, long_item)]
