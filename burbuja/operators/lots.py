@@ -6,11 +6,13 @@ nearer lots go before earlier ones, and later segments come too late to interfer
 left over are then sent back, in passes, to the nearest segment with a lot that is large enough.
 """
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ from burbuja.operators.joins import lookup_join
 from burbuja.operators.ordered import SEGMENT, with_segments
 from burbuja.sources.scratch import materialize, supersede
 
+# Tasks carry this module's code with them, so workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _PLACE = ["group", SEGMENT]
 
 

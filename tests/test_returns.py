@@ -1,11 +1,14 @@
 """Matching returns to sales, against going through the records one by one."""
 
 import random
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark import cloudpickle
 
 from burbuja.operators import lots
 from burbuja.reports.returns import match_returns_to_sales
@@ -77,3 +80,9 @@ def test_withdrawals_from_many_segments_compete_for_a_few_large_lots(spark, monk
     matched = lots.match_withdrawals(rows, ["shop"], ["turn"], "change")
     assert_same_rows(matched["shop", "turn", "lot.turn", "units_left"], list(one_by_one(events)))
     assert len(passes) > 1
+
+
+def test_a_worker_without_the_package_can_load_the_matching(tmp_path):
+    load = "import pickle, sys; sys.modules['burbuja'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps(lots._settle)
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
