@@ -81,14 +81,31 @@ def flag_matches(rows: DataFrame, lookup: DataFrame, on: Keys, flag: str) -> Dat
     return flagged.select(*rows.columns, F.isnotnull(flag).alias(flag))
 
 
+def flag_ids(rows: DataFrame, lookup: DataFrame, key: str, flag: str) -> DataFrame:
+    """`flag_matches` by an integer ``key``, without a shuffle if its bitmaps can be broadcast."""
+    if fits_broadcast(lookup) or not fits_broadcast(bitmaps := measured(id_bitmaps(lookup, key))):
+        return flag_matches(rows, lookup, key, flag)
+    near = lookup_join(rows.withColumn("_word", word_of(key)), bitmaps, "_word", "left")
+    is_set = F.coalesce(F.col("_bits").bitwiseAND(bit_of(key)) != 0, F.lit(False))
+    return near.select(*rows.columns, is_set.alias(flag))
+
+
 def with_ids_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose integer ``key`` occurs in ``others``.
 
     The other keys are packed into bitmaps, so up to 64 times as many can still be broadcast.
     """
-    word = word_of(key).alias("_word")
-    bitmaps = measured(others.groupBy(word).agg(F.bit_or(bit_of(key)).alias("_bits")))
-    near = lookup_join(rows.select("*", word), bitmaps, "_word")
+    return in_bitmaps(rows, measured(id_bitmaps(others, key)), key)
+
+
+def id_bitmaps(rows: DataFrame, key: str) -> DataFrame:
+    """The values of an integer ``key``, with up to 64 neighbours packed into one row."""
+    return rows.groupBy(word_of(key).alias("_word")).agg(F.bit_or(bit_of(key)).alias("_bits"))
+
+
+def in_bitmaps(rows: DataFrame, bitmaps: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in the `id_bitmaps`."""
+    near = lookup_join(rows.withColumn("_word", word_of(key)), bitmaps, "_word")
     return near.where(F.col("_bits").bitwiseAND(bit_of(key)) != 0).select(rows.columns)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from burbuja.functions.measures import money_total, sums
 from burbuja.operators.groups import union_all
+from burbuja.operators.tasks import small_tasks
 from burbuja.plans.changes import incremental_sales_load, merge_sales_changes
 from burbuja.plans.cleansing import cleanse_stored_sales
 from burbuja.plans.geography import region_etl
@@ -104,7 +105,9 @@ def _figures_by_stage(
     """Run the job of each stage whose figures for this ``run`` are not yet in a table."""
     figures = catalog.output.table(name)
     for stage, job in stages.items():
-        if not figures.has({stage: run}):
+        if figures.has({stage: run}):
+            continue
+        with small_tasks(catalog.output.sales().read()):
             if job:
                 job(catalog.spark, source, catalog.output.folder)
             labels = F.lit(run).alias("run"), F.lit(stage).alias("stage")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from burbuja.functions.parsing import DATE_FORMATS, parse_date, parse_integer
 from burbuja.functions.text import tidy
-from burbuja.operators.joins import flag_matches
+from burbuja.operators.joins import flag_ids, flag_matches
 from burbuja.schemas import SALE, SALE_FIELDS
 from burbuja.sources.warehouse import Dimensions
 
@@ -39,7 +39,7 @@ def with_known_ids(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add ``known_department``, ``known_municipality`` and ``known_product``, never null."""
     sales = flag_matches(sales, dimensions.departamentos, "id_departamento", "known_department")
     sales = flag_matches(sales, dimensions.municipios, "id_municipio", "known_municipality")
-    return flag_matches(sales, dimensions.productos, "id_producto", "known_product")
+    return flag_ids(sales, dimensions.productos, "id_producto", "known_product")
 
 
 def unmatched_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:

@@ -1,8 +1,9 @@
 """Tables whose rows are found by record id, at a cost that follows the delivery, not the table."""
 
 import bisect
+import itertools
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -11,14 +12,20 @@ from pyspark.sql.types import StructType
 
 from burbuja.functions.arrays import constant, count_up_to
 from burbuja.operators.groups import union_all
-from burbuja.operators.joins import lookup_join, with_ids_in
+from burbuja.operators.joins import id_bitmaps, in_bitmaps, lookup_join, with_ids_in
 from burbuja.operators.ordered import nulls_last, running_totals
-from burbuja.sources.scratch import cached
+from burbuja.sources.scratch import cached, materialize
 from burbuja.sources.table import Folders, Marks, Table, require_columns
 
 KEY = "id_registro"
 FILE = "_file"
 
+# Files are worked on in lots, each of which needs about this many ids or bitmaps broadcast.
+_IDS_PER_LOT = 500_000
+# Neighbouring files with this many rows in all form a run, which a rewrite may merge.
+_ROWS_PER_RUN = 2_000_000
+_RUNS_PER_LOT = 64
+
 
 class RecordTable(Table):
     """A `Table` that remembers the least and the greatest `KEY` in each of its files.
@@ -30,7 +37,8 @@ class RecordTable(Table):
     def find(self, records: DataFrame) -> DataFrame:
         """The stored rows with the id of one of ``records``, each with its `FILE`.
 
-        Only files whose range holds such an id are opened.
+        Only files whose range holds such an id are opened. Many ids are looked up lot by lot, so
+        that a file is shuffled only if its own range holds too many of them to broadcast.
         """
         if not self.exists:
             return records.limit(0).withColumn(FILE, F.lit(""))
@@ -38,13 +46,30 @@ class RecordTable(Table):
         edges = sorted({edge for low, high, _ in spans.values() for edge in (low, high + 1)})
         listed = constant(json.dumps([edge for edge in edges if edge < 2**63]), "array<bigint>")
         stretches = records.dropna(subset=KEY).select(count_up_to(listed, F.col(KEY)))
-        hit = sorted(edges[n - 1] for (n,) in stretches.distinct().collect() if n)
-        files = [
-            file
-            for file, (low, high, _) in spans.items()
-            if bisect.bisect_left(hit, low) < bisect.bisect_right(hit, high)
-        ]
-        return with_ids_in(self._located(files), records, KEY)
+        counted = stretches.toDF("stretch").groupBy("stretch").count().collect()
+        counts = {edges[n - 1]: count for n, count in counted if n}
+        hit = sorted(counts)
+        before = list(itertools.accumulate(map(counts.get, hit), initial=0))
+
+        def most_bitmaps(files: list[str]) -> int:
+            low, high = min(spans[f][0] for f in files), max(spans[f][1] for f in files)
+            n_ids = before[bisect.bisect_right(hit, high)] - before[bisect.bisect_left(hit, low)]
+            return min(n_ids, high // 64 - low // 64 + 1)
+
+        files = [file for file in sorted(spans, key=spans.get) if most_bitmaps([file])]
+        if sum(count for _, count in counted) <= _IDS_PER_LOT:
+            return in_bitmaps(self._located(files), F.broadcast(id_bitmaps(records, KEY)), KEY)
+        narrow = [file for file in files if most_bitmaps([file]) <= _IDS_PER_LOT]
+        if not narrow:
+            return with_ids_in(self._located(files), records, KEY)
+
+        bitmaps = materialize(id_bitmaps(records, KEY).orderBy("_word"))
+        found = [in_bitmaps(self._located(set(files) - set(narrow)), bitmaps, KEY)]
+        for lot in _grouped(narrow, lambda lot: most_bitmaps(lot) <= _IDS_PER_LOT):
+            low, high = spans[lot[0]][0], max(spans[file][1] for file in lot)
+            near = F.broadcast(bitmaps.where(F.col("_word").between(low // 64, high // 64)))
+            found.append(materialize(in_bitmaps(self._located(lot), near, KEY)))
+        return union_all(found)
 
     def located(self) -> DataFrame:
         """All rows, each with its `FILE`."""
@@ -55,27 +80,25 @@ class RecordTable(Table):
     ) -> None:
         """Replace the files in which rows were ``found`` by ``change(all their rows)``."""
         files = {self._name_of(uri) for (uri,) in found.select(FILE).distinct().collect()}
-        ranges = self._ranges(self._current("folders"))
-        kept = {
-            part: [
-                piece
-                for name in names
-                for piece in ([name] if files.isdisjoint(ranges[name]) else ranges[name])
-                if piece not in files
-            ]
-            for part, names in self._current("folders").items()
-        }
         stored = self._scan(files) if self.exists else found.drop(FILE)
-        self._add_to(kept, in_id_order(change(stored)), marks)
+        self._add_to(self._without(files), in_id_order(change(stored)), marks)
 
     def exchange(self, found: DataFrame, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Remove all rows of the records that were ``found`` and add others, in one step."""
+        """Remove all rows of the records that were ``found`` and add others, in one step.
 
-        def change(stored: DataFrame) -> DataFrame:
+        If their files are small, the rest of these is sorted in with the new rows. Otherwise it is
+        copied as it lies, and only the new rows are shuffled.
+        """
+        n_found = dict(found.groupBy(FILE).count().collect())
+        files, spans = set(map(self._name_of, n_found)), self._spans()
+        copied = []
+        if sum(spans[file][2] for file in files) > _ROWS_PER_RUN:
+            copied = self._others(materialize(found.select(KEY, FILE)), n_found)
+        else:
+            stored = self._scan(files) if self.exists else found.drop(FILE)
             others = lookup_join(stored, found.select(KEY).distinct(), KEY, "left_anti")
-            return union_all([others.select(stored.columns), rows])
-
-        self.rewrite(found, change, marks)
+            rows = union_all([others.select(stored.columns), rows])
+        self._add_to(self._without(files), in_id_order(rows), marks, copied)
 
     def upsert(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], marks: Marks | None = None
@@ -109,6 +132,42 @@ class RecordTable(Table):
         written = self._write(dealt.select(rows.columns), split_files=False)
         self._publish(rows.schema, written, {**self.marks, mark: self.version + 1})
 
+    def _without(self, files: set[str]) -> Folders:
+        ranges = self._ranges(self._current("folders"))
+        return {
+            part: [
+                piece
+                for name in names
+                for piece in ([name] if files.isdisjoint(ranges[name]) else ranges[name])
+                if piece not in files
+            ]
+            for part, names in self._current("folders").items()
+        }
+
+    def _others(self, found: DataFrame, n_found: Mapping[str, int]) -> Iterator[DataFrame]:
+        """Lot by lot, the other rows of the files in which ``n_found`` rows were ``found``.
+
+        Each run of files is a scan of its own, so no task mixes ids that lie far apart.
+        """
+        by_name = self._spans()
+        spans = {uri: by_name[self._name_of(uri)] for uri in n_found}
+
+        def is_short(run: list[str]) -> bool:
+            return sum(spans[uri][2] for uri in run) <= _ROWS_PER_RUN
+
+        def n_ids(lot: list[list[str]]) -> int:
+            return sum(n_found[uri] for run in lot for uri in run)
+
+        def is_small(lot: list[list[str]]) -> bool:
+            return len(lot) <= _RUNS_PER_LOT and n_ids(lot) <= _IDS_PER_LOT
+
+        for lot in _grouped(_grouped(sorted(spans, key=spans.get), is_short), is_small):
+            stored = union_all(self._scan(map(self._name_of, run)) for run in lot)
+            ids = found.where(F.col(FILE).isin(*itertools.chain(*lot))).select(KEY).distinct()
+            if n_ids(lot) <= _ROWS_PER_RUN:
+                ids = F.broadcast(ids)
+            yield lookup_join(stored, ids, KEY, "left_anti").select(stored.columns)
+
     def _schema_with(self, rows: DataFrame) -> StructType:
         own = dict(self.read([]).dtypes)
         shared = [name for name in rows.columns if name in own]
@@ -151,3 +210,14 @@ def in_id_order(rows: DataFrame) -> DataFrame:
     """Rows sorted so that each file written from them has a narrow range of ids."""
     placed = rows.withColumn("_origin", F.spark_partition_id())
     return placed.orderBy(F.asc_nulls_last(KEY), "_origin").drop("_origin")
+
+
+def _grouped(items: Iterable, fits: Callable[[list], bool]) -> list[list]:
+    """Consecutive items in the longest groups that fit; one that fits nowhere stays alone."""
+    groups = []
+    for item in items:
+        if groups and fits([*groups[-1], item]):
+            groups[-1].append(item)
+        else:
+            groups.append([item])
+    return groups

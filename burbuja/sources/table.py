@@ -197,12 +197,14 @@ class Table:
             return no_rows(self.spark, schema or self.schema)
         return self.spark.read.schema(schema or self.schema).parquet(*paths)
 
-    def _add_to(self, kept: Folders, rows: DataFrame, marks: Marks | None) -> None:
+    def _add_to(
+        self, kept: Folders, rows: DataFrame, marks: Marks | None, copied: Iterable[DataFrame] = ()
+    ) -> None:
         if marks and self.has(marks):
             return
         schema = self._schema_with(rows) if self.exists else rows.schema
         folders = {part: names for part, names in kept.items() if names}
-        for part, written in self._write(rows).items():
+        for part, written in self._write(rows, *copied).items():
             folders[part] = folders.get(part, []) + written
         self._publish(schema, folders, {**self.marks, **(marks or {})})
         self._merge_small_writes()
@@ -233,19 +235,21 @@ class Table:
         """What else the record of a version holds."""
         return {}
 
-    def _write(self, rows: DataFrame, *, split_files: bool = True) -> Folders:
+    def _write(self, *lots: DataFrame, split_files: bool = True) -> Folders:
         name = unique_name(f"v{self.version + 1}")
         target = f"{self.path}/{name}"
         chosen = int(self.spark.conf.get("spark.sql.files.maxRecordsPerFile"))
         limit = {"maxRecordsPerFile": (chosen or ROWS_PER_FILE) if split_files else 0}
         if self.layout is None:
-            rows.write.options(**limit).parquet(target)
+            for rows in lots:
+                rows.write.options(**limit).parquet(target, "append")
             return {_WHOLE: [name]}
         # Rebalancing gathers small parts into few files and splits large ones over many tasks.
         salt = F.spark_partition_id() % _WRITERS_PER_PART
-        labelled = rows.withColumns({_PART: F.expr(self.layout), "_salt": salt})
-        gathered = labelled.hint("rebalance", _PART, "_salt").drop("_salt")
-        gathered.write.options(**limit).partitionBy(_PART).parquet(target)
+        for rows in lots:
+            labelled = rows.withColumns({_PART: F.expr(self.layout), "_salt": salt})
+            gathered = labelled.hint("rebalance", _PART, "_salt").drop("_salt")
+            gathered.write.options(**limit).partitionBy(_PART).parquet(target, "append")
         children = list_paths(self.spark, target)
         return {child.removeprefix(f"{_PART}="): [f"{name}/{child}"] for child in children}
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burbuja.schemas import SALE, TABLES, ddl
-from burbuja.sources.files import Journal
+from burbuja.sources.files import Journal, unique_name
 from tests.awkward import arrow_table
 
 
@@ -53,6 +53,22 @@ def largest_share(rows: DataFrame) -> float:
     return max(tasks.values()) / tasks.total()
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that after the block holds how many rows each of its stages shuffled."""
+    context, group, counts = spark.sparkContext, unique_name("counted"), []
+    context.setJobGroup(group, "")
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    counts.extend(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 @contextmanager
 def stopped_at(table: str, version: int = 1) -> Iterator[None]:
     """Expect the block to be stopped when it is about to publish a version of a table."""
