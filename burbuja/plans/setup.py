@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burbuja.operators.groups import union_all
+from burbuja.operators.tasks import small_tasks
 from burbuja.rules.geography import stored_regions, with_region
 from burbuja.rules.star import VIEW_NAME, named_tables, view_over
 from burbuja.schemas import SALE, STAR_TABLES
 from burbuja.session import side_by_side
 from burbuja.sources.catalog import Database
+from burbuja.sources.scratch import materialize
 from burbuja.sources.warehouse import Output, Source, Warehouse
 
 
@@ -43,7 +45,8 @@ def setup_warehouse(
     catalog.add_column("operaciones", "id_region", "bigint")
     relations = [*STAR_TABLES, VIEW_NAME]
     described = union_all(describe_columns(catalog.read(name), name) for name in relations)
-    return described.drop("data_type")
+    with small_tasks(catalog.output.sales().read()):
+        return materialize(described.drop("data_type"))
 
 
 def add_region_column(

@@ -132,9 +132,10 @@ def view_definition(relations: Mapping[str, str], *, ordered: bool = True) -> st
     computed["venta"] = AMOUNT
     computed["precio"] = "productos.precio"
     columns = [f"{computed.get(name, f'sales.{name}')} AS {name}" for name in VIEW_COLUMNS]
+    # The catalog comes first: if that join shuffles the sales, they do not carry names yet.
     joins = [
         f"JOIN {relations[table]} AS {table} ON sales.{key} = {table}.{key}"
-        for table, key in DIMENSION_KEYS.items()
+        for table, key in reversed(DIMENSION_KEYS.items())
     ]
     order = ", ".join(f"{name} NULLS LAST" for name in _ORDER)
     return (

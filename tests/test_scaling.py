@@ -4,11 +4,13 @@ from unittest import mock
 
 import pytest
 
+from burbuja.operators import tasks
+from burbuja.plans import setup
 from burbuja.rules.cleansing import with_known_ids
 from burbuja.sources import records
 from burbuja.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows
-from tests.helpers import shuffled_rows
+from tests.helpers import plan_of, shuffled_rows
 
 N_SALES = 30_000
 
@@ -69,3 +71,16 @@ def test_products_are_validated_without_shuffling_the_sales(spark, shop):
     assert max(counts) < N_SALES == len(flagged)
     listed = set(range(3000))
     assert all(row.known_product is (row.id_producto in listed) for row in flagged)
+
+
+def test_the_setup_counts_the_view_in_small_tasks_and_restores_the_settings(spark, shop):
+    def run(rows):
+        rows.collect()
+        return rows
+
+    settings = spark.conf.getAll
+    with mock.patch.object(tasks, "_SHUFFLED_BYTES_PER_TASK", 2**15):
+        with mock.patch.object(setup, "materialize", run):
+            described = setup.setup_warehouse(spark, shop)
+    assert "skew=true" in plan_of(described) and spark.conf.getAll == settings
+    assert described.where("column_name = 'venta'").first().n_filled == N_SALES
