@@ -10,6 +10,12 @@ from burbuja.sources.scratch import materialize
 
 Keys = str | Sequence[str]
 
+# The most that one task keeps of a dimension as a hash table, by Spark's estimate.
+_HASHED_BYTES = 2**25
+# A dimension is copied once for every so many bytes of the rows joined to it.
+_BYTES_PER_COPY = 2**24
+_MAX_COPIES = 8
+
 
 def key_list(keys: Keys) -> list[str]:
     """One column name or several, as a list."""
@@ -73,6 +79,34 @@ def lookup_join(
     return join(*sides, [*keys, route], how).drop(route)
 
 
+def dimension_join(
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    spread_by: str | None = None,
+) -> DataFrame:
+    """`lookup_join` to a table with few rows per key, in memory that does not follow ``rows``.
+
+    A task keeps its share of the dimension as a hash table and streams its rows past it, unsorted.
+    Where the rows far outweigh the dimension, they are also divided by their column ``spread_by``
+    among a few copies of it. A dimension too large for the session's partitions is merged instead.
+    """
+    size = max(estimated_bytes(dimension), 1)
+    room = _HASHED_BYTES * shuffle_partitions(rows) // size
+    if fits_broadcast(dimension) or not room:
+        return lookup_join(rows, dimension, key, how)
+    weight = estimated_bytes(rows) if spread_by in rows.columns and not rows.isStreaming else 0
+    n_copies = min(weight // max(_BYTES_PER_COPY, 4 * size), room, _MAX_COPIES)
+    if n_copies < 2:
+        return lookup_join(rows, dimension.hint("shuffle_hash"), key, how)
+    copy = unused_name("_copy", rows, dimension)
+    dealt = rows.withColumn(copy, F.pmod(F.hash(spread_by), F.lit(n_copies)))
+    copies = dimension.withColumn(copy, F.explode(F.lit(list(range(n_copies)))))
+    return dealt.join(copies.hint("shuffle_hash"), [key, copy], how).drop(copy)
+
+
 def flag_matches(rows: DataFrame, lookup: DataFrame, on: Keys, flag: str) -> DataFrame:
     """Add the column ``flag``: whether ``lookup`` holds the row's key. No row is multiplied."""
     keys = key_list(on)

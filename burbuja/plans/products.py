@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from burbuja.functions.calendar import month_start
 from burbuja.functions.measures import money_total
-from burbuja.operators.joins import lookup_join, null_safe_join
+from burbuja.operators.joins import dimension_join, lookup_join, null_safe_join
 from burbuja.rules import prices
 from burbuja.rules.star import VIEW_NAME, view_definition
 from burbuja.schemas import STAR_TABLES, TABLES
@@ -60,7 +60,7 @@ def repricing_impact(spark: SparkSession, source: Source, out_dir: str | None =
     groups = ["id_departamento", month_start()]
 
     with _view_over(tables, catalog) as view:
-        compared = lookup_join(spark.table(view), new_prices, "id_producto", "left")
+        compared = dimension_join(spark.table(view), new_prices, "id_producto", "left")
         before = materialize(
             compared.groupBy(groups).agg(
                 F.count("*").alias("n_sales"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from burbuja.operators.clipping import clip_outliers
-from burbuja.operators.joins import lookup_join, measured
+from burbuja.operators.joins import dimension_join, measured
 from burbuja.operators.percentiles import exact_percentiles
 from burbuja.operators.series import fill_days
 from burbuja.rules.star import orders
@@ -24,7 +24,7 @@ def quantity_outliers(spark: SparkSession, source: Source, *, min_sales: int = 2
     )
     fences = quartiles.withColumn("upper_limit", F.expr("q3 + 3L * (q3 - q1)"))
     breached = fences.where(f"n_rows >= {min_sales} AND most > upper_limit")
-    judged = lookup_join(sales, measured(breached), "id_producto")
+    judged = dimension_join(sales, measured(breached), "id_producto")
     return judged.where("cantidad > upper_limit").select(
         "id_registro", "id_producto", "fecha", "cantidad", "q1", "q3", "upper_limit"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from burbuja.functions.calendar import month_start
 from burbuja.functions.measures import money_total
 from burbuja.functions.text import whole_match
-from burbuja.operators.joins import lookup_join, measured
+from burbuja.operators.joins import dimension_join, lookup_join, measured
 from burbuja.operators.lots import match_withdrawals
 from burbuja.sources.scratch import materialize
 from burbuja.sources.warehouse import Output, Source, Warehouse
@@ -39,7 +39,7 @@ def match_returns_to_sales(
     )
     n_unmatched = written["devoluciones_sin_venta"].count()
     output.report("match_returns_to_sales", returns=returns.count(), unmatched=n_unmatched)
-    priced = lookup_join(returns, prices, "id_producto", "left")
+    priced = dimension_join(returns, prices, "id_producto", "left")
     return priced.selectExpr(*returns.columns, "units_left * precio AS net_venta")
 
 
@@ -69,7 +69,7 @@ def _monthly_revenue(sales: DataFrame, returns: DataFrame, prices: DataFrame) ->
     undone = returns.where("sale_id IS NOT NULL").select("id_producto", "sale_fecha", "cantidad")
     booked = sales.select("id_producto", "fecha", "cantidad").union(undone)
     is_sale, amount = F.col("cantidad") > 0, F.col("cantidad") * F.col("precio")
-    priced = lookup_join(booked, prices, "id_producto", "left")
+    priced = dimension_join(booked, prices, "id_producto", "left")
     return priced.groupBy(month_start()).agg(
         F.count_if(is_sale).alias("n_sales"),
         F.count_if(~is_sale).alias("n_returns"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from burbuja.functions.measures import or_zero
 from burbuja.operators.asof import timelines, value_on
-from burbuja.operators.joins import lookup_join, measured
+from burbuja.operators.joins import dimension_join, measured
 
 
 def last_announced(column: str) -> Column:
@@ -54,7 +54,7 @@ def with_price_in_force(
     products = timelines(announced_prices(changes), "id_producto", "vigente_desde", "precio")
     if also is not None:
         products = measured(products.join(also, "id_producto", "full"))
-    joined = lookup_join(sales, products, "id_producto", "left")
+    joined = dimension_join(sales, products, "id_producto", "left")
     return joined.withColumn("precio", value_on("timeline", "fecha")).drop("timeline")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from burbuja.functions.measures import MONEY
 from burbuja.functions.text import whole_match
-from burbuja.operators.joins import lookup_join, measured
+from burbuja.operators.joins import dimension_join, lookup_join, measured
 from burbuja.rules.geography import stored_regions, with_region
 from burbuja.schemas import DIMENSION_KEYS, STAR_TABLES, TABLES
 from burbuja.sources.catalog import Database
@@ -61,7 +61,12 @@ def with_municipality(sales: DataFrame, municipalities: DataFrame) -> DataFrame:
 def with_product(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``producto`` and ``precio``, keeping only sales whose product is listed."""
     listed = products.select("id_producto", F.col("nombre").alias("producto"), "precio")
-    return lookup_join(sales, listed, "id_producto").select(*sales.columns, "producto", "precio")
+    return join_by_product(sales, listed).select(*sales.columns, "producto", "precio")
+
+
+def join_by_product(sales: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
+    """Join sales to the catalog, or to figures by product, dividing a best seller by place."""
+    return dimension_join(sales, products, "id_producto", how, spread_by="id_municipio")
 
 
 def with_amount(priced: DataFrame) -> DataFrame:
@@ -71,10 +76,11 @@ def with_amount(priced: DataFrame) -> DataFrame:
 
 def sales_view(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The rows of the view, in no particular order."""
+    priced = with_product(sales, dimensions.productos)
     located = with_municipality(
-        with_department(sales, dimensions.departamentos), dimensions.municipios
+        with_department(priced, dimensions.departamentos), dimensions.municipios
     )
-    return with_amount(with_product(located, dimensions.productos)).select(VIEW_COLUMNS)
+    return with_amount(located).select(VIEW_COLUMNS)
 
 
 def ordered_view(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -158,7 +164,7 @@ def view_lookups(dimensions: Dimensions) -> Dimensions:
 def outer_view(sales: DataFrame, lookups: Dimensions) -> DataFrame:
     """The sales left-joined to their `view_lookups`, for `split_outer_view`."""
     for lookup, key in zip(lookups, DIMENSION_KEYS.values()):
-        sales = lookup_join(sales, lookup, key, "left")
+        sales = dimension_join(sales, lookup, key, "left")
     return sales
 
 

@@ -4,13 +4,14 @@ from unittest import mock
 
 import pytest
 
-from burbuja.operators import tasks
+from burbuja.operators import joins, tasks
 from burbuja.plans import setup
+from burbuja.plans.view import join_product, operations_view
 from burbuja.rules.cleansing import with_known_ids
 from burbuja.sources import records
 from burbuja.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows
-from tests.helpers import plan_of, shuffled_rows
+from tests.helpers import largest_share, plan_of, shuffled_rows
 
 N_SALES = 30_000
 
@@ -84,3 +85,29 @@ def test_the_setup_counts_the_view_in_small_tasks_and_restores_the_settings(spar
             described = setup.setup_warehouse(spark, shop)
     assert "skew=true" in plan_of(described) and spark.conf.getAll == settings
     assert described.where("column_name = 'venta'").first().n_filled == N_SALES
+
+
+def assert_sales_are_streamed(rows):
+    plan = plan_of(rows)
+    assert "ShuffledHashJoin [id_producto" in plan and "SortMergeJoin [id_producto" not in plan
+
+
+def test_sales_meet_the_catalog_unsorted_and_a_best_seller_is_divided(spark, shop, no_broadcast):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    whole = join_product(spark, shop)
+    assert_sales_are_streamed(whole)
+
+    def with_large_sales(rows):
+        return 2**30 if "fecha" in rows.columns else 2**20
+
+    with mock.patch.object(joins, "estimated_bytes", with_large_sales):
+        divided, view = join_product(spark, shop), operations_view(spark, shop)
+    assert_sales_are_streamed(divided)
+    assert_same_rows(divided, whole)
+    assert_same_rows(view, operations_view(spark, shop))
+    assert largest_share(divided) < 0.25 < largest_share(whole)
+
+
+def test_a_catalog_too_large_to_hash_is_merged(spark, shop):
+    with mock.patch.object(joins, "_HASHED_BYTES", 100):
+        assert "SortMergeJoin" in plan_of(join_product(spark, shop))
