@@ -17,6 +17,7 @@ from burbuja.sources.scratch import materialize
 SEGMENT = "_segment"
 MAX_PIVOTS = 2**17 - 1
 
+_ROWS_PER_TASK = 1_000_000
 _PIVOTS_PER_TASK = 8
 _SAMPLES_PER_PIVOT = 6
 
@@ -107,7 +108,7 @@ def listed_by_counts(rows: DataFrame, columns: Sequence[str], position: str) ->
     # Each task takes an equal stretch of positions, so a frequent key's rows span several.
     scattered = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), through - before)
     place = before + F.when(_is_one_key(), scattered).otherwise(0)
-    n_tasks = min(shuffle_partitions(rows), len(pivots) + 1)
+    n_tasks = min(_n_tasks(rows, starts[-1]), len(pivots) + 1)
     task = (place / (starts[-1] + 1) * n_tasks).cast("int")
     placed = _segmented(_keyed(rows, order), pivots).withColumn("_task", task)
     keys = [F.asc_nulls_last(column) for column in columns]
@@ -116,6 +117,10 @@ def listed_by_counts(rows: DataFrame, columns: Sequence[str], position: str) ->
     return ranked.sortWithinPartitions("_task", SEGMENT, *keys).select(*rows.columns, position)
 
 
+def _n_tasks(rows: DataFrame, n_rows: int) -> int:
+    return max(shuffle_partitions(rows), math.ceil(n_rows / _ROWS_PER_TASK))
+
+
 def _keyed(rows: DataFrame, order: Order) -> DataFrame:
     fields = [part for i, key in enumerate(order) for part in (F.lit(f"k{i}"), key)]
     return rows.withColumn("_key", F.named_struct(*fields))
@@ -124,7 +129,7 @@ def _keyed(rows: DataFrame, order: Order) -> DataFrame:
 def _choose_pivots(keyed: DataFrame, n_copies: Column) -> list[str]:
     """Ascending keys as JSON, one fewer than a power of two; a row stands for ``n_copies``."""
     n_rows = keyed.agg(total(n_copies)).first()[0]
-    wanted = min(_PIVOTS_PER_TASK * shuffle_partitions(keyed) - 1, math.isqrt(n_rows), MAX_PIVOTS)
+    wanted = min(_PIVOTS_PER_TASK * _n_tasks(keyed, n_rows) - 1, math.isqrt(n_rows), MAX_PIVOTS)
     n_gaps = 2 ** wanted.bit_length()
     n_samples = n_gaps * _SAMPLES_PER_PIVOT
     n_drawn = (n_copies * min(1.0, n_samples / max(n_rows, 1)) + F.rand(seed=0)).cast("int")

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from burbuja.functions.measures import money_total
 from burbuja.operators.groups import union_all
-from burbuja.operators.joins import lookup_join, measured
+from burbuja.operators.joins import dimension_join, measured
 from burbuja.operators.ordered import listed_by_counts, listed_in_order, nulls_last, running_totals
+from burbuja.operators.tasks import small_tasks
 from burbuja.rules.star import NAME_COLUMNS, sales_view, with_amount
 from burbuja.schemas import DIMENSION_KEYS
 from burbuja.sources.scratch import materialize
@@ -19,7 +20,8 @@ def sort_by_names(spark: SparkSession, source: Source) -> DataFrame:
     """Every row of the view with its position by name, in that order; equal names share one."""
     tables = Warehouse(spark, source)
     rows = sales_view(tables.sales, tables.dimensions).select("id_registro", *NAME_COLUMNS)
-    return listed_by_counts(rows, NAME_COLUMNS, "sort_position")
+    with small_tasks(tables.sales):
+        return listed_by_counts(rows, NAME_COLUMNS, "sort_position")
 
 
 def sort_by_names_spanish(
@@ -55,5 +57,5 @@ def _ranked_view(tables: Warehouse, collation: str) -> DataFrame:
         dimension = ranked.where(F.col("relation") == table).selectExpr(
             f"id AS {key}", f"nombre AS {name}", f"n_before AS {rank}", *price
         )
-        view = lookup_join(view, measured(dimension), key)
+        view = dimension_join(view, measured(dimension), key)
     return view

@@ -4,9 +4,10 @@ from unittest import mock
 
 import pytest
 
-from burbuja.operators import joins, tasks
+from burbuja.operators import joins, ordered, tasks
 from burbuja.plans import setup
 from burbuja.plans.view import join_product, operations_view
+from burbuja.reports.listing import sort_by_names
 from burbuja.rules.cleansing import with_known_ids
 from burbuja.sources import records
 from burbuja.sources.warehouse import Warehouse
@@ -111,3 +112,13 @@ def test_sales_meet_the_catalog_unsorted_and_a_best_seller_is_divided(spark, sho
 def test_a_catalog_too_large_to_hash_is_merged(spark, shop):
     with mock.patch.object(joins, "_HASHED_BYTES", 100):
         assert "SortMergeJoin" in plan_of(join_product(spark, shop))
+
+
+def test_a_longer_listing_is_sorted_by_more_tasks(spark, shop):
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    with mock.patch.object(ordered, "_ROWS_PER_TASK", N_SALES // 20, create=True):
+        listed = sort_by_names(spark, shop)
+    assert largest_share(listed) < 0.1
+    rows, first_place = listed.collect(), {}
+    for place, names in enumerate(sorted(row[1:4] for row in rows), start=1):
+        assert rows[place - 1][1:] == (*names, first_place.setdefault(names, place))
