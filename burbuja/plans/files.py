@@ -1,9 +1,10 @@
 """Sales in from CSV export files, and the sales view out to CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from burbuja.functions.measures import money_total, total
+from burbuja.functions.measures import money_total, sums, total
+from burbuja.operators.tasks import small_tasks
 from burbuja.rules.cleansing import typed_sales
 from burbuja.rules.geography import with_region_for
 from burbuja.rules.star import NAME_COLUMNS, sales_view
@@ -63,24 +64,28 @@ def export_view_files(spark: SparkSession, source: Source, out_dir: str | None =
     """Export the view as CSV, one folder per department; returns figures from reading it back.
 
     Readers start from ``exportacion/manifest.txt``, which lists the current files relative to
-    itself. A new export replaces the earlier one there only after its figures and a checksum of
-    all its values have been found equal to the view's.
+    itself. A new export replaces the earlier one there only after its totals and a checksum of
+    all its values have been found equal to the view's, which are taken on the way to the files.
     """
     tables, output = Warehouse(spark, source), Output(spark, out_dir)
     view = sales_view(tables.sales, tables.dimensions)
     name = f"_files/{unique_name('export')}"
     folder = output.path(f"{EXPORT_FOLDER}/{name}")
 
+    expected = Observation()
+    observed = view.observe(expected, *_figures(view))
     # Each task sorts and writes its own rows, so a large department needs no shuffle to spread.
-    in_order = view.withColumn("department", F.col("id_departamento")).sortWithinPartitions(
+    in_order = observed.withColumn("department", F.col("id_departamento")).sortWithinPartitions(
         "department", *(F.asc_nulls_last(column) for column in NAME_COLUMNS)
     )
-    csv_files.exact_csv_writer(in_order).partitionBy("department").save(folder)
+    with small_tasks(tables.sales):
+        csv_files.exact_csv_writer(in_order).partitionBy("department").save(folder)
 
     read_back = csv_files.read_exact_csv(spark, folder, dict(view.dtypes))
-    figures = materialize(_figures(read_back))
-    both = figures.unionByName(_figures(view)).groupBy(figures.columns).count()
-    if not both.where("count != 2").isEmpty():
+    figures = materialize(read_back.groupBy("id_departamento").agg(*_figures(view)))
+    totals = figures.agg(*sums(*figures.columns[1:])).first().asDict()
+    # Spark may skip a plan that it finds to be empty, and then observes nothing.
+    if not (totals == expected.get if totals["n_sales"] else view.isEmpty()):
         raise RuntimeError(f"the files in {folder} differ from the view and were not published")
     _exports(output).add({"folder": name})
     listing = "".join(f"{file[file.index(name) :]}\n" for file in sorted(read_back.inputFiles()))
@@ -100,14 +105,14 @@ def _exports(output: Output) -> Journal:
     return Journal(output.spark, output.path(f"{EXPORT_FOLDER}/_versions"))
 
 
-def _figures(view: DataFrame) -> DataFrame:
+def _figures(view: DataFrame) -> list[Column]:
     # Hashing skips nulls, so their places are hashed as well. Twenty bits a row cannot overflow.
     fingerprint = F.hash(*view.columns, *(F.isnull(name) for name in view.columns))
-    return view.groupBy("id_departamento").agg(
+    return [
         F.count("*").alias("n_sales"),
         total("cantidad").alias("units"),
         money_total("venta").alias("revenue"),
         F.count_if(F.isnull("estado")).alias("n_null_estado"),
         total(F.length(F.concat_ws("", "estado", *NAME_COLUMNS))).alias("n_chars"),
         F.sum(F.shiftright(fingerprint, 12)).alias("checksum"),
-    )
+    ]

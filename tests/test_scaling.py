@@ -6,6 +6,7 @@ import pytest
 
 from burbuja.operators import joins, ordered, tasks
 from burbuja.plans import setup
+from burbuja.plans.files import export_view_files
 from burbuja.plans.view import join_product, operations_view
 from burbuja.reports.listing import sort_by_names
 from burbuja.rules.cleansing import with_known_ids
@@ -122,3 +123,9 @@ def test_a_longer_listing_is_sorted_by_more_tasks(spark, shop):
     rows, first_place = listed.collect(), {}
     for place, names in enumerate(sorted(row[1:4] for row in rows), start=1):
         assert rows[place - 1][1:] == (*names, first_place.setdefault(names, place))
+
+
+def test_an_export_shuffles_the_sales_once(spark, shop):
+    with shuffled_rows(spark) as counts:
+        (figures,) = export_view_files(spark, shop).collect()
+    assert figures.n_sales == N_SALES and counts.count(N_SALES) == 1
