@@ -1,7 +1,9 @@
 """The product of a sparse matrix with itself, computed tile by tile."""
 
+import itertools
 import math
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -15,6 +17,8 @@ from burbuja.operators.joins import Keys, key_list
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _STRIP_ROWS = 2048
+_PIECE_ENTRIES = 125_000
+_TILE = ["_chunk", "_low", "_high"]
 
 
 def cross_products(
@@ -32,7 +36,8 @@ def cross_products(
     emit every pair of entries of every row. Instead, columns are hashed into bands of about
     ``band_columns``, and rows into chunks of about ``chunk_entries`` per band. A task multiplies
     two bands of one chunk as matrices and emits only their sums. However full a row or column is,
-    it adds just one line to such a tile.
+    it adds just one line to such a tile. The tile reaches Python in small pieces of whole rows, and
+    only the sums are kept from one piece to the next.
     """
     rows = key_list(row)
     n_entries, n_columns = entries.agg(F.count("*"), F.approx_count_distinct(column)).first()
@@ -40,17 +45,23 @@ def cross_products(
     n_chunks = max(1, math.ceil(n_entries / n_bands / chunk_entries))
     n_cores = entries.sparkSession.sparkContext.defaultParallelism
     n_bands = max(n_bands, math.isqrt(2 * n_cores // n_chunks))
+    n_band_pairs = n_bands * (n_bands + 1) // 2
+    tile_entries = n_entries / n_chunks / n_bands * min(n_bands, 2)
+    n_pieces = max(1, math.ceil(tile_entries / _PIECE_ENTRIES))
 
     placed = entries.select(
         *rows,
         F.col(column).alias("_column"),
         F.col(value).cast("double").alias("_value"),
         F.pmod(F.xxhash64(*rows), F.lit(n_chunks)).alias("_chunk"),
+        F.pmod(F.hash(*rows), F.lit(n_pieces)).alias("_piece"),
         F.pmod(F.xxhash64(column), F.lit(n_bands)).alias("_band"),
         F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))).alias("_other"),
     ).withColumns({"_low": F.least("_band", "_other"), "_high": F.greatest("_band", "_other")})
-    sums = placed.groupBy("_chunk", "_low", "_high").applyInPandas(
-        lambda key, tile: _multiply(tile, rows, *key[1:]),
+    tile = F.expr(f"int(_chunk * {n_band_pairs} + _high * (_high + 1) div 2 + _low)")
+    dealt = placed.withColumn("_task", tile).repartitionById(n_chunks * n_band_pairs, "_task")
+    sums = dealt.sortWithinPartitions(*_TILE, "_piece").mapInPandas(
+        lambda batches: _multiply_tiles(batches, rows),
         "a bigint, b bigint, dot double, n_shared bigint",
     )
     if n_chunks == 1:
@@ -60,17 +71,36 @@ def cross_products(
     )
 
 
-def _multiply(tile: pd.DataFrame, rows: list[str], low: int, high: int) -> pd.DataFrame:
-    """The nonzero cells of one tile, added up over strips of its rows."""
-    # Numbering the rows by their size makes each strip either dense or sparse throughout.
-    size = tile.groupby(rows)._column.transform("size")
-    tile = tile.assign(row=tile.groupby([size, *rows]).ngroup())
-    left_ids, left = _band(tile, low)
-    right_ids, right = _band(tile, high)
-    dots = np.zeros((len(left_ids), len(right_ids)))
-    shared = np.zeros(dots.shape)
-    for strip in sorted(left.keys() & right.keys()):
-        _add_strip(left[strip], right[strip], dots, shared)
+def _multiply_tiles(batches: Iterable[pd.DataFrame], rows: list[str]) -> Iterator[pd.DataFrame]:
+    """The sums of each tile, from entries that come sorted by tile and piece."""
+    runs = (run for batch in batches for run in batch.groupby([*_TILE, "_piece"], sort=False))
+    for (_, low, high), tile in itertools.groupby(runs, lambda run: run[0][:-1]):
+        pieces = (
+            pd.concat([entries for _, entries in piece], ignore_index=True)
+            for _, piece in itertools.groupby(tile, lambda run: run[0])
+        )
+        yield _multiply(pieces, rows, low, high)
+
+
+def _multiply(pieces: Iterable[pd.DataFrame], rows: list[str], low: int, high: int) -> pd.DataFrame:
+    """The nonzero cells of one tile, added up over its pieces and over strips of their rows."""
+    left_ids = right_ids = np.empty(0, dtype=np.int64)
+    sums = np.zeros((2, 0, 0))
+    for piece in pieces:
+        # Numbering the rows by their size makes each strip either dense or sparse throughout.
+        size = piece.groupby(rows)._column.transform("size")
+        piece["row"] = piece.groupby([size, *rows]).ngroup()
+        earlier = left_ids, right_ids
+        left_ids, left = _band(piece, low, left_ids)
+        right_ids, right = _band(piece, high, right_ids)
+        if sums.shape[1:] != (len(left_ids), len(right_ids)):
+            i, j = np.ix_(*map(np.searchsorted, (left_ids, right_ids), earlier))
+            wider = np.zeros((2, len(left_ids), len(right_ids)))
+            wider[:, i, j] = sums
+            sums = wider
+        for strip in sorted(left.keys() & right.keys()):
+            _add_strip(left[strip], right[strip], *sums)
+    dots, shared = sums
     i, j = np.nonzero(np.triu(shared, 1) if low == high else shared)
     return pd.DataFrame(
         {
@@ -82,10 +112,13 @@ def _multiply(tile: pd.DataFrame, rows: list[str], low: int, high: int) -> pd.Da
     )
 
 
-def _band(tile: pd.DataFrame, band: int) -> tuple[np.ndarray, dict[int, pd.DataFrame]]:
-    """The ids of a band's columns, and by strip its cells, with rows and columns as indexes."""
-    entries = tile[tile._band == band]
-    ids, columns = np.unique(entries._column, return_inverse=True)
+def _band(
+    piece: pd.DataFrame, band: int, known: np.ndarray
+) -> tuple[np.ndarray, dict[int, pd.DataFrame]]:
+    """A band's column ids so far, and by strip its cells, with rows and columns as indexes."""
+    entries = piece[piece._band == band]
+    ids = np.union1d(known, entries._column)
+    columns = np.searchsorted(ids, entries._column)
     strips, rows = np.divmod(entries.row.to_numpy(), _STRIP_ROWS)
     cells = pd.DataFrame({"row": rows, "column": columns, "value": entries._value.to_numpy()})
     return ids, dict(iter(cells.groupby(strips)))

@@ -4,7 +4,7 @@ from unittest import mock
 
 import pytest
 
-from burbuja.operators import joins, ordered, tasks
+from burbuja.operators import cross_products, joins, ordered, tasks
 from burbuja.plans import setup
 from burbuja.plans.files import export_view_files
 from burbuja.plans.view import join_product, operations_view
@@ -129,3 +129,23 @@ def test_an_export_shuffles_the_sales_once(spark, shop):
     with shuffled_rows(spark) as counts:
         (figures,) = export_view_files(spark, shop).collect()
     assert figures.n_sales == N_SALES and counts.count(N_SALES) == 1
+
+
+def test_python_holds_one_piece_of_a_tile_at_a_time(spark):
+    band = cross_products._band
+
+    def band_of_small_piece(piece, *arguments):
+        if len(piece) > 5000:
+            raise MemoryError(f"{len(piece)} entries at once")
+        return band(piece, *arguments)
+
+    # The columns from 1000 on occur once each, so most of them first appear in a later piece.
+    entries = spark.range(120_000).selectExpr(
+        "id div 10 AS r", "if(id % 997 = 0, 1000 + id, id % 37) AS c", "1 + id % 3 AS v"
+    )
+    pairs = entries.toDF("r", "a", "x").join(entries.toDF("r", "b", "y"), "r").where("a < b")
+    expected = pairs.selectExpr("a", "b", "double(x * y) dot", "1 n").groupBy("a", "b")
+    small = {"_PIECE_ENTRIES": 3000, "_band": band_of_small_piece}
+    with mock.patch.multiple(cross_products, create=True, **small):
+        found = cross_products.cross_products(entries, "r", "c", "v")
+        assert_same_rows(found, expected.sum("dot", "n"))
