@@ -11,6 +11,7 @@ from burbuja.operators.groups import top_per_group, union_all
 from burbuja.operators.joins import lookup_join, measured, null_safe_join
 from burbuja.operators.ordered import nulls_last, running_totals
 from burbuja.operators.percentiles import exact_percentiles
+from burbuja.operators.tasks import small_tasks
 from burbuja.rules.prices import last_values
 from burbuja.rules.star import (
     AMOUNT,
@@ -35,10 +36,12 @@ def top_products_by_region(spark: SparkSession, source: Source, *, k: int = 10)
     ahead, which spares sorting all products of a region in one task.
     """
     group = ["id_region", "month_start"]
-    sales = regional_measures(Warehouse(spark, source)).where(F.isnotnull("fecha"))
-    totals = materialize(
-        sales.groupBy("id_region", month_start(), "id_producto").agg(*sums("units", "revenue"))
-    )
+    tables = Warehouse(spark, source)
+    sales = regional_measures(tables).where(F.isnotnull("fecha"))
+    with small_tasks(tables.sales):
+        totals = materialize(
+            sales.groupBy("id_region", month_start(), "id_producto").agg(*sums("units", "revenue"))
+        )
     order = [F.desc("units"), "id_producto"]
     leaders = measured(top_per_group(totals, group, order, k, "sales_rank"))
 

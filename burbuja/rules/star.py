@@ -185,11 +185,12 @@ def view_measures(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     one nameless row per id, so a repeated id multiplies a number instead of multiplying rows.
     """
     weighted = sales
-    for table, key in DIMENSION_KEYS.items():
-        summary = [F.count("*").alias(f"_n_{table}")]
+    for table, key in reversed(DIMENSION_KEYS.items()):
+        ids, count = getattr(dimensions, table).groupBy(key), F.count("*").alias(f"_n_{table}")
         if table == "productos":
-            summary.append(F.sum("precio").alias("_prices"))
-        weighted = lookup_join(weighted, getattr(dimensions, table).groupBy(key).agg(*summary), key)
+            weighted = join_by_product(weighted, ids.agg(count, F.sum("precio").alias("_prices")))
+        else:
+            weighted = lookup_join(weighted, ids.agg(count), key)
     n_places = F.col("_n_departamentos") * F.col("_n_municipios")
     n_rows = n_places * F.col("_n_productos")
     return weighted.select(
