@@ -8,7 +8,7 @@ from burbuja.operators import cross_products, joins, ordered, tasks
 from burbuja.plans import setup
 from burbuja.plans.files import export_view_files
 from burbuja.plans.view import join_product, operations_view
-from burbuja.reports import products
+from burbuja.reports import places, products
 from burbuja.reports.listing import sort_by_names
 from burbuja.rules.cleansing import with_known_ids
 from burbuja.sources import records
@@ -156,3 +156,9 @@ def test_product_totals_are_summed_from_unsorted_sales(spark, shop):
     with mock.patch.object(products, "materialize", wraps=products.materialize) as copy:
         assert products.top_products_by_region(spark, shop).count() == 20
     assert_sales_are_streamed(copy.call_args.args[0])
+
+
+def test_the_rollup_is_summed_from_unsorted_sales(spark, shop):
+    rolled = places.sales_by_geography_rollup(spark, shop)
+    assert_sales_are_streamed(rolled)
+    assert rolled.where("geo_level = 'total'").first().n_sales == N_SALES
