@@ -14,7 +14,7 @@ from burbuja.rules.cleansing import with_known_ids
 from burbuja.sources import records
 from burbuja.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows
-from tests.helpers import largest_share, plan_of, shuffled_rows
+from tests.helpers import largest_share, plan_of, shuffled_rows, source_of
 
 N_SALES = 30_000
 
@@ -162,3 +162,11 @@ def test_the_rollup_is_summed_from_unsorted_sales(spark, shop):
     rolled = places.sales_by_geography_rollup(spark, shop)
     assert_sales_are_streamed(rolled)
     assert rolled.where("geo_level = 'total'").first().n_sales == N_SALES
+
+
+def test_moves_between_regions_are_summed_from_unsorted_sales(spark, shop):
+    geography = source_of(spark, geografia=[("05", "Norte", "10", "Villa", "3")])["geografia"]
+    geography.write.parquet(f"{shop}/geografia.parquet")
+    moves = places.region_reassignment_impact(spark, shop)
+    assert_sales_are_streamed(moves)
+    assert_same_rows(moves.drop("revenue"), [(2, 3, 1, N_SALES)])
