@@ -15,6 +15,7 @@ from burbuja.operators.tasks import small_tasks
 from burbuja.rules.prices import last_values
 from burbuja.rules.star import (
     AMOUNT,
+    join_by_product,
     orders,
     regional_measures,
     sales_view,
@@ -158,11 +159,9 @@ def litres_sold(spark: SparkSession, source: Source) -> DataFrame:
         F.count_if(F.isnull("each")).alias("n_unsized"),
         F.sum("each").alias("each"),
     )
-    located = with_municipality(
-        with_department(tables.sales, tables["departamentos"]), tables["municipios"]
-    )
+    sized = join_by_product(tables.sales, products)
     return (
-        lookup_join(located, products, "id_producto")
+        with_municipality(with_department(sized, tables["departamentos"]), tables["municipios"])
         .groupBy("id_departamento", F.year("fecha").alias("sale_year"))
         .agg(*sums("n_sales", "n_unsized"), total(F.expr("cantidad * each")).alias("litres"))
     )

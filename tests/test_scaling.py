@@ -170,3 +170,9 @@ def test_moves_between_regions_are_summed_from_unsorted_sales(spark, shop):
     moves = places.region_reassignment_impact(spark, shop)
     assert_sales_are_streamed(moves)
     assert_same_rows(moves.drop("revenue"), [(2, 3, 1, N_SALES)])
+
+
+def test_litres_are_summed_from_unsorted_sales(spark, shop):
+    litres = products.litres_sold(spark, shop)
+    assert_sales_are_streamed(litres)
+    assert_same_rows(litres, [(5, 2024, N_SALES, 0, 2.0 * sum(1 + n % 7 for n in range(N_SALES)))])
