@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burbuja.functions.measures import or_zero, ratio
-from burbuja.operators.joins import lookup_join
+from burbuja.operators.joins import dimension_join
 from burbuja.rules.star import orders
 from burbuja.sources.scratch import materialize
 from burbuja.sources.warehouse import Source, Warehouse
@@ -41,10 +41,14 @@ class QuantityModel:
         return cls(mean, effects)
 
     def predict(self, sales: DataFrame) -> DataFrame:
-        """Add ``expected_log``; a null or unseen id has no effect."""
+        """Add ``expected_log``; a null or unseen id has no effect.
+
+        An effect that the sales already carry is not looked up again.
+        """
         joined, expected = sales, F.lit(self.mean)
         for key, effect in self.effects.items():
-            joined = lookup_join(joined, effect, key, "left")
+            if f"effect_{key}" not in sales.columns:
+                joined = dimension_join(joined, effect, key, "left")
             expected += or_zero(f"effect_{key}")
         return joined.select(*sales.columns, expected.alias("expected_log"))
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from burbuja.functions.calendar import month_start
 from burbuja.models.quantities import QuantityModel
-from burbuja.operators.joins import lookup_join, measured
+from burbuja.operators.joins import dimension_join, lookup_join, measured
 from burbuja.operators.ordered import listed_in_order
+from burbuja.operators.tasks import small_tasks
 from burbuja.rules.cleansing import accepted, with_reject_reason
 from burbuja.schemas import SALE_FIELDS
 from burbuja.sources.scratch import materialize
@@ -34,7 +35,12 @@ def score_suspicious_sales(spark: SparkSession, source: Source) -> DataFrame:
     - ``date_surprise``: hardly anything sells on that day, or the product not in that month.
     """
     tables = Warehouse(spark, source)
-    valid = materialize(accepted(with_reject_reason(tables.sales, tables.dimensions)).distinct())
+    valid = accepted(with_reject_reason(tables.sales, tables.dimensions)).distinct()
+    with small_tasks(tables.sales):
+        return _ranked(materialize(valid))
+
+
+def _ranked(valid: DataFrame) -> DataFrame:
     parts = [f"{reason}_surprise" for reason in _REASONS]
     largest = ", ".join(
         f"struct({reason}_surprise AS size, '{reason}' AS name)" for reason in _REASONS
@@ -50,21 +56,28 @@ def score_suspicious_sales(spark: SparkSession, source: Source) -> DataFrame:
 def with_surprises(sales: DataFrame) -> DataFrame:
     """Add the three surprises to valid sales, which are read several times."""
     dated = sales.select("*", month_start())
-    fitted = materialize(QuantityModel.fit(sales).predict(dated))
+    model = QuantityModel.fit(sales)
     residual = F.log("cantidad") - F.col("expected_log")
-    n_all, n_days, deviation = fitted.agg(
+    n_all, n_days, deviation = model.predict(sales).agg(
         F.count("*"), F.count_distinct("fecha"), F.avg(F.abs(residual))
     ).first()
     spread = max(_NORMAL_SPREAD * (deviation or 0), _MIN_SPREAD)
 
-    counted = lookup_join(fitted, _product_counts(dated), "id_producto")
-    counted = lookup_join(counted, _national_counts(dated), ["id_departamento", "fecha"])
+    # All that is known of a product comes in one lookup, so whole sales are shuffled by it once.
+    products = measured(_product_counts(dated).join(model.effects["id_producto"], "id_producto"))
+    counted = dimension_join(sales, products, "id_producto").select(
+        *sales.columns,
+        "effect_id_producto",
+        "n_product",
+        F.col("by_month")[month_start()].alias("n_in_month"),
+        F.expr("by_department[id_departamento] AS n_in_department"),
+    )
+    fitted = model.predict(counted)
+    counted = lookup_join(fitted, _national_counts(dated), ["id_departamento", "fecha"])
     share = (F.col("n_product") - 1) / max(n_all - 1, 1)
     rare_day = _shortfall(F.col("n_day"), F.lit(n_all / max(n_days, 1)))
-    off_season = _shortfall(F.expr("by_month[month_start]"), share * F.col("n_month"))
-    out_of_place = _shortfall(
-        F.expr("by_department[id_departamento]"), share * F.col("n_department")
-    )
+    off_season = _shortfall(F.col("n_in_month"), share * F.col("n_month"))
+    out_of_place = _shortfall(F.col("n_in_department"), share * F.col("n_department"))
     return counted.select(
         *sales.columns,
         ((_TAIL + 1) / 2 * F.log1p((residual / spread) ** 2 / _TAIL)).alias("quantity_surprise"),
@@ -83,7 +96,7 @@ def _product_counts(sales: DataFrame) -> DataFrame:
         for name, key in splits.items()
     ]
     n_product = (F.sum("n") / len(splits)).alias("n_product")
-    return measured(counts.groupBy("id_producto").agg(n_product, *maps))
+    return counts.groupBy("id_producto").agg(n_product, *maps)
 
 
 def _national_counts(sales: DataFrame) -> DataFrame:

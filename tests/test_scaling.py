@@ -4,6 +4,7 @@ from unittest import mock
 
 import pytest
 
+from burbuja.models import suspicion
 from burbuja.operators import cross_products, joins, ordered, tasks
 from burbuja.plans import setup
 from burbuja.plans.files import export_view_files
@@ -176,3 +177,10 @@ def test_litres_are_summed_from_unsorted_sales(spark, shop):
     litres = products.litres_sold(spark, shop)
     assert_sales_are_streamed(litres)
     assert_same_rows(litres, [(5, 2024, N_SALES, 0, 2.0 * sum(1 + n % 7 for n in range(N_SALES)))])
+
+
+def test_scoring_shuffles_the_sales_only_to_drop_repeats_and_to_rank(spark, shop):
+    with shuffled_rows(spark) as counts:
+        scored = suspicion.score_suspicious_sales(spark, shop).collect()
+    assert [row.suspicion_rank for row in scored] == list(range(1, N_SALES + 1))
+    assert counts.count(N_SALES) == 2
