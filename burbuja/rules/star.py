@@ -183,6 +183,7 @@ def view_measures(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
 
     Summing these gives the same totals as summing the view. Each dimension is first reduced to
     one nameless row per id, so a repeated id multiplies a number instead of multiplying rows.
+    The sales stream past all three, so no task holds those of a best seller or of a busy place.
     """
     weighted = sales
     for table, key in reversed(DIMENSION_KEYS.items()):
@@ -190,7 +191,7 @@ def view_measures(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
         if table == "productos":
             weighted = join_by_product(weighted, ids.agg(count, F.sum("precio").alias("_prices")))
         else:
-            weighted = lookup_join(weighted, ids.agg(count), key)
+            weighted = dimension_join(weighted, ids.agg(count), key)
     n_places = F.col("_n_departamentos") * F.col("_n_municipios")
     n_rows = n_places * F.col("_n_productos")
     return weighted.select(

@@ -1,5 +1,6 @@
 """What the jobs shuffle, and what one task holds, once the catalog is too large to broadcast."""
 
+from decimal import Decimal
 from unittest import mock
 
 import pytest
@@ -18,6 +19,7 @@ from tests.comparing import assert_same_rows
 from tests.helpers import largest_share, plan_of, shuffled_rows, source_of
 
 N_SALES = 30_000
+REVENUE = Decimal(sum((1 + n % 7) * (n % 50 if n % 3 else 1) for n in range(N_SALES)))
 
 
 @pytest.fixture
@@ -173,6 +175,16 @@ def test_moves_between_regions_are_summed_from_unsorted_sales(spark, shop):
     assert_same_rows(moves.drop("revenue"), [(2, 3, 1, N_SALES)])
 
 
+def test_moves_between_regions_sort_no_sales_by_place(spark, shop, no_broadcast):
+    geography = source_of(spark, geografia=[("05", "Norte", "10", "Villa", "3")])["geografia"]
+    geography.write.parquet(f"{shop}/geografia.parquet")
+    moves = places.region_reassignment_impact(spark, shop)
+    # Only the departments' totals are merged, with their old regions and with their new ones.
+    assert plan_of(moves).count("SortMergeJoin") == 2
+    assert plan_of(moves).count("ShuffledHashJoin") == 3
+    assert_same_rows(moves, [(2, 3, 1, N_SALES, REVENUE)])
+
+
 def test_litres_are_summed_from_unsorted_sales(spark, shop):
     litres = products.litres_sold(spark, shop)
     assert_sales_are_streamed(litres)
