@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from burbuja.functions.parsing import parse_integer
 from burbuja.functions.text import tidy
 from burbuja.operators.groups import union_all
-from burbuja.operators.joins import lookup_join
+from burbuja.operators.joins import dimension_join
 from burbuja.sources.table import Table
 from burbuja.sources.warehouse import Warehouse
 
@@ -114,7 +114,8 @@ def stored_regions(lookup: DataFrame) -> DataFrame:
 def with_region(sales: DataFrame, regions: DataFrame) -> DataFrame:
     """Set ``id_region`` from a lookup with one row per department; null where it has none."""
     bare = sales.drop("id_region")
-    return lookup_join(bare, regions, "id_departamento", "left").select(*bare.columns, "id_region")
+    located = dimension_join(bare, regions, "id_departamento", "left")
+    return located.select(*bare.columns, "id_region")
 
 
 def with_region_for(table: Table, sales: DataFrame, tables: Warehouse) -> DataFrame:

@@ -167,6 +167,15 @@ def test_the_rollup_is_summed_from_unsorted_sales(spark, shop):
     assert rolled.where("geo_level = 'total'").first().n_sales == N_SALES
 
 
+def test_the_rollup_sorts_no_sales_by_place_or_region(spark, shop, no_broadcast):
+    rolled = places.sales_by_geography_rollup(spark, shop)
+    assert "Sort " not in plan_of(rolled) and plan_of(rolled).count("ShuffledHashJoin") == 4
+    totals = N_SALES, sum(1 + n % 7 for n in range(N_SALES)), REVENUE
+    levels = [("municipality", 2), ("department", 2), ("region", 2), ("total", None)]
+    by_level = rolled.groupBy("geo_level", "id_region").sum("n_sales", "units", "revenue")
+    assert_same_rows(by_level, [(*level, *totals) for level in levels])
+
+
 def test_moves_between_regions_are_summed_from_unsorted_sales(spark, shop):
     geography = source_of(spark, geografia=[("05", "Norte", "10", "Villa", "3")])["geografia"]
     geography.write.parquet(f"{shop}/geografia.parquet")
