@@ -74,7 +74,8 @@ def region_reassignment_impact(spark: SparkSession, source: Source) -> DataFrame
     new = split_geography(tables["geografia"]).departamento_region.toDF(key, "new_region")
     sales = view_measures(tables.sales, tables.dimensions)
     departments = sales.groupBy(key).agg(*sums("n_sales", "revenue"))
-    moves = departments.join(old, key, "left").join(new, key, "left")
+    # With plain joins, one task would hold these aggregates and the sorts of both joins at once.
+    moves = lookup_join(lookup_join(departments, old, key, "left"), new, key, "left")
     return moves.groupBy("old_region", "new_region").agg(
         F.count("*").alias("n_departments"), *sums("n_sales", "revenue")
     )

@@ -1,6 +1,8 @@
 """What the jobs shuffle, and what one task holds, once the catalog is too large to broadcast."""
 
+import re
 from decimal import Decimal
+from itertools import pairwise
 from unittest import mock
 
 import pytest
@@ -16,7 +18,7 @@ from burbuja.rules.cleansing import with_known_ids
 from burbuja.sources import records
 from burbuja.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows
-from tests.helpers import largest_share, plan_of, shuffled_rows, source_of
+from tests.helpers import largest_share, plan_of, sale, shuffled_rows, source_of
 
 N_SALES = 30_000
 REVENUE = Decimal(sum((1 + n % 7) * (n % 50 if n % 3 else 1) for n in range(N_SALES)))
@@ -194,6 +196,24 @@ def test_moves_between_regions_sort_no_sales_by_place(spark, shop, no_broadcast)
     assert_same_rows(moves, [(2, 3, 1, N_SALES, REVENUE)])
 
 
+def test_departments_meet_each_region_lookup_in_tasks_of_their_own(spark, no_broadcast):
+    source = source_of(
+        spark,
+        operaciones=[sale(id_departamento=n) for n in (5, 5, 6, 7, 8, 9, None)],
+        departamentos=[(n, "Norte") for n in (5, 6, 7, 8, 8, None)],
+        municipios=[(10, "Villa", 5)],
+        productos=[(1, "Cola", Decimal(2))],
+        departamento_region=[(5, 4), (5, 2), (6, 2), (7, None), (None, 1)],
+        geografia=[(code, "Norte", "10", "Villa", "3") for code in ("05", "5", "7", None)],
+    )
+    moves = places.region_reassignment_impact(spark, source)
+    steps = re.findall(r"^[ :+-]*(\w+)", plan_of(moves), re.MULTILINE)
+    assert {below for step, below in pairwise(steps) if step == "Sort"} == {"Exchange"}
+    assert_same_rows(
+        moves, [(2, 3, 1, 2, 12), (2, None, 1, 1, 6), (None, 3, 1, 1, 6), (None, None, 1, 2, 12)]
+    )
+
+
 def test_litres_are_summed_from_unsorted_sales(spark, shop):
     litres = products.litres_sold(spark, shop)
     assert_sales_are_streamed(litres)
