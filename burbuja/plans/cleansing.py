@@ -20,6 +20,7 @@ from burbuja.rules.cleansing import (
     with_reject_reason,
 )
 from burbuja.schemas import DIMENSION_KEYS, SALE_FIELDS
+from burbuja.sources.counting import Counts, append_and_count, overwrite_and_count
 from burbuja.sources.records import RecordTable, in_id_order
 from burbuja.sources.scratch import materialize
 from burbuja.sources.table import by_month
@@ -92,17 +93,30 @@ def first_lines(judged: DataFrame) -> DataFrame:
     )
 
 
-def account_for(read: DataFrame, loaded: DataFrame, rejected: DataFrame) -> dict[str, int]:
-    """Count what became of the rows read, and fail unless every one of them is accounted for."""
+def account_for(
+    read: DataFrame | Counts, loaded: DataFrame | Counts, rejected: DataFrame | Counts
+) -> Counts:
+    """Count what became of the rows read, and fail unless every one of them is accounted for.
+
+    Where rows have been counted already, their counts can be given in their place.
+    """
     tallies = [
-        read.selectExpr("1 AS read"),
-        loaded.selectExpr("1 AS loaded", "n_copies - 1 AS duplicates"),
-        rejected.selectExpr("1 AS rejected"),
+        (read, ["1 AS read"]),
+        (loaded, ["1 AS loaded", "n_copies - 1 AS duplicates"]),
+        (rejected, ["1 AS rejected"]),
     ]
-    counts = union_all(tallies).agg(*sums("read", "loaded", "rejected", "duplicates")).first()
-    if counts.read != counts.loaded + counts.rejected + counts.duplicates:
-        raise RuntimeError(f"rows were lost or invented while cleansing: {counts.asDict()}")
-    return counts.asDict()
+    counts, uncounted = dict.fromkeys(["read", "loaded", "rejected", "duplicates"]), []
+    for rows, tally in tallies:
+        if isinstance(rows, DataFrame):
+            uncounted.append(rows.selectExpr(*tally))
+        else:
+            counts |= rows
+    if uncounted:
+        together = union_all(uncounted)
+        counts |= together.agg(*sums(*together.columns)).first().asDict()
+    if counts["read"] != counts["loaded"] + counts["rejected"] + counts["duplicates"]:
+        raise RuntimeError(f"rows were lost or invented while cleansing: {counts}")
+    return counts
 
 
 def cleanse_stored_sales(
@@ -124,11 +138,15 @@ def cleanse_stored_sales(
     rejects = judged.where(F.isnotnull("reject_reason")).select(*SALE_FIELDS, "reject_reason")
     tidied = accepted(judged).withColumn("estado", tidy("estado"))
 
+    read = {"read": sum(table.file_sizes())}
     # The rejects are safe before the table loses them, and are taken once from each version.
-    output.table("operaciones_apartadas").append(rejects, {"operaciones": table.version})
-    clean = table.overwrite(in_id_order(_distinct_sales(tidied)), table.marks)
-    output.report("cleanse_stored_sales", **account_for(stored, clean, rejects))
-    return clean.select(*SALE_FIELDS, "n_copies")
+    aside, marks = output.table("operaciones_apartadas"), {"operaciones": table.version}
+    rejected = append_and_count(aside, rejects, marks, rejected=F.lit(1))
+    clean = in_id_order(_distinct_sales(tidied))
+    loaded = overwrite_and_count(table, clean, table.marks, duplicates=F.col("n_copies") - 1)
+    loaded["loaded"] = sum(table.file_sizes())
+    output.report("cleanse_stored_sales", **account_for(read, loaded, rejected))
+    return table.read().select(*SALE_FIELDS, "n_copies")
 
 
 def reprocess_date_range(

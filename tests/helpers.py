@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date, datetime
 from fractions import Fraction
 from unittest import mock
@@ -53,9 +53,19 @@ def largest_share(rows: DataFrame) -> float:
     return max(tasks.values()) / tasks.total()
 
 
-@contextmanager
-def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+def shuffled_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """A list that after the block holds how many rows each of its stages shuffled."""
+    return stage_metric(spark, "shuffleWriteRecords")
+
+
+def scanned_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """A list that after the block holds how many stored rows each of its stages read."""
+    return stage_metric(spark, "inputRecords")
+
+
+@contextmanager
+def stage_metric(spark: SparkSession, metric: str) -> Iterator[list[int]]:
+    """A list that after the block holds one of Spark's metrics for each of its stages."""
     context, group, counts = spark.sparkContext, unique_name("counted"), []
     context.setJobGroup(group, "")
     try:
@@ -66,7 +76,7 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    counts.extend(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    counts.extend(getattr(store.lastStageAttempt(stage), metric)() for stage in stages)
 
 
 @contextmanager

@@ -22,10 +22,11 @@ from burbuja.plans.warehouse import (
 )
 from burbuja.sources.landing import land_deliveries
 from burbuja.sources.records import in_id_order
+from burbuja.sources.table import by_month
 from burbuja.sources.warehouse import Warehouse
 from burbuja.streaming.sales import stream_sales_ingest
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.helpers import change, raw_line, sale, source_of, stopped_at
+from tests.helpers import change, raw_line, sale, scanned_rows, source_of, stopped_at
 
 LOOKUPS = {
     "departamentos": [(5, "Norte")],
@@ -54,6 +55,32 @@ def test_setup_regions_and_cleansing_share_one_table(spark, out_dir, output):
     assert_same_rows(spark.sql("SELECT id_registro, id_region FROM en_orden.operaciones"), [(1, 2)])
 
 
+@pytest.mark.parametrize(("job", "n_passes"), [(region_etl, 2), (cleanse_stored_sales, 3)])
+def test_reports_cost_no_pass_over_the_sales(spark, out_dir, output, job, n_passes):
+    source = source_of(spark, operaciones=[sale(n) for n in range(1000)], **LOOKUPS)
+    output.sales().overwrite(source["operaciones"])
+    with scanned_rows(spark) as counts:
+        job(spark, source, out_dir)
+    assert sum(counts) // 1000 == n_passes
+
+
+@pytest.mark.parametrize("layout", [None, by_month("fecha")], ids=["whole", "by month"])
+@pytest.mark.parametrize("n", [0, 2])
+def test_reports_count_odd_rows_also_after_a_stop(spark, out_dir, output, layout, n):
+    odd = [sale(1), sale(1, estado=" F"), sale(1, estado=None), sale(None), (None,) * 7]
+    source = source_of(spark, operaciones=odd * n, **LOOKUPS)
+    output.table("operaciones", layout).overwrite(source["operaciones"])
+    region_etl(spark, source, out_dir)
+    assert output.last_report("region_etl") == {"sales": 5 * n, "without_region": n}
+
+    with stopped_at("operaciones", version=3):
+        cleanse_stored_sales(spark, source, out_dir)
+    cleanse_stored_sales(spark, source, out_dir)
+    counts = {"read": 5 * n, "loaded": n, "rejected": 2 * n, "duplicates": 2 * n}
+    assert output.last_report("cleanse_stored_sales") == counts
+    assert output.table("operaciones_apartadas").read().count() == 2 * n
+
+
 def test_a_built_warehouse_takes_every_kind_of_load(spark, out_dir, output):
     def load(job, expected, **rows):
         job(spark, source_of(spark, **rows), out_dir)
