sort_by_names: count rows by segment, not by name

Symptom: Only to decide where to cut the listing, the job shuffled a count for every combination of the three names.
Evidence: On 5.04 million sales (0.04 GB) it wrote and read 424 MB of shuffle; 83 MB of that were 1.58 million such counts.
Fix: The cuts come from a 1% sample of the sales, and all view rows are then counted by segment, so every position stays exact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 856 -> 714 s, shuffle 3.65 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 0.74 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 168 -> 42 MB; at 6 GB of input CPU 4263 -> 3402 s, shuffle 21.65 -> 16.47 GB, spill 0.16 -> 0.08 GB, read 6.93 -> 4.42 GB, longest task 35 -> 25 s, peak JVM execution memory of a task 1007 -> 872 MB; with hot keys, at 1 GB of input CPU 896 -> 642 s, shuffle 3.28 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.70 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 168 -> 42 MB.

@@ -16,6 +16,7 @@ from burbuja.sources.scratch import materialize
 
 SEGMENT = "_segment"
 MAX_PIVOTS = 2**17 - 1
+SAMPLE_SHARE = 0.01
 
 _ROWS_PER_TASK = 1_000_000
 _PIVOTS_PER_TASK = 8
@@ -90,16 +91,24 @@ def listed_in_order(rows: DataFrame, order: Order, position: str) -> DataFrame:
     return counted.select(*rows.columns, (F.col("rows_before") + 1).alias(position))
 
 
-def listed_by_counts(rows: DataFrame, columns: Sequence[str], position: str) -> DataFrame:
+def listed_by_counts(
+    rows: DataFrame, columns: Sequence[str], position: str, *, sample: DataFrame | None = None
+) -> DataFrame:
     """`listed_in_order` by some columns, nulls last, for rows that are cheap to compute again.
 
     The rows are not copied. One count by those columns gives both the cuts and the rows before
     each cut, and then the rows are shuffled once.
+
+    That count shuffles every distinct key. Given a ``sample``, about `SAMPLE_SHARE` of the rows,
+    the cuts are chosen from it, and all rows are counted by segment instead. The sample decides
+    how even the tasks are, never a position.
     """
     order = nulls_last(*columns)
-    counts = _keyed(materialize(rows.groupBy(*columns).agg(F.count("*").alias("_n"))), order)
-    pivots = _choose_pivots(counts, F.col("_n"))
-    sizes = dict(_segmented(counts, pivots).groupBy(SEGMENT).sum("_n").collect())
+    drawn, share = (rows, 1) if sample is None else (sample, SAMPLE_SHARE)
+    counts = _keyed(materialize(drawn.groupBy(*columns).agg(F.count("*").alias("_n"))), order)
+    pivots = _choose_pivots(counts, F.col("_n") * round(1 / share))
+    exact = counts if sample is None else _keyed(rows, order).withColumn("_n", F.lit(1))
+    sizes = dict(_segmented(exact, pivots).groupBy(SEGMENT).sum("_n").collect())
     in_order = (sizes.get(segment, 0) for segment in range(2 * len(pivots) + 2))
     starts = list(itertools.accumulate(in_order, initial=0))
     listed = constant(json.dumps(starts), "array<bigint>")

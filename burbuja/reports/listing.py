@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from burbuja.functions.measures import money_total
 from burbuja.operators.groups import union_all
 from burbuja.operators.joins import dimension_join, measured
-from burbuja.operators.ordered import listed_by_counts, listed_in_order, nulls_last, running_totals
+from burbuja.operators.ordered import (
+    SAMPLE_SHARE,
+    listed_by_counts,
+    listed_in_order,
+    nulls_last,
+    running_totals,
+)
 from burbuja.operators.tasks import small_tasks
 from burbuja.rules.star import NAME_COLUMNS, sales_view, with_amount
 from burbuja.schemas import DIMENSION_KEYS
@@ -20,8 +26,10 @@ def sort_by_names(spark: SparkSession, source: Source) -> DataFrame:
     """Every row of the view with its position by name, in that order; equal names share one."""
     tables = Warehouse(spark, source)
     rows = sales_view(tables.sales, tables.dimensions).select("id_registro", *NAME_COLUMNS)
+    # Drawn before the joins, the sample shuffles only its own sales.
+    sample = sales_view(tables.sales.sample(SAMPLE_SHARE, seed=0), tables.dimensions)
     with small_tasks(tables.sales):
-        return listed_by_counts(rows, NAME_COLUMNS, "sort_position")
+        return listed_by_counts(rows, NAME_COLUMNS, "sort_position", sample=sample)
 
 
 def sort_by_names_spanish(

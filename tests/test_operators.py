@@ -82,6 +82,14 @@ def test_listing_by_counts_splits_a_frequent_key_and_copies_only_counts(skewed):
     assert largest_share(listed) < 0.25
 
 
+@pytest.mark.parametrize("drawn", ["false", "key IS NULL", "key > 45"])
+def test_positions_do_not_depend_on_the_sample(spark, drawn):
+    rows = spark.range(500).selectExpr("nullif(id % 50, 49) AS key")
+    listed = listed_by_counts(rows, ["key"], "position", sample=rows.where(drawn))
+    keys = [*range(49), None]
+    assert listed.collect() == [(key, 10 * n + 1) for n, key in enumerate(keys) for _ in range(10)]
+
+
 def test_ids_in_bitmaps(spark, rng):
     ids, others = ([rng.randrange(-300, 300) for _ in range(200)] + [None, -(2**63)] for _ in "ab")
     frames = [spark.createDataFrame([(i,) for i in side], "id bigint") for side in (ids, others)]

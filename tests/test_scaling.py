@@ -6,6 +6,7 @@ from itertools import pairwise
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from burbuja.models import suspicion
 from burbuja.operators import cross_products, joins, ordered, tasks
@@ -131,6 +132,20 @@ def test_a_longer_listing_is_sorted_by_more_tasks(spark, shop):
         assert rows[place - 1][1:] == (*names, first_place.setdefault(names, place))
 
 
+def test_a_listing_shuffles_no_count_for_every_combination_of_names(spark, shop):
+    with shuffled_rows(spark) as counts:
+        listed = sort_by_names(spark, shop).collect()
+    whole_tables = N_SALES, Warehouse(spark, shop)["productos"].count()
+    assert sum(n for n in counts if n not in whole_tables) < len({r[1:4] for r in listed}) / 2
+
+
+def test_a_listing_divides_the_sales_of_one_product_in_one_place(spark, shop):
+    tables = Warehouse(spark, shop)
+    busy = tables.sales.withColumn("id_municipio", F.expr("if(id_producto = 1, 7, id_municipio)"))
+    listed = sort_by_names(spark, {"operaciones": busy, **tables.dimensions._asdict()})
+    assert largest_share(listed) < 0.2
+
+
 def test_an_export_shuffles_the_sales_once(spark, shop):
     with shuffled_rows(spark) as counts:
         (figures,) = export_view_files(spark, shop).collect()
