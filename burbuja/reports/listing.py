sort_by_names: shuffle numbers for place names

Symptom: Every view row carried its department's and municipality's name through the shuffle and the sort.
Evidence: On 5.04 million sales (0.04 GB) that shuffle was 187 of 346 MB, and the largest task held 84 MB.
Fix: Place tables within the broadcast threshold get numbers in name order, and the names come back after the sort; larger place tables and the catalog are handled as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 856 -> 714 s, shuffle 3.65 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 0.74 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 168 -> 42 MB; at 6 GB of input CPU 4263 -> 3402 s, shuffle 21.65 -> 16.47 GB, spill 0.16 -> 0.08 GB, read 6.93 -> 4.42 GB, longest task 35 -> 25 s, peak JVM execution memory of a task 1007 -> 872 MB; with hot keys, at 1 GB of input CPU 896 -> 642 s, shuffle 3.28 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.70 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 168 -> 42 MB.

@@ -1,11 +1,11 @@
 """The view as a listing to page through, in code-point order or in Spanish alphabetical order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from burbuja.functions.measures import money_total
 from burbuja.operators.groups import union_all
-from burbuja.operators.joins import dimension_join, measured
+from burbuja.operators.joins import dimension_join, fits_broadcast, measured
 from burbuja.operators.ordered import (
     SAMPLE_SHARE,
     listed_by_counts,
@@ -19,17 +19,27 @@ from burbuja.schemas import DIMENSION_KEYS
 from burbuja.sources.scratch import materialize
 from burbuja.sources.warehouse import Source, Warehouse
 
+_PLACE_NAMES = {"departamentos": "departamento", "municipios": "municipio"}
 _RANKS = [f"{name}_rank" for name in NAME_COLUMNS]
 
 
 def sort_by_names(spark: SparkSession, source: Source) -> DataFrame:
-    """Every row of the view with its position by name, in that order; equal names share one."""
+    """Every row of the view with its position by name, in that order; equal names share one.
+
+    Where a table of places is small enough to broadcast, the sales are shuffled and sorted with
+    numbers for its names. Products keep theirs, since the catalog can be of any size.
+    """
     tables = Warehouse(spark, source)
-    rows = sales_view(tables.sales, tables.dimensions).select("id_registro", *NAME_COLUMNS)
+    small = [table for table in _PLACE_NAMES if fits_broadcast(tables[table])]
+    dimensions = tables.dimensions._replace(**{t: _with_name_numbers(tables[t]) for t in small})
+    rows = sales_view(tables.sales, dimensions).select("id_registro", *NAME_COLUMNS)
     # Drawn before the joins, the sample shuffles only its own sales.
-    sample = sales_view(tables.sales.sample(SAMPLE_SHARE, seed=0), tables.dimensions)
+    sample = sales_view(tables.sales.sample(SAMPLE_SHARE, seed=0), dimensions)
     with small_tasks(tables.sales):
-        return listed_by_counts(rows, NAME_COLUMNS, "sort_position", sample=sample)
+        listed = listed_by_counts(rows, NAME_COLUMNS, "sort_position", sample=sample)
+    for table in small:
+        listed = _with_names_restored(listed, _PLACE_NAMES[table], tables[table])
+    return listed
 
 
 def sort_by_names_spanish(
@@ -48,6 +58,18 @@ def sort_by_names_spanish(
     return listed_in_order(totals, _RANKS, "sort_position").drop(*_RANKS)
 
 
+def _with_name_numbers(places: DataFrame) -> DataFrame:
+    """The places with each name replaced by its number in the order of names: from 0, null last."""
+    rank = F.dense_rank().over(Window.orderBy(F.asc_nulls_last("nombre")))
+    return materialize(places.withColumn("nombre", rank - 1))
+
+
+def _with_names_restored(listed: DataFrame, column: str, places: DataFrame) -> DataFrame:
+    """Undo `_with_name_numbers` in a column. A join would not keep the order of the rows."""
+    names = places.agg(F.sort_array(F.collect_set("nombre"))).scalar()
+    return listed.withColumn(column, F.get(names, F.col(column)))
+
+
 def _ranked_view(tables: Warehouse, collation: str) -> DataFrame:
     """The view's rows, each name with its rank among the names of its dimension.
 

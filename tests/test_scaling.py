@@ -19,7 +19,7 @@ from burbuja.rules.cleansing import with_known_ids
 from burbuja.sources import records
 from burbuja.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows
-from tests.helpers import largest_share, plan_of, sale, shuffled_rows, source_of
+from tests.helpers import largest_share, plan_of, sale, shuffled_rows, source_of, stage_metric
 
 N_SALES = 30_000
 REVENUE = Decimal(sum((1 + n % 7) * (n % 50 if n % 3 else 1) for n in range(N_SALES)))
@@ -139,6 +139,19 @@ def test_a_listing_shuffles_no_count_for_every_combination_of_names(spark, shop)
     assert sum(n for n in counts if n not in whole_tables) < len({r[1:4] for r in listed}) / 2
 
 
+def test_long_place_names_do_not_weigh_on_the_shuffles_of_a_listing(spark, shop):
+    tables = Warehouse(spark, shop)
+
+    def shuffled_bytes(name):
+        renamed = tables["municipios"].withColumn("nombre", name)
+        source = {"operaciones": tables.sales, **tables.dimensions._asdict(), "municipios": renamed}
+        with stage_metric(spark, "shuffleWriteBytes") as sizes:
+            sort_by_names(spark, source).collect()
+        return sum(sizes)
+
+    assert shuffled_bytes(F.sha2("nombre", 512)) < 1.1 * shuffled_bytes(F.col("nombre"))
+
+
 def test_a_listing_divides_the_sales_of_one_product_in_one_place(spark, shop):
     tables = Warehouse(spark, shop)
     busy = tables.sales.withColumn("id_municipio", F.expr("if(id_producto = 1, 7, id_municipio)"))

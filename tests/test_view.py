@@ -94,6 +94,25 @@ def test_positions_are_delivered_in_order(spark, awkward_tables):
     assert positions == sorted(positions)
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_a_listing_keeps_null_empty_equal_and_repeated_places(spark, threshold):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    names = [(10, "Ábrego"), (11, None), (12, ""), (13, "Zipa"), (14, "Zipa"), (14, "zipa")]
+    sales = [sale(n, id_municipio=n) for n in (10, 11, 12, 13, 14, 99, None)]
+    source = source_of(
+        spark,
+        operaciones=[*sales, sale(None, id_departamento=1)],
+        departamentos=[(1, None), (5, "Norte"), (None, "Este")],
+        municipios=[(code, name, 5) for code, name in names],
+        productos=[(1, "Cola", None)],
+    )
+    listed = sort_by_names(spark, source).select("departamento", "municipio", "sort_position")
+    in_order = [("", 1), ("Zipa", 2), ("Zipa", 2), ("zipa", 4), ("Ábrego", 5), (None, 6)]
+    expected = [*(("Norte", *row) for row in in_order), (None, "Ábrego", 7)]
+    assert listed.collect() == expected
+    assert listed.drop("sort_position").collect() == [row[:2] for row in expected]
+
+
 def test_spanish_order(spark):
     names = [
         "", "abrego", "Abrego", "Ábrego", "A\u0301brego", "bello", "Nz", "Ña", "San Z", "Sana", None
