keep_warehouse_current: upsert waiting deliveries together

Symptom: Every waiting delivery searched, rewrote and indexed the same sales files again.
Evidence: On 5.04 million sales and three deliveries the job read 114,106,928 rows in 161 stages; each delivery cost three passes over the whole table.
Fix: Waiting deliveries go in as one upsert while they weigh no more than the table, held on disk and in tasks sized for them; a table that fits one task still takes them one by one, and a restart repeats no rejects.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1282 -> 1154 s, shuffle 1.18 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 11.47 -> 7.19 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 8099 -> 5912 s, shuffle 58.64 -> 34.41 GB, spill 38.02 -> 14.20 GB, read 70.48 -> 46.31 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 2282 -> 2819 MB; with hot keys, at 1 GB of input CPU 1484 -> 997 s, shuffle 1.02 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 11.95 -> 7.19 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -12,6 +12,11 @@ _STORED_BYTES_PER_TASK = 2**22
 _MAX_TASKS = 2**13
 
 
+def fits_one_task(table: DataFrame) -> bool:
+    """Whether a stored table is no larger than the share that `small_tasks` gives a task."""
+    return estimated_bytes(table) <= _STORED_BYTES_PER_TASK
+
+
 @contextmanager
 def small_tasks(table: DataFrame) -> Iterator[None]:
     """Size the shuffles that run within a block for a stored ``table``.

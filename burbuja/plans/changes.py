@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burbuja.functions.calendar import month_start
 from burbuja.functions.measures import sums
 from burbuja.operators.groups import latest, union_all
-from burbuja.operators.joins import lookup_join
+from burbuja.operators.joins import estimated_bytes, lookup_join
+from burbuja.operators.tasks import fits_one_task, small_tasks
 from burbuja.rules.changes import (
     IS_DELETE,
     IS_VERSION,
@@ -22,16 +24,21 @@ from burbuja.schemas import SALE_FIELDS, TABLES, ddl
 from burbuja.session import no_rows
 from burbuja.sources.files import no_wildcards
 from burbuja.sources.landing import land_deliveries
-from burbuja.sources.records import FILE, RecordTable, in_id_order
+from burbuja.sources.records import FILE, RecordTable, grouped, in_id_order
 from burbuja.sources.scratch import cached, materialize
 from burbuja.sources.table import Marks, Table, by_month
 from burbuja.sources.warehouse import Output, Source, Warehouse, start_as
 
+Delivery = tuple[DataFrame, Marks]
+
+# Each delivery of a batch is a scan of its own in the plan.
+_DELIVERIES_PER_BATCH = 64
+
 
 def incremental_sales_load(
     spark: SparkSession, source: Source, out_dir: str | None = None, *, n_deliveries: int = 3
 ) -> DataFrame:
-    """Load the archived raw feed delivery by delivery; a resent record replaces the earlier one."""
+    """Load the archived raw feed's new deliveries; a resent record replaces the earlier one."""
     tables, output = Warehouse(spark, source), Output(spark, out_dir)
     deliveries = land_deliveries(tables, output, "operaciones_crudas", n_deliveries)
     return load_new_deliveries(deliveries, output.before(source), output)
@@ -43,12 +50,14 @@ def load_new_deliveries(
     """Upsert the deliveries, Parquet paths by name, that ``operaciones`` lacks, and return it.
 
     Each record keeps its valid line that was received last, whatever the order of deliveries.
-    Invalid lines go to ``operaciones_rechazadas`` and replace nothing.
+    Invalid lines go to ``operaciones_rechazadas`` and replace nothing. Deliveries that wait for a
+    large table are upserted in batches, so a file that several of them touch is rewritten once.
     """
     sales, rejects = output.sales(), output.table("operaciones_rechazadas")
     columns = [*SALE_FIELDS, "id_linea", "recibido_en"]
-    for lines, marks in _pending(deliveries, "operaciones_crudas", sales):
-        with cached(judge_lines(lines, tables.dimensions)) as judged:
+    for lines, marks in _batches(_pending(deliveries, "operaciones_crudas", sales), sales, rejects):
+        judged = judge_lines(lines, tables.dimensions)
+        with small_tasks(lines), cached(judged, StorageLevel.DISK_ONLY):
             rejects.append(rejected_lines(judged), marks)
             valid = with_region_for(sales, accepted(judged).select(columns), tables)
             sales.upsert(valid, _last_received, marks)
@@ -137,7 +146,7 @@ def summarize_new_changes(
     return summary.read()
 
 
-def _pending(paths: Mapping[str, str], feed: str, table: Table) -> list[tuple[DataFrame, Marks]]:
+def _pending(paths: Mapping[str, str], feed: str, table: Table) -> list[Delivery]:
     """The rows and marks of each delivery a table lacks; an empty one if it must be created."""
     schema = ddl(TABLES[feed])
     pending = [
@@ -148,6 +157,29 @@ def _pending(paths: Mapping[str, str], feed: str, table: Table) -> list[tuple[Da
     return pending if pending or table.exists else [(no_rows(table.spark, schema), {})]
 
 
+def _batches(pending: list[Delivery], sales: Table, rejects: Table) -> list[Delivery]:
+    """Consecutive deliveries as one, as long as they weigh no more than the stored sales.
+
+    Beyond that, rewriting the table is the lesser cost, and a stop would only lose more work. A
+    table that fits one task is cheap to rewrite, and takes its deliveries one by one.
+    """
+    if not sales.exists or fits_one_task(stored := sales.read()):
+        return pending
+    room = estimated_bytes(stored)
+
+    def fits(batch: list[Delivery]) -> bool:
+        # A stop may have left some deliveries' rejects stored; a mixed batch would repeat them.
+        is_mixed = len({rejects.has(marks) for _, marks in batch}) > 1
+        size = sum(estimated_bytes(lines) for lines, _ in batch)
+        return not is_mixed and size <= room and len(batch) <= _DELIVERIES_PER_BATCH
+
+    def as_one(batch: list[Delivery]) -> Delivery:
+        all_marks = {name: number for _, marks in batch for name, number in marks.items()}
+        return union_all(lines for lines, _ in batch), all_marks
+
+    return [as_one(batch) for batch in grouped(pending, fits)]
+
+
 def _last_received(lines: DataFrame) -> DataFrame:
     return latest(lines, "id_registro", ["recibido_en", "id_linea"])
 

@@ -65,7 +65,7 @@ class RecordTable(Table):
 
         bitmaps = materialize(id_bitmaps(records, KEY).orderBy("_word"))
         found = [in_bitmaps(self._located(set(files) - set(narrow)), bitmaps, KEY)]
-        for lot in _grouped(narrow, lambda lot: most_bitmaps(lot) <= _IDS_PER_LOT):
+        for lot in grouped(narrow, lambda lot: most_bitmaps(lot) <= _IDS_PER_LOT):
             low, high = spans[lot[0]][0], max(spans[file][1] for file in lot)
             near = F.broadcast(bitmaps.where(F.col("_word").between(low // 64, high // 64)))
             found.append(materialize(in_bitmaps(self._located(lot), near, KEY)))
@@ -161,7 +161,7 @@ class RecordTable(Table):
         def is_small(lot: list[list[str]]) -> bool:
             return len(lot) <= _RUNS_PER_LOT and n_ids(lot) <= _IDS_PER_LOT
 
-        for lot in _grouped(_grouped(sorted(spans, key=spans.get), is_short), is_small):
+        for lot in grouped(grouped(sorted(spans, key=spans.get), is_short), is_small):
             stored = union_all(self._scan(map(self._name_of, run)) for run in lot)
             ids = found.where(F.col(FILE).isin(*itertools.chain(*lot))).select(KEY).distinct()
             if n_ids(lot) <= _ROWS_PER_RUN:
@@ -212,7 +212,7 @@ def in_id_order(rows: DataFrame) -> DataFrame:
     return placed.orderBy(F.asc_nulls_last(KEY), "_origin").drop("_origin")
 
 
-def _grouped(items: Iterable, fits: Callable[[list], bool]) -> list[list]:
+def grouped(items: Iterable, fits: Callable[[list], bool]) -> list[list]:
     """Consecutive items in the longest groups that fit; one that fits nowhere stays alone."""
     groups = []
     for item in items:

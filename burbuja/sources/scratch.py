@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from burbuja.sources.files import hadoop_path, unique_name
@@ -64,9 +65,11 @@ def supersede(old: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(
+    rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER
+) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block; lost blocks are recomputed."""
-    rows.persist()
+    rows.persist(level)
     try:
         yield rows
     finally:

@@ -7,8 +7,9 @@ from pathlib import Path
 
 import pytest
 
+from burbuja.operators import tasks
 from burbuja.plain_sql import plain_queries
-from burbuja.plans.changes import incremental_sales_load, merge_sales_changes
+from burbuja.plans.changes import incremental_sales_load, load_new_deliveries, merge_sales_changes
 from burbuja.plans.cleansing import cleanse_stored_sales, reprocess_date_range
 from burbuja.plans.etl import sales_etl
 from burbuja.plans.files import load_operations
@@ -134,6 +135,59 @@ def test_one_record_costs_one_file(spark, out_dir, output, no_broadcast):
         assert len(before - files()) == n_rewritten
 
 
+@pytest.fixture
+def large_sales(monkeypatch):
+    """Treat a table of kilobytes as too large for one task."""
+    monkeypatch.setattr(tasks, "_STORED_BYTES_PER_TASK", 2**13)
+
+
+@pytest.fixture
+def load_backlog(spark, tmp_path, output, large_sales):
+    """Loads made-up deliveries, by name, into sales that outweigh them and repeat or lack ids."""
+    records = [None, None, 1, *range(20_000)]
+    output.sales().overwrite(source_of(spark, operaciones=list(map(sale, records)))["operaciones"])
+    backlog = {
+        "a": [raw_line(5, 1, "5"), raw_line(1, 2, "none"), raw_line(2, -1, "2")],
+        "b": [raw_line(3, 1, "4"), raw_line(6, -1, "6"), raw_line(6, -1, "6")],
+        "c": [raw_line(7, 1, None), raw_line(8, "")],
+        "d": [],
+    }
+    for name, lines in backlog.items():
+        rows = source_of(spark, operaciones_crudas=lines)["operaciones_crudas"]
+        rows.coalesce(1).write.parquet(str(tmp_path / name))
+    tables = Warehouse(spark, source_of(spark, **LOOKUPS))
+    return lambda names: load_new_deliveries({n: str(tmp_path / n) for n in names}, tables, output)
+
+
+def assert_backlog_is_loaded(output):
+    sales = output.sales().read().select("id_registro", "cantidad", "id_linea")
+    untouched = [(record, 3, None) for record in (None, None, 0, *range(2, 20_000))]
+    assert_same_rows(sales, [(1, 5, 5), (-1, 6, 6), *untouched])
+    rejects = output.table("operaciones_rechazadas").read().select("id_linea", "reject_reason")
+    assert_same_rows(rejects, [(1, "bad_quantity"), (7, "bad_quantity"), (8, "bad_id")])
+
+
+def test_waiting_deliveries_rewrite_the_sales_once(output, load_backlog):
+    for _ in range(2):
+        load_backlog("abcd")
+    assert_backlog_is_loaded(output)
+    assert output.sales().version == 2
+
+
+def test_deliveries_that_arrive_after_a_stop_repeat_no_rejects(output, load_backlog):
+    with stopped_at("operaciones", version=2):
+        load_backlog("ab")
+    load_backlog("abcd")
+    assert_backlog_is_loaded(output)
+
+
+def test_a_stopped_batch_of_awkward_deliveries_goes_on(spark, awkward_tables, out_dir, large_sales):
+    with stopped_at("operaciones", version=2):
+        keep_warehouse_current(spark, awkward_tables, out_dir)
+    result = keep_warehouse_current(spark, awkward_tables, out_dir)
+    assert_matches_sql(result, awkward_tables, plain_queries()["keep_warehouse_current"])
+
+
 def test_only_files_not_yet_landed_are_read(spark, tmp_path, output):
     feed = tmp_path / "operaciones_crudas.parquet"
 
